@@ -68,10 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def has_large_group(keys: DataFrame) -> bool:
     """Whether one value of the columns of ``keys`` fills more than a task's fair share, judging by a sample.
 
-    The answer only chooses between two plans that give the same rows.
+    The answer only chooses between two plans that give the same rows. A limit of 0 makes every group large.
     """
     spark = keys.sparkSession
     large = int(spark.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
+    if large == 0:
+        return True
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / large)
     sizes = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
