@@ -7,7 +7,7 @@ from barloom.functions import rules
 from barloom.ingest import lines
 from barloom.operators.columns import Casts, cast_and_rename, named
 from barloom.operators.digests import unordered_digest
-from barloom.operators.keys import first_per_key, join_by_key
+from barloom.operators.keys import first_per_key, join_by_key, union_all
 from barloom.schemas import EXCHANGE_MEASURES, OHLC, PRICE
 
 EQUITY_SERIES = "EQ"
@@ -39,7 +39,7 @@ FILE_DEFECTS = {
     "MIXED_DATES": "first_date != last_date",
     "REPEATED_SYMBOL": "symbols < equity_rows",
 }
-FILE_FAILED = "outcome IN ('INVALID_ROW', 'MIXED_DATES', 'REPEATED_SYMBOL', 'CONFLICT')"
+FILE_FAILED = "outcome NOT IN ('STAGED', 'DUPLICATE', 'NO_EQUITY')"
 
 
 def file_path() -> Column:
@@ -68,8 +68,11 @@ def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(lines.valid(judged_equities(raw)).select(*key, *LINE, *columns), key, LINE).drop(*LINE)
 
 
-def file_profiles(raw: DataFrame) -> DataFrame:
-    """Per file: counts of its equity rows, its ``defect`` if any, and else its ``trade_date`` and a ``digest``."""
+def file_profiles(raw: DataFrame, rowless: DataFrame | None = None) -> DataFrame:
+    """Per file: counts of its equity rows, its ``defect`` if any, and else its ``trade_date`` and a ``digest``.
+
+    ``rowless`` adds the files that gave no rows, with their ``problem``.
+    """
     is_equity = F.col("series") == EQUITY_SERIES
     profiles = judged_rows(raw).groupBy(*FILE).agg(
         *named(
@@ -81,11 +84,15 @@ def file_profiles(raw: DataFrame) -> DataFrame:
             digest=unordered_digest(["symbol", *BAR], is_equity),
         )
     )
-    return (
+    profiles = (
         profiles.withColumn("defect", rules.first_match(FILE_DEFECTS))
         .withColumn("trade_date", F.expr("if(defect IS NULL, first_date, NULL)"))
         .drop("first_date", "last_date", "symbols")
     )
+    if rowless is None:
+        return profiles
+    defect = "if(problem = 'EMPTY', 'NO_EQUITY', problem) AS defect"
+    return union_all(profiles, rowless.selectExpr(*FILE, defect, "0L AS equity_rows", "0L AS rejected_rows"))
 
 
 def file_outcomes(profiles: DataFrame, staged_before: DataFrame | None = None) -> DataFrame:

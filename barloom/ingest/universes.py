@@ -28,6 +28,11 @@ def skipped_universes(raw: DataFrame) -> DataFrame:
     return as_findings(_bad_entries(raw), "INVALID_UNIVERSE", F.col("universe_file"), detail)
 
 
+def whole_market(bars: DataFrame, name: str) -> DataFrame:
+    """An allowlist called ``name`` of every symbol that has a bar."""
+    return requested_symbols(bars).withColumn("universe_file", F.lit(name))
+
+
 def requested_symbols(raw: DataFrame) -> DataFrame:
     """Every symbol that any file names, once."""
     return _listed(raw).select("symbol").dropna().distinct()

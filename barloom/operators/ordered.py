@@ -18,6 +18,7 @@ LARGE_GROUP_SETTING = "spark.barloom.largeGroupRows"
 _DEFAULT_LARGE_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
 _SLICE = "_slice"
+_ONLY_GROUP = "_only_group"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,9 @@ class OrderedGroups:
         ``sized_like`` holds just grouping keys, spread like those of ``rows`` but cheaper to compute.
         ``has_copies`` lets a slice end amid identical rows, at the price of a local sort.
         """
-        if group and not has_large_group(rows.select(*group) if sized_like is None else sized_like):
+        if not group:
+            rows, group = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
+        elif not has_large_group(rows.select(*group) if sized_like is None else sized_like):
             return cls(rows, group, order, sliced=False)
         bounds = [*group, *order]
         if has_copies:
@@ -117,7 +120,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every total added so far."""
-        return self.laid_out.drop(_SLICE)
+        return self.laid_out.drop(_SLICE, _ONLY_GROUP)
 
     def within(self, *leading_order_columns: str) -> "OrderedGroups":
         """The same rows in finer groups: those that also agree in the first columns of the order."""

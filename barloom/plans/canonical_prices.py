@@ -8,7 +8,7 @@ from barloom.ingest import exchange, lines, uploads
 from barloom.operators.checkpoints import checkpoint_and_measure
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
-from barloom.plans.run import Result, Run, Source, quarantine_lines, raw_rows, record_findings, side_by_side
+from barloom.plans.run import Result, Run, Source, quarantine_lines, raw_files, raw_rows, record_findings, side_by_side
 from barloom.plans.tracking import tracked
 from barloom.prices.closes import PriceDataset
 from barloom.prices.versions import apply_corrections
@@ -26,12 +26,11 @@ def stage_exchange(warehouse: Warehouse, run: Run, source: Source, dataset: Pric
     not written again, so a daily run over the whole source folder writes just the new sessions.
     """
     with tracked(warehouse, run, STAGING_JOB, dataset.version) as counts:
-        raw = lines.with_source_hash(raw_rows(warehouse.spark, source, read_exchange_files))
-        stored = staged_sessions(warehouse, dataset)
+        found = raw_files(warehouse.spark, source, read_exchange_files)
+        raw, stored = lines.with_source_hash(found.rows), staged_sessions(warehouse, dataset)
+        classified = exchange.file_outcomes(exchange.file_profiles(raw, found.rowless), stored)
         outcomes = checkpoint_and_measure(
-            exchange.file_outcomes(exchange.file_profiles(raw), stored).join(
-                with_constants(stored, is_stored=True), stored.columns, "left"
-            ),
+            classified.join(with_constants(stored, is_stored=True), stored.columns, "left"),
             max_trade_date=F.max("trade_date"),
             **exchange.staging_counts(),
         )

@@ -16,17 +16,17 @@ from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
 from barloom.operators.keys import join_by_key, union_all
 from barloom.plans.advice import record_outcomes, repeated_dates_behind
-from barloom.plans.run import Result, Run, Source, raw_rows, record_findings, side_by_side
+from barloom.plans.reports import allowlists_or_market
+from barloom.plans.run import Result, Run, Source, record_findings, side_by_side
 from barloom.prices.closes import MAX_PRICE_AGE_DAYS, PriceDataset, closes
 from barloom.quality.invariants import LEDGER_RULES, guarded
-from barloom.sources.csv_files import read_universe_files
 from barloom.sources.warehouse import Warehouse
 
 
 def record_rankings(
     warehouse: Warehouse,
     run: Run,
-    allowlists: Source,
+    allowlists: Source | None,
     prices: DataFrame,
     as_of: date,
     dataset: PriceDataset = PriceDataset(),
@@ -35,12 +35,13 @@ def record_rankings(
 ) -> Result:
     """Rank each universe and record it as one run row and its candidates. Returns the candidates with their run.
 
-    If one of the run ids is already stored, nothing is recorded. Run rows are written last and all at once, so a
-    snapshot exists either whole or not at all.
+    Without allowlists the whole market is one universe, named after the run. If one of the ranking ids is already
+    stored, nothing is recorded. Run rows are written last and all at once, so a snapshot is whole or absent.
     """
-    raw = raw_rows(warehouse.spark, allowlists, read_universe_files)
+    bars = dataset.bars(prices, until=as_of)
+    raw = allowlists_or_market(allowlists, bars, run.run_id)
     members = checkpoint(universes.members(raw))
-    signals = eligible_signals(closes(dataset.bars(prices, until=as_of)), as_of, max_age_days, strategy)
+    signals = eligible_signals(closes(bars), as_of, max_age_days, strategy)
     run_id = F.concat(F.lit(f"{strategy.name}:{strategy.version}:{dataset.exchange}:{as_of}:"), "universe_file")
     ranking = checkpoint(rank_universes(signals, members).withColumn(RUN, run_id))
     shared = {

@@ -30,7 +30,8 @@ def rank_market(
     """Rank all symbols, or the ``symbol`` values of an allowlist, by momentum. Repeated price dates are findings."""
     bars = dataset.bars(prices, as_of, allowlist)
     signals = eligible_signals(closes(bars), as_of, max_age_days, strategy)
-    return report(rank_signals(signals).select("rank_no", *signals.columns), repeated_dates(bars), strict)
+    ranking = rank_signals(signals).select("rank_no", *signals.columns, "ranked_count")
+    return report(ranking, repeated_dates(bars), strict)
 
 
 def backtest_momentum(
@@ -50,17 +51,24 @@ def backtest_momentum(
 
 def backtest_rankings(
     prices: DataFrame,
-    allowlists: Source,
+    allowlists: Source | None,
     plan: RankingBacktest,
     dataset: PriceDataset = PriceDataset(),
     summarise: bool = False,
     strict: bool = False,
 ) -> Result:
-    """Run a ranking backtest on each universe, date by date or in summary. Invalid universes are findings."""
-    raw = raw_rows(prices.sparkSession, allowlists, read_universe_files)
+    """Backtest each universe, or the whole market, date by date or in summary. Invalid universes are findings."""
+    bars = dataset.bars(prices, until=plan.evaluation_date)
+    raw = allowlists_or_market(allowlists, bars, "market")
     measure = plan.summary if summarise else plan.observations
-    rows = measure(closes(dataset.bars(prices, until=plan.evaluation_date)), universes.members(raw))
-    return report(rows, universes.skipped_universes(raw), strict)
+    return report(measure(closes(bars), universes.members(raw)), universes.skipped_universes(raw), strict)
+
+
+def allowlists_or_market(allowlists: Source | None, bars: DataFrame, market_name: str) -> DataFrame:
+    """The lines of the allowlists; without any, those of one that lists every symbol of ``bars``."""
+    if allowlists is None:
+        return universes.whole_market(bars, market_name)
+    return raw_rows(bars.sparkSession, allowlists, read_universe_files)
 
 
 def portfolio_positions(

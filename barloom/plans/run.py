@@ -16,11 +16,14 @@ from barloom.errors import require
 from barloom.functions.days import exchange_today
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import stop_on_findings
+from barloom.sources.csv_files import RawFiles
 from barloom.sources.warehouse import Warehouse
 
 Source = DataFrame | str
 """A raw dataset, or the path of the CSV files to make one from."""
 
+FileReader = Callable[[SparkSession, str], RawFiles]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -53,9 +56,14 @@ def report(rows: DataFrame, findings: DataFrame, strict: bool) -> Result:
     return Result(rows, findings)
 
 
-def raw_rows(spark: SparkSession, source: Source, read_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-    """The raw dataset that ``source`` is or names."""
-    return read_files(spark, source) if isinstance(source, str) else source
+def raw_files(spark: SparkSession, source: Source, read_files: FileReader) -> RawFiles:
+    """The files that ``source`` holds or names, for a job that reports a broken file and goes on."""
+    return read_files(spark, source) if isinstance(source, str) else RawFiles(source)
+
+
+def raw_rows(spark: SparkSession, source: Source, read_files: FileReader) -> DataFrame:
+    """The raw dataset that ``source`` is or names. A file that cannot be read stops the job."""
+    return raw_files(spark, source, read_files).rows_unless("UNREADABLE")
 
 
 def record_findings(warehouse: Warehouse, run: Run, job_name: str, findings: DataFrame) -> None:

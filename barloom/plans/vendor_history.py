@@ -7,10 +7,11 @@ from barloom.ingest import history, lines
 from barloom.operators.checkpoints import checkpoint_and_measure
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
-from barloom.plans.run import Result, Run, Source, raw_rows, record_findings, side_by_side
+from barloom.operators.keys import union_all
+from barloom.plans.run import Result, Run, Source, raw_files, raw_rows, record_findings, side_by_side
 from barloom.plans.tracking import tracked
 from barloom.prices.adjustments import ADJUSTED_BASIS, adjust_for_corporate_actions
-from barloom.sources.csv_files import read_history_files
+from barloom.sources.csv_files import RawFiles, read_history_files
 from barloom.sources.warehouse import Warehouse
 
 HISTORY_VERSION = "history-v1"
@@ -19,9 +20,9 @@ _STAGING_JOB = "stage_history"
 
 def take_inventory(warehouse: Warehouse, run: Run, source: Source) -> Result:
     """Profile every file before staging, and write ``files``, ``rejections`` and ``totals`` as JSON under ``reports``."""
-    raw = raw_rows(warehouse.spark, source, read_history_files)
-    files = checkpoint_and_measure(history.inventory(raw))
-    with_rejects = raw.join(files.lookup.where("rejected_rows > 0"), "source_file", "left_semi")
+    found = raw_files(warehouse.spark, source, read_history_files)
+    files = checkpoint_and_measure(_with_rowless(history.inventory(found.rows), found).fillna(0, ["valid_rows", "rejected_rows"]))
+    with_rejects = found.rows.join(files.lookup.where("rejected_rows > 0"), "source_file", "left_semi")
     rejections = lines.rejected(history.judged_rows(with_rejects)).select(*history.LINE, "reason")
     totals = history.inventory_totals(files.rows)
     folder = warehouse.path("reports", f"history_inventory-{run.run_id}-{run.started_at:%Y%m%dT%H%M%S%f}")
@@ -43,9 +44,10 @@ def stage_history(
     In strict mode a bad file or a rejected row stops the run before anything is staged.
     """
     with tracked(warehouse, run, _STAGING_JOB, dataset_version) as counts:
-        raw = lines.with_source_hash(raw_rows(warehouse.spark, source, read_history_files))
+        found = raw_files(warehouse.spark, source, read_history_files)
+        raw = lines.with_source_hash(found.rows)
         files = checkpoint_and_measure(
-            history.file_verdicts(raw),
+            _with_rowless(history.file_verdicts(raw), found),
             files_discovered=F.count("*"),
             files_processed=F.expr("count_if(status = 'PROCESSED')"),
             files_failed=F.expr("count_if(status != 'PROCESSED')"),
@@ -97,6 +99,10 @@ def _quarantine(warehouse: Warehouse, run: Run, judged: DataFrame, dataset_versi
     return warehouse.table("rejected_history").upsert(with_constants(lines.rejected(judged), **stamp))["rows"]
 
 
+def _with_rowless(verdicts: DataFrame, found: RawFiles) -> DataFrame:
+    return verdicts if found.rowless is None else union_all(verdicts, found.rowless.withColumnRenamed("problem", "status"))
+
+
 def _failed_files(verdicts: DataFrame) -> DataFrame:
     return as_findings(verdicts.where("status != 'PROCESSED'"), "FAILED_FILE", F.col("source_file"), F.col("status"))
 

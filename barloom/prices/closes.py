@@ -61,7 +61,9 @@ def by_date() -> WindowSpec:
 
 def simple_return(sessions: int = 1) -> Column:
     """A close over the one ``sessions`` closes earlier, minus 1, unrounded."""
-    return price_ticks("close_price") / F.lag(price_ticks("close_price"), sessions).over(by_date()) - 1
+    ticks = price_ticks("close_price")
+    earlier = F.lag(ticks, sessions).over(by_date())
+    return (ticks - earlier) / earlier
 
 
 def daily_returns(symbol_closes: DataFrame) -> DataFrame:
@@ -87,4 +89,4 @@ def stored_closes(prices: DataFrame, symbols: DataFrame | None = None) -> DataFr
     """The closes exactly as stored, of all symbols or the given ones, by symbol and date."""
     wanted = prices if symbols is None else prices.join(symbols, "symbol", "left_semi")
     columns = [*SERIES, "trade_date", "close_price", F.year("trade_date").alias("trade_year")]
-    return wanted.select(*columns).orderBy("symbol", "trade_date")
+    return wanted.select(*columns).orderBy("symbol", "trade_date", "exchange", "dataset_version", "close_price")

@@ -35,6 +35,40 @@ OUTCOME_RULES: Rules = {
     "positive_future_price": "future_close_price IS NULL OR future_close_price > 0",
 }
 
+_HIT_RATE = {
+    "hit_rate_range": "directional_hit_rate IS NULL OR directional_hit_rate BETWEEN 0 AND 1",
+    "hit_rate_needs_direction": "(directional_hit_rate IS NOT NULL) = (action IN ('BUY', 'SELL'))",
+}
+
+RESULT_RULES: dict[str, Rules] = {
+    "ranking": {**_SIGNAL, "rank_from_one": "rank_no >= 1"},
+    "outcomes": {**OUTCOME_RULES, "future_after_signal": "future_price_date IS NULL OR future_price_date > price_date"},
+    "action_summary": {**_HIT_RATE, "correct_within_count": "coalesce(directional_correct_count, 0) <= completed_count"},
+    "bucket_summary": {
+        "rank_order": "rank_start <= rank_end",
+        "positive_rate_range": "positive_return_rate BETWEEN 0 AND 1",
+    },
+    "ranking_backtest": {
+        "spread": "abs(top_average_forward_return - bottom_average_forward_return - rank_spread)"
+        " <= 1e-9 * (1 + abs(top_average_forward_return))"
+    },
+    "valuation": {
+        "positive_quantity": "quantity > 0",
+        "value_needs_price": "if(status = 'VALUED', market_value > 0, market_value IS NULL)",
+    },
+    "coverage": {
+        "date_order": "first_trade_date <= last_trade_date",
+        "counts": "distinct_symbols <= total_rows AND 2 * duplicate_business_key_count <= total_rows",
+    },
+    "freshness": {"status_fits_age": "(status = 'MISSING') = (actual_age_days IS NULL)"},
+    "run_quality": {"failure_is_critical": "latest_run_status != 'FAILED' OR status = 'CRITICAL'"},
+    "refresh_reliability": {
+        "counts": "completed_count + completed_with_warnings_count + failed_count <= total_refreshes",
+        "success_has_time": "(success_rate > 0) = (latest_successful_finished_at IS NOT NULL)",
+    },
+    "refresh_health": {"streak_fits_status": "(consecutive_failure_count > 0) = (latest_refresh_status = 'FAILED')"},
+}
+
 
 def _broken(rule: str) -> str:
     return f"({rule}) IS NOT TRUE"

@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.ingest import trades, universes
 from barloom.momentum import backtest, outcomes, ranking
-from barloom.momentum.ranking_backtest import RankingBacktest
 from barloom.momentum.recommendations import advise
 from barloom.momentum.snapshots import RUN
 from barloom.momentum.strategy import BASELINE, SIGNAL
 from barloom.plans import advice, rankings, reports
 from barloom.plans.run import Run
-from barloom.queries.common import LAST_SESSION, RESEARCH_END, RESEARCH_START, market_closes, stored_prices
+from barloom.queries.common import (
+    LAST_SESSION,
+    RESEARCH_END,
+    RESEARCH_START,
+    ROLLING_BACKTEST,
+    market_closes,
+    stored_prices,
+)
 from barloom.sources.datasets import read_input
 from barloom.sources.warehouse import Warehouse
 
-ROLLING_BACKTEST = RankingBacktest(RESEARCH_START, RESEARCH_END, evaluation_date=LAST_SESSION)
-
 
 def momentum_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market ranked by momentum at the last session, without young and stale symbols."""
-    return reports.rank_market(stored_prices(spark, data_dir), LAST_SESSION).rows
+    return reports.rank_market(stored_prices(spark, data_dir), LAST_SESSION).rows.drop("ranked_count")
 
 
 def momentum_leaders_laggards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def refresh_latest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshes.latest_outcomes(read_input(spark, data_dir, "refresh_results"))
 
 
+def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All refreshes in the order in which they finished."""
+    return refreshes.history(read_input(spark, data_dir, "refresh_results"))
+
+
 def refresh_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feed's refreshes have succeeded."""
     return refreshes.reliability(read_input(spark, data_dir, "refresh_results"))

@@ -54,6 +54,8 @@ REFRESH_LATEST_OUTCOME = """
 SELECT * FROM refresh_results
 QUALIFY row_number() OVER (PARTITION BY feed ORDER BY finished_at DESC, run_id DESC) = 1"""
 
+REFRESH_HISTORY = "SELECT * FROM refresh_results ORDER BY finished_at, run_id"
+
 REFRESH_RELIABILITY = f"""
 SELECT feed, count(*) AS total_refreshes, count(*) FILTER (status = 'COMPLETED') AS completed_count,
     count(*) FILTER (status = 'COMPLETED_WITH_WARNINGS') AS completed_with_warnings_count,

@@ -50,6 +50,11 @@ def recent_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return closes.recent_closes(stored_prices(spark, data_dir), RESEARCH_END, BASELINE.lookback + 1)
 
 
+def repeated_price_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings on which a strict ranking, backtest or evaluation would stop: dates that a series has twice."""
+    return closes.repeated_dates(stored_prices(spark, data_dir))
+
+
 def duplicate_price_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bar, numbered among the copies of its key, of which the first is kept."""
     copy = ("copy_no", "kept", "copy_count", "closes_conflict", "ingested_at", "source_file", "close_price")

@@ -54,6 +54,11 @@ SELECT *, (row_number() OVER (PARTITION BY exchange, dataset_version, symbol ORD
     AS observation_no
 FROM recent"""
 
+REPEATED_PRICE_DATES = """
+SELECT 'REPEATED_PRICE_DATE' AS kind, concat_ws(':', exchange, dataset_version, symbol, trade_date) AS subject,
+    'stored ' || count(*) || ' times' AS detail
+FROM daily_prices GROUP BY exchange, dataset_version, symbol, trade_date HAVING count(*) > 1"""
+
 DUPLICATE_PRICE_SPLIT = """
 SELECT *, copy_no = 1 AS kept FROM (
     SELECT exchange, dataset_version, symbol, trade_date, ingested_at, source_file, close_price,

@@ -9,12 +9,14 @@ from barloom.ingest import exchange, headers, history, trades, universes, upload
 from barloom.momentum.snapshots import check_integrity
 from barloom.plans import gates
 from barloom.plans.run import Run
+from barloom.plans.upkeep import audit_results
 from barloom.quality import suites
 from barloom.quality.actions import affected_rows
 from barloom.quality.checks import Check, checks_from_config
 from barloom.quality.evaluation import Sampling, evaluate
 from barloom.quality.invariants import LEDGER_RULES, count_violations
 from barloom.quality.profiles import numeric_field_counts, table_profile
+from barloom.queries.common import ROLLING_BACKTEST
 from barloom.schemas import EXCHANGE_MEASURES
 from barloom.sources.datasets import read_input
 from barloom.sources.warehouse import Warehouse
@@ -81,6 +83,19 @@ def ledger_invariant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations({name: read_input(spark, data_dir, name) for name in LEDGER_RULES})
 
 
+def result_invariant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the computed reports contradict themselves. Anything but zero is a fault in a job."""
+    names = ("daily_prices", "ranking_runs", "ranking_candidates", "run_events", "refresh_results")
+    warehouse = Warehouse.scratch(spark).reading(**{name: read_input(spark, data_dir, name) for name in names})
+    transactions, allowlists = (read_input(spark, data_dir, name) for name in ("portfolio_trades", "universe_rows"))
+    return audit_results(warehouse, transactions, allowlists, ROLLING_BACKTEST)
+
+
+def history_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that says what staging the vendor's whole history would come to."""
+    return history.inventory_totals(history.inventory(read_input(spark, data_dir, "history_rows")))
+
+
 def quality_report_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result and action of every check on the exchange's rows, under the files' own column names."""
     rows = _exchange_rows(spark, data_dir).withColumnRenamed("trade_date", "date1")

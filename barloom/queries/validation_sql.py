@@ -17,6 +17,7 @@ from barloom.queries.common_sql import (
     text,
     trim,
 )
+from barloom.queries.loading_sql import HISTORY_INVENTORY
 
 _MEASURES = (*EXCHANGE_NUMBERS, *EXCHANGE_INTEGERS)
 _STATUS = """CASE WHEN invalid_count = 0 THEN 'PASS' WHEN row_count - invalid_count >= needed * row_count THEN 'WARN'
@@ -86,6 +87,13 @@ neighbours AS (
 SELECT *, CASE WHEN trade_date = previous_date THEN 'REPEATED' ELSE 'BACKWARDS' END AS problem
 FROM neighbours WHERE trade_date <= previous_date"""
 
+HISTORY_INVENTORY_TOTALS = f"""
+SELECT count(*) AS files_discovered, count(*) FILTER (status = 'PROCESSED') AS files_processed,
+    count(*) FILTER (status <> 'PROCESSED') AS files_failed, count(first_rejected_line) AS files_with_rejects,
+    coalesce(sum(valid_rows), 0)::BIGINT AS valid_rows, coalesce(sum(rejected_rows), 0)::BIGINT AS rejected_rows,
+    min(first_trade_date) AS first_trade_date, max(last_trade_date) AS last_trade_date
+FROM ({HISTORY_INVENTORY})"""
+
 _EXTENT = "count(*) AS row_count, min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date"
 
 HISTORY_TABLE_PROFILE = f"""WITH {HISTORY}

@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.returns import varies
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import named
 from barloom.prices.closes import daily_returns
@@ -19,7 +20,9 @@ from barloom.sources.datasets import local_rows
 def return_series(closes: DataFrame, min_returns: int) -> DataFrame:
     """Per symbol with enough daily returns, those ``returns`` and their ``days`` since 1970 as two arrays."""
     entry = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
-    series = daily_returns(closes).groupBy("symbol").agg(F.collect_list(entry).alias("entries"), F.avg("daily_return").alias("mean"))
+    # Averaging equal doubles can miss their value by a hair, which would give a steady symbol some variance.
+    mean = F.when(varies("daily_return"), F.avg("daily_return")).otherwise(F.min("daily_return"))
+    series = daily_returns(closes).groupBy("symbol").agg(*named(entries=F.collect_list(entry), mean=mean))
     return series.where(F.size("entries") >= min_returns).selectExpr(
         "symbol", "entries.day AS days", "entries.daily_return AS returns", "mean"
     )

@@ -5,120 +5,176 @@ fields, a column that a file lacks is null, and every row can be traced to its l
 A quoted field may hold commas but not line breaks.
 """
 
-from collections.abc import Mapping
+import gzip
+import io
+import zlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.errors import EmptyInputError
+from barloom.functions.rules import first_match
 from barloom.ingest import headers
-from barloom.operators.checkpoints import checkpoint_and_measure
+from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
 from barloom.operators.columns import named
+from barloom.operators.findings import as_findings, stop_on_findings
+from barloom.operators.keys import repeated_keys
+from barloom.sources.datasets import named_values
 from barloom.sources.folders import Folder
 
-_CSV_NAMES = "*.{csv,csv.gz,CSV}"
+_CSV_NAMES = "*.{csv,CSV,csv.gz,CSV.gz}"
 
+# Hashing needs a file in one piece. A larger one is still read in full, but its ``source_hash`` is null.
+_MAX_HASHED_BYTES = 512 * 1024 * 1024
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under a path or pattern, also those without rows. A file's ``feed`` is the name of its folder."""
-    return _reader(spark, path).format("binaryFile").load(path).select(*_file_columns())
 
+@dataclass(frozen=True)
+class RawFiles:
+    """The ``rows`` of some files, and each file that gave none with its ``problem``: EMPTY or UNREADABLE."""
 
-def read_history_files(spark: SparkSession, path: str) -> DataFrame:
+    rows: DataFrame
+    rowless: DataFrame | None = None
+
+    def rows_unless(self, *problems: str) -> DataFrame:
+        """The rows, for a job that must not go on if a file has one of these problems."""
+        if self.rowless is not None:
+            fatal = self.rowless.where(F.col("problem").isin(*problems))
+            stop_on_findings(as_findings(fatal, "REFUSED_FILE", F.col("source_file"), F.col("problem")))
+        return self.rows
+
+
+def read_history_files(spark: SparkSession, path: str) -> RawFiles:
     """A vendor's history, one file per symbol."""
-    return _read_lines(spark, path, headers.HISTORY).select(*schemas.HISTORY_ROWS.names, "source_hash")
+    files = _read(spark, path, headers.HISTORY)
+    return RawFiles(files.rows.select(*schemas.HISTORY_ROWS.names, "source_hash"), files.rowless)
 
 
-def read_exchange_files(spark: SparkSession, path: str) -> DataFrame:
-    """The exchange's daily files, one folder per feed. A file was received when it was last modified."""
-    return _read_lines(spark, path, headers.EXCHANGE).select(*schemas.EXCHANGE_ROWS.names, "source_hash")
+def read_exchange_files(spark: SparkSession, path: str) -> RawFiles:
+    """The exchange's daily files. A file's ``feed`` is its folder's name; it was received when last modified."""
+    files = _read(spark, path, headers.EXCHANGE, by_feed=True)
+    return RawFiles(files.rows.select(*schemas.EXCHANGE_ROWS.names, "source_hash"), files.rowless)
 
 
-def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
+def read_upload_files(spark: SparkSession, path: str) -> RawFiles:
     """Files in the canonical price layout. Each must have exactly its sixteen columns."""
-    return _read_exactly(spark, path, "upload_file", schemas.UPLOAD_FIELDS)
+    return _read_demanding(spark, path, "upload_file", schemas.UPLOAD_FIELDS)
 
 
-def read_trade_files(spark: SparkSession, path: str) -> DataFrame:
+def read_trade_files(spark: SparkSession, path: str) -> RawFiles:
     """Transaction files. Each must have exactly the eight transaction columns."""
-    return _read_exactly(spark, path, "source_file", schemas.TRADE_FIELDS)
+    return _read_demanding(spark, path, "source_file", schemas.TRADE_FIELDS)
 
 
-def read_universe_files(spark: SparkSession, path: str) -> DataFrame:
+def read_universe_files(spark: SparkSession, path: str) -> RawFiles:
     """Symbol allowlists. Each must have a ``symbol`` column and at least one line; other columns are ignored."""
-    lines = _read_lines(spark, path, {"symbol": "symbol"})
-    headers.refuse_drift(lines, F.col("source_file"), ["symbol"], allow_extra=True)
-    empty = list_files(spark, path).join(lines, "source_file", "left_anti").first()
-    if empty is not None:
-        raise EmptyInputError(f"{empty.source_file} lists no symbol")
-    return lines.select(F.col("source_file").alias("universe_file"), "line_number", "symbol")
+    files = _read_demanding(spark, path, "universe_file", ["symbol"], allow_extra=True)
+    return RawFiles(files.rows_unless("EMPTY", "UNREADABLE"))
 
 
-def _read_exactly(spark: SparkSession, path: str, file_column: str, names: tuple[str, ...]) -> DataFrame:
-    lines = _read_lines(spark, path, {name: f"field_{name}" for name in names})
-    headers.refuse_drift(lines, F.col("source_file"), names)
-    return lines.selectExpr(f"source_file AS {file_column}", "line_number", *[f"field_{name} AS {name}" for name in names])
+def _read_demanding(
+    spark: SparkSession, path: str, file_column: str, names: Sequence[str], allow_extra: bool = False
+) -> RawFiles:
+    files = _read(spark, path, {name: f"field_{name}" for name in names})
+    headers.refuse_drift(files.rows, F.col("source_file"), names, allow_extra)
+    fields = [f"field_{name} AS {name}" for name in names]
+    return RawFiles(files.rows.selectExpr(f"source_file AS {file_column}", "line_number", *fields), files.rowless)
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+def _read(spark: SparkSession, path: str, fields: Mapping[str, str], by_feed: bool = False) -> RawFiles:
+    identity = ["feed", "source_file"] if by_feed else ["source_file"]
     if not Folder(spark, path).exists():
         raise EmptyInputError(f"no file at {path}")
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
+    stored = _reader(spark).format("binaryFile").load(path)
+    files = checkpoint(_describe_files(stored))
+    namesakes = repeated_keys(files, identity)
+    stop_on_findings(as_findings(namesakes, "AMBIGUOUS_FILE", F.col("source_file"), F.lit("two files have this name")))
+    # A condition on the path prunes files from the scan, so a broken archive is never opened.
+    broken = [row.file_uri for row in files.where("is_broken").select("file_uri").toLocalIterator()]
+    text = _reader(spark).text(path).where(~F.col("_metadata.file_path").isin(broken))
+    # A scan reads each block of a file in order, so its row ids count the block's lines, also when a task is retried.
+    lines = text.selectExpr(
+        "_metadata.file_path AS file_uri",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row_id",
+        "value",
+    )
+    blocks = checkpoint_and_measure(_describe_blocks(lines, fields).join(files, "file_uri"), width=F.max("width"))
+    rows = _split_lines(lines.join(blocks.lookup, ["file_uri", "block"]), fields, blocks.measures["width"] or 1)
+    # A scan has no row for a file of zero bytes, so the full list has to come from the reader.
+    listed = named_values(spark, "file_uri", stored.inputFiles()).select(*_file_names(F.col("file_uri")))
+    rowless = listed.join(blocks.rows.where("filled_so_far > 1"), identity, "left_anti").join(files, identity, "left")
+    problem = first_match({"UNREADABLE": "is_broken"}, "EMPTY")
+    return RawFiles(rows, rowless.select(*identity, problem.alias("problem")))
 
 
-def _file_columns() -> list[Column]:
-    # File paths come as URIs, in which a plus sign is itself and not a space.
-    steps = F.split(F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")), "/")
-    return named(
-        file_uri=F.col("_metadata.file_path"),
-        feed=F.element_at(steps, -2),
-        source_file=F.element_at(steps, -1),
-        received_at=F.col("_metadata.file_modification_time"),
-    )
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
 
 
-def _read_lines(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
-    # A scan reads each block of a file in order, so its row ids count the block's lines, also when a task is retried.
-    lines = (
-        _reader(spark, path)
-        .text(path)
-        .selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row_id",
-            "value",
+def _describe_files(stored: DataFrame) -> DataFrame:
+    """Per file: its names, arrival and hash, and whether it ``is_broken``: gzipped, but not readable to its end."""
+
+    @F.udf("boolean", useArrow=True)
+    def fails_to_unpack(content: bytes | None) -> bool:
+        try:
+            with gzip.open(io.BytesIO(content or b"")) as archive:
+                archive.seek(0, io.SEEK_END)
+        except (OSError, EOFError, zlib.error):
+            return True
+        return False
+
+    uri = F.col("_metadata.file_path")
+    contents = stored.where(F.col("length") <= _MAX_HASHED_BYTES).select(
+        *named(
+            file_uri=uri,
+            source_hash=F.sha2("content", 256),
+            is_broken=fails_to_unpack(F.when(uri.endswith(".gz"), F.col("content"))),
         )
     )
-    blocks = checkpoint_and_measure(_describe_blocks(spark, path, lines, fields), width=F.max("width"))
-    cell_names = [f"cell_{index}" for index in range(blocks.measures["width"] or 1)]
-    cell_schema = ", ".join(f"{name} string" for name in cell_names)
-    rows = (
-        lines.join(blocks.lookup, ["file_uri", "block"])
-        .withColumn("line_number", F.col("row_id") + F.col("line_offset"))
-        .where("line_number > 1 AND value != ''")
-        .select("*", F.inline(F.array(F.from_csv("value", cell_schema, {"escape": '"'}))))
-        .withColumn("cells", F.array(*cell_names))
-    )
-    placed = {name: F.get("cells", F.col("places")[index]) for index, name in enumerate(fields.values())}
-    return rows.select("feed", "source_file", "line_number", "header_line", "received_at", "source_hash", *named(**placed))
+    listed = stored.select(*named(file_uri=uri, received_at=F.col("modificationTime")), *_file_names(uri))
+    return listed.join(contents, "file_uri", "left")
 
 
-def _describe_blocks(spark: SparkSession, path: str, lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def _file_names(uri: Column) -> list[Column]:
+    # In a file's URI a plus sign is itself and not a space.
+    steps = F.split(F.url_decode(F.regexp_replace(uri, r"\+", "%2B")), "/")
+    return named(feed=F.element_at(steps, -2), source_file=F.element_at(steps, -1))
+
+
+def _describe_blocks(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Per block of a file: how to turn row ids into line numbers, and where the file's header puts each field."""
-    files = _reader(spark, path).format("binaryFile").load(path)
     in_file = Window.partitionBy("file_uri").orderBy("block")
     names = headers.column_names(F.col("header_line"))
+    per_block = named(
+        first_id=F.min("row_id"),
+        size=F.count("*"),
+        filled=F.count_if(F.col("value") != ""),
+        first_line=F.min_by("value", "row_id"),
+    )
+    within_file = named(
+        line_offset=F.sum("size").over(in_file) - F.col("size") - F.col("first_id") + 1,
+        filled_so_far=F.sum("filled").over(in_file),
+        header_line=F.translate(F.first("first_line").over(in_file), '"', ""),
+    )
     return (
         lines.groupBy("file_uri", "block")
-        .agg(*named(first_id=F.min("row_id"), size=F.count("*"), first_line=F.min_by("value", "row_id")))
-        .select(
-            "file_uri",
-            "block",
-            (F.sum("size").over(in_file) - F.col("size") - F.col("first_id") + 1).alias("line_offset"),
-            F.translate(F.first("first_line").over(in_file), '"', "").alias("header_line"),
-        )
+        .agg(*per_block)
+        .select("file_uri", "block", *within_file)
         .withColumn("width", F.size(names))
         .withColumn("places", F.array(*[(F.array_position(names, name) - 1).cast("int") for name in fields]))
-        .join(files.select(*_file_columns(), F.sha2("content", 256).alias("source_hash")), "file_uri")
+    )
+
+
+def _split_lines(lines: DataFrame, fields: Mapping[str, str], width: int) -> DataFrame:
+    cells = [f"cell_{index}" for index in range(width)]
+    parsed = F.from_csv("value", ", ".join(f"{cell} string" for cell in cells), {"escape": '"'})
+    return (
+        lines.withColumn("line_number", F.col("row_id") + F.col("line_offset"))
+        .where("line_number > 1 AND value != ''")
+        .select("*", F.inline(F.array(parsed)))
+        .withColumn("cells", F.array(*cells))
+        .withColumns({name: F.get("cells", F.col("places")[index]) for index, name in enumerate(fields.values())})
     )

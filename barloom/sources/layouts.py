@@ -149,7 +149,7 @@ STAGING = {
     "rejected_lines": Layout(
         schema(_LINE, **all_of(TEXT, ("reason", "raw_row_json", "job_name", "run_id"))),
         ["job_name"],
-        [["job_name", "run_id", "source_file"]],
+        [["job_name", "source_file", "line_number"]],
     ),
     "adjusted_history": Layout(
         schema(

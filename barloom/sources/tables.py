@@ -73,6 +73,7 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self._committed = Folder(spark, f"{self.path}/_committed")
+        self._retained_from = Folder(spark, f"{self.path}/_retained_from")
 
     def create(self) -> None:
         """Make the table, without rows, if it is absent."""
@@ -82,6 +83,14 @@ class Table:
         """Every committed load, oldest first."""
         return [Load(name) for name in self._committed.names()]
 
+    def expire(self, before: datetime) -> list[Load]:
+        """Give up the states that the table had before ``before``, and return the loads that only those needed."""
+        needed = self.live_loads(as_of=before)[:1]
+        if needed:
+            (self._retained_from / needed[0].name).create()
+        oldest = self._oldest_retained()
+        return [load for load in self.loads() if load < oldest]
+
     def live_loads(self, as_of: datetime | None = None) -> list[Load]:
         """The loads that make up the table now, or did at ``as_of``."""
         loads = [load for load in self.loads() if as_of is None or load.written_at <= as_of]
@@ -92,6 +101,7 @@ class Table:
         loads = self.live_loads(as_of)
         if not loads:
             return local_rows(self.spark, [], self.layout.schema)
+        require(as_of is None or loads[0] >= self._oldest_retained(), f"the state of {self.path} at {as_of} has expired")
         reader = self.spark.read.schema(schema(self.layout.schema, load=TEXT)).option("basePath", self.path)
         rows = stored = reader.parquet(*map(self.folder_of, loads))
         if len(loads) > 1:
@@ -139,6 +149,9 @@ class Table:
         if len(self.live_loads()) > max_loads:
             self.replace(self.read())
 
+    def _oldest_retained(self) -> Load:
+        return Load(max(self._retained_from.names(), default=""))
+
     def _write(self, rows: DataFrame, is_full: bool, aggregates: dict[str, Column]) -> dict[str, Any]:
         layout, load, observation = self.layout, Load.after(self.loads(), is_full), Observation()
         observed = rows.observe(observation, *named(rows=F.count(F.lit(1)), **aggregates))

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from barloom.operators.checkpoints import BROADCAST_LIMIT_SETTING
-from barloom.operators.ordered import LARGE_GROUP_SETTING
 from barloom.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import LARGE_DATA_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +36,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def at_scale(spark):
-    """Makes small data take the plans meant for large data: sliced groups and no broadcast."""
-    large = {LARGE_GROUP_SETTING: "0", BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(), files=3)
+
+
+@pytest.fixture(params=["small data plans", "large data plans"])
+def both_plans(request, spark):
+    """Runs a test twice: as it is, and with sliced groups and without broadcasts."""
+    with settings(spark, LARGE_DATA_PLANS if request.param.startswith("large") else {}):
         yield
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root) -> Path:
+    return data_root / "sf0.01" if request.param == "sample" else request.getfixturevalue("odd_dir")

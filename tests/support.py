@@ -2,15 +2,52 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators.checkpoints import BROADCAST_LIMIT_SETTING
+from barloom.operators.ordered import LARGE_GROUP_SETTING
 from barloom.schemas import INPUT_SCHEMAS
+from barloom.sources.tables import Table
+
+LARGE_DATA_PLANS = {
+    LARGE_GROUP_SETTING: "0",
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+class Stopped(Exception):
+    """Stands for whatever may end a job halfway."""
+
+
+@contextmanager
+def stopping_at(table_name: str) -> Iterator[None]:
+    """Expect the block to be stopped by its first write to the named table."""
+    write = Table._write
+
+    def failing(table: Table, *arguments):
+        if table.path.endswith("/" + table_name):
+            raise Stopped(table_name)
+        return write(table, *arguments)
+
+    with patch.object(Table, "_write", failing), pytest.raises(Exception, match=table_name):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 @contextmanager

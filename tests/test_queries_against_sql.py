@@ -1,13 +1,16 @@
-"""Every query that SQL can state is compared with that SQL, row by row."""
+"""Every query that SQL can state is compared with that SQL, row by row, on sample, odd and empty tables."""
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, records, run_sql
+from tests.odd_tables import write_tables
+from tests.support import LARGE_DATA_PLANS, assert_same_rows, records, run_sql, settings
 
 AREAS = ("loading", "validation", "prices", "momentum", "portfolio", "research", "monitoring", "streams")
+ODD_SESSION = {**LARGE_DATA_PLANS, "spark.sql.ansi.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
 
 
 def stated_queries() -> list:
@@ -21,9 +24,51 @@ def stated_queries() -> list:
     return pairs
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_sample_tables(spark, data_root, query, sql):
-    data_dir = data_root / "sf0.01"
-    expected = run_sql(sql, data_dir)
+every_query = pytest.mark.parametrize(("query", "sql"), stated_queries())
+
+
+def run_selected(request, spark, data_dir) -> dict:
+    """Run the queries of all selected tests that use the fixture, several at a time: small jobs mostly wait."""
+    queries = [item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run=query: records(run(spark, str(data_dir)))) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_root):
+    return run_selected(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with settings(spark, ODD_SESSION):
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@every_query
+def test_sample_tables(sample_results, data_root, query, sql):
+    expected = run_sql(sql, data_root / "sf0.01")
+    assert expected
+    assert_same_rows(sample_results[query].result(), expected)
+
+
+@every_query
+def test_odd_tables_with_the_plans_for_large_data(odd_results, odd_dir, query, sql):
+    expected = run_sql(sql, odd_dir)
     assert expected
-    assert_same_rows(records(query(spark, str(data_dir))), expected)
+    assert_same_rows(odd_results[query].result(), expected)
+
+
+@every_query
+def test_empty_tables(empty_results, empty_dir, query, sql):
+    assert_same_rows(empty_results[query].result(), run_sql(sql, empty_dir))
