@@ -17,7 +17,17 @@ from barloom.monitoring import refreshes, runs
 from barloom.monitoring.runs import RejectionLimits
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import stop_on_findings
-from barloom.plans import advice, canonical_prices, experiments, lakehouse, rankings, reports, upkeep, vendor_history
+from barloom.plans import (
+    advice,
+    canonical_prices,
+    control,
+    experiments,
+    lakehouse,
+    rankings,
+    reports,
+    upkeep,
+    vendor_history,
+)
 from barloom.plans.config import DEFAULTS, LakehouseConfig
 from barloom.plans.incremental import load_new_exchange_files
 from barloom.plans.refresh import run_daily_refresh
@@ -26,6 +36,7 @@ from barloom.prices import coverage
 from barloom.prices.closes import MAX_PRICE_AGE_DAYS, PriceDataset, closes, stored_closes
 from barloom.prices.coverage import MAX_DATASET_AGE_DAYS
 from barloom.quality.invariants import LEDGER_RULES, count_violations
+from barloom.queries import all_queries
 from barloom.sources.csv_files import read_universe_files
 from barloom.sources.datasets import named_values
 from barloom.sources.warehouse import Warehouse
@@ -111,6 +122,12 @@ class Commands:
         """Expire a table's old states and list the folders that nothing needs any more."""
         return upkeep.expire_snapshots(self.warehouse.table(table), timedelta(hours=keep_hours))
 
+    def query(self, name: str, datasets: str) -> DataFrame:
+        """Run one of the ready-made queries over a folder of Parquet datasets."""
+        known = all_queries()
+        require(name in known, f"unknown query {name}; known are {', '.join(sorted(known))}")
+        return known[name](self.warehouse.spark, datasets)
+
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the warehouse's tables."""
         self.warehouse.register_views()
@@ -171,8 +188,8 @@ class Commands:
         self, allowlist: str | None = None, max_age_days: int = MAX_PRICE_AGE_DAYS, extremes: int | None = None
     ) -> Result:
         """Rank the market or an allowlist by momentum, in full or only its extremes."""
-        symbols = self._allowed(allowlist) if allowlist else None
-        ranked = reports.rank_market(self._prices(), self._as_of, self.dataset, max_age_days, symbols, strict=self.strict)
+        prices, symbols = self._prices(), self._allowed(allowlist) if allowlist else None
+        ranked = reports.rank_market(prices, self._as_of, self.dataset, max_age_days, symbols, strict=self.strict)
         rows = ranking.leaders_and_laggards(ranked.rows, extremes) if extremes else ranked.rows
         return Result(rows.orderBy("rank_no"), ranked.findings)
 
@@ -223,6 +240,12 @@ class Commands:
         """Show the current state of staging runs."""
         return runs.current_states(_only(self.warehouse.read("run_events"), "run_id", ids))
 
+    def update_run_state(self) -> Result:
+        """Bring the run states and the jobs' high-water marks up to date with the run events."""
+        events = self.warehouse.read("run_events")
+        control.apply_run_events(self.warehouse, events)
+        return control.update_high_water_marks(self.warehouse, events)
+
     def run_quality(
         self,
         jobs: Sequence[str] = (),

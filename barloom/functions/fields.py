@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barloom.schemas import DATE, INSTANT, LONG, PRICE
 
 _YEAR = "(?:19|2[0-9])[0-9]{2}"
-_NUMBER = r"[+-]?[0-9]{1,11}(?:\.[0-9]+)?"
+_NUMBER = r"[+-]?[0-9]{1,11}+(?:\.[0-9]++)?"
 _INTEGER = "[+-]?[0-9]{1,15}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _EXCHANGE_DATE = "[0-9]{2}-[A-Za-z]{3}-" + _YEAR
@@ -21,7 +21,7 @@ _INSTANT = _ISO_DATE + "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2}:[0-9]{2}
 
 def _fitting(field: Column | str, pattern: str) -> Column:
     column = F.col(field) if isinstance(field, str) else field
-    return F.when(column.rlike(rf"\A *{pattern} *\z"), F.trim(column))
+    return F.when(column.rlike(rf"\A *+{pattern} *+\z"), F.trim(column))
 
 
 def text(field: Column | str) -> Column:

@@ -14,9 +14,19 @@ SESSIONS_PER_YEAR = 252
 def rounded_return(later: Column, earlier: Column) -> Column:
     """``later / earlier - 1`` at eight places, halves away from zero; null if it exceeds twelve digits.
 
-    Spark rounds a decimal quotient once already, which could lift a value just under a half onto it. Taking off the
-    remainder first leaves a quotient that ends at the ninth place, so only the final cast has anything to decide.
+    Below a thousandfold, doubles are off by less than a ten-thousandth of the last place. They settle every return
+    that is not as close as that to a half, at a fraction of the cost of dividing decimals.
     """
+    places = (later.cast("double") / earlier.cast("double") - 1) * 1e8
+    nearest = F.rint(places)
+    is_clear = (F.abs(places - nearest) < 0.499) & (F.abs(places) < 1e11)
+    as_decimal = (nearest.cast("long").cast("decimal(12,0)") * F.lit(Decimal("0.00000001"))).cast(PRICE)
+    return F.when(is_clear, as_decimal).otherwise(_exact_return(later, earlier))
+
+
+def _exact_return(later: Column, earlier: Column) -> Column:
+    # A decimal quotient comes rounded, which could lift a value just under a half onto it. Without the remainder the
+    # quotient ends at the ninth place, so only the final cast has anything to decide.
     change = later - earlier
     remainder = change % (earlier * F.lit(Decimal("0.000000001")))
     return ((change - remainder) / earlier).try_cast(PRICE)

@@ -39,6 +39,7 @@ FILE_DEFECTS = {
     "MIXED_DATES": "first_date != last_date",
     "REPEATED_SYMBOL": "symbols < equity_rows",
 }
+SOUND_FILE_OUTCOMES = {"STAGED": "source_file = staged_file", "DUPLICATE": "digest = staged_digest"}
 FILE_FAILED = "outcome NOT IN ('STAGED', 'DUPLICATE', 'NO_EQUITY')"
 
 
@@ -108,7 +109,7 @@ def file_outcomes(profiles: DataFrame, staged_before: DataFrame | None = None) -
     staged = first_per_key(sound, session, ["source_file"]).withColumnsRenamed(
         {"source_file": "staged_file", "digest": "staged_digest"}
     )
-    rivalry = rules.first_match({"STAGED": "source_file = staged_file", "DUPLICATE": "digest = staged_digest"}, "CONFLICT")
+    rivalry = rules.first_match(SOUND_FILE_OUTCOMES, "CONFLICT")
     outcomes = join_by_key(profiles, staged, session).withColumn("outcome", F.coalesce("defect", rivalry))
     return outcomes.drop("defect", "staged_digest")
 

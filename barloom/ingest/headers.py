@@ -49,4 +49,5 @@ def refuse_drift(raw: DataFrame, file_path: Column, expected: Iterable[str], all
     """Raise a ``SchemaError`` that names the first drifted file and what is wrong with its header."""
     counted = [name for name in _DIFFERENCES if not (allow_extra and name == "extra_columns")]
     drifted = header_drift(raw, file_path, expected).where(F.size(F.concat(*counted)) > 0)
-    stop_on_findings(as_findings(drifted, "HEADER_DRIFT", F.col("file_path"), F.to_json(F.struct(*counted))), SchemaError)
+    findings = as_findings(drifted, "HEADER_DRIFT", F.col("file_path"), F.to_json(F.struct(*counted)))
+    stop_on_findings(findings, SchemaError)

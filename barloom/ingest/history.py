@@ -146,9 +146,8 @@ def inventory_totals(files: DataFrame) -> DataFrame:
 def date_order_breaks(raw: DataFrame) -> DataFrame:
     """The lines whose date is not later than that of the dated line before them in their file."""
     dated = raw.select("source_file", "line_number", exchange_day(fields.instant("raw_date")).alias("trade_date"))
-    files = OrderedGroups.of(
-        where_computed(dated, F.col("trade_date").isNotNull()), ["source_file"], ["line_number"], raw.select("source_file")
-    )
+    dated = where_computed(dated, F.col("trade_date").isNotNull())
+    files = OrderedGroups.of(dated, ["source_file"], ["line_number"], raw.select("source_file"))
     return (
         files.with_totals(previous=max_before(F.struct("line_number", "trade_date")))
         .rows.where("trade_date <= previous.trade_date")

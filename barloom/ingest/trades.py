@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from barloom.functions import rules
 from barloom.ingest import lines
 from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure, lookup_table
-from barloom.operators.columns import cast_and_rename, where_computed
-from barloom.operators.keys import first_per_key, mark_repeats, repeated_keys
+from barloom.operators.columns import cast_and_rename
+from barloom.operators.keys import first_per_key, repeated_keys
+from barloom.operators.ordered import OrderedGroups, max_before
 
+LINE = ["source_file", "line_number"]
 POSITION = ["account_id", "symbol"]
 TRADE_ORDER = ["trade_date", "transaction_id"]
 
@@ -32,6 +34,7 @@ RULES = {
     "NON_POSITIVE": "quantity <= 0 OR unit_price <= 0",
     "NEGATIVE_FEES": "fees < 0",
 }
+REPEATS = {"REPEATED_IN_FILE": "earlier_file = source_file", "REPEATED_ACROSS_FILES": "earlier_file IS NOT NULL"}
 
 
 @dataclass(frozen=True)
@@ -68,34 +71,51 @@ def line_keys(raw: DataFrame) -> DataFrame:
 
 def distinct_trades(raw: DataFrame) -> Trades:
     """The sound lines, each transaction id once: from its first file and line."""
-    order = ["source_file", "line_number"]
-    return Trades(first_per_key(well_formed(raw), ["transaction_id"], order).drop(*order), line_keys(raw))
+    return Trades(first_per_key(well_formed(raw), ["transaction_id"], LINE).drop(*LINE), line_keys(raw))
 
 
 def trades_of_accepted_files(raw: DataFrame) -> tuple[Trades, DataFrame]:
-    """The trades of the files without a bad line, and a finding for each other file.
+    """The trades of the files without a bad line, each id from its first such file, and a finding for each other file.
 
     A file is a statement of account: leaving out one of its lines would falsify every later position.
     """
-    refused = checkpoint_and_measure(lines.first_bad_lines(line_problems(raw).where("refuses_file"), "source_file"))
-    accepted = raw.join(refused.lookup, "source_file", "left_anti")
-    return distinct_trades(accepted), lines.refusals(refused.rows, "source_file")
+    suspects, most_uses = _suspect_lines(raw)
+    refused = checkpoint_and_measure(lines.first_bad_lines(suspects.where("refuses_file"), "source_file"))
+    contested = _with_earlier_file(suspects.join(refused.lookup, "source_file", "left_anti"), most_uses)
+    repeats = lookup_table(contested.where("earlier_file IS NOT NULL").select(*LINE))
+    kept = raw.join(refused.lookup, "source_file", "left_anti").join(repeats, LINE, "left_anti")
+    return Trades(cast_and_rename(kept, CASTS).drop(*LINE), line_keys(raw)), lines.refusals(refused.rows, "source_file")
 
 
 def line_problems(raw: DataFrame) -> DataFrame:
     """The lines that are malformed or repeat the id of a sound line, and whether that ``refuses_file``."""
-    # Only hashes of the ids are shuffled to find the few lines that are worth comparing.
+    return _suspect_lines(raw)[0].where("reason IS NOT NULL")
+
+
+def _suspect_lines(raw: DataFrame) -> tuple[DataFrame, int]:
+    """The lines that are malformed or whose id may occur twice, judged; and how often the commonest id occurs.
+
+    Only hashes of the ids are shuffled to find these few lines, and only they are compared with each other.
+    """
     hashed = raw.withColumn("id_hash", F.xxhash64(F.trim("transaction_id")))
-    repeated = lookup_table(repeated_keys(hashed, ["id_hash"]))
-    marked = judged_rows(hashed.join(repeated, "id_hash", "left"))
-    suspects = where_computed(marked, F.expr("reason IS NOT NULL OR key_row_count > 1"))
-    suspects = checkpoint(suspects.select("source_file", "line_number", "transaction_id", "reason"))
-
-    suspects = mark_repeats(suspects, ["transaction_id", "reason", "source_file"], "line_number", "in_file")
-    suspects = mark_repeats(suspects, ["transaction_id", "reason"], "source_file", "across_files")
-    repeat = rules.first_match({"REPEATED_IN_FILE": "in_file", "REPEATED_ACROSS_FILES": "across_files"})
-    return (
-        suspects.select("source_file", "line_number", "transaction_id", F.coalesce("reason", repeat).alias("reason"))
-        .where("reason IS NOT NULL")
+    repeated = checkpoint_and_measure(repeated_keys(hashed, ["id_hash"]), most_uses=F.max("key_row_count"))
+    most_uses = repeated.measures["most_uses"] or 1
+    suspects = (
+        judged_rows(hashed)
+        .join(repeated.lookup, "id_hash", "left")
+        .where("reason IS NOT NULL OR key_row_count > 1")
+        .select(*LINE, "transaction_id", "reason")
+    )
+    judged = (
+        _with_earlier_file(suspects, most_uses)
+        .withColumn("reason", F.coalesce("reason", rules.first_match(REPEATS)))
         .withColumn("refuses_file", F.col("reason") != "REPEATED_ACROSS_FILES")
     )
+    return checkpoint(judged.drop("earlier_file")), most_uses
+
+
+def _with_earlier_file(judged: DataFrame, most_uses: int) -> DataFrame:
+    """Add the file of the last sound line before each line that has the same id."""
+    same_id = OrderedGroups.of(judged, ["transaction_id"], LINE, most_uses)
+    sound_file = F.when(F.isnull("reason") | F.col("reason").isin(*REPEATS), F.col("source_file"))
+    return same_id.with_totals(earlier_file=max_before(sound_file)).rows

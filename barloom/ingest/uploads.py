@@ -38,7 +38,8 @@ def judged_in_file(raw: DataFrame) -> DataFrame:
     """As ``judged_rows``, but a sound line is also rejected if an earlier sound line of its file has its key."""
     key = ["upload_file", "exchange", "symbol", "trade_date", "reason"]
     marked = mark_repeats(judged_rows(raw), key, "line_number", "is_repeat")
-    return marked.withColumn("reason", F.expr("coalesce(reason, if(is_repeat, 'DUPLICATE_KEY', NULL))")).drop("is_repeat")
+    reason = F.coalesce("reason", F.when(F.col("is_repeat"), "DUPLICATE_KEY"))
+    return marked.withColumn("reason", reason).drop("is_repeat")
 
 
 def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

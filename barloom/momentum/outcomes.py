@@ -61,8 +61,8 @@ def summarise_recommendations(outcomes: DataFrame) -> DataFrame:
 
 def summarise_ranking_actions(outcomes: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Per stored ranking and action: mean and exact median return, and how often the direction was right."""
-    group = [RUN, "action"]
-    in_order = ranked(completed(outcomes).select(*group, "forward_return", "rank_no"), group, ["forward_return", "rank_no"], sized_like)
+    group, order = [RUN, "action"], ["forward_return", "rank_no"]
+    in_order = ranked(completed(outcomes).select(*group, *order), group, order, sized_like)
     return in_order.groupBy(*group).agg(
         *named(
             completed_count=F.count("*"),

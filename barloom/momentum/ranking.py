@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.momentum.strategy import BASELINE, SIGNAL, MomentumStrategy
 from barloom.operators.columns import as_rows
+from barloom.operators.keys import join_by_key
 from barloom.operators.ordered import ranked
-from barloom.prices.closes import MAX_PRICE_AGE_DAYS
+from barloom.prices.closes import MAX_PRICE_AGE_DAYS, closes_behind
 
 
 def eligible_signals(
@@ -19,7 +20,7 @@ def eligible_signals(
     """The signal at ``as_of`` of every symbol that has enough closes by then, the last of them recent enough."""
     require(max_age_days >= 0, "the maximum price age must not be negative")
     return (
-        strategy.latest_signals(closes.where(F.col("trade_date") <= as_of))
+        strategy.latest_signals(closes_behind(closes, as_of, strategy.lookback + 1, max_age_days))
         .withColumn("as_of_date", F.lit(as_of))
         .where(F.col("base_date").isNotNull() & (F.datediff("as_of_date", "price_date") <= max_age_days))
         .select("symbol", "as_of_date", "price_date", *SIGNAL)
@@ -39,7 +40,8 @@ def rank_signals(signals: DataFrame, group: Sequence[str] = (), sized_like: Data
 
 def rank_universes(signals: DataFrame, members: DataFrame) -> DataFrame:
     """Rank the members of each ``universe_file`` that have a signal."""
-    return rank_signals(members.join(signals, "symbol"), ["universe_file"], members.select("universe_file"))
+    entrants = join_by_key(members, signals, ["symbol"], "inner")
+    return rank_signals(entrants, ["universe_file"], members.select("universe_file"))
 
 
 def leaders_and_laggards(ranking: DataFrame, size: int = 10) -> DataFrame:

@@ -79,11 +79,17 @@ class RankingBacktest:
             .select("universe_file", F.date_add(F.lit(self.start), F.expr("int(word * 64 + bit)")).alias("trade_date"))
         )
         index = F.row_number().over(Window.partitionBy("universe_file").orderBy("trade_date")) - 1
-        return dates.withColumn("index", index).where(F.col("index") % self.step == 0).drop("index")
+        return checkpoint(dates.withColumn("index", index).where(F.col("index") % self.step == 0).drop("index"))
 
     def _observe(self, closes: DataFrame, members: DataFrame, attempted: DataFrame) -> DataFrame:
         known = closes.where(F.col("trade_date") <= self.evaluation_date)
-        rankable = self.strategy.with_neighbours(known).where("base_close IS NOT NULL")
+        # At most one row per day from start to end.
+        ranking_days = F.broadcast(attempted.select("trade_date").distinct())
+        rankable = (
+            self.strategy.with_neighbours(known)
+            .where("base_close IS NOT NULL")
+            .join(ranking_days, "trade_date", "left_semi")
+        )
         entrants = attempted.join(members, "universe_file").join(rankable, ["symbol", "trade_date"])
         signals = with_forward_return(self.strategy.with_signal(entrants))
         signals = signals.select(*_RANKING, "symbol", "momentum_return", "forward_return")

@@ -37,7 +37,8 @@ def check_structure(runs: DataFrame, candidates: DataFrame) -> DataFrame:
         runs.selectExpr(RUN, "eligible_candidate_count AS expected_count", "universe_hash AS expected_hash")
         .join(found, RUN, "full")
         .fillna({"candidate_count": 0})
-        .select(RUN, "expected_count", "candidate_count", "expected_hash", first_match(STRUCTURE_DEFECTS).alias("defect"))
+        .withColumn("defect", first_match(STRUCTURE_DEFECTS))
+        .select(RUN, "expected_count", "candidate_count", "expected_hash", "defect")
     )
 
 

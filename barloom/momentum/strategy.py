@@ -60,7 +60,8 @@ class MomentumStrategy:
         A symbol with too few closes has a null ``base_date`` and no momentum.
         """
         recent = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")), asc=False)
-        windows = latest_rows(closes, ["symbol"], self.lookback + 1).groupBy("symbol").agg(recent.alias("recent_closes"))
+        needed = latest_rows(closes, ["symbol"], self.lookback + 1)
+        windows = needed.groupBy("symbol").agg(recent.alias("recent_closes"))
         ends = windows.selectExpr(
             "*",
             "recent_closes[0].trade_date AS price_date",

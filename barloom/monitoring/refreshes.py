@@ -22,8 +22,9 @@ def judge_refreshes(feeds: DataFrame, as_of: date, max_age_days: int, limits: Re
         " WHEN quality_status = 'CRITICAL' THEN 'too many rows were rejected' END"
     )
     outcomes = {"FAILED": "error_message IS NOT NULL", "COMPLETED_WITH_WARNINGS": "quality_status = 'WARNING'"}
+    age_days = F.datediff(F.lit(as_of), "latest_trade_date")
     return (
-        feeds.withColumn("freshness_status", freshness_status(F.datediff(F.lit(as_of), "latest_trade_date"), max_age_days))
+        feeds.withColumn("freshness_status", freshness_status(age_days, max_age_days))
         .withColumn("quality_status", limits.quality_status(failed=F.lit(False), doubtful=F.col("files_failed") > 0))
         .withColumn("error_message", F.expr(error))
         .withColumn("status", first_match(outcomes, "COMPLETED"))
@@ -60,15 +61,14 @@ def health(refreshes: DataFrame, failure_limit: int = 2, feeds: Sequence[str] =
     """
     require(failure_limit > 0, "the failure limit must be positive")
     finish, failed = F.struct(*FINISH_ORDER), F.col("status") == "FAILED"
-    latest = last_per_key(
-        refreshes.select("feed", "status", *FINISH_ORDER), ["feed"], FINISH_ORDER, recovery=F.max(F.when(~failed, finish))
-    )
+    refreshes = refreshes.select("feed", "status", *FINISH_ORDER)
+    latest = last_per_key(refreshes, ["feed"], FINISH_ORDER, recovery=F.max(F.when(~failed, finish)))
     streaks = (
         join_by_key(refreshes.where(failed), latest.select("feed", "recovery"), ["feed"])
         .groupBy("feed")
         .agg(F.count_if(F.isnull("recovery") | (finish > F.col("recovery"))).alias("streak"))
     )
-    levels = {"CRITICAL": F.col("streak") >= failure_limit, "WARNING": "status IN ('FAILED', 'COMPLETED_WITH_WARNINGS')"}
+    levels = {"CRITICAL": f"streak >= {failure_limit}", "WARNING": "status IN ('FAILED', 'COMPLETED_WITH_WARNINGS')"}
     judged = latest.join(streaks, "feed", "left").select(
         "feed",
         F.col("run_id").alias("latest_run_id"),

@@ -54,16 +54,17 @@ def current_states(events: DataFrame) -> DataFrame:
     return last_per_key(events, ["run_id"], WRITE_ORDER)
 
 
-def quality_status(states: DataFrame, limits: RejectionLimits = RejectionLimits(), jobs: Sequence[str] = ()) -> DataFrame:
+def quality_status(
+    states: DataFrame, limits: RejectionLimits = RejectionLimits(), jobs: Sequence[str] = ()
+) -> DataFrame:
     """The health of every job, or of the named ``jobs``, by its latest run. A job without runs is MISSING."""
-    runs = states.selectExpr(
-        "job_name", "started_at", "run_id AS latest_run_id", "status AS latest_run_status", "valid_rows", "rejected_rows"
-    )
+    runs = states.select("job_name", "started_at", "run_id", "status", "valid_rows", "rejected_rows")
     run_status = F.col("latest_run_status")
     rate = F.when(_all_rows() > 0, F.col("rejected_rows") / _all_rows().cast("double")).otherwise(0.0)
     health = limits.quality_status(run_status == "FAILED", run_status.isin("RUNNING", "COMPLETED_WITH_WARNINGS"))
     judged = (
-        last_per_key(runs, ["job_name"], ["started_at", "latest_run_id"])
+        last_per_key(runs, ["job_name"], ["started_at", "run_id"])
+        .withColumnsRenamed({"run_id": "latest_run_id", "status": "latest_run_status"})
         .withColumns({"rejection_rate": rate, "status": health})
         .drop("started_at")
     )
@@ -79,7 +80,8 @@ def for_requested(judged: DataFrame, column: str, names: Sequence[str]) -> DataF
 
 def high_water_marks(states: DataFrame) -> DataFrame:
     """Per job, the newest trade date of the run that succeeded last, and whether an earlier one had got further."""
-    marks = states.where(f"{SUCCEEDED} AND max_trade_date IS NOT NULL").select("job_name", "run_id", "max_trade_date", *WRITE_ORDER)
+    marking = states.where(f"{SUCCEEDED} AND max_trade_date IS NOT NULL")
+    marks = marking.select("job_name", "run_id", "max_trade_date", *WRITE_ORDER)
     return last_per_key(marks, ["job_name"], WRITE_ORDER, furthest=F.max("max_trade_date")).selectExpr(
         "job_name",
         "run_id AS last_run_id",

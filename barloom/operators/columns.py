@@ -73,13 +73,12 @@ def enforce_schema(rows: DataFrame, expected: T.StructType, *, strict: bool = Tr
     """
     found = dict(rows.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in expected}
-    problems = {
-        "mistyped": [f"{name} ({found[name]}, not {kind})" for name, kind in wanted.items() if found.get(name, kind) != kind]
-    }
+    mistyped = [f"{name} ({found[name]}, not {kind})" for name, kind in wanted.items() if found.get(name, kind) != kind]
+    problems = {"mistyped": mistyped}
     if strict:
         problems |= {"missing": sorted(wanted.keys() - found.keys()), "extra": sorted(found.keys() - wanted.keys())}
-    if any(problems.values()):
-        raise SchemaError(f"{what}: " + "; ".join(f"{kind} columns {names}" for kind, names in problems.items() if names))
+    if complaints := [f"{kind} columns {names}" for kind, names in problems.items() if names]:
+        raise SchemaError(f"{what}: {'; '.join(complaints)}")
     absent = {field.name: F.lit(None).cast(field.dataType) for field in expected if field.name not in found}
     return (rows.withColumns(absent) if absent else rows).selectExpr(*map(quoted, wanted))
 

@@ -26,7 +26,8 @@ def _both_ways(edges: DataFrame, group: str) -> DataFrame:
 
 def _are_stars(edges: DataFrame, group: str) -> bool:
     """Whether every node that has a lower neighbour has no other."""
-    degrees = _both_ways(edges, group).groupBy(group, "node").agg(F.expr("count(*) AS degree"), F.expr("min(root) AS low"))
+    nodes = _both_ways(edges, group).groupBy(group, "node")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.min("root").alias("low"))
     return degrees.where("low < node AND degree > 1").isEmpty()
 
 

@@ -1,59 +1,81 @@
 """Digests that tell whether two groups of rows have the same content."""
 
 import hashlib
+import sys
 from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from barloom.operators.keys import Order
-from barloom.schemas import TEXT, schema
+from barloom.operators.ordered import OrderedGroups, position
+from barloom.schemas import LONG, TEXT, schema
+
+# Tasks receive this module's functions with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LINES_PER_PASSAGE = 1000
 
 
 def unordered_digest(columns: Sequence[str], where: Column) -> Column:
-    """Aggregate: two sums of hashes over the matching rows, as text. Row order is irrelevant, so parts can be merged."""
+    """Aggregate: two sums of hashes over the matching rows, as text. Row order is irrelevant to a sum."""
     hashes = [F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)") for seed in ("first", "second")]
     return F.concat_ws(":", *[F.sum(F.when(where, row_hash)) for row_hash in hashes])
 
 
-def sha256_of_lines(rows: DataFrame, group: Sequence[str], line: str, order: Order, name: str) -> DataFrame:
+def sha256_of_lines(rows: DataFrame, group: Sequence[str], line: str, order: Sequence[str], name: str) -> DataFrame:
     """Per group, its ``line_count`` and as ``name`` the SHA-256 of its lines, in ``order`` and joined by newlines.
 
-    SHA-256 cannot be computed in parts, so each group has to pass one hash in order. It is never gathered, though:
-    Spark sorts it, spilling if need be, and the hash takes it a batch at a time.
+    SHA-256 cannot be computed in parts, so the text of a group has to stream through one hash. Nothing else does:
+    a large group is sorted and joined into passages by many tasks, and no task ever holds more than a batch.
     """
-    key_width = len(group)
-
-    def hash_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last group of a batch may go on in the next one, so its result is held back until that is known.
-        held_back, open_key, digest, count = None, None, hashlib.sha256(), 0
-        for batch in batches:
-            keys, lines = batch.select(range(key_width)), batch.column(key_width)
-            codes = [pc.dictionary_encode(column, null_encoding="encode").indices.to_numpy() for column in keys.columns]
-            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-            pieces = pc.binary_join(pa.ListArray.from_arrays([*starts, len(lines)], lines), pa.scalar(b"\n", lines.type))
-            goes_on = keys.slice(0, 1).to_pylist() == open_key
-            if held_back is not None and not goes_on:
-                yield held_back
-            counts, digests = [], []
-            for start, size, piece in zip(starts, np.diff(starts, append=len(lines)), pieces):
-                if start == 0 and goes_on:
-                    digest.update(b"\n")
-                else:
-                    digest, count = hashlib.sha256(), 0
-                digest.update(piece.as_buffer())
-                count += int(size)
-                counts.append(count)
-                digests.append(digest.hexdigest())
-            results = keys.take(starts).append_column("line_count", pa.array(counts, pa.int64()))
-            results = results.append_column(name, pa.array(digests))
-            held_back, open_key = results.slice(len(results) - 1), keys.slice(len(keys) - 1).to_pylist()
-            yield results.slice(0, len(results) - 1)
-        if held_back is not None:
-            yield held_back
-
-    in_order = rows.repartition(*group).sortWithinPartitions(*group, *order).select(*group, F.col(line).cast("binary"))
-    return in_order.mapInArrow(hash_groups, schema(rows.select(*group).schema).add("line_count", "long").add(name, TEXT))
+    groups = OrderedGroups.of(rows.select(*dict.fromkeys([*group, *order, line])), group, order, has_copies=True)
+    if groups.sliced:
+        passages, order = _passages(groups, line), ["passage_no"]
+    else:
+        passages = groups.rows.withColumns({"passage": F.col(line), "line_count": F.lit(1)})
+    in_order = passages.repartition(*group).sortWithinPartitions(*group, *order)
+    result = schema(rows.select(*group).schema, line_count=LONG).add(name, TEXT)
+    arrow_result = to_arrow_schema(result)
+    return in_order.select(F.col("passage").cast("binary"), "line_count", *group).mapInArrow(
+        lambda batches: _as_batches(_hash_groups(batches), arrow_result), result
+    )
+
+
+def _passages(groups: OrderedGroups, line: str) -> DataFrame:
+    numbered = groups.with_totals(position=position()).rows
+    lines_in_order = F.sort_array(F.collect_list(F.struct("position", line)))[line]
+    return numbered.groupBy(*groups.group, F.floor(F.col("position") / _LINES_PER_PASSAGE).alias("passage_no")).agg(
+        F.array_join(lines_in_order, "\n").alias("passage"), F.count("*").alias("line_count")
+    )
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, pa.Scalar]]:
+    """For each group in a batch of passage, line count and key columns: its key, line count and joined text."""
+    passages, line_counts, *keys = batch.columns
+    codes = [pc.dictionary_encode(column, null_encoding="encode").indices.to_numpy() for column in keys]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    texts = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], passages), pa.scalar(b"\n", passages.type))
+    key_values = zip(*[column.take(starts).to_pylist() for column in keys])
+    return zip(key_values, np.add.reduceat(line_counts.to_numpy(), starts).tolist(), texts)
+
+
+def _hash_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    pieces = (piece for batch in batches for piece in _pieces(batch))
+    for key, pieces_of_group in groupby(pieces, key=lambda piece: piece[0]):
+        digest, total = hashlib.sha256(), 0
+        for _, line_count, text in pieces_of_group:
+            digest.update(b"\n" if total else b"")
+            digest.update(text.as_buffer())
+            total += line_count
+        yield *key, total, digest.hexdigest()
+
+
+def _as_batches(records: Iterator[tuple], columns: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(records, 10_000)):
+        yield pa.record_batch(list(zip(*some)), schema=columns)

@@ -15,8 +15,9 @@ from barloom.operators.checkpoints import checkpoint
 from barloom.operators.keys import Order, join_by_key
 
 LARGE_GROUP_SETTING = "spark.barloom.largeGroupRows"
-_DEFAULT_LARGE_GROUP_ROWS = 100_000
+_DEFAULT_LARGE_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
+_SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
 
@@ -66,18 +67,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def large_group_rows(spark: SparkSession) -> int:
+    """The size up to which a group is never worth slicing. 0 has every group sliced."""
+    return int(spark.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
+
+
 def has_large_group(keys: DataFrame) -> bool:
     """Whether one value of the columns of ``keys`` fills more than a task's fair share, judging by a sample.
 
-    The answer only chooses between two plans that give the same rows. A limit of 0 makes every group large.
+    The answer only chooses between two plans that give the same rows.
     """
     spark = keys.sparkSession
-    large = int(spark.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
+    large = large_group_rows(spark)
     if large == 0:
         return True
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / large)
-    sizes = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    counts = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
     return bool(total) and largest > max(large * fraction, total / shuffle_partitions(spark))
 
 
@@ -96,24 +102,26 @@ class OrderedGroups:
         rows: DataFrame,
         group: Sequence[str],
         order: Order,
-        sized_like: DataFrame | None = None,
+        sized_like: DataFrame | int | None = None,
         has_copies: bool = False,
     ) -> "OrderedGroups":
         """Lay the rows out, in slices if they need it. No ``group`` means one group, which is always sliced.
 
-        ``sized_like`` holds just grouping keys, spread like those of ``rows`` but cheaper to compute.
-        ``has_copies`` lets a slice end amid identical rows, at the price of a local sort.
+        ``sized_like`` saves computing the rows just to size their groups. It is either the size of the largest group
+        or a cheaper frame of nothing but keys that are spread alike. ``has_copies`` lets a slice end amid identical
+        rows, at the price of a local sort.
         """
         if not group:
             rows, group = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
-        elif not has_large_group(rows.select(*group) if sized_like is None else sized_like):
+        elif not _needs_slices(rows.select(*group), sized_like):
             return cls(rows, group, order, sliced=False)
         bounds = [*group, *order]
         if has_copies:
             # Sorting first makes a retried task hand out the same numbers again.
             rows = rows.sortWithinPartitions(*bounds).withColumn("_copy", F.monotonically_increasing_id())
             bounds.append("_copy")
-        slices = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *bounds).drop("_copy")
+        slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        slices = rows.repartitionByRange(slice_count, *bounds).drop("_copy")
         # Range bounds come from a sample. The checkpoint fixes them for every later reader and for retried tasks.
         return cls(checkpoint(slices.withColumn(_SLICE, F.spark_partition_id())), group, order, sliced=True)
 
@@ -153,12 +161,18 @@ class OrderedGroups:
                 for name, total in totals.items()
             ],
         )
-        # Only a slice's first and last group can reach into another slice: at most two rows per shuffle partition.
+        # Only a slice's first and last group can reach into another slice, so this is at most two rows per slice.
         spanning = F.broadcast(carries.where("_slice_count > 1").drop("_slice_count"))
         completed = {name: _completed(total, F.col(carried[name]), F.col(name)) for name, total in totals.items()}
         return join_by_key(rows, spanning, key).withColumns(completed).drop(*carried.values())
 
 
+def _needs_slices(keys: DataFrame, sized_like: DataFrame | int | None) -> bool:
+    if isinstance(sized_like, int):
+        return sized_like > large_group_rows(keys.sparkSession)
+    return has_large_group(keys if sized_like is None else sized_like)
+
+
 def _frame(window: WindowSpec, total: Total, running_end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, running_end if total.merge else Window.unboundedFollowing)
 
@@ -169,7 +183,8 @@ def _completed(total: Total, carried: Column, local: Column) -> Column:
 
 def ranked(rows: DataFrame, group: Sequence[str], order: Order, sized_like: DataFrame | None = None) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    return OrderedGroups.of(rows, group, order, sized_like).with_totals(position=position(), group_size=group_size()).rows
+    groups = OrderedGroups.of(rows, group, order, sized_like)
+    return groups.with_totals(position=position(), group_size=group_size()).rows
 
 
 def median_of_ranked(value: str) -> Column:

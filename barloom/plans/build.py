@@ -40,7 +40,8 @@ class TableBuild:
         files, rows = raw.agg(F.count_distinct(file_path), F.count("*")).first()
         self.counts.update(files_read=files, rows_read=rows, rows_after_filter=rows)
         if files < config.min_files or rows < config.min_rows:
-            raise EmptyInputError(f"found {files} files and {rows} rows, but need {config.min_files} and {config.min_rows}")
+            needed = f"{config.min_files} and {config.min_rows}"
+            raise EmptyInputError(f"found {files} files and {rows} rows, but need {needed}")
         if config.strict_headers:
             refuse_drift(raw, file_path, header)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.days import utc_year
 from barloom.monitoring import runs
 from barloom.monitoring.metrics import metric_rows
-from barloom.operators.keys import find_one, last_per_key
+from barloom.operators.keys import find_one, join_by_key, last_per_key
 from barloom.plans.run import Result
 from barloom.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def apply_run_events(warehouse: Warehouse, events: DataFrame) -> Result:
 
     States are taken from the log and not from the batch, so late and repeated events do no harm.
     """
-    concerned = _logged(warehouse, events).join(events.select("run_id").distinct(), "run_id", "left_semi")
+    concerned = join_by_key(_logged(warehouse, events), events.select("run_id").distinct(), ["run_id"], "left_semi")
     states = last_per_key(concerned, ["run_id"], runs.WRITE_ORDER, write_count=F.count("*"))
     table = warehouse.table("run_states")
     written = table.upsert(states.withColumn("started_year", utc_year("started_at")))
@@ -38,7 +38,7 @@ def find_run(warehouse: Warehouse, run_id: str) -> Row | None:
 
 
 def update_high_water_marks(warehouse: Warehouse, events: DataFrame) -> Result:
-    """Upsert into ``job_state`` the marks that the events change. A job whose only success is revoked loses its mark."""
+    """Upsert into ``job_state`` the marks that the events change. A mark falls if its run is revoked."""
     log, table = _logged(warehouse, events), warehouse.table("job_state")
     marks = log.select("job_name").distinct().join(runs.high_water_marks(runs.current_states(log)), "job_name", "left")
     written = table.upsert(marks.subtract(table.read()))

@@ -19,7 +19,8 @@ def build_feature_table(
     warehouse: Warehouse, prices: DataFrame, feature_version: str = "v1", dataset: PriceDataset = PriceDataset()
 ) -> Result:
     """Write one version of ``price_features``. Building a version again replaces that version and no other."""
-    features = with_constants(checkpoint(time_series_features(closes(dataset.bars(prices)))), feature_version=feature_version)
+    features = checkpoint(time_series_features(closes(dataset.bars(prices))))
+    features = with_constants(features, feature_version=feature_version)
     table = warehouse.table("price_features")
     return Result(features, counts={"rows_written": table.upsert(table.clustered(features, "symbol"))["rows"]})
 
@@ -41,6 +42,6 @@ def record_strategy_returns(
 
 def record_model(warehouse: Warehouse, run: Run, fit: Fit, dataset_version: str) -> Result:
     """Keep a fitted model's parameters and metrics in ``models``, and return the rows that it produced."""
-    stamp = {"model_name": fit.name, "dataset_version": dataset_version, "run_id": run.run_id, "trained_at": run.started_at}
-    warehouse.table("models").upsert(with_constants(fit.models, **stamp))
+    stamp = {"dataset_version": dataset_version, "run_id": run.run_id, "trained_at": run.started_at}
+    warehouse.table("models").upsert(with_constants(fit.models, model_name=fit.name, **stamp))
     return Result(fit.rows)

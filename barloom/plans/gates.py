@@ -26,7 +26,9 @@ def check_counts(results: Sequence[Row]) -> dict[str, Any]:
     return {"checks_run": len(results), "checks_failed": sum(result.status == "FAIL" for result in results)}
 
 
-def report_quality(warehouse: Warehouse, run: Run, dataset_name: str, rows: DataFrame, checks: Sequence[Check]) -> Result:
+def report_quality(
+    warehouse: Warehouse, run: Run, dataset_name: str, rows: DataFrame, checks: Sequence[Check]
+) -> Result:
     """Run the checks and emit metrics about them, without acting on the results."""
     evaluated = evaluate(rows, checks)
     results = evaluated.collect()
@@ -56,5 +58,6 @@ def gate_history_files(warehouse: Warehouse, source: Source, checks: Sequence[Ch
     results = checkpoint_and_measure(actions.with_block_flag(evaluated, ["source_file"], "file_blocked"))
     passed = rows.join(results.lookup.where("action = 'BLOCK'"), "source_file", "left_anti")
     written = warehouse.table("gated_history").upsert(passed.withColumn("trade_year", F.year("trade_date")))
-    blocks = as_findings(results.rows.where("action = 'BLOCK'"), "BLOCKED_FILE", F.col("source_file"), F.col("check_name"))
-    return Result(results.rows, blocks, {"rows_written": written["rows"]})
+    blocks = results.rows.where("action = 'BLOCK'")
+    findings = as_findings(blocks, "BLOCKED_FILE", F.col("source_file"), F.col("check_name"))
+    return Result(results.rows, findings, {"rows_written": written["rows"]})

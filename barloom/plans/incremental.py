@@ -12,6 +12,7 @@ from barloom.plans.run import Result, Run, Source, quarantine_lines, raw_rows, s
 from barloom.sources.csv_files import read_exchange_files
 from barloom.sources.warehouse import Warehouse
 
+_JOB = "load_new_exchange_files"
 _TABLE = "exchange_bars"
 _KEY = ["trade_date", "symbol", "series"]
 
@@ -40,7 +41,7 @@ def load_new_exchange_files(
     written, rejected = side_by_side(
         warehouse.spark,
         lambda: table.upsert(bars),
-        lambda: quarantine_lines(warehouse, run, "load_new_exchange_files", lines.rejected(judged), exchange.file_path()),
+        lambda: quarantine_lines(warehouse, run, _JOB, lines.rejected(judged), exchange.file_path()),
     )
     mark = arrived.agg(F.max("received_at").alias("received_up_to")).dropna()
     warehouse.table("arrival_marks").upsert(with_constants(mark, table_name=_TABLE))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.errors import AlreadyRecordedError
 from barloom.ingest import universes
 from barloom.momentum import outcomes, snapshots
 from barloom.momentum.ranking import eligible_signals, rank_universes
@@ -52,8 +51,9 @@ def record_rankings(
         "strategy_version": strategy.version,
         "input_dataset_version": dataset.version,
     }
-    hashes = checkpoint(universes.universe_hashes(ranking, RUN).withColumnRenamed("line_count", "eligible_candidate_count"))
-    runs = with_constants(hashes, created_at=run.started_at, max_price_age_days=F.lit(max_age_days).cast("long"), **shared)
+    hashes = universes.universe_hashes(ranking, RUN).withColumnRenamed("line_count", "eligible_candidate_count")
+    hashes, max_age = checkpoint(hashes), F.lit(max_age_days).cast("long")
+    runs = with_constants(hashes, created_at=run.started_at, max_price_age_days=max_age, **shared)
     unranked = members.select("universe_file").subtract(ranking.select("universe_file"))
     findings = union_all(
         universes.skipped_universes(raw),
@@ -70,8 +70,7 @@ def record_rankings(
 def store_snapshots(warehouse: Warehouse, runs: DataFrame, candidates: DataFrame) -> None:
     """Append snapshots to both ledgers, provided that all of them are new and well-formed."""
     run_ledger = warehouse.table("ranking_runs")
-    stored = runs.join(run_ledger.read(), RUN, "left_semi")
-    stop_on_findings(as_findings(stored, "ALREADY_RECORDED", F.col(RUN), F.lit("the run id is taken")), AlreadyRecordedError)
+    run_ledger.refuse_recorded(runs)
     defective = snapshots.check_structure(runs, candidates).where("defect IS NOT NULL")
     stop_on_findings(as_findings(defective, "BROKEN_SNAPSHOT", F.col(RUN), F.col("defect")))
     warehouse.table("ranking_candidates").upsert(guarded(candidates, LEDGER_RULES["ranking_candidates"]))
@@ -91,7 +90,8 @@ def evaluate_rankings(
 
     Rankings that lost candidates and repeated price dates are findings; in strict mode they stop the run.
     """
-    miscounted = snapshots.with_candidate_counts(runs.where(F.col("as_of_date") <= as_of), candidates).where("NOT is_whole")
+    due = runs.where(F.col("as_of_date") <= as_of)
+    miscounted = snapshots.with_candidate_counts(due, candidates).where("NOT is_whole")
     detail = F.format_string("has %d of %d candidates", "candidate_count", "eligible_candidate_count")
     findings = union_all(
         as_findings(miscounted, "COUNT_MISMATCH", F.col(RUN), detail), repeated_dates_behind(candidates, prices, as_of)

@@ -50,7 +50,7 @@ def run_daily_refresh(
 def _record(warehouse: Warehouse, run: Run, outcomes: DataFrame) -> None:
     now = datetime.now(UTC)
     stamp = {"run_id": run.run_id, "started_at": run.started_at, "finished_at": now, "refresh_year": now.year}
-    warehouse.table("refresh_results").append(with_constants(outcomes, **stamp))
+    warehouse.table("refresh_results").append_once(with_constants(outcomes, **stamp))
 
 
 def _crashed(warehouse: Warehouse, dataset: PriceDataset, message: str) -> DataFrame:

@@ -91,6 +91,5 @@ def portfolio_value(
 ) -> Result:
     """Value the open positions. Missing and stale prices are findings, beside those of ``portfolio_positions``."""
     held = portfolio_positions(prices.sparkSession, transactions, dataset)
-    known = closes(dataset.bars(prices, until=as_of))
-    valued = value_holdings(held.rows.where("status = 'OPEN'"), known, as_of, max_age_days)
+    valued = value_holdings(held.rows.where("status = 'OPEN'"), dataset.bars(prices), as_of, max_age_days)
     return report(valued, held.findings.union(unvalued(valued)), strict)

@@ -19,9 +19,10 @@ _STAGING_JOB = "stage_history"
 
 
 def take_inventory(warehouse: Warehouse, run: Run, source: Source) -> Result:
-    """Profile every file before staging, and write ``files``, ``rejections`` and ``totals`` as JSON under ``reports``."""
+    """Profile every file before staging, and write a JSON report of ``files``, ``rejections`` and ``totals``."""
     found = raw_files(warehouse.spark, source, read_history_files)
-    files = checkpoint_and_measure(_with_rowless(history.inventory(found.rows), found).fillna(0, ["valid_rows", "rejected_rows"]))
+    profiles = _with_rowless(history.inventory(found.rows), found)
+    files = checkpoint_and_measure(profiles.fillna(0, ["valid_rows", "rejected_rows"]))
     with_rejects = found.rows.join(files.lookup.where("rejected_rows > 0"), "source_file", "left_semi")
     rejections = lines.rejected(history.judged_rows(with_rejects)).select(*history.LINE, "reason")
     totals = history.inventory_totals(files.rows)
@@ -81,16 +82,17 @@ def quarantine_history(
     judged = history.judged_rows(history.in_processed_files(raw_rows(warehouse.spark, source, read_history_files)))
     if strict:
         stop_on_findings(_first_rejections(judged))
-    rejected = _quarantine(warehouse, run, judged, dataset_version)
-    return Result(warehouse.read("rejected_history").where(F.col("run_id") == run.run_id), counts={"rejected_rows": rejected})
+    counts = {"rejected_rows": _quarantine(warehouse, run, judged, dataset_version)}
+    return Result(warehouse.read("rejected_history").where(F.col("run_id") == run.run_id), counts=counts)
 
 
 def build_adjusted_history(warehouse: Warehouse, source: Source) -> Result:
     """Replace ``adjusted_history`` with the vendor's bars, taken as unadjusted, adjusted for splits and dividends."""
     raw = raw_rows(warehouse.spark, source, read_history_files)
     adjusted = adjust_for_corporate_actions(history.daily_bars(raw, "close_price", "dividends", "stock_splits"))
+    labelled = adjusted.withColumns({"price_basis": F.lit(ADJUSTED_BASIS), "trade_year": F.year("trade_date")})
     table = warehouse.table("adjusted_history")
-    written = table.replace(adjusted.withColumns({"price_basis": F.lit(ADJUSTED_BASIS), "trade_year": F.year("trade_date")}))
+    written = table.replace(labelled)
     return Result(table.read(), counts={"rows_written": written["rows"]})
 
 
@@ -100,7 +102,9 @@ def _quarantine(warehouse: Warehouse, run: Run, judged: DataFrame, dataset_versi
 
 
 def _with_rowless(verdicts: DataFrame, found: RawFiles) -> DataFrame:
-    return verdicts if found.rowless is None else union_all(verdicts, found.rowless.withColumnRenamed("problem", "status"))
+    if found.rowless is None:
+        return verdicts
+    return union_all(verdicts, found.rowless.withColumnRenamed("problem", "status"))
 
 
 def _failed_files(verdicts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ TOLERANCE = 1e-6
 _HALVINGS = math.ceil(math.log2((HIGHEST_RATE - LOWEST_RATE) / TOLERANCE))
 
 
-def money_weighted_returns(trades: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
+def money_weighted_returns(trades: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Per account, the annual rate at which its cash flows grow into the value of its holdings at ``as_of``.
 
     Flows are netted per day, which bounds an account's list by the calendar. The rate is found by bisection and is
@@ -29,11 +29,12 @@ def money_weighted_returns(trades: DataFrame, closes: DataFrame, as_of: date) ->
         .groupingSets([["account_id", "symbol"], ["account_id", "trade_date"]], "account_id", "symbol", "trade_date")
         .agg(*named(trades=F.count("*"), quantity=F.sum(signed_quantity()), amount=F.sum(flow)))
     )
-    holdings = with_latest_close(parts.where("symbol IS NOT NULL"), closes, as_of).groupBy("account_id").agg(
+    holdings = with_latest_close(parts.where("symbol IS NOT NULL"), bars, as_of).groupBy("account_id").agg(
         *named(trade_count=F.sum("trades"), final_value=F.coalesce(F.sum(market_value()), F.lit(0.0)))
     )
     dated_flow = F.struct((F.datediff(F.lit(as_of), "trade_date") / 365).alias("years"), "amount")
-    flows = parts.where("symbol IS NULL").groupBy("account_id").agg(F.sort_array(F.collect_list(dated_flow)).alias("flows"))
+    days = parts.where("symbol IS NULL")
+    flows = days.groupBy("account_id").agg(F.sort_array(F.collect_list(dated_flow)).alias("flows"))
     return (
         holdings.join(flows, "account_id")
         .withColumn("low_sign", F.signum(_balance_at(F.lit(LOWEST_RATE))))

@@ -65,4 +65,5 @@ def average_costs(trades: Trades) -> DataFrame:
         )
     )
     average_cost = F.try_divide("cost_basis", "quantity").alias("average_cost")
-    return totals.where("lowest >= 0").select(*POSITION, "quantity", "cost_basis", average_cost, "cost_of_sales", "sale_proceeds")
+    never_oversold = totals.where("lowest >= 0")
+    return never_oversold.select(*POSITION, "quantity", "cost_basis", average_cost, "cost_of_sales", "sale_proceeds")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.functions.days import month_number
 from barloom.ingest.trades import POSITION, signed_quantity
-from barloom.operators.checkpoints import checkpoint_and_measure
+from barloom.operators.checkpoints import checkpoint_and_measure, lookup_table
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
 from barloom.operators.keys import join_by_key, last_per_key
-from barloom.prices.closes import MAX_PRICE_AGE_DAYS
+from barloom.prices.closes import MAX_PRICE_AGE_DAYS, up_to
 from barloom.prices.lookups import price_status
 
 
@@ -21,19 +21,22 @@ def market_value() -> Column:
     return F.col("quantity").cast("double") * F.col("close_price").cast("double")
 
 
-def with_latest_close(holdings: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
-    """Add ``price_date`` and ``close_price`` of each symbol's latest close on or before ``as_of``."""
-    latest = last_per_key(closes.where(F.col("trade_date") <= as_of), ["symbol"], ["trade_date"])
-    return join_by_key(holdings, latest.withColumnRenamed("trade_date", "price_date"), ["symbol"])
+def with_latest_close(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
+    """Add ``price_date`` and ``close_price`` of each symbol's latest close on or before ``as_of``.
+
+    Each task reduces its bars to one per symbol, so the price history is never shuffled.
+    """
+    quotes = up_to(bars, as_of).where("close_price > 0").selectExpr("symbol", "trade_date AS price_date", "close_price")
+    return join_by_key(holdings, last_per_key(quotes, ["symbol"], ["price_date", -F.col("close_price")]), ["symbol"])
 
 
 def value_holdings(
-    holdings: DataFrame, closes: DataFrame, as_of: date, max_age_days: int = MAX_PRICE_AGE_DAYS
+    holdings: DataFrame, bars: DataFrame, as_of: date, max_age_days: int = MAX_PRICE_AGE_DAYS
 ) -> DataFrame:
     """Each holding at its latest close. One whose price is MISSING or STALE gets no ``market_value``."""
     require(max_age_days >= 0, "the maximum price age must not be negative")
     return (
-        with_latest_close(holdings.select(*POSITION, "quantity"), closes, as_of)
+        with_latest_close(holdings.select(*POSITION, "quantity"), bars, as_of)
         .withColumn("status", price_status(F.lit(as_of), max_age_days, "VALUED"))
         .withColumn("market_value", F.when(F.col("status") == "VALUED", market_value()))
     )
@@ -55,7 +58,7 @@ def month_end_values(trades: DataFrame, closes: DataFrame, max_age_days: int = M
     )
     month_ends, span = calendar.lookup, calendar.measures
     usable_months = F.sequence(month_number("trade_date"), month_number(F.date_add("trade_date", max_age_days)))
-    usable_closes = (
+    usable_closes = lookup_table(
         closes.withColumn("month", F.explode(usable_months))
         .join(month_ends, "month")
         .where(F.datediff("valuation_date", "trade_date").between(0, max_age_days))
@@ -74,7 +77,7 @@ def month_end_values(trades: DataFrame, closes: DataFrame, max_age_days: int = M
 
 
 def _monthly_holdings(trades: DataFrame, month_ends: DataFrame, first_month: int, last_month: int) -> DataFrame:
-    """The positive holdings of each month. Trades are summed per month first, so a window sees no more rows than that."""
+    """The positive holdings of each month. Trades are summed per month first, which bounds the window."""
     counts_from = F.greatest(F.expr("if(trade_date > valuation_date, month + 1, month)"), F.lit(first_month))
     changes = (
         trades.withColumn("month", month_number("trade_date"))

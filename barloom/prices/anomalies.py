@@ -13,7 +13,8 @@ def volume_anomalies(bars: DataFrame, sessions: int = 20, spike_factor: int = 5)
     """The days without volume, or with ``spike_factor`` times the median of the symbol's preceding ``sessions``."""
     days = bars.groupBy("symbol", "trade_date").agg(F.max("volume_qty").alias("volume_qty"))
     # Slicing a symbol's calendar-long array is far cheaper than collecting a sliding window for every row.
-    series = days.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("trade_date", "volume_qty"))).alias("days"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("trade_date", "volume_qty")))
+    series = days.groupBy("symbol").agg(in_date_order.alias("days"))
     judged = (
         series.withColumn("volumes", F.col("days.volume_qty"))
         .select("symbol", "volumes", F.posexplode("days").alias("index", "day"))

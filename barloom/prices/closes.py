@@ -5,14 +5,16 @@ per date. After that a series is no longer than the calendar, and a window over
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.returns import price_ticks
+from barloom.operators.checkpoints import lookup_table
+from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
-from barloom.operators.keys import repeated_keys
+from barloom.operators.keys import join_by_key, repeated_keys
 
 SERIES = ["exchange", "dataset_version", "symbol"]
 MAX_PRICE_AGE_DAYS = 7
@@ -27,8 +29,13 @@ class PriceDataset:
 
     def bars(self, prices: DataFrame, until: date | None = None, symbols: DataFrame | None = None) -> DataFrame:
         """The dataset's rows among ``prices``, optionally only up to a day and only for some ``symbol`` values."""
-        bars = up_to(prices, until).where((F.col("exchange") == self.exchange) & (F.col("dataset_version") == self.version))
-        return bars if symbols is None else bars.join(symbols, "symbol", "left_semi")
+        is_member = (F.col("exchange") == self.exchange) & (F.col("dataset_version") == self.version)
+        return of_symbols(up_to(prices, until).where(is_member), symbols)
+
+
+def of_symbols(prices: DataFrame, symbols: DataFrame | None) -> DataFrame:
+    """The rows of the given ``symbol`` values; all rows if none are given."""
+    return prices if symbols is None else join_by_key(prices, symbols.select("symbol"), ["symbol"], "left_semi")
 
 
 def up_to(prices: DataFrame, day: date | None) -> DataFrame:
@@ -68,7 +75,18 @@ def simple_return(sessions: int = 1) -> Column:
 
 def daily_returns(symbol_closes: DataFrame) -> DataFrame:
     """``daily_return`` for every close but a symbol's first, whatever the gap to the close before."""
-    return symbol_closes.select("symbol", "trade_date", simple_return().alias("daily_return")).dropna(subset="daily_return")
+    return symbol_closes.select("symbol", "trade_date", simple_return().alias("daily_return")).dropna()
+
+
+def closes_behind(symbol_closes: DataFrame, as_of: date, count: int, max_age_days: int) -> DataFrame:
+    """At least the last ``count`` closes up to ``as_of`` of every symbol that closed within ``max_age_days`` of it.
+
+    The last few weeks hold them for nearly every symbol. Only the others have their older history shuffled.
+    """
+    day, since = F.col("trade_date"), as_of - timedelta(days=max_age_days + 2 * count)
+    recent = symbol_closes.where(day.between(since, as_of))
+    thinly_traded = lookup_table(recent.groupBy("symbol").count().where(F.col("count") < count))
+    return recent.unionByName(symbol_closes.where(day < since).join(thinly_traded, "symbol", "left_semi"))
 
 
 def latest_rows(dated: DataFrame, series: list[str], count: int) -> DataFrame:
@@ -79,14 +97,14 @@ def latest_rows(dated: DataFrame, series: list[str], count: int) -> DataFrame:
 
 def recent_closes(prices: DataFrame, as_of: date, count: int) -> DataFrame:
     """The last ``count`` dates of every series as stored, numbered from the oldest, with how often each is stored."""
-    dates = up_to(prices, as_of).groupBy(*SERIES, "trade_date")
-    recent = latest_rows(dates.agg(F.min("close_price").alias("close_price"), F.count("*").alias("row_count")), SERIES, count)
+    stored = named(close_price=F.min("close_price"), row_count=F.count("*"))
+    recent = latest_rows(up_to(prices, as_of).groupBy(*SERIES, "trade_date").agg(*stored), SERIES, count)
     number = F.max("recency").over(Window.partitionBy(*SERIES)) - F.col("recency") + 1
     return recent.select(*SERIES, "trade_date", number.alias("observation_no"), "close_price", "row_count")
 
 
 def stored_closes(prices: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """The closes exactly as stored, of all symbols or the given ones, by symbol and date."""
-    wanted = prices if symbols is None else prices.join(symbols, "symbol", "left_semi")
-    columns = [*SERIES, "trade_date", "close_price", F.year("trade_date").alias("trade_year")]
-    return wanted.select(*columns).orderBy("symbol", "trade_date", "exchange", "dataset_version", "close_price")
+    wanted = of_symbols(prices, symbols).select(*SERIES, "trade_date", "close_price")
+    with_year = wanted.withColumn("trade_year", F.year("trade_date"))
+    return with_year.orderBy("symbol", "trade_date", "exchange", "dataset_version", "close_price")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.rules import first_match
+from barloom.operators.checkpoints import checkpoint, lookup_table
+from barloom.operators.columns import named
 from barloom.operators.keys import join_by_key, union_all
 from barloom.operators.ordered import OrderedGroups, running_max
 from barloom.prices.closes import SERIES
@@ -23,24 +25,27 @@ def audit_recommendations(recommendations: DataFrame, prices: DataFrame) -> Data
     been stored at all, then the last version of that date.
     """
     asked = recommendations.withColumnRenamed("input_dataset_version", "dataset_version")
-    questions = join_by_key(asked, _first_storage_times(prices), SERIES).select(
-        *SERIES,
-        _newest_stored_date().alias("trade_date"),
-        F.col("created_at").alias("time"),
-        "recommendation_id",
-        "price_date",
-        "reference_price",
+    questions = checkpoint(
+        join_by_key(asked, _first_storage_times(prices), SERIES).select(
+            *SERIES,
+            *named(trade_date=_newest_stored_date(), time=F.col("created_at")),
+            "recommendation_id",
+            "price_date",
+            "reference_price",
+        )
     )
     key = [*SERIES, "trade_date"]
-    versions = prices.groupBy(*key, F.col("ingested_at").alias("time")).agg(F.min("close_price").alias("close_price"))
-    spread = prices.select(*key).union(asked.select(*SERIES, "price_date"))
+    in_question = prices.join(lookup_table(questions.select(*key).distinct()), key, "left_semi")
+    versions = in_question.groupBy(*key, F.col("ingested_at").alias("time")).agg(F.min("close_price").alias("close"))
+    spread = prices.select(*key).union(questions.select(*key))
     timeline = OrderedGroups.of(union_all(versions, questions), key, ["time", "recommendation_id"], spread)
-    version = F.when(F.col("recommendation_id").isNull(), F.struct("time", "close_price"))
+    version = F.when(F.isnull("recommendation_id"), F.struct("time", "close"))
     return (
         timeline.with_totals(known=running_max(version))
         .rows.where("recommendation_id IS NOT NULL")
-        .withColumns({"known_price_date": F.col("trade_date"), "known_close": F.col("known.close_price")})
-        .select("recommendation_id", "known_price_date", "known_close", first_match(VERDICTS, "REPRODUCED").alias("verdict"))
+        .withColumns({"known_price_date": F.col("trade_date"), "known_close": F.col("known.close")})
+        .withColumn("verdict", first_match(VERDICTS, "REPRODUCED"))
+        .select("recommendation_id", "known_price_date", "known_close", "verdict")
     )
 
 

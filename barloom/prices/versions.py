@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.rules import first_match
+from barloom.operators.checkpoints import lookup_table
 from barloom.operators.keys import last_per_key, union_all
 from barloom.operators.ordered import OrderedGroups, Total, group_size, position
 from barloom.prices.closes import SERIES
@@ -36,7 +37,8 @@ def split_copies(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _storage_order() -> list[Column | str]:
     """Of a key's rows the one stored last counts; among those stored together, the one with the lowest values."""
-    return ["ingested_at", *[-F.col(name) for name in ("close_price", "open_price", "high_price", "low_price", "volume_qty")]]
+    values = ("close_price", "open_price", "high_price", "low_price", "volume_qty")
+    return ["ingested_at", *[-F.col(name) for name in values]]
 
 
 def apply_corrections(prices: DataFrame, corrections: DataFrame, version: str, new_version: str) -> DataFrame:
@@ -57,7 +59,7 @@ def apply_corrections(prices: DataFrame, corrections: DataFrame, version: str, n
 def version_diff(prices: DataFrame, old_version: str, new_version: str) -> DataFrame:
     """The bars that ``new_version`` adds, removes or changes, for the symbols that it restates."""
     version = F.col("dataset_version")
-    restated = prices.where(version == new_version).select("exchange", "symbol").distinct()
+    restated = lookup_table(prices.where(version == new_version).select("exchange", "symbol").distinct())
 
     def bar_in(wanted: str) -> Column:
         return F.max_by(F.struct(*OHLCV), F.when(version == wanted, F.struct(*_storage_order())))

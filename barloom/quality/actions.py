@@ -19,7 +19,8 @@ def affected_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     require(len(keyed) <= 1, "rows can be listed for one uniqueness check at a time")
     for check in keyed:
         rows = join_by_key(rows, repeated_keys(rows, check.columns), check.columns).fillna({"key_row_count": 1})
-    failed = [F.when(F.expr("key_row_count > 1" if check in keyed else check.condition), check.name) for check in checks]
+    conditions = {check.name: "key_row_count > 1" if check in keyed else check.condition for check in checks}
+    failed = [F.when(F.expr(condition), name) for name, condition in conditions.items()]
     return rows.withColumn("check_name", F.explode(F.array(*failed))).where("check_name IS NOT NULL")
 
 

@@ -13,6 +13,7 @@ from barloom.operators.columns import as_rows, named
 from barloom.operators.keys import union_all
 from barloom.quality.checks import Check, RowCheck, UniqueCheck
 
+_STATUSES = {"PASS": "invalid_count = 0", "WARN": "row_count - invalid_count >= mostly * row_count"}
 _SAMPLE_RESOLUTION = 1_000_000
 
 
@@ -42,11 +43,11 @@ def evaluate(
     counts = [_count_repeats(rows, check, by) for check in checks if isinstance(check, UniqueCheck)]
     if row_checks:
         counts.append(_count_invalid_rows(rows, row_checks, by, sampling))
-    status = first_match({"PASS": "invalid_count = 0", "WARN": "row_count - invalid_count >= mostly * row_count"}, "FAIL")
     return (
         union_all(*counts)
-        .withColumns({"valid_ratio": F.expr("1 - try_divide(invalid_count, row_count)"), "status": status})
-        .withColumn("action", F.expr("CASE status WHEN 'WARN' THEN on_warn WHEN 'FAIL' THEN on_fail ELSE 'OBSERVE' END"))
+        .withColumn("valid_ratio", 1 - F.try_divide("invalid_count", "row_count"))
+        .withColumn("status", first_match(_STATUSES, "FAIL"))
+        .withColumn("action", F.expr("decode(status, 'WARN', on_warn, 'FAIL', on_fail, 'OBSERVE')"))
         .drop("mostly", "on_warn", "on_fail")
     )
 

@@ -43,7 +43,7 @@ _HIT_RATE = {
 RESULT_RULES: dict[str, Rules] = {
     "ranking": {**_SIGNAL, "rank_from_one": "rank_no >= 1"},
     "outcomes": {**OUTCOME_RULES, "future_after_signal": "future_price_date IS NULL OR future_price_date > price_date"},
-    "action_summary": {**_HIT_RATE, "correct_within_count": "coalesce(directional_correct_count, 0) <= completed_count"},
+    "action_summary": {**_HIT_RATE, "counts": "coalesce(directional_correct_count, 0) <= completed_count"},
     "bucket_summary": {
         "rank_order": "rank_start <= rank_end",
         "positive_rate_range": "positive_return_rate BETWEEN 0 AND 1",

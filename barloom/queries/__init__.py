@@ -1 +1,23 @@
-"""Ready-made runs of every job and report over a folder of Parquet tables, each a function of (spark, data_dir)."""
+"""Ready-made runs of every job and report over a folder of Parquet datasets, each a function of (spark, data_dir).
+
+Beside each module, one of the same name ending in ``_sql`` states the queries' results in DuckDB SQL for the tests.
+"""
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("loading", "validation", "prices", "momentum", "portfolio", "research", "monitoring", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

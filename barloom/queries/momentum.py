@@ -74,7 +74,8 @@ def ranking_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice that each account would have got for each symbol on the days on which it traded it."""
-    raw, as_request = read_input(spark, data_dir, "portfolio_trades"), ("account_id", "symbol", "trade_date AS as_of_date")
+    raw = read_input(spark, data_dir, "portfolio_trades")
+    as_request = ("account_id", "symbol", "trade_date AS as_of_date")
     requests = trades.well_formed(raw).selectExpr(*as_request).distinct()
     return advise(requests, market_closes(spark, data_dir), days=trades.line_keys(raw).selectExpr(*as_request))
 

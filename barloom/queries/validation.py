@@ -127,7 +127,8 @@ def quality_sampled_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = _checks(suites.EXCHANGE, "value_range", "ohlc_invariant")
     sampled = [replace(check, sample_percent=SAMPLE_PERCENT) for check in checks]
     results = evaluate(_exchange_rows(spark, data_dir), sampled, sampling=Sampling(exchange.LINE))
-    return results.selectExpr("check_name", f"{SAMPLE_PERCENT} AS sample_percent", "row_count AS sampled_rows", "valid_ratio")
+    sample = (f"{SAMPLE_PERCENT} AS sample_percent", "row_count AS sampled_rows")
+    return results.selectExpr("check_name", *sample, "valid_ratio")
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:

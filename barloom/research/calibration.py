@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.errors import InvalidDataError
 from barloom.momentum.outcomes import completed, with_future_close
 from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
+from barloom.operators.keys import join_by_key
 from barloom.research.models import Fit
 
 STRATEGY = ["strategy_name", "strategy_version"]
@@ -52,9 +53,8 @@ def fit_logistic(counts: DataFrame, group: list[str]) -> DataFrame:
         "min(x) FILTER (WHERE rises > 0) < max(x) FILTER (WHERE rises < trials)"
         " AND max(x) FILTER (WHERE rises > 0) > min(x) FILTER (WHERE rises < trials) AS has_fit"
     )
-    totals = counts.groupBy(*group).agg(
-        *map(F.expr, ("sum(trials) AS trials", "sum(rises) AS rises", "sum(x * trials) / sum(trials) AS centre", overlaps))
-    )
+    sums = ("sum(trials) AS trials", "sum(rises) AS rises", "sum(x * trials) / sum(trials) AS centre", overlaps)
+    totals = counts.groupBy(*group).agg(*map(F.expr, sums))
     # The line is level + slope * (x - centre). Each pass tries it moved by the step that the pass before proposed.
     moving = totals.where("has_fit").selectExpr(
         *group,
@@ -96,7 +96,7 @@ def _newton_pass(counts: DataFrame, fits: DataFrame, group: list[str]) -> DataFr
         "sum(weight * dx * dx) AS h11",
     )
     tried = (
-        counts.join(fits, group)
+        join_by_key(counts, fits, group, "inner")
         .withColumn("dx", F.expr("x - centre"))
         .withColumn("logit", F.expr("level + level_step + (slope + slope_step) * dx"))
         .withColumn("log1p_exp_up", F.expr("greatest(logit, 0) + log1p(exp(-abs(logit)))"))

@@ -9,9 +9,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.checkpoints import checkpoint
+from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
 from barloom.operators.components import lowest_connected
+from barloom.operators.keys import join_by_key
 from barloom.operators.ordered import ranked
+from barloom.prices.closes import of_symbols
 from barloom.research.factors import return_series
 
 # Tasks receive this module's functions with their work, so executors need not have the package installed.
@@ -34,13 +36,16 @@ def comovement_clusters(
     back one row per symbol, with the number of links and the lowest symbol reached, so no task and no shuffle grows
     with the square of a universe. Connected components then join what different tasks found.
     """
-    members = checkpoint(members)
-    priced = return_series(closes.join(members, "symbol", "left_semi"), min_common_days).join(members, "symbol")
+    listed = checkpoint_and_measure(members)
+    members = listed.rows
+    series = return_series(of_symbols(closes, listed.lookup), min_common_days)
+    priced = join_by_key(series, listed.lookup, ["symbol"], "inner")
     tiles = (
         ranked(priced, ["universe_file"], ["symbol"], members.select("universe_file"))
         .withColumn("block", F.expr(f"(position - 1) DIV {block_size}"))
         .withColumn("partner", F.expr(f"explode(sequence(0, (group_size - 1) DIV {block_size}))"))
-        .selectExpr(*_MEMBER, "days", "returns", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_MEMBER, "days", "returns", "block", "low", "high")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -53,12 +58,13 @@ def comovement_clusters(
     )
     roots = lowest_connected(found, "universe_file")
     links = found.groupBy("universe_file", "node").agg(F.sum("links").alias("link_count"))
-    sizes = roots.groupBy("universe_file", F.col("root").alias("cluster_symbol")).agg(F.expr("count(*) + 1 AS cluster_size"))
+    clusters = roots.groupBy("universe_file", F.col("root").alias("cluster_symbol"))
+    sizes = clusters.agg((F.count("*") + 1).alias("cluster_size"))
     return (
         members.join(links.withColumnRenamed("node", "symbol"), _MEMBER, "left")
         .join(roots.withColumnRenamed("node", "symbol"), _MEMBER, "left")
         .withColumn("cluster_symbol", F.coalesce("root", "symbol"))
-        .join(sizes, ["universe_file", "cluster_symbol"], "left")
+        .transform(join_by_key, sizes, ["universe_file", "cluster_symbol"])
         .fillna({"cluster_size": 1, "link_count": 0})
         .select(*_MEMBER, "cluster_symbol", "cluster_size", "link_count")
     )

@@ -75,6 +75,7 @@ def _session_products(series: DataFrame, days: np.ndarray) -> tuple[np.ndarray,
     matrix = np.zeros((width + 1, width))
     if width:
         parts = series.mapInArrow(partial_sums, "row long, sums array<double>")
-        rows = parts.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).toArrow()
+        elementwise_sum = vector_to_array(Summarizer.sum(array_to_vector("sums")))
+        rows = parts.groupBy("row").agg(elementwise_sum.alias("sums")).toArrow()
         matrix[rows["row"].to_numpy()] = np.stack(rows["sums"].to_numpy())
     return matrix[:width], matrix[width]

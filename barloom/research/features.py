@@ -42,7 +42,8 @@ def cross_sectional_momentum(
     momentum = (
         closes.withColumn("base_close", F.lag("close_price", lookback).over(by_date()))
         .where("base_close IS NOT NULL")
-        .select("trade_date", "symbol", rounded_return(F.col("close_price"), F.col("base_close")).alias("momentum_return"))
+        .withColumn("momentum_return", rounded_return(F.col("close_price"), F.col("base_close")))
+        .select("trade_date", "symbol", "momentum_return")
     )
     sessions = OrderedGroups.of(momentum, ["trade_date"], best_first(), sized_like)
     value = F.col("momentum_return").cast("double")

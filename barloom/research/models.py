@@ -14,7 +14,7 @@ _MODEL = schema(subject=TEXT, parameters=MapType(TEXT, DOUBLE), metrics=MapType(
 
 @dataclass(frozen=True)
 class Fit:
-    """The ``rows`` that a model produced, and per ``subject`` that it was fitted for, ``parameters`` and ``metrics``."""
+    """The ``rows`` that were scored, and the ``models``: ``parameters`` and ``metrics`` per ``subject``."""
 
     name: str
     rows: DataFrame

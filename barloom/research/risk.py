@@ -50,8 +50,9 @@ def follow_strategy(
     closes: DataFrame, costs: TradingCosts = TradingCosts(), strategy: MomentumStrategy = BASELINE
 ) -> DataFrame:
     """Go long at a BUY close and flat at a SELL close, paying ``costs`` each time, and measure the equity curve."""
+    base_close = F.lag("close_price", strategy.lookback).over(by_date())
     signalled = (
-        closes.withColumns({"gain": simple_return(), "base_close": F.lag("close_price", strategy.lookback).over(by_date())})
+        closes.withColumns({"gain": simple_return(), "base_close": base_close})
         .where("base_close IS NOT NULL")
         .withColumn("momentum", rounded_return(F.col("close_price"), F.col("base_close")))
         .withColumn("action", strategy.action(F.col("momentum")))

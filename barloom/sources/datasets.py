@@ -35,7 +35,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def register_price_folder(spark: SparkSession, path: str, view: str) -> DataFrame:
-    """Make a folder of canonical prices a SQL view and return it. ``trade_year=`` folders become a column to prune by."""
+    """Make a folder of canonical prices a SQL view and return it. Year folders become a column to prune by."""
     is_partitioned = Folder(spark, f"{path}/trade_year=*").exists()
     prices = read_or_empty(spark, path, schemas.schema(DAILY_PRICES, trade_year=INT))
     (prices if is_partitioned else prices.withColumn("trade_year", F.year("trade_date"))).createOrReplaceTempView(view)

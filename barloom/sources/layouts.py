@@ -3,7 +3,7 @@
 from pyspark.sql.types import ArrayType, MapType
 
 from barloom import schemas
-from barloom.schemas import BAR, DATE, DOUBLE, FLAG, INSTANT, INT, LONG, OHLC, PRICE, QUANTITY, SCORE, TEXT, all_of, schema
+from barloom.schemas import BAR, DATE, DOUBLE, FLAG, INSTANT, INT, LONG, PRICE, QUANTITY, SCORE, TEXT, all_of, schema
 from barloom.sources.tables import Layout
 
 LINEAGE = schema(
@@ -18,6 +18,7 @@ _LINE = schema(source_file=TEXT, line_number=LONG)
 _ORIGIN = schema(exchange=TEXT, data_src=TEXT, trade_year=INT)
 _ACTIONS = all_of(PRICE, ("dividends", "stock_splits"))
 _HISTORY_BAR = schema(symbol=TEXT, trade_date=DATE, **BAR, **_ACTIONS)
+_LISTING = schema(symbol=TEXT, series=TEXT, trade_date=DATE)
 _MEASURES = schema(**schemas.EXCHANGE_MEASURES)
 _OUTCOME = schema(
     evaluation_as_of_date=DATE,
@@ -31,10 +32,7 @@ _OUTCOME = schema(
 
 LAKEHOUSE = {
     "bronze_history": Layout(schema(_LINE, _HISTORY_BAR, _ORIGIN, LINEAGE), _BY_YEAR),
-    "bronze_exchange": Layout(
-        schema(schema(feed=TEXT), _LINE, schema(symbol=TEXT, series=TEXT, trade_date=DATE), _MEASURES, _ORIGIN, LINEAGE),
-        _BY_YEAR,
-    ),
+    "bronze_exchange": Layout(schema(schema(feed=TEXT), _LINE, _LISTING, _MEASURES, _ORIGIN, LINEAGE), _BY_YEAR),
     "silver_history": Layout(schema(_HISTORY_BAR, _ORIGIN, _LINE, LINEAGE), _BY_YEAR),
     "silver_exchange": Layout(
         schema(schema(trade_date=DATE, symbol=TEXT, series=TEXT), _MEASURES, _ORIGIN, LINEAGE), _BY_YEAR
@@ -135,7 +133,7 @@ STAGING = {
             trade_date=DATE,
             symbol=TEXT,
             series=TEXT,
-            **all_of(PRICE, OHLC),
+            **all_of(PRICE, schemas.OHLC),
             ttl_trd_qnty=LONG,
             feed=TEXT,
             source_file=TEXT,
@@ -215,7 +213,8 @@ RESEARCH = {
         schema(
             symbol=TEXT,
             **all_of(LONG, ("session_count", "trade_count")),
-            **all_of(DOUBLE, ("final_equity", "max_drawdown", "volatility", "sharpe_ratio", "slippage_rate", "fee_rate")),
+            **all_of(DOUBLE, ("final_equity", "max_drawdown", "volatility", "sharpe_ratio")),
+            **all_of(DOUBLE, ("slippage_rate", "fee_rate")),
             **all_of(TEXT, ("strategy_name", "strategy_version", "dataset_version", "run_id")),
         ),
         upsert_keys=[["run_id"]],

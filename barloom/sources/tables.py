@@ -101,7 +101,7 @@ class Table:
         loads = self.live_loads(as_of)
         if not loads:
             return local_rows(self.spark, [], self.layout.schema)
-        require(as_of is None or loads[0] >= self._oldest_retained(), f"the state of {self.path} at {as_of} has expired")
+        require(as_of is None or loads[0] >= self._oldest_retained(), f"{self.path} as of {as_of} has expired")
         reader = self.spark.read.schema(schema(self.layout.schema, load=TEXT)).option("basePath", self.path)
         rows = stored = reader.parquet(*map(self.folder_of, loads))
         if len(loads) > 1:
@@ -131,13 +131,17 @@ class Table:
         """The records whose id the ledger does not hold yet."""
         return records.join(self.read(), list(self.layout.record_id), "left_anti")
 
-    def append_once(self, records: DataFrame) -> dict[str, Any]:
-        """Add records to a ledger, all or none: an id that is repeated or already stored refuses the whole call."""
+    def refuse_recorded(self, records: DataFrame) -> None:
+        """Raise if one of the records' ids is repeated among them or already in the ledger."""
         record_id = list(self.layout.record_id)
         taken = records.join(self.read(), record_id, "left_semi").select(*record_id)
         clash = taken.union(repeated_keys(records, record_id).select(*record_id)).first()
         if clash is not None:
             raise AlreadyRecordedError(f"{clash.asDict()} would be recorded twice in {self.path}")
+
+    def append_once(self, records: DataFrame) -> dict[str, Any]:
+        """Add records to a ledger: all of them, or none if one of their ids is taken."""
+        self.refuse_recorded(records)
         return self.append(records)
 
     def clustered(self, rows: DataFrame, order: str) -> DataFrame:

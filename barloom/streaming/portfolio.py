@@ -13,7 +13,9 @@ from barloom.streaming.sinks import LiveTable, Sinks, first_arrivals
 def track_positions(sinks: Sinks, raw: DataFrame) -> LiveTable:
     """Keep ``live_positions`` current, counting a replayed line once; malformed ones go to ``live_rejected_trades``."""
     judged = trades.judged_rows(raw)
-    totals = named(quantity=F.sum(trades.signed_quantity()), trade_count=F.count("*"), last_trade_date=F.max("trade_date"))
+    totals = named(
+        quantity=F.sum(trades.signed_quantity()), trade_count=F.count("*"), last_trade_date=F.max("trade_date")
+    )
     positions = (
         first_arrivals(lines.valid(judged).select(*TRADE_FIELDS))
         .groupBy(*trades.POSITION)

@@ -24,8 +24,8 @@ def ingest_exchange_rows(sinks: Sinks, raw: DataFrame) -> LiveTable:
 
 def track_latest_prices(sinks: Sinks, prices: DataFrame) -> LiveTable:
     """Keep in ``latest_prices`` each series' newest positive close. A correction replaces it; a late bar does not."""
-    quotes = prices.where("close_price > 0").selectExpr(*SERIES, "trade_date AS price_date", "close_price", "ingested_at")
-    latest = last_per_key(quotes, SERIES, ["price_date", "ingested_at", -F.col("close_price")])
+    quotes = prices.selectExpr(*SERIES, "trade_date AS price_date", "close_price", "ingested_at")
+    latest = last_per_key(quotes.where("close_price > 0"), SERIES, ["price_date", "ingested_at", -F.col("close_price")])
     return LiveTable([sinks.upsert("latest_prices", latest)], lambda: sinks.warehouse.read("latest_prices"))
 
 

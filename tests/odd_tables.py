@@ -144,7 +144,9 @@ class _Maker(random.Random):
                     "currency": "INR",
                     "price_basis": "raw",
                     "source_hash": self.pick("", "abc"),
-                    "ingested_at": self.pick("2020-01-01T00:00:00Z", "2020-01-01 05:30:00+05:30", "2027-01-01T00:00:00Z"),
+                    "ingested_at": self.pick(
+                        "2020-01-01T00:00:00Z", "2020-01-01 05:30:00+05:30", "2027-01-01T00:00:00Z"
+                    ),
                     "dataset_version": self.pick("eod-v1", "eod-v1", "eod-v2"),
                 }
                 for _ in range(self.randint(1, 6))
@@ -280,7 +282,8 @@ class _Maker(random.Random):
         return [
             self.outcome()
             | {"run_id": f"refresh{index}", "feed": f"feed{self.randrange(25)}", "finished_at": self.moment()}
-            | {"files_failed": 1, "duplicate_files_skipped": 0, "freshness_status": "FRESH", "quality_status": "HEALTHY"}
+            | {"files_failed": 1, "duplicate_files_skipped": 0}
+            | {"freshness_status": "FRESH", "quality_status": "HEALTHY"}
             for index in range(90)
         ]
 

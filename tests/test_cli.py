@@ -32,7 +32,9 @@ def run(spark, warehouse, capsys, monkeypatch):
 
 
 def test_from_a_price_file_to_evaluated_advice_and_rankings(run, tmp_path):
-    lines = [upload_line(symbol, day(n), 100 + slope * n) for symbol, slope in (("UP", 1), ("DOWN", -1)) for n in range(41)]
+    lines = [
+        upload_line(symbol, day(n), 100 + slope * n) for symbol, slope in (("UP", 1), ("DOWN", -1)) for n in range(41)
+    ]
     assert "rows_written:82" in run("load-uploads", write_csv(tmp_path / "prices.csv", UPLOAD_HEADER, *lines))
     assert "DOWN" not in run("prices", "--symbols", "up")
     assert "|82|2|" in run("price-coverage")

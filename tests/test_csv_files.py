@@ -30,11 +30,15 @@ def test_feeds_are_folders_and_padding_is_kept(spark, tmp_path):
     for feed in ("east", "west"):
         write_csv(tmp_path / feed / "day.csv.gz", EXCHANGE_HEADER, exchange_line("A", "01-Jan-2024"))
     rows = csv_files.read_exchange_files(spark, str(tmp_path)).rows
-    assert tuples(rows, "feed", "source_file", "series") == [("east", "day.csv.gz", " EQ"), ("west", "day.csv.gz", " EQ")]
+    assert tuples(rows, "feed", "source_file", "series") == [
+        ("east", "day.csv.gz", " EQ"), ("west", "day.csv.gz", " EQ")
+    ]
 
 
 def test_round_trip_keeps_line_numbers_when_files_are_split_over_tasks(spark, tmp_path, data_root):
-    original = records(read_input(spark, str(data_root / "sf0.001"), "portfolio_trades").orderBy("source_file", "line_number"))
+    original = records(
+        read_input(spark, str(data_root / "sf0.001"), "portfolio_trades").orderBy("source_file", "line_number")
+    )
     for name, rows in groupby(original, key=lambda row: row["source_file"]):
         lines = [",".join("" if row[field] is None else f'"{row[field]}"' for field in TRADE_FIELDS) for row in rows]
         write_csv(tmp_path / name, TRADE_HEADER, *lines)

@@ -45,7 +45,9 @@ def test_field_format(spark, name):
 
 def test_days_turn_at_utc_and_at_exchange_midnight(spark):
     times = [datetime(1969, 12, 31, 18, 29, 59, tzinfo=UTC), datetime(1969, 12, 31, 18, 30, tzinfo=UTC)]
-    rows = frame(spark, "ts timestamp", zip(times)).select(utc_day("ts").alias("utc"), exchange_day("ts").alias("local"))
+    rows = frame(spark, "ts timestamp", zip(times)).select(
+        utc_day("ts").alias("utc"), exchange_day("ts").alias("local")
+    )
     assert tuples(rows) == [(date(1969, 12, 31), date(1969, 12, 31)), (date(1969, 12, 31), date(1970, 1, 1))]
 
 

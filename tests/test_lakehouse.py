@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from barloom.plans.config import DEFAULTS, LakehouseConfig
 from barloom.plans.control import high_water_mark
 from barloom.plans.run import Run
 from barloom.plans.tracking import latest_audits
+from barloom.quality.checks import checks_from_config
 from barloom.sources.csv_files import read_exchange_files, read_history_files
 from tests.builders import EXCHANGE_HEADER, HISTORY_HEADER, exchange_line, history_line, write_csv
 from tests.support import stopping_at, tuples
@@ -117,3 +119,9 @@ def test_a_configuration_file_overrides_only_what_it_names(tmp_path):
     path.write_text("[silver_history]\ncutoff = 2020-01-01\n")
     with pytest.raises(ConfigError, match="cutoff"):
         LakehouseConfig.from_toml(str(path))
+
+
+def test_the_example_configuration_is_valid():
+    config = LakehouseConfig.from_toml(str(Path(__file__).parents[1] / "examples" / "lakehouse.toml"))
+    names = [check.name for check in checks_from_config(config.silver_exchange.checks)]
+    assert names == ["not_null:symbol", "not_null:trade_date", "delivery_share", "uniqueness"]

@@ -55,6 +55,12 @@ def test_ranking_leaves_out_young_stale_and_unlisted_symbols(spark, market):
     assert ranked(31, allowlist=named_values(spark, "symbol", ["FLAT"])) == [(1, "FLAT", "HOLD")]
 
 
+def test_a_thinly_traded_symbol_is_ranked_by_closes_however_old(spark):
+    monthly = [bar("RARE", day(30 * month), 100 + month) for month in range(25)]
+    ranking = reports.rank_market(prices(spark, *monthly), day(30 * 24)).rows
+    assert tuples(ranking, "symbol", "momentum_return") == [("RARE", Decimal("0.19230769"))]
+
+
 def test_backtest_steps_count_from_the_first_eligible_close_in_range(spark):
     tested = reports.backtest_momentum(prices(spark, A=range(100, 146)), day(21), day(40), steps=[2])
     assert tuples(tested.rows, "as_of_date", "future_close_price") == [(day(21), 141), (day(23), 143), (day(25), 145)]
@@ -95,7 +101,9 @@ def test_advice_is_recorded_once_and_evaluated_when_it_is_due(spark, warehouse,
         return advice.record_recommendations(warehouse, Run("r"), requests, market, day(20), strict=strict)
 
     def evaluate(as_of: int) -> dict:
-        return advice.evaluate_recommendations(warehouse, Run(), warehouse.read("recommendations"), market, day(as_of)).counts
+        return advice.evaluate_recommendations(
+            warehouse, Run(), warehouse.read("recommendations"), market, day(as_of)
+        ).counts
 
     record("UP")
     first = tuples(warehouse.read("recommendations"))
@@ -115,7 +123,9 @@ def test_advice_is_recorded_once_and_evaluated_when_it_is_due(spark, warehouse,
 
 def test_a_snapshot_is_whole_after_a_restart_and_cannot_be_recorded_twice(spark, warehouse, market):
     def record(*symbols: str):
-        return rankings.record_rankings(warehouse, Run(), universe_rows(spark, u=symbols, idle=["YOUNG"]), market, day(20))
+        return rankings.record_rankings(
+            warehouse, Run(), universe_rows(spark, u=symbols, idle=["YOUNG"]), market, day(20)
+        )
 
     with stopping_at("ranking_runs"):
         record("UP", "FLAT", "DOWN")
@@ -129,7 +139,9 @@ def test_a_snapshot_is_whole_after_a_restart_and_cannot_be_recorded_twice(spark,
         counts = rankings.evaluate_rankings(warehouse, Run(), runs, candidates, market, day(40)).counts
         assert counts == {"completed": 1, "pending": 1, "recorded": recorded}
     with pytest.raises(InvalidDataError, match="has 1 of 2 candidates"):
-        rankings.evaluate_rankings(warehouse, Run(), runs, candidates.where("rank_no = 1"), market, day(40), strict=True)
+        rankings.evaluate_rankings(
+            warehouse, Run(), runs, candidates.where("rank_no = 1"), market, day(40), strict=True
+        )
 
 
 def test_a_malformed_snapshot_is_not_stored(spark, warehouse):

@@ -72,6 +72,8 @@ def test_limits_must_be_in_order():
 
 
 def test_feed_health_takes_a_limit_and_reports_a_feed_without_history(spark, odd_dir):
-    failed_once = next(row for row in run_sql(monitoring_sql.REFRESH_HEALTH, odd_dir) if row["consecutive_failure_count"] == 1)
+    failed_once = next(
+        row for row in run_sql(monitoring_sql.REFRESH_HEALTH, odd_dir) if row["consecutive_failure_count"] == 1
+    )
     judged = refreshes.health(read_input(spark, str(odd_dir), "refresh_results"), 1, [failed_once["feed"], "new"])
     assert tuples(judged, "status") == [("CRITICAL",), ("MISSING",)]

@@ -72,6 +72,17 @@ def test_null_keys_are_equal_and_rows_are_never_mixed(spark):
     assert tuples(keys.mark_repeats(rows, ["k"], "n", "again"), "n", "again") == [(1, False), (2, True), (3, False)]
 
 
+def test_a_hot_key_of_a_join_with_an_aggregate_is_split_over_tasks(spark):
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 2 = 0, -1, id % 999) AS k", "md5(string(id)) AS payload")
+    with settings(spark, {**LARGE_DATA_PLANS, **small_limits}):
+        joined = keys.join_by_key(rows, keys.repeated_keys(rows, ["k"]), ["k"])
+        assert len(joined.toArrow()) == 100_000 and "skew=true" in plan_of(joined)
+
+
 def test_find_one(spark):
     rows = frame(spark, "id string", [("once",), ("twice",), ("twice",)])
     assert keys.find_one(rows, id="once").id == "once"
@@ -87,7 +98,10 @@ def test_sliced_totals_equal_a_loop(spark, entries):
     with settings(spark, LARGE_DATA_PLANS):
         groups = OrderedGroups.of(frame(spark, "k string, step int, v decimal(20,8)", data), ["k"], [F.desc("step")])
         totals = groups.with_totals(
-            n=ordered.position(), size=ordered.group_size(), so_far=ordered.running_sum("v"), top=ordered.max_before("v")
+            n=ordered.position(),
+            size=ordered.group_size(),
+            so_far=ordered.running_sum("v"),
+            top=ordered.max_before("v"),
         )
         found = tuples(totals.rows, "step", "n", "size", "so_far", "top")
     expected = []
@@ -119,11 +133,14 @@ def test_exact_median(spark, both_plans):
 
 
 @pytest.mark.parametrize("batch_size", ["1", "7", "10000"])
-def test_hash_of_lines_does_not_depend_on_batches(spark, batch_size):
+def test_hash_of_lines_does_not_depend_on_batches(spark, batch_size, both_plans):
     draw = random.Random(0)
     data = [(draw.choice("aaaabcdefghijk"), draw.randrange(2), draw.choice(["", "x", "é", "y\n"])) for _ in range(200)]
+    data += [("hot", 0, str(index % 700)) for index in range(2500)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
-        found = tuples(sha256_of_lines(frame(spark, "a string, b int, line string", data), ["a", "b"], "line", ["line"], "h"))
+        found = tuples(
+            sha256_of_lines(frame(spark, "a string, b int, line string", data), ["a", "b"], "line", ["line"], "h")
+        )
     groups = [(key, [row[2] for row in rows]) for key, rows in groupby(sorted(data), key=lambda row: row[:2])]
     assert found == [(*key, len(lines), hashlib.sha256("\n".join(lines).encode()).hexdigest()) for key, lines in groups]
 

@@ -58,7 +58,8 @@ def carry_cost(trades: list[dict]) -> dict | None:
             return None
         else:
             removed = cost * quantity / held
-            held, cost, sold, proceeds = held - quantity, cost - removed, sold + removed, proceeds + quantity * price - fees
+            held, cost = held - quantity, cost - removed
+            sold, proceeds = sold + removed, proceeds + quantity * price - fees
     return {
         "quantity": sum(trade["change"] for trade in trades),
         "cost_basis": float(cost),
@@ -79,7 +80,7 @@ def test_average_cost_equals_a_trade_by_trade_loop(spark, data_dir, both_plans):
 
 def test_the_money_weighted_return_balances_each_account(spark, data_dir):
     as_of = date(2026, 1, 20)
-    latest = f"SELECT symbol, arg_max(close_price, n) AS close FROM closes WHERE trade_date <= '{as_of}' GROUP BY symbol"
+    latest = f"SELECT symbol, arg_max(close_price, n) AS close FROM closes WHERE trade_date <= '{as_of}' GROUP BY ALL"
     closes = {row["symbol"]: row["close"] for row in run_sql(f"WITH {CLOSES} {latest}", data_dir)}
     accounts = {
         account: due

@@ -46,7 +46,9 @@ def test_all_row_checks_share_one_scan_and_each_has_its_own_sample(spark):
     config = [in_range(f"p{percent}", above=0, sample_percent=percent) for percent in (10, 50, 100)]
     results = evaluate(spark.range(10_000).toDF("v"), checks_from_config(config))
     assert plan_of(results).count(") Range") == 1
-    assert dict(tuples(results, "check_name", "row_count")) == pytest.approx({"p10": 1000, "p50": 5000, "p100": 10_000}, rel=0.1)
+    assert dict(tuples(results, "check_name", "row_count")) == pytest.approx(
+        {"p10": 1000, "p50": 5000, "p100": 10_000}, rel=0.1
+    )
 
 
 @pytest.mark.parametrize(
@@ -94,7 +96,9 @@ def test_a_report_emits_metrics(spark, warehouse):
 
 def test_a_block_keeps_the_whole_file_back(warehouse, tmp_path):
     write_csv(tmp_path / "in" / "A.NS.csv.gz", HISTORY_HEADER, history_line("2020-01-01"))
-    write_csv(tmp_path / "in" / "B.NS.csv.gz", HISTORY_HEADER, history_line("2020-01-01"), history_line("2020-01-02", high=5))
+    write_csv(
+        tmp_path / "in" / "B.NS.csv.gz", HISTORY_HEADER, history_line("2020-01-01"), history_line("2020-01-02", high=5)
+    )
     gated = gates.gate_history_files(warehouse, str(tmp_path / "in"))
     assert tuples(gated.findings) == [("BLOCKED_FILE", "B.NS.csv.gz", "ohlc_invariant")]
     assert tuples(warehouse.read("gated_history"), "symbol") == [("A.NS",)]

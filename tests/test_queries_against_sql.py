@@ -1,27 +1,26 @@
 """Every query that SQL can state is compared with that SQL, row by row, on sample, odd and empty tables."""
 
 import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from barloom.queries import all_queries
 from tests.odd_tables import write_tables
 from tests.support import LARGE_DATA_PLANS, assert_same_rows, records, run_sql, settings
 
-AREAS = ("loading", "validation", "prices", "momentum", "portfolio", "research", "monitoring", "streams")
-ODD_SESSION = {**LARGE_DATA_PLANS, "spark.sql.ansi.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+ODD_SESSION = {
+    **LARGE_DATA_PLANS, "spark.sql.ansi.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"
+}
 
 
 def stated_queries() -> list:
-    pairs = []
-    for area in AREAS:
-        queries = importlib.import_module(f"barloom.queries.{area}")
-        statements = vars(importlib.import_module(f"barloom.queries.{area}_sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if name.upper() in statements and not name.startswith("_"):
-                pairs.append(pytest.param(query, statements[name.upper()], id=name))
-    return pairs
+    """Each query with the statement of its name in the ``_sql`` module beside its own, where there is one."""
+    return [
+        pytest.param(query, sql, id=name)
+        for name, query in all_queries().items()
+        if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+    ]
 
 
 every_query = pytest.mark.parametrize(("query", "sql"), stated_queries())
@@ -29,7 +28,9 @@ every_query = pytest.mark.parametrize(("query", "sql"), stated_queries())
 
 def run_selected(request, spark, data_dir) -> dict:
     """Run the queries of all selected tests that use the fixture, several at a time: small jobs mostly wait."""
-    queries = [item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames]
+    queries = [
+        item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames
+    ]
     with ThreadPoolExecutor(6) as pool:
         return {query: pool.submit(lambda run=query: records(run(spark, str(data_dir)))) for query in queries}
 

@@ -32,7 +32,9 @@ def return_matrix(data_dir) -> pd.DataFrame:
 def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir):
     returns = return_matrix(data_dir).dropna(axis=1, thresh=40)
     _, strengths, directions = np.linalg.svd((returns - returns.mean()).fillna(0), full_matrices=False)
-    found = pd.DataFrame(records(research.market_factor_loadings(spark, str(data_dir)))).set_index("symbol").sort_index()
+    found = pd.DataFrame(
+        records(research.market_factor_loadings(spark, str(data_dir)))
+    ).set_index("symbol").sort_index()
     assert found["return_count"].to_dict() == returns.count().to_dict()
     np.testing.assert_allclose(found["loading"], directions[0] * np.sign(directions[0].sum()), atol=1e-9)
     np.testing.assert_allclose(found["explained_share"], strengths[0] ** 2 / (strengths**2).sum())
@@ -40,14 +42,18 @@ def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir):
 
 def test_a_market_that_never_varies_has_no_factor_regime_or_forecast(spark):
     frozen = closes(prices(spark, **{name: [7] * 100 for name in "ABCDE"}))
-    assert set(tuples(market_factor_loadings(frozen), "return_count", "loading", "explained_share")) == {(99, None, None)}
+    assert set(
+        tuples(market_factor_loadings(frozen), "return_count", "loading", "explained_share")
+    ) == {(99, None, None)}
     assert set(tuples(fit_market_regimes(frozen).rows, "regime")) == {(None,)}
     assert set(tuples(fit_volatility_forecast(frozen, day(60)).rows, "predicted_volatility")) == {(None,)}
 
 
 def test_regimes_are_settled_ordered_repeatable_and_tighter_than_thirds(spark, data_dir):
     returns = return_matrix(data_dir).dropna(thresh=5)
-    runs = [pd.DataFrame(records(research.market_regime_model(spark, str(data_dir)).orderBy("trade_date"))) for _ in "12"]
+    runs = [
+        pd.DataFrame(records(research.market_regime_model(spark, str(data_dir)).orderBy("trade_date"))) for _ in "12"
+    ]
     regimes, points = runs[0]["regime"].to_numpy(), runs[0][["mean_return", "mean_abs_return"]].to_numpy()
     np.testing.assert_allclose(points, np.c_[returns.mean(axis=1), returns.abs().mean(axis=1)], atol=1e-12)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -101,7 +107,9 @@ def test_clusters_do_not_depend_on_the_block_size(spark, data_dir):
     universes = members(read_input(spark, str(data_dir), "universe_rows"))
     expected = run_sql(research_sql.COMOVEMENT_CLUSTERS, data_dir)
     assert any(row["link_count"] < row["cluster_size"] - 1 for row in expected)
-    assert_same_rows(records(comovement_clusters(market_closes(spark, str(data_dir)), universes, block_size=4)), expected)
+    assert_same_rows(
+        records(comovement_clusters(market_closes(spark, str(data_dir)), universes, block_size=4)), expected
+    )
 
 
 def test_rebuilding_a_feature_version_replaces_only_that_version(spark, warehouse):

@@ -51,7 +51,9 @@ def session_file(inbox: Path, name: str, trade_date: str, **closes: object) -> P
 
 def test_history_staging_goes_on_past_bad_files_and_replaces_a_file(warehouse, inbox, vendor_files):
     counts = vendor_history.stage_history(warehouse, Run("first"), vendor_files).counts
-    assert [counts[name] for name in ("files_discovered", "files_failed", "valid_rows", "rejected_rows")] == [4, 2, 2, 1]
+    assert [
+        counts[name] for name in ("files_discovered", "files_failed", "valid_rows", "rejected_rows")
+    ] == [4, 2, 2, 1]
     assert tuples(warehouse.read("findings"), "detail") == [("BAD_HEADER",), ("UNREADABLE",)]
     assert tuples(warehouse.read("run_events"), "status") == [("COMPLETED_WITH_WARNINGS",), ("RUNNING",)]
     rejected = warehouse.read("rejected_history").first()
@@ -87,7 +89,9 @@ def test_exchange_files_compete_with_those_of_earlier_runs(warehouse, inbox):
     def stored() -> list[tuple]:
         return tuples(warehouse.prices(), "source_file", "symbol", "trade_date")
 
-    assert [stage("m", A=10, B=20), stage("n", B="20.00", A=10), stage("o", A=11)] == ["STAGED", "DUPLICATE", "CONFLICT"]
+    assert [
+        stage("m", A=10, B=20), stage("n", B="20.00", A=10), stage("o", A=11)
+    ] == ["STAGED", "DUPLICATE", "CONFLICT"]
     assert stage("a", A=12) == "STAGED" and stored() == [("a.csv.gz", "A", day(0))]
     assert stage("a", "02-Jan-2024", C=12) == "STAGED" and stored() == [("a.csv.gz", "C", day(1))]
 
@@ -124,19 +128,25 @@ def test_a_crashed_refresh_is_recorded_and_its_repeat_adds_no_price_twice(wareho
 def test_uploads_are_stored_whole_or_not_at_all_and_replaced_by_name(warehouse, inbox):
     write_csv(inbox / "a.csv", UPLOAD_HEADER, upload_line("a", day(0)), upload_line("a", day(1)))
     write_csv(inbox / "b.csv", UPLOAD_HEADER, upload_line("B", day(0)))
-    write_csv(inbox / "c.csv", UPLOAD_HEADER, upload_line("C", day(0)), upload_line(" c", day(0)), upload_line("C", "?"))
+    write_csv(
+        inbox / "c.csv", UPLOAD_HEADER, upload_line("C", day(0)), upload_line(" c", day(0)), upload_line("C", "?")
+    )
     with pytest.raises(InvalidDataError, match="c.csv"):
         canonical_prices.load_uploads(warehouse, Run(), str(inbox), strict=True)
     assert warehouse.prices().isEmpty()
     loaded = canonical_prices.load_uploads(warehouse, Run(), str(inbox))
     assert tuples(loaded.findings) == [("REFUSED_FILE", "c.csv", "line 3: DUPLICATE_KEY")]
-    canonical_prices.load_uploads(warehouse, Run(), str(write_csv(inbox / "a.csv", UPLOAD_HEADER, upload_line("A", day(5)))))
+    canonical_prices.load_uploads(
+        warehouse, Run(), str(write_csv(inbox / "a.csv", UPLOAD_HEADER, upload_line("A", day(5))))
+    )
     assert tuples(warehouse.prices(), "symbol", "trade_date") == [("A", day(5)), ("B", day(0))]
 
 
 def test_a_corrected_version_is_published_once(spark, warehouse, inbox):
     lines = [upload_line("A", day(1), 50), upload_line("A", day(2), 60), upload_line("A", day(0), -1)]
-    arguments = (Run(), prices(spark, A=[10, 20]), str(write_csv(inbox / "fix.csv", UPLOAD_HEADER, *lines)), "eod-v1", "v2")
+    arguments = (
+        Run(), prices(spark, A=[10, 20]), str(write_csv(inbox / "fix.csv", UPLOAD_HEADER, *lines)), "eod-v1", "v2"
+    )
     with stopping_at("corrected_prices"):
         canonical_prices.publish_corrections(warehouse, *arguments)
     for _ in range(2):

@@ -25,7 +25,9 @@ STREAMS = {
 }
 QUARANTINES = {
     "bars": ("live_rejected_bars", f"WITH {EXCHANGE} SELECT source_file, line_number FROM equities WHERE NOT is_sound"),
-    "positions": ("live_rejected_trades", f"WITH {TRADES} SELECT source_file, line_number FROM trade_lines WHERE flaw > ''"),
+    "positions": (
+        "live_rejected_trades", f"WITH {TRADES} SELECT source_file, line_number FROM trade_lines WHERE flaw > ''"
+    ),
 }
 STATE_STORE = {key: value for key, value in SETTINGS.items() if "stateStore" in key}
 
@@ -62,7 +64,9 @@ def test_only_changed_signals_are_published_even_after_a_failed_batch(spark, war
         builders.prices(spark, *bars, **series).write.mode("append").parquet(str(tmp_path / "daily_prices.parquet"))
 
     def catch_up():
-        return prices.track_momentum_signals(Sinks(warehouse), stream_input(spark, str(tmp_path), "daily_prices")).finish()
+        return prices.track_momentum_signals(
+            Sinks(warehouse), stream_input(spark, str(tmp_path), "daily_prices")
+        ).finish()
 
     arrive(REVISED=[100] * 25, STEADY=[100] * 25)
     catch_up()
