@@ -85,4 +85,4 @@ def plain_decimal(value: Column | str) -> Column:
 
 def folder_name(value: Column) -> Column:
     """Free text as a partition value: itself if every file system can take it, else its hash."""
-    return F.when(value.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_./-]{0,63}\z"), value).otherwise(F.sha2(value, 256))
+    return F.when(value.rlike(r"\A[A-Za-z0-9][ -~]{0,63}\z"), value).otherwise(F.sha2(value, 256))

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from itertools import product
+from itertools import product, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import require
@@ -82,36 +82,35 @@ def parameter_sweep(
 ) -> DataFrame:
     """Market-wide results by action for every combination of the parameters.
 
-    Closes are not multiplied by the variants. They are summed by the pattern of actions that they get, and only the
-    few patterns fan out.
+    Closes are not multiplied by the variants. No threshold can tell apart two momentums with the same whole per cent,
+    so closes are summed by those, and only the few sums fan out.
     """
-    close = F.col("close_price")
-    returns = closes.select(
-        *[rounded_return(close, F.lag(close, n).over(by_date())).alias(f"momentum_{n}") for n in lookbacks],
-        *[rounded_return(F.lead(close, n).over(by_date()), close).alias(f"forward_{n}") for n in horizons],
+    close, widest = F.col("close_price"), max(threshold_pcts)
+
+    def band(lookback: int) -> Column:
+        whole_pct = f"greatest(least(bigint(momentum_{lookback} * 100), {widest}), -{widest})"
+        return F.expr(f"if(momentum_{lookback} IS NULL, NULL, {whole_pct}) AS band_{lookback}")
+
+    def outcome(horizon: int) -> Column:
+        gain = F.col(f"forward_{horizon}")
+        sums = named(observed=F.count(gain), total=F.sum(gain), rose=F.count_if(gain > 0), fell=F.count_if(gain < 0))
+        return F.struct(*sums).alias(f"outcome_{horizon}")
+
+    def variant(lookback: int, horizon: int, pct: int) -> Column:
+        action = MomentumStrategy(threshold=Decimal(pct)).action(F.col(f"band_{lookback}"))
+        labels = named(lookback=F.lit(lookback), horizon=F.lit(horizon), threshold_pct=F.lit(pct), action=action)
+        return F.struct(*labels, f"outcome_{horizon}.*")
+
+    neighbours = {f"earlier_{n}": F.lag(close, n).over(by_date()) for n in lookbacks}
+    neighbours |= {f"later_{n}": F.lead(close, n).over(by_date()) for n in horizons}
+    returns = closes.withColumns(neighbours).select(
+        *[rounded_return(close, F.col(f"earlier_{n}")).alias(f"momentum_{n}") for n in lookbacks],
+        *[rounded_return(F.col(f"later_{n}"), close).alias(f"forward_{n}") for n in horizons],
     )
-    actions = [
-        MomentumStrategy(threshold=Decimal(pct) / 100).action(F.col(f"momentum_{n}")).alias(f"action_{n}_{pct}")
-        for n, pct in product(lookbacks, threshold_pcts)
-    ]
-    outcomes = [
-        F.expr(
-            f"struct(count(forward_{n}) AS observed, sum(forward_{n}) AS total,"
-            f" count_if(forward_{n} > 0) AS rose, count_if(forward_{n} < 0) AS fell) AS outcome_{n}"
-        )
-        for n in horizons
-    ]
-    variants = [
-        F.expr(
-            f"struct({lookback} AS lookback, {horizon} AS horizon, {pct} AS threshold_pct,"
-            f" action_{lookback}_{pct} AS action, outcome_{horizon}.*)"
-        )
-        for lookback, horizon, pct in product(lookbacks, horizons, threshold_pcts)
-    ]
     return (
-        returns.groupBy(*actions)
-        .agg(*outcomes)
-        .select(as_rows(*variants))
+        returns.groupBy(*map(band, lookbacks))
+        .agg(*map(outcome, horizons))
+        .select(as_rows(*starmap(variant, product(lookbacks, horizons, threshold_pcts))))
         .where("action IS NOT NULL AND observed > 0")
         .groupBy("lookback", "horizon", "threshold_pct", "action")
         .agg(

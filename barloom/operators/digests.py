@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from barloom.operators.ordered import OrderedGroups, position
+from barloom.operators.keys import union_all
+from barloom.operators.ordered import OrderedGroups, position, split_off_large
 from barloom.schemas import LONG, TEXT, schema
 
 # Tasks receive this module's functions with their work, so executors need not have the package installed.
@@ -34,11 +35,11 @@ def sha256_of_lines(rows: DataFrame, group: Sequence[str], line: str, order: Seq
     SHA-256 cannot be computed in parts, so the text of a group has to stream through one hash. Nothing else does:
     a large group is sorted and joined into passages by many tasks, and no task ever holds more than a batch.
     """
-    groups = OrderedGroups.of(rows.select(*dict.fromkeys([*group, *order, line])), group, order, has_copies=True)
-    if groups.sliced:
-        passages, order = _passages(groups, line), ["passage_no"]
-    else:
-        passages = groups.rows.withColumns({"passage": F.col(line), "line_count": F.lit(1)})
+    small, large = split_off_large(rows.select(*dict.fromkeys([*group, *order, line])), group)
+    passages = small.withColumns({"passage": F.col(line), "line_count": F.lit(1)})
+    if large is not None:
+        slices = OrderedGroups.in_slices(large, group, order, has_copies=True)
+        passages, order = union_all(passages, _passages(slices, line)), [*order, "passage_no"]
     in_order = passages.repartition(*group).sortWithinPartitions(*group, *order)
     result = schema(rows.select(*group).schema, line_count=LONG).add(name, TEXT)
     arrow_result = to_arrow_schema(result)

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.operators.checkpoints import checkpoint
-from barloom.operators.keys import Order, join_by_key
+from barloom.operators.keys import Order, join_by_key, union_all
 
 LARGE_GROUP_SETTING = "spark.barloom.largeGroupRows"
 _DEFAULT_LARGE_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 3
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
 
@@ -67,24 +67,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def large_group_rows(spark: SparkSession) -> int:
-    """The size up to which a group is never worth slicing. 0 has every group sliced."""
+def _large_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
 
 
-def has_large_group(keys: DataFrame) -> bool:
-    """Whether one value of the columns of ``keys`` fills more than a task's fair share, judging by a sample.
+def large_groups(keys: DataFrame) -> DataFrame | None:
+    """The values of ``keys`` that fill more than a task's fair share, judging by a sample; None if there is none.
 
-    The answer only chooses between two plans that give the same rows.
+    There cannot be more of them than shuffle partitions. They only choose between plans that give the same rows.
+    With a size limit of 0, that many groups count as large whatever their share.
     """
     spark = keys.sparkSession
-    large = large_group_rows(spark)
-    if large == 0:
-        return True
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / large)
-    counts = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
-    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(large * fraction, total / shuffle_partitions(spark))
+    limit, tasks = _large_group_rows(spark), shuffle_partitions(spark)
+    fraction = _SAMPLED_ROWS_PER_LARGE_GROUP / max(limit, _SAMPLED_ROWS_PER_LARGE_GROUP)
+    # The grand total is the largest count of all, so it comes first and needs no pass of its own.
+    counts = keys.sample(fraction, seed=0).groupingSets([keys.columns, []], *keys.columns)
+    counts = counts.agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
+    largest = counts.orderBy(F.desc("_size"), F.desc("_is_total")).limit(tasks + 1).toArrow()
+    total, *sizes = largest["_size"].to_pylist() or [0]
+    large_count = sum(limit == 0 or size > max(limit * fraction, total / tasks) for size in sizes)
+    if not large_count:
+        return None
+    return F.broadcast(spark.createDataFrame(largest.slice(1, large_count).select(keys.columns)))
+
+
+def split_off_large(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task, and those of the large ones if there are any."""
+    large = large_groups(rows.select(*group))
+    if large is None:
+        return rows, None
+    return join_by_key(rows, large, group, "left_anti"), join_by_key(rows, large, group, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -94,27 +106,31 @@ class OrderedGroups:
     laid_out: DataFrame
     group: Sequence[str]
     order: Order
-    sliced: bool
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Order,
-        sized_like: DataFrame | int | None = None,
-        has_copies: bool = False,
+        cls, rows: DataFrame, group: Sequence[str], order: Order, sized_like: DataFrame | int | None = None
     ) -> "OrderedGroups":
         """Lay the rows out, in slices if they need it. No ``group`` means one group, which is always sliced.
 
-        ``sized_like`` saves computing the rows just to size their groups. It is either the size of the largest group
-        or a cheaper frame of nothing but keys that are spread alike. ``has_copies`` lets a slice end amid identical
-        rows, at the price of a local sort.
+        The rows are read several times, so that only the large groups have to be sliced. For rows that are costly to
+        compute and hold no copies, ``sized_like`` avoids that: it is the size of the largest group, or a cheaper
+        frame of nothing but keys that are spread alike. Then either all groups are sliced or none.
         """
         if not group:
-            rows, group = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
-        elif not _needs_slices(rows.select(*group), sized_like):
-            return cls(rows, group, order, sliced=False)
+            return cls.in_slices(rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP], order)
+        if sized_like is not None:
+            return cls.in_slices(rows, group, order) if _has_large_group(rows, sized_like) else cls(rows, group, order)
+        small, large = split_off_large(rows, group)
+        if large is None:
+            return cls(rows, group, order)
+        return cls(union_all(small, cls.in_slices(large, group, order, has_copies=True).laid_out), group, order)
+
+    @classmethod
+    def in_slices(
+        cls, rows: DataFrame, group: Sequence[str], order: Order, has_copies: bool = False
+    ) -> "OrderedGroups":
+        """Cut the rows into slices. ``has_copies`` lets a slice end amid identical rows, at the price of a sort."""
         bounds = [*group, *order]
         if has_copies:
             # Sorting first makes a retried task hand out the same numbers again.
@@ -123,7 +139,12 @@ class OrderedGroups:
         slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         slices = rows.repartitionByRange(slice_count, *bounds).drop("_copy")
         # Range bounds come from a sample. The checkpoint fixes them for every later reader and for retried tasks.
-        return cls(checkpoint(slices.withColumn(_SLICE, F.spark_partition_id())), group, order, sliced=True)
+        return cls(checkpoint(slices.withColumn(_SLICE, F.spark_partition_id())), group, order)
+
+    @property
+    def sliced(self) -> bool:
+        """Whether a group may span several tasks."""
+        return _SLICE in self.laid_out.columns
 
     @property
     def rows(self) -> DataFrame:
@@ -147,7 +168,8 @@ class OrderedGroups:
 
     def _add_other_slices(self, rows: DataFrame, totals: dict[str, Total]) -> DataFrame:
         key = [*self.group, _SLICE]
-        per_slice = self.laid_out.groupBy(*key).agg(*[t.aggregate(t.value).alias(name) for name, t in totals.items()])
+        slice_totals = [total.aggregate(total.value).alias(name) for name, total in totals.items()]
+        per_slice = self.laid_out.where(F.col(_SLICE).isNotNull()).groupBy(*key).agg(*slice_totals)
         slices = Window.partitionBy(*self.group).orderBy(_SLICE)
         carried = {name: f"_carried_{name}" for name in totals}
         carries = per_slice.select(
@@ -167,10 +189,10 @@ class OrderedGroups:
         return join_by_key(rows, spanning, key).withColumns(completed).drop(*carried.values())
 
 
-def _needs_slices(keys: DataFrame, sized_like: DataFrame | int | None) -> bool:
+def _has_large_group(rows: DataFrame, sized_like: DataFrame | int) -> bool:
     if isinstance(sized_like, int):
-        return sized_like > large_group_rows(keys.sparkSession)
-    return has_large_group(keys if sized_like is None else sized_like)
+        return sized_like > _large_group_rows(rows.sparkSession)
+    return large_groups(sized_like) is not None
 
 
 def _frame(window: WindowSpec, total: Total, running_end: int) -> WindowSpec:

@@ -17,6 +17,7 @@ from barloom.functions.days import exchange_today
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import stop_on_findings
 from barloom.sources.csv_files import RawFiles
+from barloom.sources.tables import in_few_files
 from barloom.sources.warehouse import Warehouse
 
 Source = DataFrame | str
@@ -68,13 +69,13 @@ def raw_rows(spark: SparkSession, source: Source, read_files: FileReader) -> Dat
 
 def record_findings(warehouse: Warehouse, run: Run, job_name: str, findings: DataFrame) -> None:
     """Keep a run's findings in the ``findings`` table."""
-    warehouse.table("findings").upsert(with_constants(findings, job_name=job_name, run_id=run.run_id))
+    warehouse.table("findings").upsert(in_few_files(with_constants(findings, job_name=job_name, run_id=run.run_id)))
 
 
 def quarantine_lines(warehouse: Warehouse, run: Run, job_name: str, rejected: DataFrame, file_path: Column) -> int:
     """Keep rejected raw lines in the ``rejected_lines`` table, and return how many there are."""
     traced = with_constants(rejected.withColumn("source_file", file_path), job_name=job_name, run_id=run.run_id)
-    return warehouse.table("rejected_lines").upsert(traced)["rows"]
+    return warehouse.table("rejected_lines").upsert(in_few_files(traced))["rows"]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

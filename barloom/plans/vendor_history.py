@@ -12,6 +12,7 @@ from barloom.plans.run import Result, Run, Source, raw_files, raw_rows, record_f
 from barloom.plans.tracking import tracked
 from barloom.prices.adjustments import ADJUSTED_BASIS, adjust_for_corporate_actions
 from barloom.sources.csv_files import RawFiles, read_history_files
+from barloom.sources.tables import in_few_files
 from barloom.sources.warehouse import Warehouse
 
 HISTORY_VERSION = "history-v1"
@@ -98,7 +99,8 @@ def build_adjusted_history(warehouse: Warehouse, source: Source) -> Result:
 
 def _quarantine(warehouse: Warehouse, run: Run, judged: DataFrame, dataset_version: str) -> int:
     stamp = {"run_id": run.run_id, "dataset_version": dataset_version, "rejected_at": run.started_at}
-    return warehouse.table("rejected_history").upsert(with_constants(lines.rejected(judged), **stamp))["rows"]
+    rejected = in_few_files(with_constants(lines.rejected(judged), **stamp))
+    return warehouse.table("rejected_history").upsert(rejected)["rows"]
 
 
 def _with_rowless(verdicts: DataFrame, found: RawFiles) -> DataFrame:

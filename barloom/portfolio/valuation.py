@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.functions.days import month_number
 from barloom.ingest.trades import POSITION, signed_quantity
-from barloom.operators.checkpoints import checkpoint_and_measure, lookup_table
+from barloom.operators.checkpoints import Measured, checkpoint_and_measure, lookup_table
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
 from barloom.operators.keys import join_by_key, last_per_key
@@ -51,42 +51,54 @@ def unvalued(valued: DataFrame) -> DataFrame:
 
 def month_end_values(trades: DataFrame, closes: DataFrame, max_age_days: int = MAX_PRICE_AGE_DAYS) -> DataFrame:
     """Per account and last session of a month: its open positions and the value of those with a recent close."""
-    calendar = checkpoint_and_measure(
-        closes.groupBy(month_number("trade_date").alias("month")).agg(F.max("trade_date").alias("valuation_date")),
-        first=F.min("month"),
-        last=F.max("month"),
-    )
-    month_ends, span = calendar.lookup, calendar.measures
+    calendar = checkpoint_and_measure(_valuation_calendar(closes), start=F.min("month"), periods=F.max("period"))
+    month_ends = calendar.lookup.where(F.col("month") == month_number("valuation_date"))
     usable_months = F.sequence(month_number("trade_date"), month_number(F.date_add("trade_date", max_age_days)))
     usable_closes = lookup_table(
         closes.withColumn("month", F.explode(usable_months))
         .join(month_ends, "month")
         .where(F.datediff("valuation_date", "trade_date").between(0, max_age_days))
-        .groupBy("symbol", "month")
+        .groupBy("symbol", "period")
         .agg(F.max_by("close_price", "trade_date").alias("close_price"))
     )
-    holdings = _monthly_holdings(trades, month_ends, span["first"] or 0, span["last"] or 0)
-    values = join_by_key(holdings, usable_closes, ["symbol", "month"]).groupBy("account_id", "month").agg(
-        *named(
-            open_positions=F.count("*"),
-            unpriced_positions=F.count_if(F.isnull("close_price")),
-            market_value=F.coalesce(F.sum(market_value()), F.lit(0.0)),
+    measures = named(
+        open_positions=F.count("*"),
+        unpriced_positions=F.count_if(F.isnull("close_price")),
+        market_value=F.coalesce(F.sum(market_value()), F.lit(0.0)),
+    )
+    return (
+        join_by_key(_holdings_per_period(trades, calendar), usable_closes, ["symbol", "period"])
+        .join(month_ends, "period")
+        .groupBy("account_id", "valuation_date")
+        .agg(*measures)
+    )
+
+
+def _valuation_calendar(closes: DataFrame) -> DataFrame:
+    """For each ``month`` from the first close to the last: the next ``valuation_date`` and its number, ``period``."""
+    month_ends = closes.groupBy(month_number("trade_date").alias("month")).agg(F.max("trade_date").alias("day"))
+    return (
+        month_ends.agg(F.sort_array(F.collect_list(F.struct("month", "day"))).alias("ends"))
+        .select("ends", F.posexplode("ends").alias("index", "last"))
+        .selectExpr(
+            "explode(sequence(coalesce(get(ends, index - 1).month + 1, last.month), last.month)) AS month",
+            "last.day AS valuation_date",
+            "index + 1 AS period",
         )
     )
-    return values.join(month_ends, "month").select("account_id", "valuation_date", *values.columns[2:])
 
 
-def _monthly_holdings(trades: DataFrame, month_ends: DataFrame, first_month: int, last_month: int) -> DataFrame:
-    """The positive holdings of each month. Trades are summed per month first, which bounds the window."""
-    counts_from = F.greatest(F.expr("if(trade_date > valuation_date, month + 1, month)"), F.lit(first_month))
+def _holdings_per_period(trades: DataFrame, calendar: Measured) -> DataFrame:
+    """The positive holdings at each valuation date. Trades are summed per period first, which bounds the window."""
+    last_period = calendar.measures["periods"] or 0
     changes = (
-        trades.withColumn("month", month_number("trade_date"))
-        .join(month_ends, "month", "left")
-        .groupBy(*POSITION, counts_from.alias("since"))
+        trades.withColumn("month", F.greatest(month_number("trade_date"), F.lit(calendar.measures["start"] or 0)))
+        .join(calendar.lookup, "month")
+        .groupBy(*POSITION, F.expr("if(trade_date > valuation_date, period + 1, period) AS since"))
         .agg(F.sum(signed_quantity()).alias("change"))
-        .where(F.col("since") <= last_month)
+        .where(F.col("since") <= last_period)
     )
     in_order = Window.partitionBy(*POSITION).orderBy("since")
-    spells = named(quantity=F.sum("change").over(in_order), until=F.lead("since", 1, last_month + 1).over(in_order) - 1)
-    held = changes.select(*POSITION, "since", *spells).where("quantity > 0")
-    return held.select(*POSITION, "quantity", F.explode(F.sequence("since", "until")).alias("month"))
+    spell = named(quantity=F.sum("change").over(in_order), until=F.lead("since", 1, last_period + 1).over(in_order) - 1)
+    held = changes.select(*POSITION, "since", *spell).where("quantity > 0")
+    return held.select(*POSITION, "quantity", F.explode(F.sequence("since", "until")).alias("period"))

@@ -19,7 +19,7 @@ def number_copies(prices: DataFrame) -> DataFrame:
     key = [*SERIES, "trade_date"]
     others = [name for name in prices.columns if name not in (*key, *preference)]
     order = [F.desc("ingested_at"), F.desc("source_file"), "close_price", *others]
-    copies = OrderedGroups.of(prices, key, order, has_copies=True).with_totals(
+    copies = OrderedGroups.of(prices, key, order).with_totals(
         copy_no=position(),
         copy_count=group_size(),
         lowest=Total("close_price", F.min),

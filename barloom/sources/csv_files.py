@@ -94,13 +94,10 @@ def _read(spark: SparkSession, path: str, fields: Mapping[str, str], by_feed: bo
     # A condition on the path prunes files from the scan, so a broken archive is never opened.
     broken = [row.file_uri for row in files.where("is_broken").select("file_uri").toLocalIterator()]
     text = _reader(spark).text(path).where(~F.col("_metadata.file_path").isin(broken))
-    # A scan reads each block of a file in order, so its row ids count the block's lines, also when a task is retried.
-    lines = text.selectExpr(
-        "_metadata.file_path AS file_uri",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS row_id",
-        "value",
-    )
+    # A scan reads each block of a file in order, so its row ids count the block's lines. Where blocks are cut depends
+    # on how many executors there are at the moment, so the ids are fixed before anything relies on them.
+    located = ("_metadata.file_path AS file_uri", "_metadata.file_block_start AS block")
+    lines = checkpoint(text.selectExpr(*located, "monotonically_increasing_id() AS row_id", "value"))
     blocks = checkpoint_and_measure(_describe_blocks(lines, fields).join(files, "file_uri"), width=F.max("width"))
     rows = _split_lines(lines.join(blocks.lookup, ["file_uri", "block"]), fields, blocks.measures["width"] or 1)
     # A scan has no row for a file of zero bytes, so the full list has to come from the reader.

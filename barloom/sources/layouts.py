@@ -75,9 +75,9 @@ LAKEHOUSE = {
             metric_value=DOUBLE,
             **all_of(TEXT, ("job_name", "table_name", "layer")),
             tags=MapType(TEXT, TEXT),
-            job_folder=TEXT,
+            job_tag=TEXT,
         ),
-        ["event_date", "job_folder"],
+        ["event_date", "job_name"],
         record_id=["event_date", "metric_id"],
     ),
 }

@@ -167,6 +167,11 @@ class Table:
         return measures
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that are scattered thinly over many tasks, such as rejects, so that not each task writes a file."""
+    return rows.hint("rebalance")
+
+
 def _without_replaced(rows: DataFrame, later_loads: DataFrame, key: Sequence[str]) -> DataFrame:
     newest = later_loads.groupBy(*[F.col(name).alias(f"_new_{name}") for name in key]).agg(F.max("load").alias("_new"))
     same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key]

@@ -289,7 +289,7 @@ class _Maker(random.Random):
 
     def metrics(self) -> list[dict]:
         def tag() -> dict | None:
-            value = self.pick("a/b", "a/b", "x", None, "", "né=%", "y" * 400, "..", "__HIVE_DEFAULT_PARTITION__")
+            value = self.pick("a/b", "a/b", None, "", "né", "n =%*\\ ", "y" * 400, "..", "__HIVE_DEFAULT_PARTITION__")
             entry = {"tag_key": self.pick("job", "job", "table", "layer", "Layer", "env", None), "tag_value": value}
             return None if self.chance(0.1) else entry
 

@@ -43,8 +43,9 @@ def test_round_trip_keeps_line_numbers_when_files_are_split_over_tasks(spark, tm
         lines = [",".join("" if row[field] is None else f'"{row[field]}"' for field in TRADE_FIELDS) for row in rows]
         write_csv(tmp_path / name, TRADE_HEADER, *lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
-        read_back = records(csv_files.read_trade_files(spark, str(tmp_path)).rows)
-    assert_same_rows(read_back, [{name: value or None for name, value in row.items()} for row in original])
+        read_back = csv_files.read_trade_files(spark, str(tmp_path)).rows
+    # By now a scan would cut the files elsewhere, as it does when the cluster grows or shrinks.
+    assert_same_rows(records(read_back), [{name: value or None for name, value in row.items()} for row in original])
 
 
 def test_files_without_rows_are_reported(spark, tmp_path):

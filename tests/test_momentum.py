@@ -95,6 +95,16 @@ def test_a_return_of_zero_is_never_correct(spark):
     assert found == [("BUY", 0.04, 0.5), ("HOLD", 0.01, None), ("SELL", -0.025, 0.5)]
 
 
+def test_buckets_take_the_ends_of_a_ranking_that_is_long_enough(spark, both_plans):
+    returns = {"long": ["0.08", "0.04", "0.5", "-0.5", "-0.01", "-0.05"], "short": ["0.1"] * 3}
+    rows = [(run, 2 * rank, day(0), Decimal(r)) for run, values in returns.items() for rank, r in enumerate(values, 1)]
+    columns = "ranking_run_id string, rank_no long, future_price_date date, forward_return decimal(20,8)"
+    assert tuples(outcomes.summarise_ranking_buckets(frame(spark, columns, rows), size=2)) == [
+        pytest.approx(("long", "BOTTOM", 10, 12, -0.03, -0.03, 0, 0, 0.09)),
+        pytest.approx(("long", "TOP", 2, 4, 0.06, 0.06, 2, 1, 0.09)),
+    ]
+
+
 def test_advice_is_recorded_once_and_evaluated_when_it_is_due(spark, warehouse, market):
     def record(*symbols: str, strict: bool = False):
         requests = frame(spark, "account_id string, symbol string", [("me", symbol) for symbol in symbols])

@@ -118,8 +118,8 @@ def test_only_a_hot_group_is_sliced_and_no_slice_holds_it_whole(spark, order):
     hot = even.withColumn("k", F.expr("if(id % 3 = 0, -1, k)"))
     with settings(spark, {ordered.LARGE_GROUP_SETTING: "1000"}):
         assert not OrderedGroups.of(even, ["k"], [order]).sliced
-        groups = OrderedGroups.of(hot.select("k", order), ["k"], [order], has_copies=order == "constant")
-    assert max(row["count"] for row in groups.laid_out.groupBy("_slice").count().collect()) < 6000
+        groups = OrderedGroups.of(hot.select("k", order), ["k"], [order])
+    assert max(size for _, size in tuples(groups.laid_out.where("k = -1").groupBy("_slice").count())) < 1000
     numbers = groups.with_totals(n=ordered.position()).rows.where("k = -1")
     assert tuples(numbers, "n") == list(zip(range(1, 10_001)))
 
