@@ -37,6 +37,8 @@ RULES = {
     "LOW_TOO_HIGH": rules.LOW_TOO_HIGH,
 }
 
+FILE_FAILED = "status != 'PROCESSED'"
+
 
 def typed_rows(raw: DataFrame, casts: Casts = CASTS) -> DataFrame:
     """Every line as it stands, typed but not judged. The symbol is the file's name, vendor suffix and all."""
@@ -77,9 +79,9 @@ def file_verdicts(raw: DataFrame) -> DataFrame:
 
 
 def in_processed_files(raw: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """The lines of the files that can be processed."""
-    verdicts = lookup_table(file_verdicts(raw).where("status != 'PROCESSED'")) if verdicts is None else verdicts
-    return raw.join(verdicts.where("status != 'PROCESSED'"), "source_file", "left_anti")
+    """The lines of the files that can be processed, by ``verdicts`` if the caller has them already."""
+    failed = lookup_table(file_verdicts(raw).where(FILE_FAILED)) if verdicts is None else verdicts.where(FILE_FAILED)
+    return raw.join(failed, "source_file", "left_anti")
 
 
 def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
@@ -133,8 +135,8 @@ def inventory_totals(files: DataFrame) -> DataFrame:
     """One row that sums up an inventory."""
     return files.selectExpr(
         "count(*) AS files_discovered",
-        "count_if(status = 'PROCESSED') AS files_processed",
-        "count_if(status != 'PROCESSED') AS files_failed",
+        f"count_if(NOT {FILE_FAILED}) AS files_processed",
+        f"count_if({FILE_FAILED}) AS files_failed",
         "count_if(rejected_rows > 0) AS files_with_rejects",
         "coalesce(sum(valid_rows), 0) AS valid_rows",
         "coalesce(sum(rejected_rows), 0) AS rejected_rows",

@@ -31,6 +31,22 @@ class Total:
     merge: Callable[[Column, Column], Column] | None = None
     includes_row: bool = True
 
+    def over_rows(self, part: WindowSpec) -> Column:
+        """The total as far as one task can see it."""
+        return self.aggregate(self.value).over(self._frame(part, Window.currentRow if self.includes_row else -1))
+
+    def over_slices(self, slice_total: str, slices: WindowSpec) -> Column:
+        """What a slice is handed: the total of the slices before it or, for a whole-group total, of all of them."""
+        return self.aggregate(slice_total).over(self._frame(slices, -1))
+
+    def completed(self, carried: Column, local: Column) -> Column:
+        """The total across slices, from those two."""
+        merged = self.merge(carried, local) if self.merge else carried
+        return F.coalesce(merged, carried, local)
+
+    def _frame(self, window: WindowSpec, running_end: int) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, running_end if self.merge else Window.unboundedFollowing)
+
 
 def running_sum(value: Column | str) -> Total:
     """The sum up to and including each row."""
@@ -158,35 +174,23 @@ class OrderedGroups:
     def with_totals(self, **totals: Total) -> "OrderedGroups":
         """Add a column for each total. A later call may use the columns of an earlier one."""
         part = Window.partitionBy(*self.group, *([_SLICE] if self.sliced else [])).orderBy(*self.order)
-        rows = self.laid_out.withColumns(
-            {
-                name: total.aggregate(total.value).over(_frame(part, total, 0 if total.includes_row else -1))
-                for name, total in totals.items()
-            }
-        )
+        rows = self.laid_out.withColumns({name: total.over_rows(part) for name, total in totals.items()})
         return replace(self, laid_out=self._add_other_slices(rows, totals) if self.sliced else rows)
 
     def _add_other_slices(self, rows: DataFrame, totals: dict[str, Total]) -> DataFrame:
         key = [*self.group, _SLICE]
         slice_totals = [total.aggregate(total.value).alias(name) for name, total in totals.items()]
         per_slice = self.laid_out.where(F.col(_SLICE).isNotNull()).groupBy(*key).agg(*slice_totals)
-        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
-        carried = {name: f"_carried_{name}" for name in totals}
-        carries = per_slice.select(
-            *key,
-            F.count("*").over(Window.partitionBy(*self.group)).alias("_slice_count"),
-            *[
-                total.aggregate(name)
-                .over(_frame(slices, total, -1))
-                .cast(per_slice.schema[name].dataType)
-                .alias(carried[name])
-                for name, total in totals.items()
-            ],
-        )
+        slices = Window.partitionBy(*self.group)
+        carried = {
+            f"_carried_{name}": total.over_slices(name, slices.orderBy(_SLICE)).cast(per_slice.schema[name].dataType)
+            for name, total in totals.items()
+        }
+        carries = per_slice.withColumns({"_slice_count": F.count("*").over(slices), **carried})
         # Only a slice's first and last group can reach into another slice, so this is at most two rows per slice.
-        spanning = F.broadcast(carries.where("_slice_count > 1").drop("_slice_count"))
-        completed = {name: _completed(total, F.col(carried[name]), F.col(name)) for name, total in totals.items()}
-        return join_by_key(rows, spanning, key).withColumns(completed).drop(*carried.values())
+        spanning = F.broadcast(carries.where("_slice_count > 1").select(*key, *carried))
+        completed = {name: total.completed(F.col(f"_carried_{name}"), F.col(name)) for name, total in totals.items()}
+        return join_by_key(rows, spanning, key).withColumns(completed).drop(*carried)
 
 
 def _has_large_group(rows: DataFrame, sized_like: DataFrame | int) -> bool:
@@ -195,14 +199,6 @@ def _has_large_group(rows: DataFrame, sized_like: DataFrame | int) -> bool:
     return large_groups(sized_like) is not None
 
 
-def _frame(window: WindowSpec, total: Total, running_end: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, running_end if total.merge else Window.unboundedFollowing)
-
-
-def _completed(total: Total, carried: Column, local: Column) -> Column:
-    return F.coalesce(*([total.merge(carried, local)] if total.merge else []), carried, local)
-
-
 def ranked(rows: DataFrame, group: Sequence[str], order: Order, sized_like: DataFrame | None = None) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
     groups = OrderedGroups.of(rows, group, order, sized_like)

@@ -12,7 +12,7 @@ from barloom.errors import EmptyInputError
 from barloom.ingest.headers import refuse_drift
 from barloom.operators.columns import enforce_schema, with_constants
 from barloom.plans.config import BronzeConfig, JobConfig
-from barloom.plans.gates import check_and_quarantine, check_counts
+from barloom.plans.gates import check_and_quarantine
 from barloom.plans.run import Result, Run
 from barloom.plans.tracking import audited
 from barloom.quality import actions
@@ -58,7 +58,7 @@ class TableBuild:
         """
         checks = checks_from_config(self.config.checks)
         results = check_and_quarantine(self.warehouse, self.run, self.config.output_table, rows, checks)
-        self.counts.update(check_counts(results))
+        self.counts.update(checks_run=len(results), checks_failed=sum(result.status == "FAIL" for result in results))
         if self.config.enforce_checks:
             actions.stop_on_failure(results)
         other_keys = [c for c in checks if isinstance(c, UniqueCheck) and set(c.columns) != set(unique_anyway)]

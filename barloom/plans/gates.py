@@ -1,7 +1,6 @@
 """Quality checks as steps of a job: they are counted, leave a quarantine trail and can keep data back."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,26 +16,21 @@ from barloom.quality import actions, suites
 from barloom.quality.checks import Check, checks_from_config
 from barloom.quality.evaluation import evaluate
 from barloom.sources.csv_files import read_history_files
-from barloom.sources.datasets import local_rows
 from barloom.sources.warehouse import Warehouse
 
 
-def check_counts(results: Sequence[Row]) -> dict[str, Any]:
-    """How many checks ran and how many failed."""
-    return {"checks_run": len(results), "checks_failed": sum(result.status == "FAIL" for result in results)}
-
-
 def report_quality(
     warehouse: Warehouse, run: Run, dataset_name: str, rows: DataFrame, checks: Sequence[Check]
 ) -> Result:
     """Run the checks and emit metrics about them, without acting on the results."""
-    evaluated = evaluate(rows, checks)
-    results = evaluated.collect()
+    results = checkpoint_and_measure(
+        evaluate(rows, checks), checks_run=F.count("*"), checks_failed=F.count_if(F.col("status") == "FAIL")
+    )
     metrics = Metrics(job="quality_report", table=dataset_name, run_id=run.run_id)
-    for name, count in check_counts(results).items():
+    for name, count in results.measures.items():
         metrics.emit("gauge", f"job.{name}", count)
     metrics.flush(warehouse)
-    return Result(local_rows(warehouse.spark, map(Row.asDict, results), evaluated.schema), counts=check_counts(results))
+    return Result(results.rows, counts=results.measures)
 
 
 def check_and_quarantine(

@@ -51,8 +51,8 @@ def stage_history(
         files = checkpoint_and_measure(
             _with_rowless(history.file_verdicts(raw), found),
             files_discovered=F.count("*"),
-            files_processed=F.expr("count_if(status = 'PROCESSED')"),
-            files_failed=F.expr("count_if(status != 'PROCESSED')"),
+            files_processed=F.count_if(~F.expr(history.FILE_FAILED)),
+            files_failed=F.count_if(F.expr(history.FILE_FAILED)),
         )
         judged, failed = history.judged_rows(history.in_processed_files(raw, files.lookup)), _failed_files(files.rows)
         if strict:
@@ -110,7 +110,7 @@ def _with_rowless(verdicts: DataFrame, found: RawFiles) -> DataFrame:
 
 
 def _failed_files(verdicts: DataFrame) -> DataFrame:
-    return as_findings(verdicts.where("status != 'PROCESSED'"), "FAILED_FILE", F.col("source_file"), F.col("status"))
+    return as_findings(verdicts.where(history.FILE_FAILED), "FAILED_FILE", F.col("source_file"), F.col("status"))
 
 
 def _first_rejections(judged: DataFrame) -> DataFrame:

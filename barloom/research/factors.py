@@ -9,12 +9,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.errors import InvalidDataError
 from barloom.functions.returns import varies
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import named
 from barloom.prices.closes import daily_returns
-from barloom.schemas import DOUBLE, INT, schema
-from barloom.sources.datasets import local_rows
+
+_MAX_PASSES = 200
+_TOLERANCE = 1e-10
 
 
 def return_series(closes: DataFrame, min_returns: int) -> DataFrame:
@@ -28,54 +30,62 @@ def return_series(closes: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def market_factor_loadings(closes: DataFrame, min_returns: int = 40) -> DataFrame:
+def market_factor_loadings(closes: DataFrame, min_returns: int = 40, max_cells: int = 4_000_000) -> DataFrame:
     """Each symbol's ``loading`` on the factor, and the share of all variance that the factor explains.
 
-    Symbols are many and sessions few, so the problem is solved on the session side. Tasks sum their symbols' outer
-    products into a sessions-by-sessions matrix whose size no market changes. Its top eigenvector is the factor's
-    daily path, and a loading is a symbol's product with that path.
+    Symbols are many and sessions few, so the problem is solved on the session side: first the factor's daily path,
+    then each symbol's product with that path. No matrix, in a task or outside, has more than ``max_cells`` entries.
     """
     series = checkpoint(return_series(closes, min_returns))
-    days = np.sort(series.select(F.explode("days")).distinct().toArrow().column(0).to_numpy())
-    gram, market = _session_products(series, days)
-    total = float(np.trace(gram))
-    if total == 0:
-        return series.selectExpr(
-            "symbol", "bigint(size(days)) AS return_count", "double(NULL) AS loading", "double(NULL) AS explained_share"
-        )
-    strengths, paths = np.linalg.eigh(gram)
-    weights = paths[:, -1] / np.sqrt(strengths[-1])
-    if weights @ market < 0:
-        weights = -weights
-    path = [{"days": day, "weight": weight} for day, weight in zip(days, weights)]
+    centred = series.select("symbol", "mean", F.inline(F.arrays_zip("days", "returns"))).selectExpr(
+        "symbol", "days AS day", "returns - mean AS excess"
+    )
+    sessions = centred.groupBy("day").agg(F.sum("excess"), F.sum(F.col("excess") ** 2)).toArrow().sort_by("day")
+    days, market, variances = (column.to_numpy() for column in sessions.columns)
+    if not variances.any():
+        undefined = ("double(NULL) AS loading", "double(NULL) AS explained_share")
+        return series.selectExpr("symbol", "bigint(size(days)) AS return_count", *undefined)
+    strength, path = _strongest_path(series, days, max_cells)
+    weights = path / np.sqrt(strength) * (-1 if path @ market < 0 else 1)
+    per_session = closes.sparkSession.createDataFrame(pa.table({"day": days, "weight": weights}))
     return (
-        series.select("symbol", "mean", F.inline(F.arrays_zip("days", "returns")))
-        .join(F.broadcast(local_rows(closes.sparkSession, path, schema(days=INT, weight=DOUBLE))), "days")
+        centred.join(F.broadcast(per_session), "day")
         .groupBy("symbol")
-        .agg(*named(return_count=F.count("*"), loading=F.expr("sum((returns - mean) * weight)")))
-        .withColumn("explained_share", F.lit(float(strengths[-1]) / total))
+        .agg(*named(return_count=F.count("*"), loading=F.sum(F.col("excess") * F.col("weight"))))
+        .withColumn("explained_share", F.lit(float(strength / variances.sum())))
     )
 
 
-def _session_products(series: DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Over all symbols' centred returns: the sum of their outer products, and their plain sum."""
-    width = len(days)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width + 1, width))
-        for batch in batches:
-            owners = batch["days"].value_parent_indices().to_numpy()
-            centred = np.zeros((len(batch), width))
-            places = np.searchsorted(days, batch["days"].flatten().to_numpy())
-            centred[owners, places] = batch["returns"].flatten().to_numpy() - batch["mean"].to_numpy()[owners]
-            sums[:width] += centred.T @ centred
-            sums[width] += centred.sum(axis=0)
-        yield pa.record_batch({"row": np.arange(width + 1), "sums": list(sums)})
-
-    matrix = np.zeros((width + 1, width))
-    if width:
-        parts = series.mapInArrow(partial_sums, "row long, sums array<double>")
-        elementwise_sum = vector_to_array(Summarizer.sum(array_to_vector("sums")))
-        rows = parts.groupBy("row").agg(elementwise_sum.alias("sums")).toArrow()
-        matrix[rows["row"].to_numpy()] = np.stack(rows["sums"].to_numpy())
-    return matrix[:width], matrix[width]
+def _strongest_path(series: DataFrame, days: np.ndarray, max_cells: int) -> tuple[float, np.ndarray]:
+    """The top eigenvalue and eigenvector of the sessions' covariance, by subspace iteration.
+
+    Up to some years of sessions the subspace is the whole space, and the first pass is exact.
+    """
+    width = int(np.clip(max_cells // len(days), 1, len(days)))
+    image = np.random.default_rng(0).standard_normal((len(days), width))
+    for _ in range(_MAX_PASSES):
+        basis, _ = np.linalg.qr(image)
+        image = _covariance_times(series, days, basis)
+        strengths, mixes = np.linalg.eigh(basis.T @ image)
+        strength, path = strengths[-1], basis @ mixes[:, -1]
+        if np.linalg.norm(image @ mixes[:, -1] - strength * path) <= _TOLERANCE * strength:
+            return strength, path
+    raise InvalidDataError(f"no factor stood out within {_MAX_PASSES} passes")
+
+
+def _covariance_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The sum of all symbols' outer products, times ``basis``. Tasks sum their symbols, and Spark sums the tasks."""
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(basis)
+        for chunk in (chunk for batch in batches for chunk in pa.table(batch).to_batches(basis.shape[1])):
+            owners = np.repeat(np.arange(len(chunk)), chunk["days"].value_lengths())
+            places = np.searchsorted(days, chunk["days"].flatten())
+            centred = np.zeros((len(chunk), len(days)))
+            centred[owners, places] = chunk["returns"].flatten().to_numpy() - chunk["mean"].to_numpy()[owners]
+            total += centred.T @ (centred @ basis)
+        yield pa.record_batch({"session": np.arange(len(days)), "sums": list(total)})
+
+    parts = series.mapInArrow(partial_sum, "session long, sums array<double>")
+    sums = parts.groupBy("session").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    return np.stack(sums.toArrow().sort_by("session")["sums"].to_numpy())

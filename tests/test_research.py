@@ -29,12 +29,12 @@ def return_matrix(data_dir) -> pd.DataFrame:
     return pd.DataFrame(returns).pivot(index="trade_date", columns="symbol", values="gain")
 
 
-def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir):
+@pytest.mark.parametrize("max_cells", [4_000_000, 8000])
+def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir, max_cells):
     returns = return_matrix(data_dir).dropna(axis=1, thresh=40)
     _, strengths, directions = np.linalg.svd((returns - returns.mean()).fillna(0), full_matrices=False)
-    found = pd.DataFrame(
-        records(research.market_factor_loadings(spark, str(data_dir)))
-    ).set_index("symbol").sort_index()
+    loadings = market_factor_loadings(market_closes(spark, str(data_dir)), max_cells=max_cells)
+    found = pd.DataFrame(records(loadings)).set_index("symbol").sort_index()
     assert found["return_count"].to_dict() == returns.count().to_dict()
     np.testing.assert_allclose(found["loading"], directions[0] * np.sign(directions[0].sum()), atol=1e-9)
     np.testing.assert_allclose(found["explained_share"], strengths[0] ** 2 / (strengths**2).sum())
