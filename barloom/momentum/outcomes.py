@@ -17,7 +17,8 @@ from barloom.prices.closes import closes, up_to
 from barloom.prices.lookups import with_later_close
 
 OUTCOME = ["future_observations_found", "status", "future_price_date", "future_close_price", "forward_return"]
-_SIGNAL_SERIES = ["exchange", "input_dataset_version", "symbol"]
+# The symbol leads because sorts compare a prefix of their first column before anything else.
+_SIGNAL_SERIES = ["symbol", "exchange", "input_dataset_version"]
 
 
 def with_future_close(signals: DataFrame, prices: DataFrame, as_of: date, horizon: int = BASELINE.horizon) -> DataFrame:

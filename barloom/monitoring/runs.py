@@ -41,6 +41,9 @@ class RejectionLimits:
         return first_match(levels, "HEALTHY")
 
 
+DEFAULT_LIMITS = RejectionLimits()
+
+
 def _all_rows() -> Column:
     return F.col("valid_rows").cast("decimal(20,0)") + F.col("rejected_rows")
 
@@ -55,7 +58,7 @@ def current_states(events: DataFrame) -> DataFrame:
 
 
 def quality_status(
-    states: DataFrame, limits: RejectionLimits = RejectionLimits(), jobs: Sequence[str] = ()
+    states: DataFrame, limits: RejectionLimits = DEFAULT_LIMITS, jobs: Sequence[str] = ()
 ) -> DataFrame:
     """The health of every job, or of the named ``jobs``, by its latest run. A job without runs is MISSING."""
     runs = states.select("job_name", "started_at", "run_id", "status", "valid_rows", "rejected_rows")

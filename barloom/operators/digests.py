@@ -1,24 +1,22 @@
 """Digests that tell whether two groups of rows have the same content."""
 
 import hashlib
-import sys
 from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barloom.operators.keys import union_all
 from barloom.operators.ordered import OrderedGroups, position, split_off_large
+from barloom.operators.tasks import ship_with_tasks
 from barloom.schemas import LONG, TEXT, schema
 
-# Tasks receive this module's functions with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LINES_PER_PASSAGE = 1000
 

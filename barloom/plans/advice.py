@@ -12,7 +12,7 @@ from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
 from barloom.plans.run import Result, Run, record_findings, side_by_side
-from barloom.prices.closes import MAX_PRICE_AGE_DAYS, PriceDataset, closes, repeated_dates, up_to
+from barloom.prices.closes import MAIN_PRICES, MAX_PRICE_AGE_DAYS, PriceDataset, closes, repeated_dates, up_to
 from barloom.quality.invariants import LEDGER_RULES, OUTCOME_RULES, guarded
 from barloom.schemas import CURRENCY, RECOMMENDATIONS
 from barloom.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def record_recommendations(
     requests: DataFrame,
     prices: DataFrame,
     as_of: date,
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     max_age_days: int = MAX_PRICE_AGE_DAYS,
     strategy: MomentumStrategy = BASELINE,
     strict: bool = False,

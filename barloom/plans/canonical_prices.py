@@ -10,7 +10,7 @@ from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
 from barloom.plans.run import Result, Run, Source, quarantine_lines, raw_files, raw_rows, record_findings, side_by_side
 from barloom.plans.tracking import tracked
-from barloom.prices.closes import PriceDataset
+from barloom.prices.closes import MAIN_PRICES, PriceDataset
 from barloom.prices.versions import apply_corrections
 from barloom.schemas import CANONICAL_BASIS, CURRENCY
 from barloom.sources.csv_files import read_exchange_files, read_upload_files
@@ -19,7 +19,7 @@ from barloom.sources.warehouse import Warehouse
 STAGING_JOB = "stage_exchange"
 
 
-def stage_exchange(warehouse: Warehouse, run: Run, source: Source, dataset: PriceDataset = PriceDataset()) -> Result:
+def stage_exchange(warehouse: Warehouse, run: Run, source: Source, dataset: PriceDataset = MAIN_PRICES) -> Result:
     """Stage one sound file per feed and session into ``staged_prices``. Returns the outcome of every file.
 
     A file replaces what it, or another file, staged for its session before. One whose content is already stored is

@@ -8,7 +8,7 @@ from barloom.momentum.strategy import BASELINE, MomentumStrategy
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import with_constants
 from barloom.plans.run import Result, Run
-from barloom.prices.closes import PriceDataset, closes
+from barloom.prices.closes import MAIN_PRICES, PriceDataset, closes
 from barloom.research.features import time_series_features
 from barloom.research.models import Fit
 from barloom.research.risk import TradingCosts, follow_strategy
@@ -16,7 +16,7 @@ from barloom.sources.warehouse import Warehouse
 
 
 def build_feature_table(
-    warehouse: Warehouse, prices: DataFrame, feature_version: str = "v1", dataset: PriceDataset = PriceDataset()
+    warehouse: Warehouse, prices: DataFrame, feature_version: str = "v1", dataset: PriceDataset = MAIN_PRICES
 ) -> Result:
     """Write one version of ``price_features``. Building a version again replaces that version and no other."""
     features = checkpoint(time_series_features(closes(dataset.bars(prices))))
@@ -30,7 +30,7 @@ def record_strategy_returns(
     run: Run,
     prices: DataFrame,
     costs: TradingCosts = TradingCosts(),
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     strategy: MomentumStrategy = BASELINE,
 ) -> Result:
     """Trade the strategy on every symbol and keep the results in ``strategy_results`` with their parameters."""

@@ -17,7 +17,7 @@ from barloom.operators.keys import join_by_key, union_all
 from barloom.plans.advice import record_outcomes, repeated_dates_behind
 from barloom.plans.reports import allowlists_or_market
 from barloom.plans.run import Result, Run, Source, record_findings, side_by_side
-from barloom.prices.closes import MAX_PRICE_AGE_DAYS, PriceDataset, closes
+from barloom.prices.closes import MAIN_PRICES, MAX_PRICE_AGE_DAYS, PriceDataset, closes
 from barloom.quality.invariants import LEDGER_RULES, guarded
 from barloom.sources.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def record_rankings(
     allowlists: Source | None,
     prices: DataFrame,
     as_of: date,
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     max_age_days: int = MAX_PRICE_AGE_DAYS,
     strategy: MomentumStrategy = BASELINE,
 ) -> Result:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from barloom.errors import AlreadyRecordedError
 from barloom.ingest import exchange
 from barloom.monitoring.refreshes import judge_refreshes
-from barloom.monitoring.runs import RejectionLimits
+from barloom.monitoring.runs import DEFAULT_LIMITS, RejectionLimits
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import named, with_constants
 from barloom.plans.canonical_prices import stage_exchange, staged_sessions
 from barloom.plans.run import Result, Run, Source
 from barloom.plans.tracking import on_failure
-from barloom.prices.closes import PriceDataset
+from barloom.prices.closes import MAIN_PRICES, PriceDataset
 from barloom.prices.coverage import MAX_DATASET_AGE_DAYS
 from barloom.sources.datasets import named_values
 from barloom.sources.warehouse import Warehouse
@@ -28,8 +28,8 @@ def run_daily_refresh(
     source: Source,
     as_of: date,
     max_age_days: int = MAX_DATASET_AGE_DAYS,
-    limits: RejectionLimits = RejectionLimits(),
-    dataset: PriceDataset = PriceDataset(),
+    limits: RejectionLimits = DEFAULT_LIMITS,
+    dataset: PriceDataset = MAIN_PRICES,
 ) -> Result:
     """Refresh every feed in ``source`` and append one outcome per feed to the write-once ``refresh_results``.
 

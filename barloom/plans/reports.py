@@ -14,14 +14,14 @@ from barloom.operators.columns import with_constants
 from barloom.plans.run import Result, Source, raw_rows, report
 from barloom.portfolio.positions import oversells, positions
 from barloom.portfolio.valuation import unvalued, value_holdings
-from barloom.prices.closes import MAX_PRICE_AGE_DAYS, PriceDataset, closes, repeated_dates
+from barloom.prices.closes import MAIN_PRICES, MAX_PRICE_AGE_DAYS, PriceDataset, closes, repeated_dates
 from barloom.sources.csv_files import read_trade_files, read_universe_files
 
 
 def rank_market(
     prices: DataFrame,
     as_of: date,
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     max_age_days: int = MAX_PRICE_AGE_DAYS,
     allowlist: DataFrame | None = None,
     strategy: MomentumStrategy = BASELINE,
@@ -39,7 +39,7 @@ def backtest_momentum(
     start: date | None = None,
     end: date | None = None,
     steps: Sequence[int] = (1,),
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     symbols: DataFrame | None = None,
     strategy: MomentumStrategy = BASELINE,
     strict: bool = False,
@@ -53,7 +53,7 @@ def backtest_rankings(
     prices: DataFrame,
     allowlists: Source | None,
     plan: RankingBacktest,
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     summarise: bool = False,
     strict: bool = False,
 ) -> Result:
@@ -72,7 +72,7 @@ def allowlists_or_market(allowlists: Source | None, bars: DataFrame, market_name
 
 
 def portfolio_positions(
-    spark: SparkSession, transactions: Source, dataset: PriceDataset = PriceDataset(), strict: bool = False
+    spark: SparkSession, transactions: Source, dataset: PriceDataset = MAIN_PRICES, strict: bool = False
 ) -> Result:
     """The open and oversold positions in transaction files. Refused files and oversells are findings."""
     accepted, refused = trades.trades_of_accepted_files(raw_rows(spark, transactions, read_trade_files))
@@ -85,7 +85,7 @@ def portfolio_value(
     transactions: Source,
     prices: DataFrame,
     as_of: date,
-    dataset: PriceDataset = PriceDataset(),
+    dataset: PriceDataset = MAIN_PRICES,
     max_age_days: int = MAX_PRICE_AGE_DAYS,
     strict: bool = False,
 ) -> Result:

@@ -1,6 +1,7 @@
 """Looking after a warehouse: retiring old table states and auditing what the reports say."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from barloom.momentum import outcomes
 from barloom.momentum.ranking_backtest import RankingBacktest
 from barloom.monitoring import refreshes, runs
 from barloom.operators.checkpoints import checkpoint
+from barloom.operators.keys import union_all
 from barloom.plans import reports
-from barloom.plans.run import Source
+from barloom.plans.run import Source, side_by_side
 from barloom.prices import coverage
 from barloom.quality.invariants import RESULT_RULES, count_violations
 from barloom.schemas import FLAG, INSTANT, TEXT, schema
@@ -55,17 +57,21 @@ def audit_results(warehouse: Warehouse, transactions: Source, allowlists: Source
     prices, history, as_of = warehouse.read("daily_prices"), warehouse.read("refresh_results"), plan.evaluation_date
     stored = warehouse.read("ranking_runs"), warehouse.read("ranking_candidates")
     evaluated = checkpoint(outcomes.evaluate_rankings(*stored, prices, as_of))
-    results = {
-        "ranking": reports.rank_market(prices, as_of).rows,
-        "outcomes": evaluated,
-        "action_summary": outcomes.summarise_ranking_actions(evaluated),
-        "bucket_summary": outcomes.summarise_ranking_buckets(evaluated),
-        "ranking_backtest": reports.backtest_rankings(prices, allowlists, plan).rows,
-        "valuation": reports.portfolio_value(transactions, prices, as_of).rows,
-        "coverage": coverage.coverage(prices),
-        "freshness": coverage.freshness(prices, as_of),
-        "run_quality": runs.quality_status(runs.current_states(warehouse.read("run_events"))),
-        "refresh_reliability": refreshes.reliability(history),
-        "refresh_health": refreshes.health(history),
+    builders = {
+        "ranking": lambda: reports.rank_market(prices, as_of).rows,
+        "outcomes": lambda: evaluated,
+        "action_summary": lambda: outcomes.summarise_ranking_actions(evaluated),
+        "bucket_summary": lambda: outcomes.summarise_ranking_buckets(evaluated),
+        "ranking_backtest": lambda: reports.backtest_rankings(prices, allowlists, plan).rows,
+        "valuation": lambda: reports.portfolio_value(transactions, prices, as_of).rows,
+        "coverage": lambda: coverage.coverage(prices),
+        "freshness": lambda: coverage.freshness(prices, as_of),
+        "run_quality": lambda: runs.quality_status(runs.current_states(warehouse.read("run_events"))),
+        "refresh_reliability": lambda: refreshes.reliability(history),
+        "refresh_health": lambda: refreshes.health(history),
     }
-    return count_violations(results, RESULT_RULES)
+
+    def audit(name: str) -> DataFrame:
+        return checkpoint(count_violations({name: builders[name]()}, RESULT_RULES))
+
+    return union_all(*side_by_side(warehouse.spark, *[partial(audit, name) for name in builders]))

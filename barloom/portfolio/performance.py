@@ -3,24 +3,29 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.ingest.trades import signed_quantity
 from barloom.operators.columns import named
+from barloom.operators.tasks import ship_with_tasks
 from barloom.portfolio.valuation import market_value, with_latest_close
 
+ship_with_tasks(__name__)
+
 LOWEST_RATE = -0.99
 HIGHEST_RATE = 10.0
-TOLERANCE = 1e-6
+TOLERANCE = 1e-7
 _HALVINGS = math.ceil(math.log2((HIGHEST_RATE - LOWEST_RATE) / TOLERANCE))
 
 
 def money_weighted_returns(trades: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Per account, the annual rate at which its cash flows grow into the value of its holdings at ``as_of``.
 
-    Flows are netted per day, which bounds an account's list by the calendar. The rate is found by bisection and is
-    null unless the account's balance changes sign between the lowest and the highest rate.
+    Flows are netted per day, which bounds an account's list by the calendar. The rate is null unless the account's
+    balance changes sign between the lowest and the highest rate.
     """
     flow = -signed_quantity().cast("double") * F.col("unit_price").cast("double") - F.col("fees").cast("double")
     # One pass over the trades gives an account's rows per symbol and its rows per day.
@@ -29,31 +34,34 @@ def money_weighted_returns(trades: DataFrame, bars: DataFrame, as_of: date) -> D
         .groupingSets([["account_id", "symbol"], ["account_id", "trade_date"]], "account_id", "symbol", "trade_date")
         .agg(*named(trades=F.count("*"), quantity=F.sum(signed_quantity()), amount=F.sum(flow)))
     )
-    holdings = with_latest_close(parts.where("symbol IS NOT NULL"), bars, as_of).groupBy("account_id").agg(
-        *named(trade_count=F.sum("trades"), final_value=F.coalesce(F.sum(market_value()), F.lit(0.0)))
-    )
+    is_day = F.col("trade_date").isNotNull()
     dated_flow = F.struct((F.datediff(F.lit(as_of), "trade_date") / 365).alias("years"), "amount")
-    days = parts.where("symbol IS NULL")
-    flows = days.groupBy("account_id").agg(F.sort_array(F.collect_list(dated_flow)).alias("flows"))
-    return (
-        holdings.join(flows, "account_id")
-        .withColumn("low_sign", F.signum(_balance_at(F.lit(LOWEST_RATE))))
-        .withColumn("solved", F.col("low_sign") * F.signum(_balance_at(F.lit(HIGHEST_RATE))) < 0)
-        .withColumn("annual_return", F.when(F.col("solved"), _bisect()))
-        .drop("flows", "low_sign")
+    accounts = with_latest_close(parts, bars, as_of).groupBy("account_id").agg(
+        *named(
+            trade_count=F.sum(F.when(is_day, F.col("trades"))),
+            final_value=F.coalesce(F.sum(market_value()), F.lit(0.0)),
+            flows=F.sort_array(F.collect_list(F.when(is_day, dated_flow))),
+        )
     )
-
-
-def _balance_at(rate: Column) -> Column:
-    return F.aggregate(
-        "flows", F.col("final_value"), lambda total, flow: total + flow["amount"] * F.pow(rate + 1, flow["years"])
+    rate = F.arrow_udf(_balancing_rates, "double")("flows", "final_value")
+    return accounts.withColumn("annual_return", rate).selectExpr(
+        "account_id", "trade_count", "final_value", "annual_return IS NOT NULL AS solved", "annual_return"
     )
 
 
-def _bisect() -> Column:
-    steps = [(HIGHEST_RATE - LOWEST_RATE) / 2**halving for halving in range(1, _HALVINGS + 1)]
+def _balancing_rates(flows: pa.Array, final_values: pa.Array) -> pa.Array:
+    """Bisect for all accounts of a batch at once."""
+    years, amounts = (field.to_numpy() for field in flows.flatten().flatten())
+    owners = np.repeat(np.arange(len(flows)), flows.value_lengths())
 
-    def advance(low: Column, step: Column) -> Column:
-        return F.when(F.signum(_balance_at(low + step)) == F.col("low_sign"), low + step).otherwise(low)
+    def balance_signs(rates: np.ndarray) -> np.ndarray:
+        grown = amounts * np.exp(np.log1p(rates)[owners] * years)
+        return np.sign(final_values.to_numpy() + np.bincount(owners, grown, len(flows)))
 
-    return F.aggregate(F.lit(steps), F.lit(LOWEST_RATE), advance) + steps[-1] / 2
+    low, step = np.full(len(flows), LOWEST_RATE), HIGHEST_RATE - LOWEST_RATE
+    low_signs = balance_signs(low)
+    solvable = low_signs * balance_signs(low + step) < 0
+    for _ in range(_HALVINGS):
+        step /= 2
+        low = np.where(balance_signs(low + step) == low_signs, low + step, low)
+    return pa.array(low + step / 2, mask=~solvable)

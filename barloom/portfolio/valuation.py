@@ -11,7 +11,7 @@ from barloom.ingest.trades import POSITION, signed_quantity
 from barloom.operators.checkpoints import Measured, checkpoint_and_measure, lookup_table
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
-from barloom.operators.keys import join_by_key, last_per_key
+from barloom.operators.keys import last_per_key
 from barloom.prices.closes import MAX_PRICE_AGE_DAYS, up_to
 from barloom.prices.lookups import price_status
 
@@ -27,7 +27,8 @@ def with_latest_close(holdings: DataFrame, bars: DataFrame, as_of: date) -> Data
     Each task reduces its bars to one per symbol, so the price history is never shuffled.
     """
     quotes = up_to(bars, as_of).where("close_price > 0").selectExpr("symbol", "trade_date AS price_date", "close_price")
-    return join_by_key(holdings, last_per_key(quotes, ["symbol"], ["price_date", -F.col("close_price")]), ["symbol"])
+    latest = last_per_key(quotes, ["symbol"], ["price_date", -F.col("close_price")])
+    return holdings.join(lookup_table(latest), "symbol", "left").select(*holdings.columns, "price_date", "close_price")
 
 
 def value_holdings(
@@ -67,7 +68,8 @@ def month_end_values(trades: DataFrame, closes: DataFrame, max_age_days: int = M
         market_value=F.coalesce(F.sum(market_value()), F.lit(0.0)),
     )
     return (
-        join_by_key(_holdings_per_period(trades, calendar), usable_closes, ["symbol", "period"])
+        _holdings_per_period(trades, calendar)
+        .join(usable_closes, ["symbol", "period"], "left")
         .join(month_ends, "period")
         .groupBy("account_id", "valuation_date")
         .agg(*measures)

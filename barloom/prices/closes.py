@@ -32,6 +32,9 @@ class PriceDataset:
         return of_symbols(up_to(prices, until).where(is_member), symbols)
 
 
+MAIN_PRICES = PriceDataset()
+
+
 def of_symbols(prices: DataFrame, symbols: DataFrame | None) -> DataFrame:
     """The rows of the given ``symbol`` values; all rows if none are given."""
     return prices if symbols is None else join_by_key(prices, symbols.select("symbol"), ["symbol"], "left_semi")

@@ -30,8 +30,11 @@ class Sampling:
         return ticket < percent * _SAMPLE_RESOLUTION / 100
 
 
+BY_WHOLE_ROW = Sampling()
+
+
 def evaluate(
-    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), sampling: Sampling = Sampling()
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), sampling: Sampling = BY_WHOLE_ROW
 ) -> DataFrame:
     """One result per check and group of ``by``.
 

@@ -8,7 +8,7 @@ from barloom.momentum.ranking_backtest import RankingBacktest
 from barloom.prices.closes import PriceDataset, closes
 from barloom.sources.datasets import read_input
 
-MARKET = PriceDataset()
+MARKET = PriceDataset("MAIN", "eod-v1")
 LAST_SESSION = date(2026, 1, 20)
 RESEARCH_START = date(2024, 1, 1)
 RESEARCH_END = date(2025, 12, 31)

@@ -1,11 +1,8 @@
 """Clusters of symbols that move together, which show where a universe's risk is concentrated."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +10,11 @@ from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
 from barloom.operators.components import lowest_connected
 from barloom.operators.keys import join_by_key
 from barloom.operators.ordered import ranked
+from barloom.operators.tasks import ship_with_tasks
 from barloom.prices.closes import of_symbols
 from barloom.research.factors import return_series
 
-# Tasks receive this module's functions with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _MEMBER = ["universe_file", "symbol"]
 _NOISE = 1e-12

@@ -28,6 +28,9 @@ class TradingCosts:
         return self.slippage_rate + self.fee_rate
 
 
+DEFAULT_COSTS = TradingCosts()
+
+
 def buy_and_hold(closes: DataFrame, min_returns: int = 20) -> DataFrame:
     """Total return, volatility, Sharpe ratio, worst drawdown and beta against the equal-weighted market."""
     ticks = price_ticks("close_price")
@@ -47,7 +50,7 @@ def buy_and_hold(closes: DataFrame, min_returns: int = 20) -> DataFrame:
 
 
 def follow_strategy(
-    closes: DataFrame, costs: TradingCosts = TradingCosts(), strategy: MomentumStrategy = BASELINE
+    closes: DataFrame, costs: TradingCosts = DEFAULT_COSTS, strategy: MomentumStrategy = BASELINE
 ) -> DataFrame:
     """Go long at a BUY close and flat at a SELL close, paying ``costs`` each time, and measure the equity curve."""
     base_close = F.lag("close_price", strategy.lookback).over(by_date())

@@ -85,9 +85,10 @@ def _read_demanding(
 
 def _read(spark: SparkSession, path: str, fields: Mapping[str, str], by_feed: bool = False) -> RawFiles:
     identity = ["feed", "source_file"] if by_feed else ["source_file"]
-    if not Folder(spark, path).exists():
-        raise EmptyInputError(f"no file at {path}")
-    stored = _reader(spark).format("binaryFile").load(path)
+    stored = _reader(spark).format("binaryFile").load(path) if Folder(spark, path).exists() else None
+    uris = [] if stored is None else stored.inputFiles()
+    if not uris:
+        raise EmptyInputError(f"no CSV file at {path}")
     files = checkpoint(_describe_files(stored))
     namesakes = repeated_keys(files, identity)
     stop_on_findings(as_findings(namesakes, "AMBIGUOUS_FILE", F.col("source_file"), F.lit("two files have this name")))
@@ -101,7 +102,7 @@ def _read(spark: SparkSession, path: str, fields: Mapping[str, str], by_feed: bo
     blocks = checkpoint_and_measure(_describe_blocks(lines, fields).join(files, "file_uri"), width=F.max("width"))
     rows = _split_lines(lines.join(blocks.lookup, ["file_uri", "block"]), fields, blocks.measures["width"] or 1)
     # A scan has no row for a file of zero bytes, so the full list has to come from the reader.
-    listed = named_values(spark, "file_uri", stored.inputFiles()).select(*_file_names(F.col("file_uri")))
+    listed = named_values(spark, "file_uri", uris).select(*_file_names(F.col("file_uri")))
     rowless = listed.join(blocks.rows.where("filled_so_far > 1"), identity, "left_anti").join(files, identity, "left")
     problem = first_match({"UNREADABLE": "is_broken"}, "EMPTY")
     return RawFiles(rows, rowless.select(*identity, problem.alias("problem")))

@@ -149,7 +149,7 @@ class Table:
         return rows.repartitionByRange(shuffle_partitions(self.spark), *self.layout.partition_by, order)
 
     def compact(self, max_loads: int = 1) -> None:
-        """Rewrite the current rows as one load once reading them takes more than ``max_loads``."""
+        """Rewrite the rows as one load once there are more than ``max_loads``. Nothing else may be writing."""
         if len(self.live_loads()) > max_loads:
             self.replace(self.read())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.ingest import exchange, lines
 from barloom.momentum.strategy import BASELINE, SIGNAL, MomentumStrategy
 from barloom.operators.keys import last_per_key
-from barloom.prices.closes import SERIES, PriceDataset, closes
+from barloom.prices.closes import MAIN_PRICES, SERIES, PriceDataset, closes
 from barloom.schemas import OHLCV
 from barloom.sources.datasets import read_or_empty
 from barloom.streaming.sinks import LiveTable, Sinks, first_arrivals
@@ -30,7 +30,7 @@ def track_latest_prices(sinks: Sinks, prices: DataFrame) -> LiveTable:
 
 
 def track_momentum_signals(
-    sinks: Sinks, prices: DataFrame, dataset: PriceDataset = PriceDataset(), strategy: MomentumStrategy = BASELINE
+    sinks: Sinks, prices: DataFrame, dataset: PriceDataset = MAIN_PRICES, strategy: MomentumStrategy = BASELINE
 ) -> LiveTable:
     """Keep in ``live_signals`` each symbol's current signal.
 

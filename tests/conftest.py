@@ -2,29 +2,25 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from barloom.session import build_session
 from barloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import LARGE_DATA_PLANS, settings
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Far from UTC and from the exchange, so that a result which leans on the session's zone goes wrong.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        # Thousands of tiny jobs never run long enough to repay the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Far from UTC and from the exchange, so that a result which leans on the session's zone goes wrong.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,13 +7,12 @@ import pytest
 
 from barloom.queries import streams_sql
 from barloom.queries.common_sql import EXCHANGE, TRADES
-from barloom.session import SETTINGS
 from barloom.sources.datasets import stream_input
 from barloom.streaming import monitoring, portfolio, prices
 from barloom.streaming.sinks import Sinks
 from tests import builders
 from tests.builders import bar, day
-from tests.support import assert_same_rows, records, run_sql, settings, stopping_at, tuples
+from tests.support import assert_same_rows, records, run_sql, stopping_at, tuples
 
 STREAMS = {
     "bars": (prices.ingest_exchange_rows, "exchange_rows", streams_sql.STREAM_EXCHANGE_INGEST),
@@ -29,7 +28,6 @@ QUARANTINES = {
         "live_rejected_trades", f"WITH {TRADES} SELECT source_file, line_number FROM trade_lines WHERE flaw > ''"
     ),
 }
-STATE_STORE = {key: value for key, value in SETTINGS.items() if "stateStore" in key}
 
 
 def forget_last_commits(warehouse) -> None:
@@ -46,12 +44,11 @@ def test_a_stream_resumes_without_losing_or_repeating_a_row(spark, warehouse, od
     inbox = tmp_path / f"{dataset}.parquet"
     inbox.mkdir()
     *early, late = sorted((odd_dir / inbox.name).iterdir())
-    with settings(spark, STATE_STORE):
-        for arrivals in (early, [late]):
-            for path in arrivals:
-                shutil.copy(path, inbox)
-            forget_last_commits(warehouse)
-            table = start(Sinks(warehouse), stream_input(spark, str(tmp_path), dataset, files_per_batch=1)).finish()
+    for arrivals in (early, [late]):
+        for path in arrivals:
+            shutil.copy(path, inbox)
+        forget_last_commits(warehouse)
+        table = start(Sinks(warehouse), stream_input(spark, str(tmp_path), dataset, files_per_batch=1)).finish()
     assert_same_rows(records(table.drop("trade_year")), run_sql(sql, odd_dir))
     if name in QUARANTINES:
         folder, malformed = QUARANTINES[name]
