@@ -39,6 +39,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Cut the lineage through a Parquet table, for loops that join rows with themselves.
+
+    A checkpoint inherits its plan's size estimate. Every self-join squares that number, until planning stalls on it.
+    """
+    path = fresh_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows and what was learned while storing them."""

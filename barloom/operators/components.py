@@ -5,7 +5,7 @@ Beyond", 2014). It needs a logarithmic number of passes, each an aggregate and a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.checkpoints import checkpoint
+from barloom.operators.checkpoints import written_out
 from barloom.operators.keys import join_by_key
 
 
@@ -16,7 +16,7 @@ def lowest_connected(edges: DataFrame, group: str) -> DataFrame:
     """
     edges = edges.where("node != root").select(group, "node", "root").distinct()
     while not _are_stars(edges, group):
-        edges = checkpoint(_small_star(_large_star(edges, group), group))
+        edges = written_out(_small_star(_large_star(edges, group), group))
     return edges
 
 

@@ -43,30 +43,36 @@ def record_rankings(
     signals = eligible_signals(closes(bars), as_of, max_age_days, strategy)
     run_id = F.concat(F.lit(f"{strategy.name}:{strategy.version}:{dataset.exchange}:{as_of}:"), "universe_file")
     ranking = checkpoint(rank_universes(signals, members).withColumn(RUN, run_id))
-    shared = {
-        "exchange": dataset.exchange,
-        "as_of_date": as_of,
-        "as_of_year": as_of.year,
-        "strategy_name": strategy.name,
-        "strategy_version": strategy.version,
-        "input_dataset_version": dataset.version,
-    }
     hashes = universes.universe_hashes(ranking, RUN).withColumnRenamed("line_count", "eligible_candidate_count")
-    hashes, max_age = checkpoint(hashes), F.lit(max_age_days).cast("long")
-    runs = with_constants(hashes, created_at=run.started_at, max_price_age_days=max_age, **shared)
-    unranked = members.select("universe_file").subtract(ranking.select("universe_file"))
-    findings = union_all(
-        universes.skipped_universes(raw),
-        as_findings(unranked, "EMPTY_RANKING", F.col("universe_file"), F.lit("no symbol is eligible")),
-    )
+    hashes = checkpoint(hashes)
+
+    def described(rows: DataFrame) -> DataFrame:
+        return with_constants(
+            rows,
+            exchange=dataset.exchange,
+            input_dataset_version=dataset.version,
+            as_of_date=as_of,
+            as_of_year=as_of.year,
+            strategy_name=strategy.name,
+            strategy_version=strategy.version,
+            max_price_age_days=F.lit(max_age_days).cast("long"),
+            created_at=run.started_at,
+        )
+
+    findings = union_all(universes.skipped_universes(raw), _empty_rankings(members, ranking))
     side_by_side(
         warehouse.spark,
-        lambda: store_snapshots(warehouse, runs, with_constants(ranking, **shared)),
+        lambda: store_snapshots(warehouse, described(hashes), described(ranking)),
         lambda: record_findings(warehouse, run, "record_rankings", findings),
     )
     return Result(join_by_key(ranking.drop("universe_file", "ranked_count"), hashes, [RUN]), findings)
 
 
+def _empty_rankings(members: DataFrame, ranking: DataFrame) -> DataFrame:
+    unranked = members.select("universe_file").distinct().subtract(ranking.select("universe_file").distinct())
+    return as_findings(unranked, "EMPTY_RANKING", F.col("universe_file"), F.lit("no symbol is eligible"))
+
+
 def store_snapshots(warehouse: Warehouse, runs: DataFrame, candidates: DataFrame) -> None:
     """Append snapshots to both ledgers, provided that all of them are new and well-formed."""
     run_ledger = warehouse.table("ranking_runs")

@@ -5,15 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.errors import InvalidDataError
 from barloom.momentum.outcomes import completed, with_future_close
-from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
-from barloom.operators.keys import join_by_key
+from barloom.operators.checkpoints import checkpoint
+from barloom.research.logistic import fit_logistic
 from barloom.research.models import Fit
 
 STRATEGY = ["strategy_name", "strategy_version"]
-_MAX_PASSES = 200
-_STEP_TOLERANCE = 1e-5
 
 
 def fit_score_calibration(recommendations: DataFrame, prices: DataFrame, as_of: date) -> Fit:
@@ -42,81 +39,3 @@ def fit_score_calibration(recommendations: DataFrame, prices: DataFrame, as_of:
         "map('examples', trials, 'log_loss', log_loss) AS metrics",
     )
     return Fit("score_calibration", rows, models)
-
-
-def fit_logistic(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Fit ``rises`` out of ``trials`` on ``x`` for all groups at once, giving ``intercept``, ``slope``, ``log_loss``.
-
-    Each Newton step is one aggregate over ``counts``, so neither a large group nor many groups need any one machine.
-    """
-    overlaps = (
-        "min(x) FILTER (WHERE rises > 0) < max(x) FILTER (WHERE rises < trials)"
-        " AND max(x) FILTER (WHERE rises > 0) > min(x) FILTER (WHERE rises < trials) AS has_fit"
-    )
-    sums = ("sum(trials) AS trials", "sum(rises) AS rises", "sum(x * trials) / sum(trials) AS centre", overlaps)
-    totals = counts.groupBy(*group).agg(*map(F.expr, sums))
-    # The line is level + slope * (x - centre). Each pass tries it moved by the step that the pass before proposed.
-    moving = totals.where("has_fit").selectExpr(
-        *group,
-        "centre",
-        "ln(rises / (trials - rises)) AS level",
-        "0D AS slope",
-        "0D AS level_step",
-        "0D AS slope_step",
-        "double('inf') AS loss",
-        "false AS settled",
-    )
-    settled = moving.limit(0)
-    for _ in range(_MAX_PASSES):
-        stepped = _newton_pass(counts, moving, group).unionByName(settled)
-        fits = checkpoint_and_measure(stepped, moving=F.expr("count_if(NOT settled)"))
-        moving, settled = fits.lookup.where("NOT settled"), fits.rows.where("settled")
-        if not fits.measures["moving"]:
-            break
-    else:
-        raise InvalidDataError(f"{fits.measures['moving']} fits did not settle within {_MAX_PASSES} passes")
-    return totals.drop("centre").join(settled, group, "left").selectExpr(
-        *group,
-        "trials",
-        "rises",
-        "level + level_step - (slope + slope_step) * centre AS intercept",
-        "slope + slope_step AS slope",
-        "loss / trials AS log_loss",
-    )
-
-
-def _newton_pass(counts: DataFrame, fits: DataFrame, group: list[str]) -> DataFrame:
-    """Take each proposed step and propose the next one, or halve a step that would make the fit worse."""
-    sums = (
-        "sum(rises * log1p_exp_down + (trials - rises) * log1p_exp_up) AS new_loss",
-        "sum(residual) AS g0",
-        "sum(residual * dx) AS g1",
-        "sum(weight) AS h00",
-        "sum(weight * dx) AS h01",
-        "sum(weight * dx * dx) AS h11",
-    )
-    tried = (
-        join_by_key(counts, fits, group, "inner")
-        .withColumn("dx", F.expr("x - centre"))
-        .withColumn("logit", F.expr("level + level_step + (slope + slope_step) * dx"))
-        .withColumn("log1p_exp_up", F.expr("greatest(logit, 0) + log1p(exp(-abs(logit)))"))
-        .withColumn("log1p_exp_down", F.expr("greatest(-logit, 0) + log1p(exp(-abs(logit)))"))
-        .withColumn("residual", F.expr("rises * exp(-log1p_exp_up) - (trials - rises) * exp(-log1p_exp_down)"))
-        .withColumn("weight", F.expr("trials * exp(-log1p_exp_up - log1p_exp_down)"))
-        .groupBy(*fits.columns)
-        .agg(*map(F.expr, sums))
-        .withColumns({"taken": F.expr("new_loss <= loss * (1 + 1e-12)"), "shift": F.expr("try_divide(h01, h00)")})
-    )
-    # Moving the centre to the weighted mean makes the two coefficients independent and keeps steep fits accurate.
-    proposed = tried.select(
-        *group,
-        "taken",
-        F.expr("if(taken, centre + shift, centre)").alias("centre"),
-        F.expr("if(taken, level + level_step + (slope + slope_step) * shift, level)").alias("level"),
-        F.expr("if(taken, slope + slope_step, slope)").alias("slope"),
-        F.expr("if(taken, try_divide(g0, h00), level_step / 2)").alias("level_step"),
-        F.expr("if(taken, try_divide(g1 - g0 * shift, h11 - h01 * shift), slope_step / 2)").alias("slope_step"),
-        F.expr("if(taken, new_loss, loss)").alias("loss"),
-    ).fillna(0.0, ["level_step", "slope_step"])
-    small_step = F.expr("greatest(abs(level_step), abs(slope_step) / (1 + abs(slope)))") < _STEP_TOLERANCE
-    return proposed.withColumn("settled", small_step).drop("taken")

@@ -13,9 +13,9 @@ from barloom.prices.closes import closes
 from barloom.queries import research, research_sql
 from barloom.queries.common import market_closes
 from barloom.queries.common_sql import CLOSES, followed
-from barloom.research.calibration import fit_logistic
 from barloom.research.comovement import comovement_clusters
 from barloom.research.factors import market_factor_loadings
+from barloom.research.logistic import fit_logistic
 from barloom.research.regimes import fit_market_regimes
 from barloom.research.risk import TradingCosts
 from barloom.research.volatility import fit_volatility_forecast
