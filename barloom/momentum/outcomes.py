@@ -21,10 +21,12 @@ OUTCOME = ["future_observations_found", "status", "future_price_date", "future_c
 _SIGNAL_SERIES = ["symbol", "exchange", "input_dataset_version"]
 
 
-def with_future_close(signals: DataFrame, prices: DataFrame, as_of: date, horizon: int = BASELINE.horizon) -> DataFrame:
+def with_future_close(
+    signals: DataFrame, prices: DataFrame, as_of: date, horizon: int = BASELINE.horizon, days: DataFrame | None = None
+) -> DataFrame:
     """Follow each signal for ``horizon`` closes after its ``price_date``, in the dataset that it was made from."""
     bars = up_to(prices, as_of).withColumnRenamed("dataset_version", "input_dataset_version")
-    followed = with_later_close(signals, closes(bars, _SIGNAL_SERIES), _SIGNAL_SERIES, "price_date", horizon)
+    followed = with_later_close(signals, closes(bars, _SIGNAL_SERIES), _SIGNAL_SERIES, "price_date", horizon, days)
     status = first_match({"PENDING": "future_price_date IS NULL"}, "COMPLETED")
     return followed.withColumns({"evaluation_as_of_date": F.lit(as_of), "status": status})
 
@@ -39,7 +41,7 @@ def evaluate_rankings(runs: DataFrame, candidates: DataFrame, prices: DataFrame,
     """Add the columns of ``OUTCOME`` to the candidates of the runs up to ``as_of`` that have lost none."""
     whole_runs = with_candidate_counts(runs.where(F.col("as_of_date") <= as_of), candidates).where("is_whole")
     due = join_by_key(candidates.where("reference_price > 0"), whole_runs.select(RUN), [RUN], "left_semi")
-    return with_forward_return(with_future_close(due, prices, as_of))
+    return with_forward_return(with_future_close(due, prices, as_of, days=candidates))
 
 
 def completed(outcomes: DataFrame) -> DataFrame:

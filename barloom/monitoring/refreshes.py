@@ -60,21 +60,17 @@ def health(refreshes: DataFrame, failure_limit: int = 2, feeds: Sequence[str] =
     The streak is the failures after the last refresh that did not fail, which takes two aggregates and no sort.
     """
     require(failure_limit > 0, "the failure limit must be positive")
-    finish, failed = F.struct(*FINISH_ORDER), F.col("status") == "FAILED"
-    refreshes = refreshes.select("feed", "status", *FINISH_ORDER)
-    latest = last_per_key(refreshes, ["feed"], FINISH_ORDER, recovery=F.max(F.when(~failed, finish)))
-    streaks = (
-        join_by_key(refreshes.where(failed), latest.select("feed", "recovery"), ["feed"])
-        .groupBy("feed")
-        .agg(F.count_if(F.isnull("recovery") | (finish > F.col("recovery"))).alias("streak"))
-    )
+    finish = F.struct(*FINISH_ORDER)
+    recoveries = refreshes.where("status != 'FAILED'").groupBy("feed").agg(F.max(finish).alias("recovery"))
+    since_recovery = F.count_if(F.isnull("recovery") | (finish > F.col("recovery")))
+    compared = join_by_key(refreshes.select("feed", "status", *FINISH_ORDER), recoveries, ["feed"])
     levels = {"CRITICAL": f"streak >= {failure_limit}", "WARNING": "status IN ('FAILED', 'COMPLETED_WITH_WARNINGS')"}
-    judged = latest.join(streaks, "feed", "left").select(
+    judged = last_per_key(compared, ["feed"], FINISH_ORDER, streak=since_recovery).select(
         "feed",
         F.col("run_id").alias("latest_run_id"),
         F.col("status").alias("latest_refresh_status"),
         F.col("finished_at").alias("latest_finished_at"),
-        F.coalesce("streak", F.lit(0)).alias("consecutive_failure_count"),
+        F.col("streak").alias("consecutive_failure_count"),
         first_match(levels, "HEALTHY").alias("status"),
     )
     return for_requested(judged, "feed", feeds)

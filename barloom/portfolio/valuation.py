@@ -21,14 +21,16 @@ def market_value() -> Column:
     return F.col("quantity").cast("double") * F.col("close_price").cast("double")
 
 
-def with_latest_close(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
-    """Add ``price_date`` and ``close_price`` of each symbol's latest close on or before ``as_of``.
+def _latest_closes(bars: DataFrame, key: list[str]) -> DataFrame:
+    """A lookup of each key's latest close. Tasks reduce their bars to one per key, so no history is shuffled."""
+    quotes = bars.where("close_price > 0").selectExpr(*key, "trade_date AS price_date", "close_price")
+    return lookup_table(last_per_key(quotes, key, ["price_date", -F.col("close_price")]))
+
 
-    Each task reduces its bars to one per symbol, so the price history is never shuffled.
-    """
-    quotes = up_to(bars, as_of).where("close_price > 0").selectExpr("symbol", "trade_date AS price_date", "close_price")
-    latest = last_per_key(quotes, ["symbol"], ["price_date", -F.col("close_price")])
-    return holdings.join(lookup_table(latest), "symbol", "left").select(*holdings.columns, "price_date", "close_price")
+def with_latest_close(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
+    """Add ``price_date`` and ``close_price`` of each symbol's latest close on or before ``as_of``."""
+    priced = holdings.join(_latest_closes(up_to(bars, as_of), ["symbol"]), "symbol", "left")
+    return priced.select(*holdings.columns, "price_date", "close_price")
 
 
 def value_holdings(
@@ -50,17 +52,15 @@ def unvalued(valued: DataFrame) -> DataFrame:
     return as_findings(valued.where("status != 'VALUED'"), kind, F.concat_ws(":", *POSITION), detail)
 
 
-def month_end_values(trades: DataFrame, closes: DataFrame, max_age_days: int = MAX_PRICE_AGE_DAYS) -> DataFrame:
+def month_end_values(trades: DataFrame, bars: DataFrame, max_age_days: int = MAX_PRICE_AGE_DAYS) -> DataFrame:
     """Per account and last session of a month: its open positions and the value of those with a recent close."""
-    calendar = checkpoint_and_measure(_valuation_calendar(closes), start=F.min("month"), periods=F.max("period"))
+    calendar = checkpoint_and_measure(_valuation_calendar(bars), start=F.min("month"), periods=F.max("period"))
     month_ends = calendar.lookup.where(F.col("month") == month_number("valuation_date"))
     usable_months = F.sequence(month_number("trade_date"), month_number(F.date_add("trade_date", max_age_days)))
-    usable_closes = lookup_table(
-        closes.withColumn("month", F.explode(usable_months))
+    usable_bars = (
+        bars.withColumn("month", F.explode(usable_months))
         .join(month_ends, "month")
         .where(F.datediff("valuation_date", "trade_date").between(0, max_age_days))
-        .groupBy("symbol", "period")
-        .agg(F.max_by("close_price", "trade_date").alias("close_price"))
     )
     measures = named(
         open_positions=F.count("*"),
@@ -69,15 +69,16 @@ def month_end_values(trades: DataFrame, closes: DataFrame, max_age_days: int = M
     )
     return (
         _holdings_per_period(trades, calendar)
-        .join(usable_closes, ["symbol", "period"], "left")
+        .join(_latest_closes(usable_bars, ["symbol", "period"]), ["symbol", "period"], "left")
         .join(month_ends, "period")
         .groupBy("account_id", "valuation_date")
         .agg(*measures)
     )
 
 
-def _valuation_calendar(closes: DataFrame) -> DataFrame:
+def _valuation_calendar(bars: DataFrame) -> DataFrame:
     """For each ``month`` from the first close to the last: the next ``valuation_date`` and its number, ``period``."""
+    closes = bars.where("close_price > 0")
     month_ends = closes.groupBy(month_number("trade_date").alias("month")).agg(F.max("trade_date").alias("day"))
     return (
         month_ends.agg(F.sort_array(F.collect_list(F.struct("month", "day"))).alias("ends"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.functions.fields import plain_decimal
 from barloom.functions.rules import first_match
-from barloom.operators.checkpoints import lookup_table
+from barloom.operators.checkpoints import checkpoint, lookup_table
 from barloom.operators.columns import named
 from barloom.operators.digests import sha256_of_lines
 from barloom.prices.closes import SERIES
@@ -66,7 +66,7 @@ def freshness(
     prices: DataFrame, as_of: date, max_age_days: int = MAX_DATASET_AGE_DAYS, expected: DataFrame | None = None
 ) -> DataFrame:
     """How old the newest price of each ``expected`` dataset is. By default every exchange should have every version."""
-    latest = prices.groupBy(*DATASET).agg(F.max("trade_date").alias("latest_trade_date"))
+    latest = checkpoint(prices.groupBy(*DATASET).agg(F.max("trade_date").alias("latest_trade_date")))
     if expected is None:
         names = latest.agg(*[F.collect_set(name).alias(name) for name in DATASET])
         expected = names.select(F.explode("exchange").alias("exchange"), "dataset_version")

@@ -3,6 +3,9 @@
 A range join would pair each row with its symbol's whole history. Instead the distinct days asked about are merged
 into their series, one window reads off the answers, and an equi-join hands them back. A series grows by at most one
 row per day, however many rows ask about it.
+
+The rows are read twice, once for their days. Where they are costly, ``days`` can name a cheaper frame that has at
+least the same series and days.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,8 +19,7 @@ def with_close_as_of(
 ) -> DataFrame:
     """Add ``price_date`` and ``close_price`` of the symbol's latest close on or before ``day``, or nulls.
 
-    With a ``lookback``, ``base_close`` is the close that many closes earlier. ``days`` may stand in for ``rows`` as
-    a cheaper source of at least the same symbols and days.
+    With a ``lookback``, ``base_close`` is the close that many closes earlier.
     """
     timeline, in_order = _timeline(closes, rows if days is None else days, ["symbol"], day)
     found = {"latest": F.last("close", ignorenulls=True).over(in_order)}
@@ -29,9 +31,11 @@ def with_close_as_of(
     return rows.join(answers, ["symbol", day], "left")
 
 
-def with_later_close(rows: DataFrame, closes: DataFrame, series: list[str], day: str, horizon: int) -> DataFrame:
+def with_later_close(
+    rows: DataFrame, closes: DataFrame, series: list[str], day: str, horizon: int, days: DataFrame | None = None
+) -> DataFrame:
     """Add the ``future_observations_found`` after ``day``, at most ``horizon``, and the last of them if all exist."""
-    timeline, in_order = _timeline(closes, rows, series, day)
+    timeline, in_order = _timeline(closes, rows if days is None else days, series, day)
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = {
         "later_count": F.count("close").over(whole_series) - F.count("close").over(in_order),

@@ -48,17 +48,13 @@ def numeric_field_counts(raw: DataFrame, by: str, formats: Mapping[str, str], st
 
 def table_profile(bars: DataFrame) -> DataFrame:
     """Row count and date range of a price table in TOTAL, per SYMBOL and per DATE, from one scan."""
-    grain = first_match({"SYMBOL": F.grouping("symbol") == 0, "DATE": F.grouping("trade_date") == 0})
-    parts = (
+    grain = first_match({"SYMBOL": F.grouping("symbol") == 0, "DATE": F.grouping("trade_date") == 0}, "TOTAL")
+    groups = (
         bars.withColumn("day", F.col("trade_date"))
-        .groupingSets([["symbol"], ["trade_date"]], "symbol", "trade_date")
-        .agg(*named(grain=grain, row_count=F.count("*"), first_trade_date=F.min("day"), last_trade_date=F.max("day")))
+        .groupingSets([["symbol"], ["trade_date"], []], "symbol", "trade_date")
+        .agg(*named(grain=grain, rows=F.count("*"), first=F.min("day"), last=F.max("day")))
     )
-    # Summing both grains reuses their shuffle and, unlike an empty grouping set, gives a row for an empty table.
-    total = parts.selectExpr(
-        "'TOTAL' AS grain",
-        "coalesce(sum(row_count) DIV 2, 0) AS row_count",
-        "min(first_trade_date) AS first_trade_date",
-        "max(last_trade_date) AS last_trade_date",
-    )
-    return union_all(parts, total).select("grain", "symbol", "trade_date", *total.columns[1:])
+    # Grouping sets give no row at all for an empty table, so a total of zero is merged in.
+    zero = bars.sparkSession.sql("SELECT 'TOTAL' AS grain, 0L AS rows")
+    extent = named(row_count=F.sum("rows"), first_trade_date=F.min("first"), last_trade_date=F.max("last"))
+    return union_all(groups, zero).groupBy("grain", "symbol", "trade_date").agg(*extent)

@@ -20,6 +20,11 @@ def stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "daily_prices")
 
 
+def market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the main exchange's current version."""
+    return MARKET.bars(stored_prices(spark, data_dir))
+
+
 def market_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One close per symbol and date of the main exchange's current version."""
-    return closes(MARKET.bars(stored_prices(spark, data_dir)))
+    return closes(market_bars(spark, data_dir))

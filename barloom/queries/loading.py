@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import QualityGateError
 from barloom.ingest import history
+from barloom.operators.checkpoints import checkpoint
 from barloom.plans import canonical_prices, lakehouse, vendor_history
 from barloom.plans.config import DEFAULTS
 from barloom.plans.incremental import load_new_exchange_files
 from barloom.plans.refresh import run_daily_refresh
-from barloom.plans.run import Run
+from barloom.plans.run import Run, side_by_side
 from barloom.queries.common import MARKET, stored_prices
 from barloom.schemas import OHLCV
 from barloom.sources.datasets import read_input
@@ -74,9 +75,12 @@ def silver_equity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One continuous equity price table: the vendor's bars before the cutover and the exchange's from then on."""
     vendor = lakehouse.bronze_history_rows(read_input(spark, data_dir, "history_rows"))
     official = lakehouse.bronze_exchange_rows(read_input(spark, data_dir, "exchange_rows"))
-    warehouse = Warehouse.scratch(spark).reading(
-        silver_history=lakehouse.silver_history_rows(vendor), silver_exchange=lakehouse.silver_exchange_rows(official)
+    silver_history, silver_exchange = side_by_side(
+        spark,
+        lambda: checkpoint(lakehouse.silver_history_rows(vendor)),
+        lambda: checkpoint(lakehouse.silver_exchange_rows(official)),
     )
+    warehouse = Warehouse.scratch(spark).reading(silver_history=silver_history, silver_exchange=silver_exchange)
     return _data_columns(lakehouse.merge_equity(warehouse, Run()).rows, "silver_equity")
 
 

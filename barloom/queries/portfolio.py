@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.ingest.trades import Trades, distinct_trades
 from barloom.plans import reports
 from barloom.portfolio import execution, performance, positions, valuation
-from barloom.queries.common import LAST_SESSION, MARKET, market_closes, stored_prices
+from barloom.queries.common import LAST_SESSION, market_bars, market_closes, stored_prices
 from barloom.sources.datasets import read_input
 
 
@@ -26,7 +26,7 @@ def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's open positions and their value at every month's last session."""
-    return valuation.month_end_values(_trades(spark, data_dir).rows, market_closes(spark, data_dir))
+    return valuation.month_end_values(_trades(spark, data_dir).rows, market_bars(spark, data_dir))
 
 
 def portfolio_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def portfolio_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual rate that each account earned on the money that it put in."""
-    bars = MARKET.bars(stored_prices(spark, data_dir))
-    return performance.money_weighted_returns(_trades(spark, data_dir).rows, bars, LAST_SESSION)
+    return performance.money_weighted_returns(_trades(spark, data_dir).rows, market_bars(spark, data_dir), LAST_SESSION)
 
 
 def trade_slippage_report(spark: SparkSession, data_dir: str) -> DataFrame:

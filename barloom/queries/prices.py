@@ -7,7 +7,7 @@ from barloom.momentum.strategy import BASELINE
 from barloom.plans.vendor_history import build_adjusted_history
 from barloom.prices import anomalies, closes, coverage, versions
 from barloom.prices.point_in_time import audit_recommendations
-from barloom.queries.common import LAST_SESSION, MARKET, RESEARCH_END, stored_prices
+from barloom.queries.common import LAST_SESSION, MARKET, RESEARCH_END, market_bars, stored_prices
 from barloom.sources.datasets import read_input, register_price_folder
 from barloom.sources.warehouse import Warehouse
 
@@ -74,7 +74,7 @@ def prices_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions on which a symbol did not trade, or traded far more than it recently had."""
-    return anomalies.volume_anomalies(MARKET.bars(stored_prices(spark, data_dir)))
+    return anomalies.volume_anomalies(market_bars(spark, data_dir))
 
 
 def source_overlap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.ingest import universes
 from barloom.plans import experiments
 from barloom.plans.run import Run
-from barloom.queries.common import LAST_SESSION, MARKET, market_closes, stored_prices
+from barloom.queries.common import LAST_SESSION, MARKET, market_bars, market_closes, stored_prices
 from barloom.research import calibration, comovement, factors, features, regimes, risk, volatility
 from barloom.research.models import Fit
 from barloom.sources.datasets import read_input
@@ -27,7 +27,7 @@ def price_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_sectional_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's momentum ranked and normalised within the market, on every session."""
-    sessions = MARKET.bars(stored_prices(spark, data_dir)).select("trade_date")
+    sessions = market_bars(spark, data_dir).select("trade_date")
     return features.cross_sectional_momentum(market_closes(spark, data_dir), sized_like=sessions)
 
 

@@ -27,6 +27,7 @@ def test_the_backtest_reads_five_columns_and_pushes_its_filters_to_the_scan(plan
         (momentum.momentum_parameter_sweep, 4),
         (portfolio.portfolio_average_cost, 2),
         (prices.recent_closes, 2),
+        (validation.history_table_profile, 2),
         (validation.quality_null_negative_counts, 1),
         (monitoring.refresh_latest_outcome, 1),
     ],
