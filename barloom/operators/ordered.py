@@ -134,7 +134,9 @@ class OrderedGroups:
         frame of nothing but keys that are spread alike. Then either all groups are sliced or none.
         """
         if not group:
-            return cls.in_slices(rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP], order)
+            # Nothing is known about the size, so adaptive execution gets to choose how many slices it takes.
+            slices = rows.repartitionByRange(*order).withColumn(_ONLY_GROUP, F.lit(0))
+            return cls(_numbered(slices), [_ONLY_GROUP], order)
         if sized_like is not None:
             return cls.in_slices(rows, group, order) if _has_large_group(rows, sized_like) else cls(rows, group, order)
         small, large = split_off_large(rows, group)
@@ -153,9 +155,7 @@ class OrderedGroups:
             rows = rows.sortWithinPartitions(*bounds).withColumn("_copy", F.monotonically_increasing_id())
             bounds.append("_copy")
         slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        slices = rows.repartitionByRange(slice_count, *bounds).drop("_copy")
-        # Range bounds come from a sample. The checkpoint fixes them for every later reader and for retried tasks.
-        return cls(checkpoint(slices.withColumn(_SLICE, F.spark_partition_id())), group, order)
+        return cls(_numbered(rows.repartitionByRange(slice_count, *bounds).drop("_copy")), group, order)
 
     @property
     def sliced(self) -> bool:
@@ -193,6 +193,11 @@ class OrderedGroups:
         return join_by_key(rows, spanning, key).withColumns(completed).drop(*carried)
 
 
+def _numbered(slices: DataFrame) -> DataFrame:
+    # Range bounds come from a sample. The checkpoint fixes them for every later reader and for retried tasks.
+    return checkpoint(slices.withColumn(_SLICE, F.spark_partition_id()))
+
+
 def _has_large_group(rows: DataFrame, sized_like: DataFrame | int) -> bool:
     if isinstance(sized_like, int):
         return sized_like > _large_group_rows(rows.sparkSession)

@@ -38,9 +38,10 @@ def follow_through(recommendations: DataFrame, trades: DataFrame, days: int = 7)
     a day however busy the account is.
     """
     daily = trades.groupBy(*POSITION, "trade_date", "side").agg(*named(trades=F.count("*"), quantity=F.sum("quantity")))
-    window = F.sequence(F.date_add("as_of_date", 1), F.date_add("as_of_date", days))
-    advised_days = recommendations.where("action IN ('BUY', 'SELL')").select(
-        "recommendation_id", *POSITION, "action", F.explode(window).alias("trade_date")
+    advised_days = (
+        recommendations.where("action IN ('BUY', 'SELL')")
+        .withColumn("delay", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .select("recommendation_id", *POSITION, "action", F.date_add("as_of_date", "delay").alias("trade_date"))
     )
     return (
         advised_days.join(daily, [*POSITION, "trade_date"], "left")

@@ -124,6 +124,15 @@ def test_only_a_hot_group_is_sliced_and_no_slice_holds_it_whole(spark, order):
     assert tuples(numbers, "n") == list(zip(range(1, 10_001)))
 
 
+def test_one_ranking_runs_through_many_slices(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 7 AS score")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        everything = OrderedGroups.of(rows, [], [F.desc("score"), "id"])
+    assert everything.laid_out.select("_slice").distinct().count() == 8
+    best_first = sorted(range(5000), key=lambda number: (-(number % 7), number))
+    assert tuples(everything.with_totals(n=ordered.position()).rows, "n", "id") == list(enumerate(best_first, 1))
+
+
 def test_exact_median(spark, both_plans):
     draw = random.Random(0)
     values = {size: [draw.randrange(9) for _ in range(size)] for size in (1, 2, 7, 50)}

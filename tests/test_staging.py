@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.errors import AlreadyRecordedError, InvalidDataError
 from barloom.monitoring.refreshes import health
@@ -16,6 +17,8 @@ from barloom.plans.refresh import run_daily_refresh
 from barloom.plans.run import Run
 from barloom.prices.closes import PriceDataset
 from barloom.quality.invariants import count_violations
+from barloom.queries.loading_sql import EXCHANGE_STAGING
+from barloom.sources.datasets import read_input
 from tests.builders import (
     EXCHANGE_HEADER,
     HISTORY_HEADER,
@@ -27,7 +30,7 @@ from tests.builders import (
     upload_line,
     write_csv,
 )
-from tests.support import stopping_at, tuples
+from tests.support import assert_same_rows, records, run_sql, stopping_at, tuples
 
 
 @pytest.fixture
@@ -96,6 +99,15 @@ def test_exchange_files_compete_with_those_of_earlier_runs(warehouse, inbox):
     assert stage("a", "02-Jan-2024", C=12) == "STAGED" and stored() == [("a.csv.gz", "C", day(1))]
 
 
+def test_staging_files_as_they_arrive_ends_like_staging_them_all_at_once(spark, warehouse, odd_dir):
+    raw = read_input(spark, str(odd_dir), "exchange_rows")
+    is_early = F.col("received_at") < datetime(2023, 12, 1, tzinfo=UTC)
+    for arrivals in (raw.where(is_early), raw.where(~is_early)):
+        canonical_prices.stage_exchange(warehouse, Run(), arrivals)
+    expected = run_sql(EXCHANGE_STAGING, odd_dir)
+    assert_same_rows(records(warehouse.read("staged_prices").select(*expected[0])), expected)
+
+
 def test_unchanged_files_are_not_written_again_and_versions_stay_apart(warehouse, inbox):
     source = str(session_file(inbox, "a", "01-Jan-2024", A=10))
     for version in ("one", "one", "two"):
