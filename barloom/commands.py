@@ -37,8 +37,9 @@ from barloom.prices.closes import MAX_PRICE_AGE_DAYS, PriceDataset, closes, stor
 from barloom.prices.coverage import MAX_DATASET_AGE_DAYS
 from barloom.quality.invariants import LEDGER_RULES, count_violations
 from barloom.queries import all_queries
+from barloom.schemas import TEXT, schema
 from barloom.sources.csv_files import read_universe_files
-from barloom.sources.datasets import named_values
+from barloom.sources.datasets import local_rows, named_values
 from barloom.sources.warehouse import Warehouse
 
 HEALTH_COMMANDS = ("daily_refresh", "price_freshness", "run_quality", "refresh_health")
@@ -122,10 +123,15 @@ class Commands:
         """Expire a table's old states and list the folders that nothing needs any more."""
         return upkeep.expire_snapshots(self.warehouse.table(table), timedelta(hours=keep_hours))
 
+    def queries(self) -> DataFrame:
+        """List the ready-made queries and what each returns."""
+        described = [{"name": name, "returns": query.__doc__} for name, query in all_queries().items()]
+        return local_rows(self.warehouse.spark, described, schema(name=TEXT, returns=TEXT))
+
     def query(self, name: str, datasets: str) -> DataFrame:
         """Run one of the ready-made queries over a folder of Parquet datasets."""
         known = all_queries()
-        require(name in known, f"unknown query {name}; known are {', '.join(sorted(known))}")
+        require(name in known, f"unknown query {name}")
         return known[name](self.warehouse.spark, datasets)
 
     def sql(self, statement: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions import fields, rules
 from barloom.operators.digests import sha256_of_lines
 from barloom.operators.findings import as_findings
-from barloom.operators.keys import mark_repeats
+from barloom.operators.keys import join_by_key, mark_repeats
 
 
 def _listed(raw: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def _bad_entries(raw: DataFrame) -> DataFrame:
 
 def members(raw: DataFrame) -> DataFrame:
     """``universe_file`` and ``symbol`` for the files in which no symbol is blank or repeated."""
-    return _listed(raw).join(_bad_entries(raw), "universe_file", "left_anti").select("universe_file", "symbol")
+    listed = _listed(raw).select("universe_file", "symbol")
+    return join_by_key(listed, _bad_entries(raw).select("universe_file"), ["universe_file"], "left_anti")
 
 
 def skipped_universes(raw: DataFrame) -> DataFrame:

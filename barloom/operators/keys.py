@@ -43,8 +43,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], **aggregates: Column) ->
 def join_by_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-key values back onto rows.
 
-    The null-safe condition also gives an aggregated right side a shuffle of its own. Adaptive execution can split a
-    hot key over many tasks only when both sides of a join come straight from a shuffle.
+    The null-safe condition also keeps the join from sharing its partitioning with an aggregate before or after it.
+    Only then can adaptive execution split a hot key over many tasks.
     """
     twins = {name: f"_right_{name}" for name in key}
     same_key = reduce(operator.and_, [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()])

@@ -19,6 +19,7 @@ _DEFAULT_LARGE_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
 _SLICES_PER_PARTITION = 3
 _SLICE = "_slice"
+_COPY = "_copy"
 _ONLY_GROUP = "_only_group"
 
 
@@ -151,11 +152,9 @@ class OrderedGroups:
         """Cut the rows into slices. ``has_copies`` lets a slice end amid identical rows, at the price of a sort."""
         bounds = [*group, *order]
         if has_copies:
-            # Sorting first makes a retried task hand out the same numbers again.
-            rows = rows.sortWithinPartitions(*bounds).withColumn("_copy", F.monotonically_increasing_id())
-            bounds.append("_copy")
+            rows, bounds = _told_apart(rows, bounds), [*bounds, _COPY]
         slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        return cls(_numbered(rows.repartitionByRange(slice_count, *bounds).drop("_copy")), group, order)
+        return cls(_numbered(rows.repartitionByRange(slice_count, *bounds).drop(_COPY)), group, order)
 
     @property
     def sliced(self) -> bool:
@@ -193,6 +192,11 @@ class OrderedGroups:
         return join_by_key(rows, spanning, key).withColumns(completed).drop(*carried)
 
 
+def _told_apart(rows: DataFrame, order: Order) -> DataFrame:
+    # Sorting first makes a retried task hand out the same numbers again.
+    return rows.sortWithinPartitions(*order).withColumn(_COPY, F.monotonically_increasing_id())
+
+
 def _numbered(slices: DataFrame) -> DataFrame:
     # Range bounds come from a sample. The checkpoint fixes them for every later reader and for retried tasks.
     return checkpoint(slices.withColumn(_SLICE, F.spark_partition_id()))
@@ -204,6 +208,14 @@ def _has_large_group(rows: DataFrame, sized_like: DataFrame | int) -> bool:
     return large_groups(sized_like) is not None
 
 
+def sorted_evenly(rows: DataFrame, *leading: str) -> DataFrame:
+    """Sort by the ``leading`` columns and then the others. Unlike ``orderBy``, it spreads the copies of a hot row."""
+    order = list(dict.fromkeys([*leading, *rows.columns]))
+    if large_groups(rows.select(*leading)) is None:
+        return rows.orderBy(*order)
+    return _told_apart(rows, order).orderBy(*order, _COPY).drop(_COPY)
+
+
 def ranked(rows: DataFrame, group: Sequence[str], order: Order, sized_like: DataFrame | None = None) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
     groups = OrderedGroups.of(rows, group, order, sized_like)

@@ -14,6 +14,7 @@ from barloom.functions.returns import price_ticks
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
 from barloom.operators.keys import join_by_key, repeated_keys
+from barloom.operators.ordered import sorted_evenly
 
 SERIES = ["exchange", "dataset_version", "symbol"]
 MAX_PRICE_AGE_DAYS = 7
@@ -97,5 +98,4 @@ def recent_closes(prices: DataFrame, as_of: date, count: int) -> DataFrame:
 def stored_closes(prices: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """The closes exactly as stored, of all symbols or the given ones, by symbol and date."""
     wanted = of_symbols(prices, symbols).select(*SERIES, "trade_date", "close_price")
-    with_year = wanted.withColumn("trade_year", F.year("trade_date"))
-    return with_year.orderBy("symbol", "trade_date", "exchange", "dataset_version", "close_price")
+    return sorted_evenly(wanted, "symbol", "trade_date").withColumn("trade_year", F.year("trade_date"))

@@ -35,7 +35,7 @@ def audit_recommendations(recommendations: DataFrame, prices: DataFrame) -> Data
         )
     )
     key = [*SERIES, "trade_date"]
-    in_question = prices.join(lookup_table(questions.select(*key).distinct()), key, "left_semi")
+    in_question = join_by_key(prices, lookup_table(questions.select(*key).distinct()), key, "left_semi")
     versions = in_question.groupBy(*key, F.col("ingested_at").alias("time")).agg(F.min("close_price").alias("close"))
     spread = prices.select(*key).union(questions.select(*key))
     timeline = OrderedGroups.of(union_all(versions, questions), key, ["time", "recommendation_id"], spread)

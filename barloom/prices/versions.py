@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.rules import first_match
 from barloom.operators.checkpoints import lookup_table
-from barloom.operators.keys import last_per_key, union_all
+from barloom.operators.keys import join_by_key, last_per_key, union_all
 from barloom.operators.ordered import OrderedGroups, Total, group_size, position
 from barloom.prices.closes import SERIES
 from barloom.schemas import DAILY_PRICES, OHLCV
@@ -66,7 +66,7 @@ def version_diff(prices: DataFrame, old_version: str, new_version: str) -> DataF
 
     pairs = (
         prices.where(version.isin(old_version, new_version))
-        .join(restated, ["exchange", "symbol"], "left_semi")
+        .transform(join_by_key, restated, ["exchange", "symbol"], "left_semi")
         .groupBy(*BAR_KEY)
         .agg(bar_in(old_version).alias("old"), bar_in(new_version).alias("new"))
     )

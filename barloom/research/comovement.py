@@ -68,11 +68,14 @@ def comovement_clusters(
 
 
 def _link_tile(tile: pa.Table, min_correlation: float, min_common_days: int) -> pa.Table:
+    """Link the symbols of one block with each other, or those of two blocks across."""
     tile = tile.sort_by("symbol")
-    blocks = tile["block"].to_numpy()
-    # Pairs within one block belong to the tile that has that block alone.
-    pairs_here = blocks[:, None] != blocks if blocks[0] != blocks[-1] else ~np.eye(len(blocks), dtype=bool)
-    linked = pairs_here & _correlated(tile, min_correlation, min_common_days)
+    blocks, returns = tile["block"].to_numpy(), _return_matrix(tile)
+    first, second = blocks == blocks[0], blocks == blocks[-1]
+    linked = np.zeros((len(tile), len(tile)), dtype=bool)
+    linked[np.ix_(first, second)] = _correlated(returns[first], returns[second], min_correlation, min_common_days)
+    linked |= linked.T
+    np.fill_diagonal(linked, False)
     return pa.table(
         {
             "universe_file": tile["universe_file"],
@@ -83,18 +86,24 @@ def _link_tile(tile: pa.Table, min_correlation: float, min_common_days: int) ->
     )
 
 
-def _correlated(tile: pa.Table, min_correlation: float, min_common_days: int) -> np.ndarray:
-    """Which rows' Pearson correlation, over just the days that both have, is defined and high enough."""
-    owners = pc.list_parent_indices(tile["days"]).to_numpy()
+def _return_matrix(tile: pa.Table) -> np.ndarray:
+    """Symbols by days, NaN where a symbol has no return."""
     days, places = np.unique(pc.list_flatten(tile["days"]).to_numpy(), return_inverse=True)
-    values, present = np.zeros((2, len(tile), len(days)))
-    values[owners, places], present[owners, places] = pc.list_flatten(tile["returns"]).to_numpy(), 1
-    common, sums, squares = present @ present.T, values @ present.T, values**2 @ present.T
-    variance = np.maximum(common * squares - sums**2, 0)
-    covariance = common * (values @ values.T) - sums * sums.T
-    varies = variance > _NOISE * common * squares
-    is_high = covariance >= (min_correlation - _NOISE) * np.sqrt(variance * variance.T)
-    return (common >= min_common_days) & varies & varies.T & is_high
+    matrix = np.full((len(tile), len(days)), np.nan)
+    matrix[pc.list_parent_indices(tile["days"]).to_numpy(), places] = pc.list_flatten(tile["returns"]).to_numpy()
+    return matrix
+
+
+def _correlated(left: np.ndarray, right: np.ndarray, min_correlation: float, min_common_days: int) -> np.ndarray:
+    """Which rows' Pearson correlation, over just the days that both have, is defined and high enough."""
+    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
+    common, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    squares_x, squares_y = common * (x**2 @ has_y), common * (has_x @ y**2)
+    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+    is_defined = (common >= min_common_days) & (spread_x > _NOISE * squares_x) & (spread_y > _NOISE * squares_y)
+    needed = (min_correlation - _NOISE) * np.sqrt(np.abs(spread_x * spread_y))
+    return is_defined & (common * (x @ y) - sum_x * sum_y >= needed)
 
 
 def _lowest_reached(linked: np.ndarray) -> np.ndarray:

@@ -71,12 +71,19 @@ def test_from_raw_files_to_tables_and_health_reports(run, tmp_path):
     assert "|COMPLETED|" in run("daily-refresh", official, "--as-of", FIRST_DAY, "--run-id", "monday")
     assert "|STALE|" in run("daily-refresh", official, "--as-of", FIRST_DAY + timedelta(9), exit_code=2)
     assert "|COMPLETED|" in run("run-status", "--ids", "monday")
+    assert "|stage_exchange|" in run("update-run-state")
     assert "|HEALTHY|" in run("run-quality", "--jobs", "stage_exchange")
     assert "|FAILED|" in run("refresh-status")
     assert "|feed|2|1|0|1|0.5|" in run("refresh-summary")
     assert "|CRITICAL|" in run("refresh-health", "--failure-limit", 1, exit_code=2)
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(run, data_root):
+    assert "|refresh_health|Eachfeed" in run("queries", "--show", 100)
+    assert "consecutive_failure_count" in run("query", "refresh_health", data_root / "sf0.001")
+    assert "unknownquery" in run("query", "nothing", data_root / "sf0.001", exit_code=1)
+
+
 def test_parquet_datasets_can_stand_in_for_tables(run, spark, data_root, tmp_path):
     run("price-coverage", "--data-dir", data_root / "sf0.001", "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

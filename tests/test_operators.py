@@ -133,6 +133,14 @@ def test_one_ranking_runs_through_many_slices(spark):
     assert tuples(everything.with_totals(n=ordered.position()).rows, "n", "id") == list(enumerate(best_first, 1))
 
 
+def test_sorting_spreads_the_copies_of_a_hot_row(spark):
+    rows = spark.range(0, 9000, 1, 4).selectExpr("if(id % 3 = 0, 4000, id) AS k")
+    with settings(spark, {**LARGE_DATA_PLANS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = records(ordered.sorted_evenly(rows, "k").withColumn("task", F.spark_partition_id()))
+    assert [row["k"] for row in found] == sorted(row["k"] for row in records(rows))
+    assert max(Counter(row["task"] for row in found).values()) < 2000
+
+
 def test_exact_median(spark, both_plans):
     draw = random.Random(0)
     values = {size: [draw.randrange(9) for _ in range(size)] for size in (1, 2, 7, 50)}
@@ -147,9 +155,8 @@ def test_hash_of_lines_does_not_depend_on_batches(spark, batch_size, both_plans)
     data = [(draw.choice("aaaabcdefghijk"), draw.randrange(2), draw.choice(["", "x", "é", "y\n"])) for _ in range(200)]
     data += [("hot", 0, str(index % 700)) for index in range(2500)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
-        found = tuples(
-            sha256_of_lines(frame(spark, "a string, b int, line string", data), ["a", "b"], "line", ["line"], "h")
-        )
+        rows = frame(spark, "a string, b int, line string", data)
+        found = tuples(sha256_of_lines(rows, ["a", "b"], "line", ["line"], "h"))
     groups = [(key, [row[2] for row in rows]) for key, rows in groupby(sorted(data), key=lambda row: row[:2])]
     assert found == [(*key, len(lines), hashlib.sha256("\n".join(lines).encode()).hexdigest()) for key, lines in groups]
 

@@ -10,7 +10,9 @@ from tests.odd_tables import write_tables
 from tests.support import LARGE_DATA_PLANS, assert_same_rows, records, run_sql, settings
 
 ODD_SESSION = {
-    **LARGE_DATA_PLANS, "spark.sql.ansi.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"
+    **LARGE_DATA_PLANS,
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }
 
 

@@ -42,9 +42,7 @@ def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir, max_ce
 
 def test_a_market_that_never_varies_has_no_factor_regime_or_forecast(spark):
     frozen = closes(prices(spark, **{name: [7] * 100 for name in "ABCDE"}))
-    assert set(
-        tuples(market_factor_loadings(frozen), "return_count", "loading", "explained_share")
-    ) == {(99, None, None)}
+    assert set(tuples(market_factor_loadings(frozen).drop("symbol"))) == {(99, None, None)}
     assert set(tuples(fit_market_regimes(frozen).rows, "regime")) == {(None,)}
     assert set(tuples(fit_volatility_forecast(frozen, day(60)).rows, "predicted_volatility")) == {(None,)}
 

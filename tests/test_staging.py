@@ -54,9 +54,7 @@ def session_file(inbox: Path, name: str, trade_date: str, **closes: object) -> P
 
 def test_history_staging_goes_on_past_bad_files_and_replaces_a_file(warehouse, inbox, vendor_files):
     counts = vendor_history.stage_history(warehouse, Run("first"), vendor_files).counts
-    assert [
-        counts[name] for name in ("files_discovered", "files_failed", "valid_rows", "rejected_rows")
-    ] == [4, 2, 2, 1]
+    assert counts.items() >= {"files_discovered": 4, "files_failed": 2, "valid_rows": 2, "rejected_rows": 1}.items()
     assert tuples(warehouse.read("findings"), "detail") == [("BAD_HEADER",), ("UNREADABLE",)]
     assert tuples(warehouse.read("run_events"), "status") == [("COMPLETED_WITH_WARNINGS",), ("RUNNING",)]
     rejected = warehouse.read("rejected_history").first()
@@ -92,9 +90,9 @@ def test_exchange_files_compete_with_those_of_earlier_runs(warehouse, inbox):
     def stored() -> list[tuple]:
         return tuples(warehouse.prices(), "source_file", "symbol", "trade_date")
 
-    assert [
-        stage("m", A=10, B=20), stage("n", B="20.00", A=10), stage("o", A=11)
-    ] == ["STAGED", "DUPLICATE", "CONFLICT"]
+    assert stage("m", A=10, B=20) == "STAGED"
+    assert stage("n", B="20.00", A=10) == "DUPLICATE"
+    assert stage("o", A=11) == "CONFLICT"
     assert stage("a", A=12) == "STAGED" and stored() == [("a.csv.gz", "A", day(0))]
     assert stage("a", "02-Jan-2024", C=12) == "STAGED" and stored() == [("a.csv.gz", "C", day(1))]
 

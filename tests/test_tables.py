@@ -44,9 +44,8 @@ def test_replace_is_all_or_nothing(make_table, rows):
     table = make_table()
     table.replace(rows(("a", "old", 2023)))
     before = table.read()
-    assert table.replace(
-        rows(("b", "new", 2024), ("c", "undated", None)), top=F.max("year")
-    ) == {"rows": 2, "top": 2024}
+    written = table.replace(rows(("b", "new", 2024), ("c", "undated", None)), top=F.max("year"))
+    assert written == {"rows": 2, "top": 2024}
     fail_halfway(table)
     table.replace(rows())
     assert tuples(table.read()) == [("b", "new", 2024), ("c", "undated", None)]
@@ -122,10 +121,7 @@ def test_a_price_folder_is_a_view_pruned_by_year(spark, tmp_path):
     stored = prices(spark, bar("A", date(2025, 1, 1), 3), B=[1], A=[2])
     stored.withColumn("trade_year", F.year("trade_date")).write.partitionBy("trade_year").parquet(folder)
     view = register_price_folder(spark, folder, "bars")
-    assert [
-        (row.symbol, row.trade_year) for row in stored_closes(view).collect()
-    ] == [("A", 2024), ("A", 2025), ("B", 2024)]
-    filters = plan_of(
-        PriceDataset().bars(view, until=date(2024, 6, 1))
-    ).partition("PartitionFilters:")[2].splitlines()[0]
-    assert "<= 2024" in filters
+    in_order = [(row.symbol, row.trade_year) for row in stored_closes(view).collect()]
+    assert in_order == [("A", 2024), ("A", 2025), ("B", 2024)]
+    plan = plan_of(PriceDataset().bars(view, until=date(2024, 6, 1)))
+    assert "<= 2024" in plan.partition("PartitionFilters:")[2].splitlines()[0]
