@@ -115,7 +115,7 @@ class Commands:
         warning_rate: Decimal = RejectionLimits.warning,
         critical_rate: Decimal = RejectionLimits.critical,
     ) -> Result:
-        """Stage the exchange's files, then judge and record each feed's freshness and quality."""
+        """Stage the exchange's files, then assess and record each feed's freshness and quality."""
         limits = RejectionLimits(warning_rate, critical_rate)
         return run_daily_refresh(self.warehouse, self.run, source, self._as_of, max_age_days, limits, self.dataset)
 
@@ -258,7 +258,7 @@ class Commands:
         warning_rate: Decimal = RejectionLimits.warning,
         critical_rate: Decimal = RejectionLimits.critical,
     ) -> DataFrame:
-        """Judge jobs by their latest run."""
+        """Assess jobs by their latest run."""
         return runs.quality_status(self.run_status(), RejectionLimits(warning_rate, critical_rate), jobs)
 
     def refresh_status(self) -> DataFrame:
@@ -270,7 +270,7 @@ class Commands:
         return refreshes.reliability(self.warehouse.read("refresh_results"))
 
     def refresh_health(self, feeds: Sequence[str] = (), failure_limit: int = 2) -> DataFrame:
-        """Judge feeds by their streak of failed refreshes."""
+        """Assess feeds by their streak of failed refreshes."""
         return refreshes.health(self.warehouse.read("refresh_results"), failure_limit, feeds)
 
     def audit_ledgers(self) -> DataFrame:

@@ -49,24 +49,24 @@ def file_path() -> Column:
 
 
 def typed_rows(raw: DataFrame, casts: Casts = CASTS) -> DataFrame:
-    """Every line as it stands, typed but not judged."""
+    """Every line as it stands, typed but not validated."""
     return cast_and_rename(raw.drop("header_line", "received_at", "source_hash"), casts)
 
 
-def judged_rows(raw: DataFrame) -> DataFrame:
-    """Every line typed and judged, its symbol in upper case."""
-    return lines.judged(raw, {**CASTS, "symbol": ("symbol", "code")}, RULES)
+def validated_rows(raw: DataFrame) -> DataFrame:
+    """Every line typed and validated, its symbol in upper case."""
+    return lines.validated(raw, {**CASTS, "symbol": ("symbol", "code")}, RULES)
 
 
-def judged_equities(raw: DataFrame) -> DataFrame:
-    """The lines of regular equities, typed and judged, their traded quantity named ``volume_qty``."""
-    return judged_rows(raw.where(F.trim("series") == EQUITY_SERIES)).withColumnRenamed("ttl_trd_qnty", "volume_qty")
+def validated_equities(raw: DataFrame) -> DataFrame:
+    """The lines of regular equities, typed and validated, their traded quantity named ``volume_qty``."""
+    return validated_rows(raw.where(F.trim("series") == EQUITY_SERIES)).withColumnRenamed("ttl_trd_qnty", "volume_qty")
 
 
 def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of one valid equity bar per symbol and date: the first by feed, file and line."""
     key = ["symbol", "trade_date"]
-    return first_per_key(lines.valid(judged_equities(raw)).select(*key, *LINE, *columns), key, LINE).drop(*LINE)
+    return first_per_key(lines.valid(validated_equities(raw)).select(*key, *LINE, *columns), key, LINE).drop(*LINE)
 
 
 def file_profiles(raw: DataFrame, rowless: DataFrame | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def file_profiles(raw: DataFrame, rowless: DataFrame | None = None) -> DataFrame
     ``rowless`` adds the files that gave no rows, with their ``problem``.
     """
     is_equity = F.col("series") == EQUITY_SERIES
-    profiles = judged_rows(raw).groupBy(*FILE).agg(
+    profiles = validated_rows(raw).groupBy(*FILE).agg(
         *named(
             equity_rows=F.count_if(is_equity),
             rejected_rows=F.count(F.when(is_equity, F.col("reason"))),

@@ -41,16 +41,16 @@ FILE_FAILED = "status != 'PROCESSED'"
 
 
 def typed_rows(raw: DataFrame, casts: Casts = CASTS) -> DataFrame:
-    """Every line as it stands, typed but not judged. The symbol is the file's name, vendor suffix and all."""
+    """Every line as it stands, typed but not validated. The symbol is the file's name, vendor suffix and all."""
     symbol = fields.without_suffix(F.upper("source_file"), FILE_ENDING.upper())
     unparsed = raw.drop("header_line", "source_hash").withColumn("symbol", F.coalesce(symbol, F.lit("")))
     return cast_and_rename(unparsed, casts)
 
 
-def judged_rows(raw: DataFrame) -> DataFrame:
-    """Every line typed and judged, dated by the day at the exchange on which its timestamp falls."""
+def validated_rows(raw: DataFrame) -> DataFrame:
+    """Every line typed and validated, dated by the day at the exchange on which its timestamp falls."""
     casts = {"raw_date": ("source_timestamp", "instant"), **NUMBER_CASTS}
-    return lines.judged(raw, casts, RULES).withColumns(
+    return lines.validated(raw, casts, RULES).withColumns(
         {
             "trade_date": exchange_day("source_timestamp"),
             "source_symbol": _name_before(FILE_ENDING),
@@ -86,7 +86,7 @@ def in_processed_files(raw: DataFrame, verdicts: DataFrame | None = None) -> Dat
 
 def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of one valid bar per symbol and date: the first by file and line."""
-    bars = lines.valid(judged_rows(in_processed_files(raw)))
+    bars = lines.valid(validated_rows(in_processed_files(raw)))
     key = ["symbol", "trade_date"]
     return first_per_key(bars.select(*key, *LINE, *columns), key, LINE).drop(*LINE)
 
@@ -94,7 +94,7 @@ def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
 def inventory(raw: DataFrame) -> DataFrame:
     """Per file: its verdict and, if it can be processed, its valid and rejected rows, dates and first bad line."""
     is_valid = F.col("reason").isNull()
-    per_header = judged_rows(raw).groupBy("source_file", "header_line").agg(
+    per_header = validated_rows(raw).groupBy("source_file", "header_line").agg(
         *named(
             valid=F.count_if(is_valid),
             rejected=F.count("reason"),

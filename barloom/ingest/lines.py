@@ -1,4 +1,4 @@
-"""What all raw datasets share: typing a line, judging it and describing it for a quarantine."""
+"""What all raw datasets share: typing a line, validating it and describing it for a quarantine."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -14,7 +14,7 @@ from barloom.schemas import TEXT
 MISSING_FIELD = {"MISSING_FIELD": "lacks_field"}
 
 
-def judged(raw: DataFrame, casts: Casts, rules: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
+def validated(raw: DataFrame, casts: Casts, rules: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
     """Typed lines with the ``reason`` of the first rule that each breaks, or null, and its ``raw_row_json``.
 
     Rules see the typed columns and ``lacks_field``, which tells whether a ``required`` field was empty.
@@ -30,12 +30,12 @@ def _as_json(fields: Iterable[str]) -> Column:
 
 
 def valid(lines: DataFrame) -> DataFrame:
-    """The judged lines that break no rule."""
+    """The validated lines that break no rule."""
     return where_computed(lines, F.col("reason").isNull()).drop("reason", "raw_row_json")
 
 
 def rejected(lines: DataFrame) -> DataFrame:
-    """The judged lines that break a rule."""
+    """The validated lines that break a rule."""
     return where_computed(lines, F.col("reason").isNotNull())
 
 

@@ -54,14 +54,14 @@ def signed_quantity() -> Column:
     return F.expr("if(side = 'BUY', quantity, -quantity)")
 
 
-def judged_rows(raw: DataFrame) -> DataFrame:
-    """Every line typed and judged by itself."""
-    return lines.judged(raw, CASTS, RULES, required=list(CASTS))
+def validated_rows(raw: DataFrame) -> DataFrame:
+    """Every line typed and validated by itself."""
+    return lines.validated(raw, CASTS, RULES, required=list(CASTS))
 
 
 def well_formed(raw: DataFrame) -> DataFrame:
     """The sound lines, repeated ids included."""
-    return lines.valid(judged_rows(raw))
+    return lines.valid(validated_rows(raw))
 
 
 def line_keys(raw: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def line_problems(raw: DataFrame) -> DataFrame:
 
 
 def _suspect_lines(raw: DataFrame) -> tuple[DataFrame, int]:
-    """The lines that are malformed or whose id may occur twice, judged; and how often the commonest id occurs.
+    """The lines that are malformed or whose id may occur twice, validated; and how often the commonest id occurs.
 
     Only hashes of the ids are shuffled to find these few lines, and only they are compared with each other.
     """
@@ -101,21 +101,21 @@ def _suspect_lines(raw: DataFrame) -> tuple[DataFrame, int]:
     repeated = checkpoint_and_measure(repeated_keys(hashed, ["id_hash"]), most_uses=F.max("key_row_count"))
     most_uses = repeated.measures["most_uses"] or 1
     suspects = (
-        judged_rows(hashed)
+        validated_rows(hashed)
         .join(repeated.lookup, "id_hash", "left")
         .where("reason IS NOT NULL OR key_row_count > 1")
         .select(*LINE, "transaction_id", "reason")
     )
-    judged = (
+    validated = (
         _with_earlier_file(suspects, most_uses)
         .withColumn("reason", F.coalesce("reason", rules.first_match(REPEATS)))
         .withColumn("refuses_file", F.col("reason") != "REPEATED_ACROSS_FILES")
     )
-    return checkpoint(judged.drop("earlier_file")), most_uses
+    return checkpoint(validated.drop("earlier_file")), most_uses
 
 
-def _with_earlier_file(judged: DataFrame, most_uses: int) -> DataFrame:
+def _with_earlier_file(validated: DataFrame, most_uses: int) -> DataFrame:
     """Add the file of the last sound line before each line that has the same id."""
-    same_id = OrderedGroups.of(judged, ["transaction_id"], LINE, most_uses)
+    same_id = OrderedGroups.of(validated, ["transaction_id"], LINE, most_uses)
     sound_file = F.when(F.isnull("reason") | F.col("reason").isin(*REPEATS), F.col("source_file"))
     return same_id.with_totals(earlier_file=max_before(sound_file)).rows

@@ -47,12 +47,12 @@ def universe_hashes(symbols: DataFrame, group: str) -> DataFrame:
 def validate(raw: DataFrame) -> DataFrame:
     """Per file: whether it is VALID, else what is wrong with its first bad line, with counts and the universe hash."""
     problem = rules.first_match({"BLANK_SYMBOL": "symbol IS NULL", "DUPLICATE_SYMBOL": "is_repeat"})
-    judged = (
+    validated = (
         mark_repeats(_listed(raw), ["universe_file", "symbol"], "line_number", "is_repeat")
         .withColumn("problem", problem)
         .withColumn("bad_line", F.expr("if(problem IS NULL, NULL, line_number)"))
     )
-    files = judged.groupBy("universe_file").agg(
+    files = validated.groupBy("universe_file").agg(
         F.coalesce(F.min_by("problem", "bad_line"), F.lit("VALID")).alias("status"),
         F.min("bad_line").alias("first_bad_line"),
         F.count("*").alias("line_count"),

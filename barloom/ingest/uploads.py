@@ -29,20 +29,20 @@ RULES = {
 }
 
 
-def judged_rows(raw: DataFrame) -> DataFrame:
-    """Every line typed and judged by itself."""
-    return lines.judged(raw, CASTS, RULES, required=[name for name in UPLOAD_FIELDS if name != "source_hash"])
+def validated_rows(raw: DataFrame) -> DataFrame:
+    """Every line typed and validated by itself."""
+    return lines.validated(raw, CASTS, RULES, required=[name for name in UPLOAD_FIELDS if name != "source_hash"])
 
 
-def judged_in_file(raw: DataFrame) -> DataFrame:
-    """As ``judged_rows``, but a sound line is also rejected if an earlier sound line of its file has its key."""
+def validated_in_file(raw: DataFrame) -> DataFrame:
+    """As ``validated_rows``, but a sound line is also rejected if an earlier sound line of its file has its key."""
     key = ["upload_file", "exchange", "symbol", "trade_date", "reason"]
-    marked = mark_repeats(judged_rows(raw), key, "line_number", "is_repeat")
+    marked = mark_repeats(validated_rows(raw), key, "line_number", "is_repeat")
     reason = F.coalesce("reason", F.when(F.col("is_repeat"), "DUPLICATE_KEY"))
     return marked.withColumn("reason", reason).drop("is_repeat")
 
 
 def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid lines and the rejected ones with their reasons. Together they are the input."""
-    judged = judged_in_file(raw)
-    return lines.valid(judged), lines.rejected(judged)
+    validated = validated_in_file(raw)
+    return lines.valid(validated), lines.rejected(validated)

@@ -17,7 +17,7 @@ SIGNAL = ["reference_price", "momentum_return", "score", "action"]
 
 @dataclass(frozen=True)
 class MomentumStrategy:
-    """Buys what rose by ``threshold`` over ``lookback`` closes, sells what fell, and is judged ``horizon`` later."""
+    """Buys what rose by ``threshold`` over ``lookback`` closes, sells what fell, and is measured ``horizon`` later."""
 
     name: str = "baseline_momentum"
     version: str = "v1"

@@ -15,7 +15,7 @@ from barloom.prices.coverage import freshness_status
 FINISH_ORDER = ["finished_at", "run_id"]
 
 
-def judge_refreshes(feeds: DataFrame, as_of: date, max_age_days: int, limits: RejectionLimits) -> DataFrame:
+def assess_refreshes(feeds: DataFrame, as_of: date, max_age_days: int, limits: RejectionLimits) -> DataFrame:
     """From a feed's staging counts and ``latest_trade_date``: its freshness, its quality and what both add up to."""
     error = (
         "CASE WHEN freshness_status != 'FRESH' THEN 'prices are ' || freshness_status"
@@ -65,7 +65,7 @@ def health(refreshes: DataFrame, failure_limit: int = 2, feeds: Sequence[str] =
     since_recovery = F.count_if(F.isnull("recovery") | (finish > F.col("recovery")))
     compared = join_by_key(refreshes.select("feed", "status", *FINISH_ORDER), recoveries, ["feed"])
     levels = {"CRITICAL": f"streak >= {failure_limit}", "WARNING": "status IN ('FAILED', 'COMPLETED_WITH_WARNINGS')"}
-    judged = last_per_key(compared, ["feed"], FINISH_ORDER, streak=since_recovery).select(
+    assessed = last_per_key(compared, ["feed"], FINISH_ORDER, streak=since_recovery).select(
         "feed",
         F.col("run_id").alias("latest_run_id"),
         F.col("status").alias("latest_refresh_status"),
@@ -73,4 +73,4 @@ def health(refreshes: DataFrame, failure_limit: int = 2, feeds: Sequence[str] =
         F.col("streak").alias("consecutive_failure_count"),
         first_match(levels, "HEALTHY").alias("status"),
     )
-    return for_requested(judged, "feed", feeds)
+    return for_requested(assessed, "feed", feeds)

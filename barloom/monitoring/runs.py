@@ -36,7 +36,7 @@ class RejectionLimits:
         require(0 <= self.warning <= self.critical <= 1, "rejection limits must satisfy 0 <= warning <= critical <= 1")
 
     def quality_status(self, failed: Column, doubtful: Column) -> Column:
-        """Judge ``valid_rows`` and ``rejected_rows``, of a run that may have ``failed`` or be ``doubtful`` anyway."""
+        """Assess ``valid_rows`` and ``rejected_rows``, of a run that may have ``failed`` or be ``doubtful`` anyway."""
         levels = {"CRITICAL": failed | _rate_exceeds(self.critical), "WARNING": doubtful | _rate_exceeds(self.warning)}
         return first_match(levels, "HEALTHY")
 
@@ -65,20 +65,21 @@ def quality_status(
     run_status = F.col("latest_run_status")
     rate = F.when(_all_rows() > 0, F.col("rejected_rows") / _all_rows().cast("double")).otherwise(0.0)
     health = limits.quality_status(run_status == "FAILED", run_status.isin("RUNNING", "COMPLETED_WITH_WARNINGS"))
-    judged = (
+    assessed = (
         last_per_key(runs, ["job_name"], ["started_at", "run_id"])
         .withColumnsRenamed({"run_id": "latest_run_id", "status": "latest_run_status"})
         .withColumns({"rejection_rate": rate, "status": health})
         .drop("started_at")
     )
-    return for_requested(judged, "job_name", jobs)
+    return for_requested(assessed, "job_name", jobs)
 
 
-def for_requested(judged: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+def for_requested(assessed: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """The rows of the requested names, ``status`` being MISSING for a name without one; all rows if none is named."""
     if not names:
-        return judged
-    return named_values(judged.sparkSession, column, names).join(judged, column, "left").fillna({"status": "MISSING"})
+        return assessed
+    requested = named_values(assessed.sparkSession, column, names)
+    return requested.join(assessed, column, "left").fillna({"status": "MISSING"})
 
 
 def high_water_marks(states: DataFrame) -> DataFrame:

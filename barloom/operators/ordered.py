@@ -89,7 +89,7 @@ def _large_group_rows(spark: SparkSession) -> int:
 
 
 def large_groups(keys: DataFrame) -> DataFrame | None:
-    """The values of ``keys`` that fill more than a task's fair share, judging by a sample; None if there is none.
+    """The values of ``keys`` that fill more than a task's fair share, going by a sample; None if there is none.
 
     There cannot be more of them than shuffle partitions. They only choose between plans that give the same rows.
     With a size limit of 0, that many groups count as large whatever their share.

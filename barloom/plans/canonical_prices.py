@@ -36,7 +36,7 @@ def stage_exchange(warehouse: Warehouse, run: Run, source: Source, dataset: Pric
         )
         is_new = "outcome = 'STAGED' AND is_stored IS NULL"
         bars = with_constants(
-            exchange.judged_equities(raw.join(outcomes.lookup.where(is_new), exchange.FILE, "left_semi")),
+            exchange.validated_equities(raw.join(outcomes.lookup.where(is_new), exchange.FILE, "left_semi")),
             exchange=dataset.exchange,
             currency=CURRENCY,
             price_basis=CANONICAL_BASIS,
@@ -79,7 +79,7 @@ def load_uploads(warehouse: Warehouse, run: Run, source: Source, strict: bool =
     findings = lines.refusals(refused.rows, "upload_file")
     if strict:
         stop_on_findings(findings)
-    accepted = uploads.judged_rows(raw.join(refused.lookup, "upload_file", "left_anti"))
+    accepted = uploads.validated_rows(raw.join(refused.lookup, "upload_file", "left_anti"))
     table = warehouse.table("uploaded_prices")
     written, _ = side_by_side(
         warehouse.spark,
@@ -100,9 +100,10 @@ def publish_corrections(
     table, is_new_version = warehouse.table("corrected_prices"), F.col("dataset_version") == new_version
     counts = {"rows_written": 0}
     if table.read().where(is_new_version).isEmpty():
-        judged = uploads.judged_rows(raw_rows(warehouse.spark, source, read_upload_files))
-        rejected = quarantine_lines(warehouse, run, "publish_corrections", lines.rejected(judged), F.col("upload_file"))
-        corrected = apply_corrections(prices, lines.valid(judged), version, new_version)
+        validated = uploads.validated_rows(raw_rows(warehouse.spark, source, read_upload_files))
+        malformed = lines.rejected(validated)
+        rejected = quarantine_lines(warehouse, run, "publish_corrections", malformed, F.col("upload_file"))
+        corrected = apply_corrections(prices, lines.valid(validated), version, new_version)
         written = table.append(corrected.withColumn("trade_year", F.year("trade_date")))
         counts = {"rows_written": written["rows"], "rejected_rows": rejected}
     return Result(table.read().where(is_new_version), counts=counts)

@@ -4,9 +4,10 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
+from pathlib import Path
 from typing import Any
 
-from barloom.errors import require
+from barloom.errors import ConfigError, require
 from barloom.ingest import exchange, history
 from barloom.operators.columns import Casts
 from barloom.quality import suites
@@ -83,8 +84,10 @@ class LakehouseConfig:
     @classmethod
     def from_toml(cls, path: str) -> "LakehouseConfig":
         """The defaults, overridden by a file that has a section for each job to change."""
-        with open(path, "rb") as file:
-            sections = tomllib.load(file)
+        try:
+            sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"{path}: {error}") from error
         _refuse_unknown(cls, sections)
         for name, settings in sections.items():
             _refuse_unknown(getattr(cls, name), settings)

@@ -30,10 +30,10 @@ def load_new_exchange_files(
     arrived = _past_mark(warehouse, raw_rows(warehouse.spark, source, read_exchange_files))
     if received_before is not None:
         arrived = arrived.where(F.col("received_at") < received_before)
-    judged = exchange.judged_rows(arrived).withColumn("series", F.upper("series"))
+    validated = exchange.validated_rows(arrived).withColumn("series", F.upper("series"))
     arrival = ["received_at", *exchange.LINE]
     bars = (
-        last_per_key(lines.valid(judged).select(*_KEY, *exchange.BAR, *arrival), _KEY, arrival)
+        last_per_key(lines.valid(validated).select(*_KEY, *exchange.BAR, *arrival), _KEY, arrival)
         .withColumn("trade_year", F.year("trade_date"))
         .join(table.read().select(*_KEY, "first_run"), _KEY, "left")
         .withColumns({"first_run": F.least("first_run", F.lit(run_no)), "last_run": F.lit(run_no)})
@@ -41,7 +41,7 @@ def load_new_exchange_files(
     written, rejected = side_by_side(
         warehouse.spark,
         lambda: table.upsert(bars),
-        lambda: quarantine_lines(warehouse, run, _JOB, lines.rejected(judged), exchange.file_path()),
+        lambda: quarantine_lines(warehouse, run, _JOB, lines.rejected(validated), exchange.file_path()),
     )
     mark = arrived.agg(F.max("received_at").alias("received_up_to")).dropna()
     warehouse.table("arrival_marks").upsert(with_constants(mark, table_name=_TABLE))

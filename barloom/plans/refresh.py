@@ -1,4 +1,4 @@
-"""The daily refresh: stage the exchange's files, then judge and record how each feed is doing."""
+"""The daily refresh: stage the exchange's files, then assess and record how each feed is doing."""
 
 from datetime import UTC, date, datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.errors import AlreadyRecordedError
 from barloom.ingest import exchange
-from barloom.monitoring.refreshes import judge_refreshes
+from barloom.monitoring.refreshes import assess_refreshes
 from barloom.monitoring.runs import DEFAULT_LIMITS, RejectionLimits
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import named, with_constants
@@ -42,7 +42,7 @@ def run_daily_refresh(
         staged = stage_exchange(warehouse, run, source, dataset)
         latest = staged_sessions(warehouse, dataset).groupBy("feed").agg(F.max("trade_date").alias("latest_trade_date"))
         feeds = staged.rows.groupBy("feed").agg(*named(**exchange.staging_counts())).join(latest, "feed", "left")
-        outcomes = checkpoint(judge_refreshes(feeds, as_of, max_age_days, limits))
+        outcomes = checkpoint(assess_refreshes(feeds, as_of, max_age_days, limits))
         _record(warehouse, run, outcomes)
     return Result(outcomes, staged.findings, staged.counts)
 

@@ -34,7 +34,7 @@ def expire_snapshots(table: Table, keep_for: timedelta = timedelta(days=1), now:
     cutoff = (now or datetime.now(UTC)) - keep_for
     expired, current, committed = set(table.expire(cutoff)), set(table.live_loads()), set(table.loads())
 
-    def judge(load: Load) -> dict:
+    def describe(load: Load) -> dict:
         if load in committed:
             verdict = "CURRENT" if load in current else "EXPIRED" if load in expired else "RETAINED"
         else:
@@ -43,7 +43,7 @@ def expire_snapshots(table: Table, keep_for: timedelta = timedelta(days=1), now:
         return {"load": load.name, "written_at": load.written_at, "verdict": verdict, "removable": removable}
 
     folders = [name for name in Folder(table.spark, table.path).names() if name.startswith("load=")]
-    verdicts = local_rows(table.spark, [judge(Load(name.removeprefix("load="))) for name in folders], _VERDICTS)
+    verdicts = local_rows(table.spark, [describe(Load(name.removeprefix("load="))) for name in folders], _VERDICTS)
     sizes = (
         read_or_empty(table.spark, table.path, schema(table.layout.schema, load=TEXT))
         .groupBy("load")

@@ -25,7 +25,7 @@ def take_inventory(warehouse: Warehouse, run: Run, source: Source) -> Result:
     profiles = _with_rowless(history.inventory(found.rows), found)
     files = checkpoint_and_measure(profiles.fillna(0, ["valid_rows", "rejected_rows"]))
     with_rejects = found.rows.join(files.lookup.where("rejected_rows > 0"), "source_file", "left_semi")
-    rejections = lines.rejected(history.judged_rows(with_rejects)).select(*history.LINE, "reason")
+    rejections = lines.rejected(history.validated_rows(with_rejects)).select(*history.LINE, "reason")
     totals = history.inventory_totals(files.rows)
     folder = warehouse.path("reports", f"history_inventory-{run.run_id}-{run.started_at:%Y%m%dT%H%M%S%f}")
     counts, *_ = side_by_side(
@@ -41,9 +41,10 @@ def take_inventory(warehouse: Warehouse, run: Run, source: Source) -> Result:
 def stage_history(
     warehouse: Warehouse, run: Run, source: Source, dataset_version: str = HISTORY_VERSION, strict: bool = False
 ) -> Result:
-    """Stage the valid rows and quarantine the others. A bad file stops no other, and a file staged again is replaced.
+    """Stage the valid rows and quarantine the others. A bad file stops no other.
 
-    In strict mode a bad file or a rejected row stops the run before anything is staged.
+    A file staged again replaces its earlier rows, unless it now has no valid row at all. In strict mode a bad file or
+    a rejected row stops the run before anything is staged.
     """
     with tracked(warehouse, run, _STAGING_JOB, dataset_version) as counts:
         found = raw_files(warehouse.spark, source, read_history_files)
@@ -54,11 +55,12 @@ def stage_history(
             files_processed=F.count_if(~F.expr(history.FILE_FAILED)),
             files_failed=F.count_if(F.expr(history.FILE_FAILED)),
         )
-        judged, failed = history.judged_rows(history.in_processed_files(raw, files.lookup)), _failed_files(files.rows)
+        validated = history.validated_rows(history.in_processed_files(raw, files.lookup))
+        failed = _failed_files(files.rows)
         if strict:
-            stop_on_findings(failed.union(_first_rejections(judged)))
+            stop_on_findings(failed.union(_first_rejections(validated)))
         bars = with_constants(
-            lines.valid(judged).withColumn("trade_year", F.year("trade_date")),
+            lines.valid(validated).withColumn("trade_year", F.year("trade_date")),
             price_basis="unknown",
             source_name="vendor_history",
             run_id=run.run_id,
@@ -69,7 +71,7 @@ def stage_history(
         staged, rejected, _ = side_by_side(
             warehouse.spark,
             lambda: table.upsert(bars, max_trade_date=F.max("trade_date")),
-            lambda: _quarantine(warehouse, run, judged, dataset_version),
+            lambda: _quarantine(warehouse, run, validated, dataset_version),
             lambda: record_findings(warehouse, run, _STAGING_JOB, failed),
         )
         counts.update(files.measures, valid_rows=staged.pop("rows"), rejected_rows=rejected, **staged)
@@ -80,10 +82,11 @@ def quarantine_history(
     warehouse: Warehouse, run: Run, source: Source, dataset_version: str = HISTORY_VERSION, strict: bool = False
 ) -> Result:
     """Quarantine the invalid rows without staging anything. In strict mode the first of them stops the run instead."""
-    judged = history.judged_rows(history.in_processed_files(raw_rows(warehouse.spark, source, read_history_files)))
+    raw = raw_rows(warehouse.spark, source, read_history_files)
+    validated = history.validated_rows(history.in_processed_files(raw))
     if strict:
-        stop_on_findings(_first_rejections(judged))
-    counts = {"rejected_rows": _quarantine(warehouse, run, judged, dataset_version)}
+        stop_on_findings(_first_rejections(validated))
+    counts = {"rejected_rows": _quarantine(warehouse, run, validated, dataset_version)}
     return Result(warehouse.read("rejected_history").where(F.col("run_id") == run.run_id), counts=counts)
 
 
@@ -97,9 +100,9 @@ def build_adjusted_history(warehouse: Warehouse, source: Source) -> Result:
     return Result(table.read(), counts={"rows_written": written["rows"]})
 
 
-def _quarantine(warehouse: Warehouse, run: Run, judged: DataFrame, dataset_version: str) -> int:
+def _quarantine(warehouse: Warehouse, run: Run, validated: DataFrame, dataset_version: str) -> int:
     stamp = {"run_id": run.run_id, "dataset_version": dataset_version, "rejected_at": run.started_at}
-    rejected = in_few_files(with_constants(lines.rejected(judged), **stamp))
+    rejected = in_few_files(with_constants(lines.rejected(validated), **stamp))
     return warehouse.table("rejected_history").upsert(rejected)["rows"]
 
 
@@ -113,5 +116,5 @@ def _failed_files(verdicts: DataFrame) -> DataFrame:
     return as_findings(verdicts.where(history.FILE_FAILED), "FAILED_FILE", F.col("source_file"), F.col("status"))
 
 
-def _first_rejections(judged: DataFrame) -> DataFrame:
-    return lines.refusals(lines.first_bad_lines(lines.rejected(judged), "source_file"), "source_file")
+def _first_rejections(validated: DataFrame) -> DataFrame:
+    return lines.refusals(lines.first_bad_lines(lines.rejected(validated), "source_file"), "source_file")

@@ -15,7 +15,7 @@ def volume_anomalies(bars: DataFrame, sessions: int = 20, spike_factor: int = 5)
     # Slicing a symbol's calendar-long array is far cheaper than collecting a sliding window for every row.
     in_date_order = F.sort_array(F.collect_list(F.struct("trade_date", "volume_qty")))
     series = days.groupBy("symbol").agg(in_date_order.alias("days"))
-    judged = (
+    assessed = (
         series.withColumn("volumes", F.col("days.volume_qty"))
         .select("symbol", "volumes", F.posexplode("days").alias("index", "day"))
         .where(F.col("index") >= sessions)
@@ -24,7 +24,7 @@ def volume_anomalies(bars: DataFrame, sessions: int = 20, spike_factor: int = 5)
     )
     anomaly = first_match({"NO_TRADING": "volume_qty = 0", "SPIKE": f"volume_qty >= {spike_factor} * baseline_volume"})
     return (
-        judged.withColumns({"volume_ratio": F.try_divide("volume_qty", "baseline_volume"), "anomaly": anomaly})
+        assessed.withColumns({"volume_ratio": F.try_divide("volume_qty", "baseline_volume"), "anomaly": anomaly})
         .transform(where_computed, F.expr("baseline_volume > 0 AND anomaly IS NOT NULL"))
         .drop("earlier")
     )

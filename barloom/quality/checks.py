@@ -43,7 +43,7 @@ class Check:
 
 @dataclass(frozen=True, kw_only=True)
 class RowCheck(Check):
-    """Judges each row that matches ``where``, or ``sample_percent`` of them, by the SQL condition ``invalid``."""
+    """Tests each row that matches ``where``, or ``sample_percent`` of them, by the SQL condition ``invalid``."""
 
     invalid: str
     where: str = "true"

@@ -1,4 +1,4 @@
-"""Profiles that count what is in a table without judging it against thresholds."""
+"""Profiles that count what is in a table without holding it against thresholds."""
 
 from collections.abc import Mapping
 

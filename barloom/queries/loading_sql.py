@@ -79,12 +79,12 @@ SELECT source_file, line_number, {_SOURCE_SYMBOL}, bare_symbol AS symbol, source
 FROM history WHERE is_sound AND file_status = 'PROCESSED'"""
 
 HISTORY_INVENTORY = f"""WITH {HISTORY},
-judged AS (SELECT *, CASE WHEN file_status = 'PROCESSED' THEN is_sound END AS is_valid FROM history)
+assessed AS (SELECT *, CASE WHEN file_status = 'PROCESSED' THEN is_sound END AS is_valid FROM history)
 SELECT source_file, CASE WHEN file_status <> 'BAD_NAME' THEN bare_symbol END AS symbol, file_status AS status,
     count(*) FILTER (is_valid) AS valid_rows, count(*) FILTER (NOT is_valid) AS rejected_rows,
     min(local_date) FILTER (is_valid) AS first_trade_date, max(local_date) FILTER (is_valid) AS last_trade_date,
     min(line_number) FILTER (NOT is_valid) AS first_rejected_line
-FROM judged GROUP BY source_file, file_status, bare_symbol"""
+FROM assessed GROUP BY source_file, file_status, bare_symbol"""
 
 _HISTORY_NUMBERS = (*PRICES, "volume_qty", "dividends", "stock_splits")
 
@@ -114,7 +114,7 @@ feeds AS (
         coalesce(sum(equity_rows) FILTER (outcome = 'STAGED'), 0)::BIGINT AS valid_rows,
         sum(rejected_rows)::BIGINT AS rejected_rows, max(trade_date) FILTER (outcome = 'STAGED') AS latest_trade_date
     FROM file_outcomes GROUP BY feed
-), judged AS (
+), assessed AS (
     SELECT *, CASE WHEN valid_rows = 0 THEN 'MISSING' WHEN DATE '2024-01-12' - latest_trade_date > 3 THEN 'STALE'
             ELSE 'FRESH' END AS freshness_status,
         CASE WHEN rejected_rows * 20 > valid_rows + rejected_rows THEN 'CRITICAL' WHEN files_failed > 0 THEN 'WARNING'
@@ -123,7 +123,7 @@ feeds AS (
 )
 SELECT *, CASE WHEN quality_status = 'CRITICAL' OR freshness_status <> 'FRESH' THEN 'FAILED'
     WHEN quality_status = 'WARNING' THEN 'COMPLETED_WITH_WARNINGS' ELSE 'COMPLETED' END AS status
-FROM judged"""
+FROM assessed"""
 
 EXCHANGE_INCREMENTAL_LOAD = f"""WITH {EXCHANGE},
 loadable AS (

@@ -35,8 +35,8 @@ def _checks(suite: tuple[dict, ...], *names: str) -> list[Check]:
 
 def upload_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded price line with the first rule that it breaks, if any."""
-    judged = uploads.judged_in_file(read_input(spark, data_dir, "price_uploads"))
-    return judged.selectExpr("upload_file", "line_number", "symbol", "reason IS NULL AS is_valid", "reason")
+    validated = uploads.validated_in_file(read_input(spark, data_dir, "price_uploads"))
+    return validated.selectExpr("upload_file", "line_number", "symbol", "reason IS NULL AS is_valid", "reason")
 
 
 def trade_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:

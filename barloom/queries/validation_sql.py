@@ -24,16 +24,16 @@ _STATUS = """CASE WHEN invalid_count = 0 THEN 'PASS' WHEN row_count - invalid_co
     ELSE 'FAIL' END AS status"""
 
 UPLOAD_ROW_VALIDATION = f"""WITH {UPLOADS},
-judged AS (
+assessed AS (
     SELECT upload_file, line_number, symbol, coalesce(flaw, CASE WHEN row_number() OVER (
         PARTITION BY upload_file, exchange, symbol, trade_date, flaw ORDER BY line_number) > 1
         THEN 'DUPLICATE_KEY' END) AS reason
     FROM uploads
 )
-SELECT *, reason IS NULL AS is_valid FROM judged"""
+SELECT *, reason IS NULL AS is_valid FROM assessed"""
 
 TRADE_ROW_VALIDATION = f"""WITH {TRADES},
-judged AS (
+assessed AS (
     SELECT source_file, line_number, transaction_id, coalesce(flaw, CASE
         WHEN line_number > min(line_number) OVER (PARTITION BY transaction_id, flaw, source_file)
             THEN 'REPEATED_IN_FILE'
@@ -41,10 +41,10 @@ judged AS (
         END) AS reason
     FROM trade_lines
 )
-SELECT *, reason <> 'REPEATED_ACROSS_FILES' AS refuses_file FROM judged WHERE reason IS NOT NULL"""
+SELECT *, reason <> 'REPEATED_ACROSS_FILES' AS refuses_file FROM assessed WHERE reason IS NOT NULL"""
 
 UNIVERSE_VALIDATION = f"""WITH {MEMBERS},
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN symbol IS NULL THEN 'BLANK_SYMBOL'
         WHEN row_number() OVER (PARTITION BY universe_file, symbol ORDER BY line_number) > 1 THEN 'DUPLICATE_SYMBOL'
         END AS flaw
@@ -54,7 +54,7 @@ SELECT universe_file, coalesce(first(flaw ORDER BY line_number) FILTER (flaw IS
     min(line_number) FILTER (flaw IS NOT NULL) AS first_bad_line, count(*) AS line_count,
     count(DISTINCT symbol) AS symbol_count,
     CASE WHEN count(flaw) = 0 THEN sha256(string_agg(symbol, chr(10) ORDER BY symbol)) END AS universe_hash
-FROM judged GROUP BY universe_file"""
+FROM assessed GROUP BY universe_file"""
 
 EXCHANGE_FILE_OUTCOMES = f"WITH {EXCHANGE_FILES} SELECT * EXCLUDE (rejected_rows) FROM file_outcomes"
 
@@ -152,11 +152,11 @@ counted AS (
     UNION ALL {_check("value_range", "coalesce(ttl_trd_qnty, 0) <= 0", 0.98, "daily")}
     UNION ALL {_check("ohlc_invariant", f"NOT {CONSISTENT_BAR}", 0.97, "daily")}
     UNION ALL {_check("uniqueness", "count(*) - count(DISTINCT (trade_date, symbol, series))", 0.8, "daily")}
-), judged AS (SELECT * EXCLUDE (needed), {_STATUS} FROM counted)
+), assessed AS (SELECT * EXCLUDE (needed), {_STATUS} FROM counted)
 SELECT *, CASE WHEN row_count = 0 THEN 1 ELSE 1 - invalid_count / row_count END AS valid_ratio,
     CASE WHEN status = 'PASS' THEN 'OBSERVE' WHEN check_name = 'uniqueness' THEN 'CLEAN'
         WHEN check_name = 'ohlc_invariant' OR status = 'FAIL' THEN 'QUARANTINE' ELSE 'OBSERVE' END AS action
-FROM judged"""
+FROM assessed"""
 
 _HAS_NULL = each("# IS NULL", ("trade_date", *PRICES, "volume_qty", "dividends", "stock_splits"), " OR ")
 
@@ -166,12 +166,12 @@ counted AS (
     UNION ALL {_check("value_range", "coalesce(volume_qty, 0) <= 0", 0.94, "history", "source_file")}
     UNION ALL {_check("ohlc_invariant", f"NOT {CONSISTENT_BAR}", 0.995, "history", "source_file")}
     UNION ALL {_check("uniqueness", "count(*) - count(DISTINCT [trade_date])", 0.8, "history", "source_file")}
-), judged AS (SELECT * EXCLUDE (needed), {_STATUS} FROM counted),
+), assessed AS (SELECT * EXCLUDE (needed), {_STATUS} FROM counted),
 acted AS (
     SELECT *, CASE WHEN status = 'PASS' THEN 'OBSERVE'
         WHEN check_name IN ('not_null', 'value_range') THEN if(status = 'WARN', 'OBSERVE', 'QUARANTINE')
         ELSE if(status = 'WARN', 'QUARANTINE', 'BLOCK') END AS action
-    FROM judged
+    FROM assessed
 )
 SELECT *, 1 - invalid_count / row_count AS valid_ratio,
     bool_or(action = 'BLOCK') OVER (PARTITION BY source_file) AS file_blocked

@@ -12,16 +12,16 @@ from barloom.streaming.sinks import LiveTable, Sinks, first_arrivals
 
 def track_positions(sinks: Sinks, raw: DataFrame) -> LiveTable:
     """Keep ``live_positions`` current, counting a replayed line once; malformed ones go to ``live_rejected_trades``."""
-    judged = trades.judged_rows(raw)
+    validated = trades.validated_rows(raw)
     totals = named(
         quantity=F.sum(trades.signed_quantity()), trade_count=F.count("*"), last_trade_date=F.max("trade_date")
     )
     positions = (
-        first_arrivals(lines.valid(judged).select(*TRADE_FIELDS))
+        first_arrivals(lines.valid(validated).select(*TRADE_FIELDS))
         .groupBy(*trades.POSITION)
         .agg(*totals)
         .withColumn("status", first_match({"OPEN": "quantity > 0", "OVERSOLD": "quantity < 0"}, "CLOSED"))
     )
-    rejected = lines.rejected(judged).select("source_file", "line_number", "reason", "raw_row_json")
+    rejected = lines.rejected(validated).select("source_file", "line_number", "reason", "raw_row_json")
     streams = [sinks.upsert("live_positions", positions), sinks.append("live_rejected_trades", rejected)]
     return LiveTable(streams, lambda: sinks.warehouse.read("live_positions"))

@@ -14,10 +14,10 @@ from barloom.streaming.sinks import LiveTable, Sinks, first_arrivals
 
 def ingest_exchange_rows(sinks: Sinks, raw: DataFrame) -> LiveTable:
     """Append each distinct valid equity bar to ``live_bars`` and each malformed one to ``live_rejected_bars``."""
-    judged, warehouse = exchange.judged_equities(raw), sinks.warehouse
-    bars = first_arrivals(lines.valid(judged).select("symbol", "trade_date", *OHLCV))
+    validated, warehouse = exchange.validated_equities(raw), sinks.warehouse
+    bars = first_arrivals(lines.valid(validated).select("symbol", "trade_date", *OHLCV))
     bars = bars.withColumn("trade_year", F.year("trade_date"))
-    rejected = lines.rejected(judged).select(*exchange.LINE, "reason", "raw_row_json")
+    rejected = lines.rejected(validated).select(*exchange.LINE, "reason", "raw_row_json")
     streams = [sinks.append("live_bars", bars, "trade_year"), sinks.append("live_rejected_bars", rejected)]
     return LiveTable(streams, lambda: read_or_empty(warehouse.spark, warehouse.path("live_bars"), bars.schema))
 

@@ -63,8 +63,8 @@ def test_a_mark_follows_the_last_success_and_falls_with_a_revoked_one(spark, war
 @pytest.mark.parametrize(("rejected", "status"), [(10, "HEALTHY"), (11, "WARNING"), (30, "WARNING"), (31, "CRITICAL")])
 def test_a_rate_on_a_limit_does_not_exceed_it_and_an_unknown_job_is_missing(spark, rejected, status):
     states = event(spark, 1, "a", "COMPLETED", valid_rows=100 - rejected, rejected_rows=rejected)
-    judged = runs.quality_status(states, runs.RejectionLimits(Decimal("0.1"), Decimal("0.3")), ["job", "other"])
-    assert tuples(judged, "job_name", "status") == [("job", status), ("other", "MISSING")]
+    assessed = runs.quality_status(states, runs.RejectionLimits(Decimal("0.1"), Decimal("0.3")), ["job", "other"])
+    assert tuples(assessed, "job_name", "status") == [("job", status), ("other", "MISSING")]
 
 
 def test_limits_must_be_in_order():
@@ -76,5 +76,5 @@ def test_feed_health_takes_a_limit_and_reports_a_feed_without_history(spark, odd
     failed_once = next(
         row for row in run_sql(monitoring_sql.REFRESH_HEALTH, odd_dir) if row["consecutive_failure_count"] == 1
     )
-    judged = refreshes.health(read_input(spark, str(odd_dir), "refresh_results"), 1, [failed_once["feed"], "new"])
-    assert tuples(judged, "status") == [("CRITICAL",), ("MISSING",)]
+    assessed = refreshes.health(read_input(spark, str(odd_dir), "refresh_results"), 1, [failed_once["feed"], "new"])
+    assert tuples(assessed, "status") == [("CRITICAL",), ("MISSING",)]
