@@ -145,13 +145,11 @@ class Commands:
 
     def price_coverage(self) -> DataFrame:
         """Profile each price dataset."""
-        return coverage.coverage(self._prices())
+        return coverage.coverage(self._prices(), self._chosen_dataset())
 
     def price_freshness(self, max_age_days: int = MAX_DATASET_AGE_DAYS) -> DataFrame:
         """Tell whether the dataset's prices are recent enough."""
-        exchange = named_values(self.warehouse.spark, "exchange", [self.dataset.exchange])
-        expected = with_constants(exchange, dataset_version=self.dataset.version)
-        return coverage.freshness(self.dataset.bars(self._prices()), self._as_of, max_age_days, expected)
+        return coverage.freshness(self.dataset.bars(self._prices()), self._as_of, max_age_days, self._chosen_dataset())
 
     def build_features(self, feature_version: str = "v1") -> Result:
         """Write one version of the feature table."""
@@ -284,6 +282,10 @@ class Commands:
     def _prices(self) -> DataFrame:
         return self.warehouse.read("daily_prices")
 
+    def _chosen_dataset(self) -> DataFrame:
+        exchange = named_values(self.warehouse.spark, "exchange", [self.dataset.exchange])
+        return with_constants(exchange, dataset_version=self.dataset.version)
+
     def _symbols(self, symbols: Sequence[str]) -> DataFrame | None:
         typed = [symbol.strip().upper() for symbol in symbols]
         return named_values(self.warehouse.spark, "symbol", typed) if typed else None

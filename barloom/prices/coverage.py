@@ -21,10 +21,13 @@ MAX_DATASET_AGE_DAYS = 3
 _SKETCH_PRECISION = 14
 
 
-def coverage(prices: DataFrame) -> DataFrame:
-    """Per dataset: exact counts of rows, symbols and repeated keys, and the date range."""
+def coverage(prices: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Per dataset: exact counts of rows, symbols and repeated keys, and the date range.
+
+    An ``expected`` dataset is listed even if it has no rows.
+    """
     keys = prices.groupBy(*SERIES, "trade_date").count()
-    return keys.groupBy(*DATASET).agg(
+    profiles = keys.groupBy(*DATASET).agg(
         *named(
             total_rows=F.sum("count"),
             distinct_symbols=F.count_distinct("symbol"),
@@ -33,6 +36,7 @@ def coverage(prices: DataFrame) -> DataFrame:
             duplicate_business_key_count=F.count_if(F.col("count") > 1),
         )
     )
+    return profiles if expected is None else profiles.join(expected, DATASET, "full").fillna(0)
 
 
 def approximate_coverage(prices: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ def test_from_raw_files_to_tables_and_health_reports(run, tmp_path):
     assert "|CRITICAL|" in run("refresh-health", "--failure-limit", 1, exit_code=2)
 
 
+def test_an_empty_warehouse_covers_nothing_and_has_no_fresh_price(run):
+    assert "|MAIN|eod-v1|0|0|NULL|NULL|0|" in run("price-coverage")
+    assert "|MISSING|" in run("price-freshness", exit_code=2)
+
+
 def test_ready_made_queries_are_listed_and_run_by_name(run, data_root):
     assert "|refresh_health|Eachfeed" in run("queries", "--show", 100)
     assert "consecutive_failure_count" in run("query", "refresh_health", data_root / "sf0.001")
