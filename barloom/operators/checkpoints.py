@@ -49,6 +49,23 @@ def written_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def written_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Cut the lineage through a bucketed Parquet table, so that a later join by ``key`` leaves these rows in place."""
+    spark, name = rows.sparkSession, f"barloom_buckets_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.write.bucketBy(buckets, key).options(path=fresh_folder(spark, "buckets"), compression="zstd")
+    writer.saveAsTable(name, "parquet")
+    stored = spark.table(name)
+    # The table is external: its files stay, and the plan just made keeps their layout.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows and what was learned while storing them."""

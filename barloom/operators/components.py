@@ -2,6 +2,8 @@
 Beyond", 2014). It needs a logarithmic number of passes, each an aggregate and a join, and never gathers a component.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,40 +11,40 @@ from barloom.operators.checkpoints import written_out
 from barloom.operators.keys import join_by_key
 
 
-def lowest_connected(edges: DataFrame, group: str) -> DataFrame:
-    """From edges between ``node`` and a lower ``root`` within a ``group``: each node's lowest connected node.
+def lowest_connected(edges: DataFrame, *group: str) -> DataFrame:
+    """From edges between ``node`` and a lower ``root`` within any ``group``: each node's lowest connected node.
 
     The lowest node of a component gets no row. ``edges`` is read several times, so it should be checkpointed.
     """
-    edges = edges.where("node != root").select(group, "node", "root").distinct()
+    edges = edges.where("node != root").select(*group, "node", "root").distinct()
     while not _are_stars(edges, group):
         edges = written_out(_small_star(_large_star(edges, group), group))
     return edges
 
 
-def _both_ways(edges: DataFrame, group: str) -> DataFrame:
-    return edges.selectExpr(group, "inline(array(struct(node, root), struct(root AS node, node AS root)))")
+def _both_ways(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    return edges.selectExpr(*group, "inline(array(struct(node, root), struct(root AS node, node AS root)))")
 
 
-def _are_stars(edges: DataFrame, group: str) -> bool:
+def _are_stars(edges: DataFrame, group: Sequence[str]) -> bool:
     """Whether every node that has a lower neighbour has no other."""
-    nodes = _both_ways(edges, group).groupBy(group, "node")
+    nodes = _both_ways(edges, group).groupBy(*group, "node")
     degrees = nodes.agg(F.count("*").alias("degree"), F.min("root").alias("low"))
     return degrees.where("low < node AND degree > 1").isEmpty()
 
 
-def _lowest_neighbours(edges: DataFrame, group: str) -> DataFrame:
-    return edges.groupBy(group, "node").agg(F.least(F.min("root"), "node").alias("low"))
+def _lowest_neighbours(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    return edges.groupBy(*group, "node").agg(F.least(F.min("root"), "node").alias("low"))
 
 
-def _large_star(edges: DataFrame, group: str) -> DataFrame:
+def _large_star(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Hang each node's higher neighbours on the lowest node that it knows."""
     neighbours = _both_ways(edges, group)
-    higher = join_by_key(neighbours.where("root > node"), _lowest_neighbours(neighbours, group), [group, "node"])
-    return higher.selectExpr(group, "root AS node", "low AS root").distinct()
+    higher = join_by_key(neighbours.where("root > node"), _lowest_neighbours(neighbours, group), [*group, "node"])
+    return higher.selectExpr(*group, "root AS node", "low AS root").distinct()
 
 
-def _small_star(edges: DataFrame, group: str) -> DataFrame:
+def _small_star(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    lower = join_by_key(edges, _lowest_neighbours(edges, group), [group, "node"])
-    return lower.selectExpr(group, "if(root = low, node, root) AS node", "low AS root").distinct()
+    lower = join_by_key(edges, _lowest_neighbours(edges, group), [*group, "node"])
+    return lower.selectExpr(*group, "if(root = low, node, root) AS node", "low AS root").distinct()
