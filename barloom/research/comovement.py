@@ -30,8 +30,9 @@ def comovement_clusters(
     """Per universe member: its direct links, and the size and lowest symbol of the cluster that links chain it into.
 
     Members are cut into blocks, and a task correlates two blocks by matrix products. Instead of its pairs it hands
-    back one row per symbol, with the number of links and the lowest symbol reached, so no task and no shuffle grows
-    with the square of a universe. Connected components then join what different tasks found.
+    back one row per symbol, with the number of links and the lowest symbol reached, so a task's size is bounded. A
+    series is shuffled once per block of its universe, so that shuffle does grow with the square of a universe, divided
+    by ``block_size``. Connected components then join what different tasks found.
     """
     listed = checkpoint_and_measure(members)
     members = listed.rows

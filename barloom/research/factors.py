@@ -9,14 +9,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.errors import InvalidDataError
 from barloom.functions.returns import varies
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import named
 from barloom.prices.closes import daily_returns
 
-_MAX_PASSES = 200
-_TOLERANCE = 1e-10
+_DIRECTIONS_PER_PASS = 128
+_TOLERANCE = 1e-11
 
 
 def return_series(closes: DataFrame, min_returns: int) -> DataFrame:
@@ -30,11 +29,11 @@ def return_series(closes: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def market_factor_loadings(closes: DataFrame, min_returns: int = 40, max_cells: int = 4_000_000) -> DataFrame:
+def market_factor_loadings(closes: DataFrame, min_returns: int = 40) -> DataFrame:
     """Each symbol's ``loading`` on the factor, and the share of all variance that the factor explains.
 
     Symbols are many and sessions few, so the problem is solved on the session side: first the factor's daily path,
-    then each symbol's product with that path. No matrix, in a task or outside, has more than ``max_cells`` entries.
+    then each symbol's product with that path.
     """
     series = checkpoint(return_series(closes, min_returns))
     centred = series.select("symbol", "mean", F.inline(F.arrays_zip("days", "returns"))).selectExpr(
@@ -45,7 +44,7 @@ def market_factor_loadings(closes: DataFrame, min_returns: int = 40, max_cells:
     if not variances.any():
         undefined = ("double(NULL) AS loading", "double(NULL) AS explained_share")
         return series.selectExpr("symbol", "bigint(size(days)) AS return_count", *undefined)
-    strength, path = _strongest_path(series, days, max_cells)
+    strength, path = _strongest_path(series, days)
     weights = path / np.sqrt(strength) * (-1 if path @ market < 0 else 1)
     per_session = closes.sparkSession.createDataFrame(pa.table({"day": days, "weight": weights}))
     return (
@@ -56,21 +55,23 @@ def market_factor_loadings(closes: DataFrame, min_returns: int = 40, max_cells:
     )
 
 
-def _strongest_path(series: DataFrame, days: np.ndarray, max_cells: int) -> tuple[float, np.ndarray]:
-    """The top eigenvalue and eigenvector of the sessions' covariance, by subspace iteration.
+def _strongest_path(series: DataFrame, days: np.ndarray) -> tuple[float, np.ndarray]:
+    """The top eigenvalue and eigenvector of the sessions' covariance, by the block Lanczos method.
 
-    Up to some years of sessions the subspace is the whole space, and the first pass is exact.
+    Every pass over the data adds directions to the space that is searched. A few passes usually do, also for factors
+    of nearly equal strength, and the answer is exact at the latest when the space is whole.
     """
-    width = int(np.clip(max_cells // len(days), 1, len(days)))
-    image = np.random.default_rng(0).standard_normal((len(days), width))
-    for _ in range(_MAX_PASSES):
-        basis, _ = np.linalg.qr(image)
-        image = _covariance_times(series, days, basis)
+    basis = image = np.zeros((len(days), 0))
+    directions = np.random.default_rng(0).standard_normal((len(days), _DIRECTIONS_PER_PASS))
+    while True:
+        added = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
+        directions = _covariance_times(series, days, added)
+        basis, image = np.hstack([basis, added]), np.hstack([image, directions])
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         strength, path = strengths[-1], basis @ mixes[:, -1]
-        if np.linalg.norm(image @ mixes[:, -1] - strength * path) <= _TOLERANCE * strength:
+        is_settled = np.linalg.norm(image @ mixes[:, -1] - strength * path) <= _TOLERANCE * strength
+        if is_settled or basis.shape[1] == len(days):
             return strength, path
-    raise InvalidDataError(f"no factor stood out within {_MAX_PASSES} passes")
 
 
 def _covariance_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -78,7 +79,7 @@ def _covariance_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) ->
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(basis)
-        for chunk in (chunk for batch in batches for chunk in pa.table(batch).to_batches(basis.shape[1])):
+        for chunk in (chunk for batch in batches for chunk in pa.table(batch).to_batches(_DIRECTIONS_PER_PASS)):
             owners = np.repeat(np.arange(len(chunk)), chunk["days"].value_lengths())
             places = np.searchsorted(days, chunk["days"].flatten())
             centred = np.zeros((len(chunk), len(days)))

@@ -29,17 +29,26 @@ def return_matrix(data_dir) -> pd.DataFrame:
     return pd.DataFrame(returns).pivot(index="trade_date", columns="symbol", values="gain")
 
 
-@pytest.mark.parametrize("max_cells", [4_000_000, 8000])
-def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir, max_cells):
+def test_factor_loadings_equal_the_first_singular_vector(spark, data_dir):
     returns = return_matrix(data_dir).dropna(axis=1, thresh=40)
     _, strengths, directions = np.linalg.svd((returns - returns.mean()).fillna(0), full_matrices=False)
-    loadings = market_factor_loadings(market_closes(spark, str(data_dir)), max_cells=max_cells)
+    loadings = market_factor_loadings(market_closes(spark, str(data_dir)))
     found = pd.DataFrame(records(loadings)).set_index("symbol").sort_index()
     assert found["return_count"].to_dict() == returns.count().to_dict()
     np.testing.assert_allclose(found["loading"], directions[0] * np.sign(directions[0].sum()), atol=1e-9)
     np.testing.assert_allclose(found["explained_share"], strengths[0] ** 2 / (strengths**2).sum())
 
 
+def test_the_stronger_of_two_nearly_equal_factors_is_found_over_a_long_calendar(spark):
+    rng = np.random.default_rng(0)
+    noise = rng.normal(size=(2500, 4))
+    paths, mixes = np.linalg.qr(noise - noise.mean(axis=0))[0], np.linalg.qr(rng.normal(size=(4, 4)))[0]
+    levels = 1e6 * np.cumprod(np.vstack([np.ones(4), 1 + (paths * [1, 0.9999, 0.5, 0.1]) @ mixes]), axis=0)
+    market = prices(spark, **{name: [f"{level:.8f}" for level in series] for name, series in zip("ABCD", levels.T)})
+    found = [loading for _, loading in tuples(market_factor_loadings(closes(market)), "symbol", "loading")]
+    np.testing.assert_allclose(found, mixes[0] * np.sign(mixes[0].sum()), atol=1e-6)
+
+
 def test_a_market_that_never_varies_has_no_factor_regime_or_forecast(spark):
     frozen = closes(prices(spark, **{name: [7] * 100 for name in "ABCDE"}))
     assert set(tuples(market_factor_loadings(frozen).drop("symbol"))) == {(99, None, None)}
