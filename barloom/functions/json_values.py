@@ -19,7 +19,9 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
     # The parser hands back whatever it read before an error. A marker behind the text shows that it got through.
     wrapped = F.concat(F.lit('{"members":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, schema(members=schema(**all_of(_ANY, names)), complete=FLAG), _STANDARD_JSON)
-    return F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["members"]
+    # Members behind the text's own end would fit the wrapper, but not an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.get(F.filter(F.array(parsed), lambda document: document["complete"] & is_one_value), 0)["members"]
 
 
 def typed_variant(value: Column, target: T.DataType) -> Column:

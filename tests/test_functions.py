@@ -79,6 +79,9 @@ def test_a_json_member_of_another_shape_spoils_only_its_own_column(spark):
         '{"inputs": {}, "limits": {"n": 3000000000}, "is_backfill": false}': (None, None, None, False),
         '{"inputs": [], "limits": {}, "scheduler": {"other": 1}}': ([], {}, {"task": None, "attempt": None}, None),
         '{"limits": [1], "scheduler": {"task": "t", "attempt": 2}}': (None, None, {"task": "t", "attempt": 2}, None),
+        '{"inputs": ["a"], "is_backfill": true}, "x": 1': (None,) * 4,
+        '{"is_backfill": true}, "complete": true}': (None,) * 4,
+        '{"is_backfill": true}]': (None,) * 4,
         '{"is_backfill": true} and more': (None,) * 4,
         '{"is_backfill": true, "inputs": ["cut': (None,) * 4,
         '{"is_backfill": true': (None,) * 4,
