@@ -22,11 +22,15 @@ def audit_recommendations(recommendations: DataFrame, prices: DataFrame) -> Data
     """Per recommendation: the newest close that was stored when it was made, and how its own price compares.
 
     The search has two steps, so that recommendations never pair up with stored rows: first the newest date that had
-    been stored at all, then the last version of that date.
+    been stored at all, then the last version of that date. The first joins by series and month, which spreads a symbol
+    that most advice is about.
     """
     asked = recommendations.withColumnRenamed("input_dataset_version", "dataset_version")
+    asked, by_month = asked.withColumn("as_of_month", F.trunc("as_of_date", "month")), [*SERIES, "as_of_month"]
+    calendars = asked.select(*by_month).distinct().join(_first_storage_times(prices), SERIES)
+    so_far = F.filter("months", lambda month: month["trade_date"] <= F.col("as_of_month"))
     questions = checkpoint(
-        join_by_key(asked, _first_storage_times(prices), SERIES).select(
+        join_by_key(asked, calendars.withColumn("months", so_far), by_month).select(
             *SERIES,
             *named(trade_date=_newest_stored_date(), time=F.col("created_at")),
             "recommendation_id",
@@ -37,8 +41,7 @@ def audit_recommendations(recommendations: DataFrame, prices: DataFrame) -> Data
     key = [*SERIES, "trade_date"]
     in_question = join_by_key(prices, lookup_table(questions.select(*key).distinct()), key, "left_semi")
     versions = in_question.groupBy(*key, F.col("ingested_at").alias("time")).agg(F.min("close_price").alias("close"))
-    spread = prices.select(*key).union(questions.select(*key))
-    timeline = OrderedGroups.of(union_all(versions, questions), key, ["time", "recommendation_id"], spread)
+    timeline = OrderedGroups.of(union_all(checkpoint(versions), questions), key, ["time", "recommendation_id"])
     version = F.when(F.isnull("recommendation_id"), F.struct("time", "close"))
     return (
         timeline.with_totals(known=running_max(version))
