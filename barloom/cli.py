@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _commands(options: argparse.Namespace) -> Commands:
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse) if options.warehouse else Warehouse.scratch(spark)
+    root = options.warehouse or Warehouse.scratch(spark).root
+    warehouse = Warehouse(spark, root, options.database, options.provider)
     if options.data_dir:
         present = [name for name in INPUT_SCHEMAS if Folder(spark, f"{options.data_dir}/{name}.parquet").exists()]
         warehouse = warehouse.reading(**{name: read_input(spark, options.data_dir, name) for name in present})
@@ -68,6 +69,8 @@ def _deliver(result: Result, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", help="folder of the tables; without it a scratch folder is used")
+    shared.add_argument("--database", help="catalog database in which the tables are registered")
+    shared.add_argument("--provider", default="parquet", help="format of the catalog tables")
     shared.add_argument("--data-dir", help="folder of Parquet datasets to read in place of the warehouse's tables")
     shared.add_argument("--run-id", help="by default a random one")
     shared.add_argument("--execution-date", "--as-of", type=date.fromisoformat, default=exchange_today())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from barloom.ingest import universes
 from barloom.momentum import backtest, outcomes, ranking, snapshots
 from barloom.momentum.ranking_backtest import RankingBacktest
 from barloom.momentum.recommendations import advise
+from barloom.momentum.rotation import Rotation, summarise_curves
 from barloom.monitoring import refreshes, runs
 from barloom.monitoring.runs import RejectionLimits
 from barloom.operators.columns import with_constants
@@ -25,10 +26,10 @@ from barloom.plans import (
     lakehouse,
     rankings,
     reports,
-    upkeep,
     vendor_history,
 )
 from barloom.plans.config import DEFAULTS, LakehouseConfig
+from barloom.plans.folder_sync import sync_exchange_folder
 from barloom.plans.incremental import load_new_exchange_files
 from barloom.plans.refresh import run_daily_refresh
 from barloom.plans.run import Result, Run
@@ -40,6 +41,7 @@ from barloom.queries import all_queries
 from barloom.schemas import TEXT, schema
 from barloom.sources.csv_files import read_universe_files
 from barloom.sources.datasets import local_rows, named_values
+from barloom.sources.layouts import LAYOUTS
 from barloom.sources.warehouse import Warehouse
 
 HEALTH_COMMANDS = ("daily_refresh", "price_freshness", "run_quality", "refresh_health")
@@ -91,9 +93,13 @@ class Commands:
         """Adjust the vendor's closes for splits and dividends."""
         return vendor_history.build_adjusted_history(self.warehouse, source)
 
-    def stage_exchange(self, source: str) -> Result:
-        """Stage the exchange's files as canonical prices."""
-        return canonical_prices.stage_exchange(self.warehouse, self.run, source, self.dataset)
+    def stage_exchange(self, source: str, keep_staged: bool = False) -> Result:
+        """Stage the exchange's new and changed files as canonical prices."""
+        return canonical_prices.stage_exchange(self.warehouse, self.run, source, self.dataset, keep_staged)
+
+    def sync_exchange(self, source: str) -> Result:
+        """Keep all typed exchange rows in step with a folder of downloads."""
+        return sync_exchange_folder(self.warehouse, self.run, source)
 
     def load_new_files(self, source: str, run_no: int, received_before: datetime | None = None) -> Result:
         """Upsert the exchange files that have arrived since the last load."""
@@ -119,9 +125,14 @@ class Commands:
         limits = RejectionLimits(warning_rate, critical_rate)
         return run_daily_refresh(self.warehouse, self.run, source, self._as_of, max_age_days, limits, self.dataset)
 
-    def expire_snapshots(self, table: str, keep_hours: float = 24) -> DataFrame:
-        """Expire a table's old states and list the folders that nothing needs any more."""
-        return upkeep.expire_snapshots(self.warehouse.table(table), timedelta(hours=keep_hours))
+    def create_tables(self) -> DataFrame:
+        """Make the tables that are absent; with a database, register them in the catalog."""
+        self.warehouse.create_tables()
+        return named_values(self.warehouse.spark, "table_name", LAYOUTS)
+
+    def publish_prices(self) -> Result:
+        """Replace the table daily_prices with the canonical prices of all sources."""
+        return lakehouse.publish_prices(self.warehouse, self._prices())
 
     def queries(self) -> DataFrame:
         """List the ready-made queries and what each returns."""
@@ -181,12 +192,13 @@ class Commands:
         due = _only(self.warehouse.read("recommendations"), "recommendation_id", ids)
         return advice.evaluate_recommendations(self.warehouse, self.run, due, self._prices(), self._as_of, self.strict)
 
+    def recommendation_outcomes(self) -> DataFrame:
+        """List the recorded outcomes with their recommendations."""
+        return advice.recorded_outcomes(self.warehouse, self.warehouse.read("recommendations"))
+
     def recommendation_summary(self) -> DataFrame:
         """Summarise the recorded outcomes by strategy, version and action."""
-        evaluations = self.warehouse.read("recommendation_evaluations")
-        return outcomes.summarise_recommendations(
-            evaluations.join(self.warehouse.read("recommendations"), "recommendation_id")
-        )
+        return outcomes.summarise_recommendations(self.recommendation_outcomes())
 
     def rank(
         self, allowlist: str | None = None, max_age_days: int = MAX_PRICE_AGE_DAYS, extremes: int | None = None
@@ -207,6 +219,10 @@ class Commands:
         due = [_only(self.warehouse.read(name), snapshots.RUN, ids) for name in ("ranking_runs", "ranking_candidates")]
         return rankings.evaluate_rankings(self.warehouse, self.run, *due, self._prices(), self._as_of, self.strict)
 
+    def ranking_outcomes(self, ranking_run_id: str) -> DataFrame:
+        """List one ranking's recorded outcomes in rank order."""
+        return rankings.recorded_outcomes(self.warehouse, ranking_run_id)
+
     def ranking_summary(self, ids: Sequence[str] = (), bucket_size: int | None = None) -> DataFrame:
         """Summarise the recorded outcomes of rankings by action, or by top and bottom bucket."""
         evaluations = _only(self.warehouse.read("ranking_evaluations"), snapshots.RUN, ids)
@@ -240,6 +256,18 @@ class Commands:
         plan = RankingBacktest(start, end, self._as_of, bucket_size, step)
         return reports.backtest_rankings(self._prices(), allowlists, plan, self.dataset, summary, self.strict)
 
+    def backtest_rotation(
+        self,
+        allowlists: str | None = None,
+        portfolio_size: int = Rotation.portfolio_size,
+        step: int = Rotation.step,
+        cost_rate: float = Rotation.cost_rate,
+    ) -> Result:
+        """Backtest rotating into the strongest symbols, store the equity curves and show their measures."""
+        plan = Rotation(portfolio_size, step, cost_rate)
+        tested = experiments.record_rotation(self.warehouse, self.run, allowlists, self._prices(), plan, self.dataset)
+        return Result(summarise_curves(tested.rows), tested.findings)
+
     def run_status(self, ids: Sequence[str] = ()) -> DataFrame:
         """Show the current state of staging runs."""
         return runs.current_states(_only(self.warehouse.read("run_events"), "run_id", ids))

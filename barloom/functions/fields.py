@@ -81,8 +81,3 @@ def plain_decimal(value: Column | str) -> Column:
     column = F.col(value) if isinstance(value, str) else value
     written = column.cast("string")
     return F.when(written.contains("E"), F.format_number(column, 8)).otherwise(written)
-
-
-def folder_name(value: Column) -> Column:
-    """Free text as a partition value: itself if every file system can take it, else its hash."""
-    return F.when(value.rlike(r"\A[A-Za-z0-9][ -~]{0,63}\z"), value).otherwise(F.sha2(value, 256))

@@ -1,11 +1,14 @@
 """The exchange's daily files: one session of every series each, delivered by several feeds and often more than once."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import rules
 from barloom.ingest import lines
-from barloom.operators.columns import Casts, cast_and_rename, named
+from barloom.operators.checkpoints import lookup_table
+from barloom.operators.columns import Casts, named, with_constants
 from barloom.operators.digests import unordered_digest
 from barloom.operators.keys import first_per_key, join_by_key, union_all
 from barloom.schemas import EXCHANGE_MEASURES, OHLC, PRICE
@@ -39,7 +42,7 @@ FILE_DEFECTS = {
     "MIXED_DATES": "first_date != last_date",
     "REPEATED_SYMBOL": "symbols < equity_rows",
 }
-SOUND_FILE_OUTCOMES = {"STAGED": "source_file = staged_file", "DUPLICATE": "digest = staged_digest"}
+SOUND_FILE_OUTCOMES = {"CONFLICT": "digest != staged_digest", "STAGED": "source_file = staged_file"}
 FILE_FAILED = "outcome NOT IN ('STAGED', 'DUPLICATE', 'NO_EQUITY')"
 
 
@@ -50,7 +53,7 @@ def file_path() -> Column:
 
 def typed_rows(raw: DataFrame, casts: Casts = CASTS) -> DataFrame:
     """Every line as it stands, typed but not validated."""
-    return cast_and_rename(raw.drop("header_line", "received_at", "source_hash"), casts)
+    return lines.typed(raw.drop("header_line", "received_at", "source_hash"), casts)
 
 
 def validated_rows(raw: DataFrame) -> DataFrame:
@@ -69,6 +72,17 @@ def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(lines.valid(validated_equities(raw)).select(*key, *LINE, *columns), key, LINE).drop(*LINE)
 
 
+def arrivals(raw: DataFrame) -> DataFrame:
+    """Per file, when its first row was received."""
+    return raw.groupBy(*FILE).agg(F.min("received_at").alias("arrived_at"))
+
+
+def split_by_arrival(raw: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that arrived before the moment, and those of all other files."""
+    early = lookup_table(arrivals(raw).where(F.col("arrived_at") < moment).select(*FILE))
+    return raw.join(early, FILE, "left_semi"), raw.join(early, FILE, "left_anti")
+
+
 def file_profiles(raw: DataFrame, rowless: DataFrame | None = None) -> DataFrame:
     """Per file: counts of its equity rows, its ``defect`` if any, and else its ``trade_date`` and a ``digest``.
 
@@ -96,22 +110,23 @@ def file_profiles(raw: DataFrame, rowless: DataFrame | None = None) -> DataFrame
     return union_all(profiles, rowless.selectExpr(*FILE, defect, "0L AS equity_rows", "0L AS rejected_rows"))
 
 
-def file_outcomes(profiles: DataFrame, staged_before: DataFrame | None = None) -> DataFrame:
+def file_outcomes(profiles: DataFrame, staged_before: DataFrame | None = None, keep_staged: bool = False) -> DataFrame:
     """Add each file's ``outcome`` and the ``staged_file`` of its session.
 
     Of a feed's sound files for one date the one with the lowest name is STAGED; each other is a DUPLICATE of it or
     in CONFLICT with it. Files ``staged_before`` compete too, so the outcome does not depend on the order of arrival.
+    With ``keep_staged`` they win instead, so a session that consumers may have read never changes.
     """
     session = ["feed", "trade_date"]
-    sound = profiles.where("defect IS NULL").select(*FILE, "trade_date", "digest")
+    rivals = with_constants(profiles.where("defect IS NULL").select(*FILE, "trade_date", "digest"), turn=1)
     if staged_before is not None:
-        sound = sound.unionByName(staged_before.join(profiles, FILE, "left_anti").select(*sound.columns))
-    staged = first_per_key(sound, session, ["source_file"]).withColumnsRenamed(
-        {"source_file": "staged_file", "digest": "staged_digest"}
-    )
-    rivalry = rules.first_match(SOUND_FILE_OUTCOMES, "CONFLICT")
+        standing = staged_before if keep_staged else staged_before.join(profiles, FILE, "left_anti")
+        rivals = rivals.unionByName(with_constants(standing, turn=0 if keep_staged else 1))
+    staged = first_per_key(rivals, session, ["turn", "source_file"])
+    staged = staged.selectExpr(*session, "source_file AS staged_file", "digest AS staged_digest")
+    rivalry = rules.first_match(SOUND_FILE_OUTCOMES, "DUPLICATE")
     outcomes = join_by_key(profiles, staged, session).withColumn("outcome", F.coalesce("defect", rivalry))
-    return outcomes.drop("defect", "staged_digest")
+    return outcomes.drop("staged_digest")
 
 
 def staging_counts() -> dict[str, Column]:

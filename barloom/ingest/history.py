@@ -7,7 +7,7 @@ from barloom.functions import fields, rules
 from barloom.functions.days import exchange_day
 from barloom.ingest import lines
 from barloom.operators.checkpoints import lookup_table
-from barloom.operators.columns import Casts, cast_and_rename, named, where_computed
+from barloom.operators.columns import Casts, named, where_computed
 from barloom.operators.keys import first_per_key
 from barloom.operators.ordered import OrderedGroups, max_before
 from barloom.schemas import OHLC
@@ -44,7 +44,7 @@ def typed_rows(raw: DataFrame, casts: Casts = CASTS) -> DataFrame:
     """Every line as it stands, typed but not validated. The symbol is the file's name, vendor suffix and all."""
     symbol = fields.without_suffix(F.upper("source_file"), FILE_ENDING.upper())
     unparsed = raw.drop("header_line", "source_hash").withColumn("symbol", F.coalesce(symbol, F.lit("")))
-    return cast_and_rename(unparsed, casts)
+    return lines.typed(unparsed, casts)
 
 
 def validated_rows(raw: DataFrame) -> DataFrame:

@@ -11,22 +11,37 @@ from barloom.operators.findings import as_findings
 from barloom.operators.keys import first_per_key
 from barloom.schemas import TEXT
 
+SURPLUS = "surplus_cells"
 MISSING_FIELD = {"MISSING_FIELD": "lacks_field"}
 
 
 def validated(raw: DataFrame, casts: Casts, rules: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
     """Typed lines with the ``reason`` of the first rule that each breaks, or null, and its ``raw_row_json``.
 
-    Rules see the typed columns and ``lacks_field``, which tells whether a ``required`` field was empty.
+    Rules see the typed columns and ``lacks_field``, which tells whether a ``required`` field was empty. Before any of
+    them, a line that was read with more cells than its header is rejected: its values may be in the wrong columns.
     """
+    surplus = [SURPLUS] if SURPLUS in raw.columns else []
+    rules = {**{"SURPLUS_CELLS": f"{name} IS NOT NULL" for name in surplus}, **rules}
     described = raw.withColumns(
-        {"lacks_field": F.expr(any_blank(required) or "false"), "raw_row_json": _as_json(casts)}
+        {"lacks_field": F.expr(any_blank(required) or "false"), "raw_row_json": _as_json(casts, surplus)}
     )
-    return cast_and_rename(described, casts).withColumn("reason", first_match(rules)).drop("lacks_field")
+    return cast_and_rename(described, casts).withColumn("reason", first_match(rules)).drop("lacks_field", SURPLUS)
 
 
-def _as_json(fields: Iterable[str]) -> Column:
-    return F.to_json(F.struct(*sorted(fields)), {"ignoreNullFields": "false"})
+def typed(raw: DataFrame, casts: Casts) -> DataFrame:
+    """Every line typed but not validated. All fields of a line with surplus cells are unreadable."""
+    if SURPLUS in raw.columns:
+        aligned = {name: F.when(F.isnull(SURPLUS), F.col(name)) for name in casts if name in raw.columns}
+        raw = raw.withColumns(aligned).drop(SURPLUS)
+    return cast_and_rename(raw, casts)
+
+
+def _as_json(fields: Iterable[str], optional: Sequence[str] = ()) -> Column:
+    written = F.to_json(F.struct(*sorted(fields)), {"ignoreNullFields": "false"})
+    for name in optional:
+        written = F.when(F.isnull(name), written).otherwise(_as_json([*fields, name]))
+    return written
 
 
 def valid(lines: DataFrame) -> DataFrame:

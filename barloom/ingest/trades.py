@@ -10,7 +10,7 @@ from barloom.ingest import lines
 from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure, lookup_table
 from barloom.operators.columns import cast_and_rename
 from barloom.operators.keys import first_per_key, repeated_keys
-from barloom.operators.ordered import OrderedGroups, max_before
+from barloom.operators.ordered import OrderedGroups, large_groups, max_before, sample_fraction
 
 LINE = ["source_file", "line_number"]
 POSITION = ["account_id", "symbol"]
@@ -43,10 +43,18 @@ class Trades:
 
     ``keys`` has at least every ``account_id``, ``symbol`` and ``trade_date`` of ``rows``. It skips validation and the
     removal of repeats, so it is the cheap way to learn which prices are needed and how large a position is.
+    ``sampled_keys`` is a sample of those, if an earlier pass has drawn one.
     """
 
     rows: DataFrame
     keys: DataFrame
+    sampled_keys: DataFrame | None = None
+
+    def large_positions(self) -> DataFrame | None:
+        """The positions with too many trades for one task, if there are any."""
+        if self.sampled_keys is None:
+            return large_groups(self.keys.select(*POSITION))
+        return large_groups(self.sampled_keys.select(*POSITION), is_sample=True)
 
 
 def signed_quantity() -> Column:
@@ -84,18 +92,20 @@ def trades_of_accepted_files(raw: DataFrame) -> tuple[Trades, DataFrame]:
     contested = _with_earlier_file(suspects.join(refused.lookup, "source_file", "left_anti"), most_uses)
     repeats = lookup_table(contested.where("earlier_file IS NOT NULL").select(*LINE))
     kept = raw.join(refused.lookup, "source_file", "left_anti").join(repeats, LINE, "left_anti")
-    return Trades(cast_and_rename(kept, CASTS).drop(*LINE), line_keys(raw)), lines.refusals(refused.rows, "source_file")
+    accepted = Trades(cast_and_rename(kept, CASTS).select(*CASTS), line_keys(raw), suspects.where("is_sampled"))
+    return accepted, lines.refusals(refused.rows, "source_file")
 
 
 def line_problems(raw: DataFrame) -> DataFrame:
     """The lines that are malformed or repeat the id of a sound line, and whether that ``refuses_file``."""
-    return _suspect_lines(raw)[0].where("reason IS NOT NULL")
+    return _suspect_lines(raw)[0].where("reason IS NOT NULL").drop(*POSITION, "is_sampled")
 
 
 def _suspect_lines(raw: DataFrame) -> tuple[DataFrame, int]:
     """The lines that are malformed or whose id may occur twice, validated; and how often the commonest id occurs.
 
-    Only hashes of the ids are shuffled to find these few lines, and only they are compared with each other.
+    Only hashes of the ids are shuffled to find these few lines, and only they are compared with each other. A sample
+    of all lines comes along, as ``is_sampled``, which saves the pass that would size the positions.
     """
     hashed = raw.withColumn("id_hash", F.xxhash64(F.trim("transaction_id")))
     repeated = checkpoint_and_measure(repeated_keys(hashed, ["id_hash"]), most_uses=F.max("key_row_count"))
@@ -103,8 +113,9 @@ def _suspect_lines(raw: DataFrame) -> tuple[DataFrame, int]:
     suspects = (
         validated_rows(hashed)
         .join(repeated.lookup, "id_hash", "left")
-        .where("reason IS NOT NULL OR key_row_count > 1")
-        .select(*LINE, "transaction_id", "reason")
+        .withColumn("is_sampled", F.pmod(F.xxhash64(*LINE), 2**20) < sample_fraction(raw.sparkSession) * 2**20)
+        .where("reason IS NOT NULL OR key_row_count > 1 OR is_sampled")
+        .select(*LINE, "transaction_id", "reason", *POSITION, "is_sampled")
     )
     validated = (
         _with_earlier_file(suspects, most_uses)

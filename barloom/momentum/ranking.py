@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.errors import require
@@ -44,6 +44,25 @@ def rank_universes(signals: DataFrame, members: DataFrame) -> DataFrame:
     return rank_signals(entrants, ["universe_file"], members.select("universe_file"))
 
 
+def universe_sessions(closes: DataFrame, members: DataFrame) -> DataFrame:
+    """Per universe, every ``trade_date`` on which a member closed, with its ``session_index`` from 0.
+
+    A symbol may be in many universes, so its dates are joined as bit masks of 64 days, not as one row each.
+    """
+    days = closes.selectExpr("symbol", "unix_date(trade_date) >> 6 AS word", "unix_date(trade_date) & 63 AS bit")
+    return (
+        days.groupBy("symbol", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+        .join(members, "symbol")
+        .groupBy("universe_file", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(mask, bit) = 1")
+        .selectExpr("universe_file", "date_from_unix_date(word * 64 + bit) AS trade_date")
+        .withColumn("session_index", F.row_number().over(Window.partitionBy("universe_file").orderBy("trade_date")) - 1)
+    )
+
+
 def leaders_and_laggards(ranking: DataFrame, size: int = 10) -> DataFrame:
     """The HIGHEST ``size`` rows of each ranking, best first, and if there are more also its LOWEST, worst first."""
     require(size > 0, "a list needs a positive size")

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import require
 from barloom.functions.returns import exact_mean
 from barloom.momentum.outcomes import in_buckets
-from barloom.momentum.ranking import best_first
+from barloom.momentum.ranking import best_first, universe_sessions
 from barloom.momentum.strategy import BASELINE, MomentumStrategy, with_forward_return
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import named
@@ -59,27 +59,9 @@ class RankingBacktest:
         )
 
     def _attempted_dates(self, closes: DataFrame, members: DataFrame) -> DataFrame:
-        """Every step-th date on which a member of the universe closed.
-
-        A symbol may be in many universes, so its dates are joined as bit masks of 64 days, not as one row each.
-        """
-        day = F.datediff("trade_date", F.lit(self.start))
-        masks = (
-            closes.where(F.col("trade_date").between(self.start, self.end))
-            .select("symbol", F.floor(day / 64).alias("word"), (day % 64).alias("bit"))
-            .groupBy("symbol", "word")
-            .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
-        )
-        dates = (
-            masks.join(members, "symbol")
-            .groupBy("universe_file", "word")
-            .agg(F.bit_or("mask").alias("mask"))
-            .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-            .where("getbit(mask, bit) = 1")
-            .select("universe_file", F.date_add(F.lit(self.start), F.expr("int(word * 64 + bit)")).alias("trade_date"))
-        )
-        index = F.row_number().over(Window.partitionBy("universe_file").orderBy("trade_date")) - 1
-        return checkpoint(dates.withColumn("index", index).where(F.col("index") % self.step == 0).drop("index"))
+        """Every step-th date on which a member of the universe closed."""
+        sessions = universe_sessions(closes.where(F.col("trade_date").between(self.start, self.end)), members)
+        return checkpoint(sessions.where(F.col("session_index") % self.step == 0).drop("session_index"))
 
     def _observe(self, closes: DataFrame, members: DataFrame, attempted: DataFrame) -> DataFrame:
         known = closes.where(F.col("trade_date") <= self.evaluation_date)

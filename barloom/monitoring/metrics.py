@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.days import utc_day
-from barloom.functions.fields import folder_name
 
 # Tag key -> the column that it becomes.
-RESERVED_TAGS = {"job": "job_tag", "table": "table_name", "layer": "layer"}
+RESERVED_TAGS = {"job": "job_name", "table": "table_name", "layer": "layer"}
 
 
 def tag_value(key: Column | str) -> Column:
@@ -16,16 +15,13 @@ def tag_value(key: Column | str) -> Column:
 
 
 def metric_rows(events: DataFrame) -> DataFrame:
-    """Events as rows of the metrics table: reserved tags become columns and the others a map.
-
-    ``job_name`` partitions the table, so a name that no folder can have is hashed; ``job_tag`` always has it exactly.
-    """
+    """Events as rows of the metrics table: reserved tags become columns and the others a map."""
     other_keys = F.array_except(F.array_compact("tags.tag_key"), F.lit(list(RESERVED_TAGS)))
     other_tags = F.map_from_entries(F.transform(other_keys, lambda key: F.struct(key, tag_value(key))))
     return (
         events.withColumns({column: tag_value(key) for key, column in RESERVED_TAGS.items()})
         .withColumn("tags", F.coalesce(other_tags, F.create_map()))
-        .withColumns({"event_date": utc_day("ts"), "job_name": folder_name(F.col("job_tag"))})
+        .withColumn("event_date", utc_day("ts"))
     )
 
 

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -7,8 +9,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barloom.errors import require
+from barloom.functions.rules import quoted
 from barloom.operators.columns import named
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -23,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         is_local = spark.sparkContext.master.partition("[")[0] == "local"
         require(is_local, f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="barloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
@@ -81,15 +86,25 @@ class Measured:
         return F.broadcast(self.rows) if self.size_bytes <= limit else self.rows
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> Measured:
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Checkpoint the rows, taking their size and any ``aggregates`` in the same pass."""
-    size = F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns))
+    size = F.sum(sum(map(_extra_bytes, rows.schema), F.lit(16 * len(rows.columns))))
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *named(_bytes=size, **aggregates)))
     measures = observation.get
     return Measured(stored, {name: measures[name] for name in aggregates}, measures["_bytes"] or 0)
 
 
+def _extra_bytes(field: T.StructField) -> Column | int:
+    """About what a value takes beyond its fixed part."""
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        value = value.cast("string")
+    elif not isinstance(field.dataType, T.StringType | T.BinaryType):
+        return 0
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, so that the larger one needs no shuffle if its measured size allows."""
     return checkpoint_and_measure(rows).lookup

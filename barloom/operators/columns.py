@@ -1,6 +1,5 @@
-"""Operators on the columns of a DataFrame: naming, trimming, casting and schema enforcement."""
+"""Operators on the columns of a DataFrame: naming, casting and schema enforcement."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,26 +17,6 @@ Casts = Mapping[str, Sequence[str]]
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
-def normalize_column_names(rows: DataFrame) -> DataFrame:
-    """Turn names such as ``Trade Date`` into ``trade_date``, refusing names that would then collide."""
-    names = [name.strip().lower().replace(" ", "_") for name in rows.columns]
-    colliding = sorted(name for name, uses in Counter(names).items() if uses > 1)
-    if colliding:
-        raise SchemaError(f"colliding columns {colliding}")
-    return rows.toDF(*names)
-
-
-def trim_text_columns(rows: DataFrame) -> DataFrame:
-    """Trim every text column and make empty values null."""
-    names = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: fields.text(quoted(name)) for name in names})
-
-
-def parse_dates(rows: DataFrame, columns: Sequence[str], pattern: str) -> DataFrame:
-    """Read text columns as dates in a Spark datetime ``pattern``; what does not fit becomes null."""
-    return rows.withColumns({name: F.try_to_date(F.trim(quoted(name)), pattern) for name in columns})
-
-
 def cast_and_rename(rows: DataFrame, casts: Casts) -> DataFrame:
     """Give columns their configured names and types in place. A value that does not convert becomes null.
 

@@ -30,20 +30,22 @@ def unordered_digest(columns: Sequence[str], where: Column) -> Column:
 def sha256_of_lines(rows: DataFrame, group: Sequence[str], line: str, order: Sequence[str], name: str) -> DataFrame:
     """Per group, its ``line_count`` and as ``name`` the SHA-256 of its lines, in ``order`` and joined by newlines.
 
-    SHA-256 cannot be computed in parts, so the text of a group has to stream through one hash. Nothing else does:
-    a large group is sorted and joined into passages by many tasks, and no task ever holds more than a batch.
+    A group that fits a task is joined and hashed in the JVM. SHA-256 cannot be computed in parts, so the text of a larger
+    one has to stream through one hash. Nothing else does: many tasks sort it and join it into passages.
     """
     small, large = split_off_large(rows.select(*dict.fromkeys([*group, *order, line])), group)
-    passages = small.withColumns({"passage": F.col(line), "line_count": F.lit(1)})
-    if large is not None:
-        slices = OrderedGroups.in_slices(large, group, order, has_copies=True)
-        passages, order = union_all(passages, _passages(slices, line)), [*order, "passage_no"]
-    in_order = passages.repartition(*group).sortWithinPartitions(*group, *order)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, line]))))[line], "\n")
+    hashed = small.groupBy(*group).agg(F.count("*").alias("line_count"), F.sha2(text, 256).alias(name))
+    if large is None:
+        return hashed
+    passages = _passages(OrderedGroups.in_slices(large, group, order, has_copies=True), line)
+    in_order = passages.repartition(*group).sortWithinPartitions(*group, "passage_no")
     result = schema(rows.select(*group).schema, line_count=LONG).add(name, TEXT)
     arrow_result = to_arrow_schema(result)
-    return in_order.select(F.col("passage").cast("binary"), "line_count", *group).mapInArrow(
+    streamed = in_order.select(F.col("passage").cast("binary"), "line_count", *group).mapInArrow(
         lambda batches: _as_batches(_hash_groups(batches), arrow_result), result
     )
+    return union_all(hashed, streamed)
 
 
 def _passages(groups: OrderedGroups, line: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.operators.checkpoints import checkpoint
+from barloom.operators.checkpoints import checkpoint, shuffle_partitions
 from barloom.operators.keys import Order, join_by_key, union_all
 
 LARGE_GROUP_SETTING = "spark.barloom.largeGroupRows"
@@ -79,26 +79,26 @@ def group_size() -> Total:
     return Total(F.lit(1), F.sum)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _large_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
 
 
-def large_groups(keys: DataFrame) -> DataFrame | None:
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of all rows that is enough to tell the large groups."""
+    return _SAMPLED_ROWS_PER_LARGE_GROUP / max(_large_group_rows(spark), _SAMPLED_ROWS_PER_LARGE_GROUP)
+
+
+def large_groups(keys: DataFrame, is_sample: bool = False) -> DataFrame | None:
     """The values of ``keys`` that fill more than a task's fair share, going by a sample; None if there is none.
 
     There cannot be more of them than shuffle partitions. They only choose between plans that give the same rows.
-    With a size limit of 0, that many groups count as large whatever their share.
+    With a size limit of 0, that many groups count as large whatever their share. ``is_sample`` says that the keys are
+    a ``sample_fraction`` of the rows already, drawn in a pass that was needed anyway.
     """
     spark = keys.sparkSession
-    limit, tasks = _large_group_rows(spark), shuffle_partitions(spark)
-    fraction = _SAMPLED_ROWS_PER_LARGE_GROUP / max(limit, _SAMPLED_ROWS_PER_LARGE_GROUP)
+    limit, tasks, fraction = _large_group_rows(spark), shuffle_partitions(spark), sample_fraction(spark)
     # The grand total is the largest count of all, so it comes first and needs no pass of its own.
-    counts = keys.sample(fraction, seed=0).groupingSets([keys.columns, []], *keys.columns)
+    counts = (keys if is_sample else keys.sample(fraction, seed=0)).groupingSets([keys.columns, []], *keys.columns)
     counts = counts.agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
     largest = counts.orderBy(F.desc("_size"), F.desc("_is_total")).limit(tasks + 1).toArrow()
     total, *sizes = largest["_size"].to_pylist() or [0]
@@ -140,10 +140,17 @@ class OrderedGroups:
             return cls(_numbered(slices), [_ONLY_GROUP], order)
         if sized_like is not None:
             return cls.in_slices(rows, group, order) if _has_large_group(rows, sized_like) else cls(rows, group, order)
-        small, large = split_off_large(rows, group)
+        return cls.slicing(rows, group, order, large_groups(rows.select(*group)), has_copies=True)
+
+    @classmethod
+    def slicing(
+        cls, rows: DataFrame, group: Sequence[str], order: Order, large: DataFrame | None, has_copies: bool = False
+    ) -> "OrderedGroups":
+        """Slice the groups that ``large_groups`` has found. The rows of all others are neither sorted nor stored."""
         if large is None:
             return cls(rows, group, order)
-        return cls(union_all(small, cls.in_slices(large, group, order, has_copies=True).laid_out), group, order)
+        slices = cls.in_slices(join_by_key(rows, large, group, "left_semi"), group, order, has_copies)
+        return cls(union_all(join_by_key(rows, large, group, "left_anti"), slices.laid_out), group, order)
 
     @classmethod
     def in_slices(

@@ -21,7 +21,7 @@ from barloom.sources.warehouse import Warehouse
 def import_recommendations(warehouse: Warehouse, recommendations: DataFrame) -> int:
     """Start or extend the ledger with records kept elsewhere, as they are. Returns how many were new."""
     ledger = warehouse.table("recommendations")
-    return ledger.append(ledger.unrecorded(recommendations).withColumn("as_of_year", F.year("as_of_date")))["rows"]
+    return ledger.append_unrecorded(recommendations.withColumn("as_of_year", F.year("as_of_date")))["rows"]
 
 
 def record_recommendations(
@@ -90,6 +90,11 @@ def evaluate_recommendations(
     )
 
 
+def recorded_outcomes(warehouse: Warehouse, recommendations: DataFrame) -> DataFrame:
+    """Every outcome in the ledger with the recommendation that it measures. A damaged record is an error."""
+    return guarded(warehouse.read("recommendation_evaluations").join(recommendations, "recommendation_id"), OUTCOME_RULES)
+
+
 def repeated_dates_behind(signals: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
     """A finding for each repeated date up to ``as_of`` in a series that one of the signals was made from."""
     series = signals.selectExpr("exchange", "input_dataset_version AS dataset_version", "symbol").distinct()
@@ -106,11 +111,12 @@ def record_outcomes(
 
     def record() -> Result:
         stored = checkpoint_and_measure(
-            guarded(evaluated.select(*ledger.layout.schema.names), OUTCOME_RULES),
+            evaluated.select(*dict.fromkeys([*ledger.layout.schema.names, "reference_price"])),
             completed=F.expr("count_if(status = 'COMPLETED')"),
             pending=F.expr("count_if(status = 'PENDING')"),
         )
-        written = ledger.append(ledger.unrecorded(outcomes.completed(stored.rows)))
-        return Result(stored.rows.drop("evaluation_year"), findings, {**stored.measures, "recorded": written["rows"]})
+        sound = guarded(stored.rows, OUTCOME_RULES).select(*ledger.layout.schema.names)
+        written = ledger.append_unrecorded(sound.where("status = 'COMPLETED'"))
+        return Result(sound.drop("evaluation_year"), findings, {**stored.measures, "recorded": written["rows"]})
 
     return side_by_side(warehouse.spark, record, lambda: record_findings(warehouse, run, ledger_name, findings))[0]

@@ -1,10 +1,8 @@
-"""Looking after a warehouse: retiring old table states and auditing what the reports say."""
+"""Auditing what a warehouse's reports say."""
 
-from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.momentum import outcomes
 from barloom.momentum.ranking_backtest import RankingBacktest
@@ -15,42 +13,8 @@ from barloom.plans import reports
 from barloom.plans.run import Source, side_by_side
 from barloom.prices import coverage
 from barloom.quality.invariants import RESULT_RULES, count_violations
-from barloom.schemas import FLAG, INSTANT, TEXT, schema
-from barloom.sources.datasets import local_rows, read_or_empty
-from barloom.sources.folders import Folder
-from barloom.sources.tables import Load, Table
 from barloom.sources.warehouse import Warehouse
 
-_VERDICTS = schema(load=TEXT, written_at=INSTANT, verdict=TEXT, removable=FLAG)
-
-
-def expire_snapshots(table: Table, keep_for: timedelta = timedelta(days=1), now: datetime | None = None) -> DataFrame:
-    """Expire the table's states older than ``keep_for``, never the current one, and list every load in its folder.
-
-    A load is CURRENT, RETAINED for reading a recent state, EXPIRED, or an ORPHAN: left by a write that never
-    committed and too old to be still running. Nothing reads the last two kinds, so they are ``removable``. The
-    removal itself is left to whoever owns the storage.
-    """
-    cutoff = (now or datetime.now(UTC)) - keep_for
-    expired, current, committed = set(table.expire(cutoff)), set(table.live_loads()), set(table.loads())
-
-    def describe(load: Load) -> dict:
-        if load in committed:
-            verdict = "CURRENT" if load in current else "EXPIRED" if load in expired else "RETAINED"
-        else:
-            verdict = "ORPHAN" if load.written_at < cutoff else "UNCOMMITTED"
-        removable = verdict in ("EXPIRED", "ORPHAN")
-        return {"load": load.name, "written_at": load.written_at, "verdict": verdict, "removable": removable}
-
-    folders = [name for name in Folder(table.spark, table.path).names() if name.startswith("load=")]
-    verdicts = local_rows(table.spark, [describe(Load(name.removeprefix("load="))) for name in folders], _VERDICTS)
-    sizes = (
-        read_or_empty(table.spark, table.path, schema(table.layout.schema, load=TEXT))
-        .groupBy("load")
-        .agg(F.count("*").alias("row_count"))
-    )
-    return verdicts.join(sizes, "load", "left").fillna({"row_count": 0})
-
 
 def audit_results(warehouse: Warehouse, transactions: Source, allowlists: Source, plan: RankingBacktest) -> DataFrame:
     """Compute the main reports as of the plan's evaluation date and count the rows that break each of their rules."""
@@ -60,9 +24,11 @@ def audit_results(warehouse: Warehouse, transactions: Source, allowlists: Source
     builders = {
         "ranking": lambda: reports.rank_market(prices, as_of).rows,
         "outcomes": lambda: evaluated,
+        "backtest": lambda: reports.backtest_momentum(prices, plan.start, plan.end).rows,
         "action_summary": lambda: outcomes.summarise_ranking_actions(evaluated),
         "bucket_summary": lambda: outcomes.summarise_ranking_buckets(evaluated),
         "ranking_backtest": lambda: reports.backtest_rankings(prices, allowlists, plan).rows,
+        "ranking_backtest_summary": lambda: reports.backtest_rankings(prices, allowlists, plan, summarise=True).rows,
         "valuation": lambda: reports.portfolio_value(transactions, prices, as_of).rows,
         "coverage": lambda: coverage.coverage(prices),
         "freshness": lambda: coverage.freshness(prices, as_of),

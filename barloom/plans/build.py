@@ -13,10 +13,11 @@ from barloom.ingest.headers import refuse_drift
 from barloom.operators.columns import enforce_schema, with_constants
 from barloom.plans.config import BronzeConfig, JobConfig
 from barloom.plans.gates import check_and_quarantine
-from barloom.plans.run import Result, Run
+from barloom.plans.run import Result, Run, record_findings
 from barloom.plans.tracking import audited
 from barloom.quality import actions
 from barloom.quality.checks import UniqueCheck, checks_from_config
+from barloom.sources.csv_files import RawFiles
 from barloom.sources.layouts import LINEAGE
 from barloom.sources.tables import Table
 from barloom.sources.warehouse import Warehouse
@@ -35,9 +36,14 @@ class TableBuild:
     output: Table
     counts: dict[str, Any]
 
-    def admit_files(self, raw: DataFrame, file_path: Column, header: Iterable[str], config: BronzeConfig) -> None:
-        """Stop unless there are enough files and rows and, if headers are strict, each file has just this one."""
-        files, rows = raw.agg(F.count_distinct(file_path), F.count("*")).first()
+    def admit_files(self, found: RawFiles, file_path: Column, header: Iterable[str], config: BronzeConfig) -> None:
+        """Stop unless there are enough files and rows and, if headers are strict, each file has just this one.
+
+        Files that gave no rows are recorded as findings.
+        """
+        record_findings(self.warehouse, self.run, config.job_name, found.with_passed_over())
+        raw = with_constants(found.rows, row_count=1) if found.files is None else found.files.where("problem IS NULL")
+        files, rows = raw.agg(F.count_distinct(file_path), F.coalesce(F.sum("row_count"), F.lit(0))).first()
         self.counts.update(files_read=files, rows_read=rows, rows_after_filter=rows)
         if files < config.min_files or rows < config.min_rows:
             needed = f"{config.min_files} and {config.min_rows}"
@@ -47,18 +53,21 @@ class TableBuild:
 
     def read(self, table: str, like: str) -> DataFrame:
         """An input table without the lineage of the run that wrote it."""
-        rows = self.warehouse.read(table, like).drop(*LINEAGE.names)
-        self.counts["rows_read"] = self.counts.get("rows_read", 0) + rows.count()
-        return rows
+        return self.warehouse.read(table, like).drop(*LINEAGE.names)
 
     def checked(self, rows: DataFrame, order: Sequence[str], unique_anyway: Sequence[str] = ()) -> DataFrame:
         """Run the configured checks and act on them: quarantine first, then stop or clean.
 
         Cleaning keeps a key's first row by ``order``. It is skipped for the key that the job makes ``unique_anyway``.
+        If the rows read are not counted yet, they are these, and a check that covers them all gives their number.
         """
         checks = checks_from_config(self.config.checks)
         results = check_and_quarantine(self.warehouse, self.run, self.config.output_table, rows, checks)
         self.counts.update(checks_run=len(results), checks_failed=sum(result.status == "FAIL" for result in results))
+        if "rows_read" not in self.counts:
+            whole = {check.name for check in checks if check.covers_all_rows}
+            counted = [result.row_count for result in results if result.check_name in whole]
+            self.counts["rows_read"] = counted[0] if counted else rows.count()
         if self.config.enforce_checks:
             actions.stop_on_failure(results)
         other_keys = [c for c in checks if isinstance(c, UniqueCheck) and set(c.columns) != set(unique_anyway)]
@@ -66,23 +75,30 @@ class TableBuild:
 
     def publish(self, rows: DataFrame) -> Result:
         """Add this run's lineage, check the schema and replace the table. Without rows the table stays as it is."""
-        stamped = with_constants(
-            rows,
-            loaded_at=self.run.started_at,
-            execution_date=self.run.execution_date,
-            run_id=self.run.run_id,
-            job_name=self.config.job_name,
-            process_id=self.run.process_id,
-            job_version=self.config.job_version,
-            is_backfill=self.run.is_backfill,
-        )
+        stamped = with_lineage(rows, self.run, self.config)
         enforce_schema(stamped.drop(COPIES), self.output.layout.schema, what=self.config.output_table)
         kept = {"rows_after_filter": F.coalesce(F.sum(COPIES), F.lit(0))} if COPIES in rows.columns else {}
-        written = self.output.replace(stamped, max_trade_date=F.max("trade_date"), **kept)
+        # Making rows unique scatters every year over all tasks.
+        arranged = self.output.by_partition(stamped) if kept else stamped
+        written = self.output.replace(arranged, max_trade_date=F.max("trade_date"), **kept)
         self.counts.update(rows_written=written.pop("rows"), **written)
         return Result(self.output.read(), counts=self.counts)
 
 
+def with_lineage(rows: DataFrame, run: Run, config: JobConfig) -> DataFrame:
+    """Add the columns that tell which run of which job wrote the rows."""
+    return with_constants(
+        rows,
+        loaded_at=run.started_at,
+        execution_date=run.execution_date,
+        run_id=run.run_id,
+        job_name=config.job_name,
+        process_id=run.process_id,
+        job_version=config.job_version,
+        is_backfill=run.is_backfill,
+    )
+
+
 @contextmanager
 def table_build(warehouse: Warehouse, run: Run, config: JobConfig, like: str) -> Iterator[TableBuild]:
     """Begin the audited build of a table that is laid out ``like`` a standard one, whose name starts with its layer."""

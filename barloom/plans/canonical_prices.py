@@ -8,35 +8,68 @@ from barloom.ingest import exchange, lines, uploads
 from barloom.operators.checkpoints import checkpoint_and_measure
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
-from barloom.plans.run import Result, Run, Source, quarantine_lines, raw_files, raw_rows, record_findings, side_by_side
+from barloom.operators.keys import union_all
+from barloom.plans.run import (
+    Result,
+    Run,
+    Source,
+    quarantine_lines,
+    raw_files,
+    raw_rows,
+    readable_files,
+    record_findings,
+    side_by_side,
+)
 from barloom.plans.tracking import tracked
 from barloom.prices.closes import MAIN_PRICES, PriceDataset
 from barloom.prices.versions import apply_corrections
 from barloom.schemas import CANONICAL_BASIS, CURRENCY
-from barloom.sources.csv_files import read_exchange_files, read_upload_files
+from barloom.sources.csv_files import (
+    VERSION,
+    RawFiles,
+    list_files,
+    open_exchange_files,
+    read_exchange_files,
+    read_upload_files,
+)
 from barloom.sources.warehouse import Warehouse
 
 STAGING_JOB = "stage_exchange"
+_LISTED = [*exchange.FILE, "location", *VERSION]
+_IS_NEW = "outcome = 'STAGED' AND is_stored IS NULL"
+# An unchanged file takes a session over when the file that stood for it has changed.
+_IS_PROMOTED = f"{_IS_NEW} AND is_open IS NULL"
 
 
-def stage_exchange(warehouse: Warehouse, run: Run, source: Source, dataset: PriceDataset = MAIN_PRICES) -> Result:
+def stage_exchange(
+    warehouse: Warehouse, run: Run, source: Source, dataset: PriceDataset = MAIN_PRICES, keep_staged: bool = False
+) -> Result:
     """Stage one sound file per feed and session into ``staged_prices``. Returns the outcome of every file.
 
-    A file replaces what it, or another file, staged for its session before. One whose content is already stored is
-    not written again, so a daily run over the whole source folder writes just the new sessions.
+    A file replaces what it, or another file, staged for its session before, unless ``keep_staged``. A file that is sent
+    again and now fails is reported and leaves its last good prices in place.
+
+    Of a folder, only new and changed files are opened. The others are judged and counted by their stored profiles, so a
+    daily run over the whole archive costs as much as the day's files.
     """
     with tracked(warehouse, run, STAGING_JOB, dataset.version) as counts:
-        found = raw_files(warehouse.spark, source, read_exchange_files)
+        found, known = _changed_files(warehouse, source, dataset)
         raw, stored = lines.with_source_hash(found.rows), staged_sessions(warehouse, dataset)
-        classified = exchange.file_outcomes(exchange.file_profiles(raw, found.rowless), stored)
+        profiles = with_constants(exchange.file_profiles(raw, found.rowless), is_open=True)
+        if known is not None:
+            profiles = union_all(profiles.join(found.files.select(*_LISTED), exchange.FILE), known)
+        classified = exchange.file_outcomes(profiles, stored, keep_staged)
         outcomes = checkpoint_and_measure(
             classified.join(with_constants(stored, is_stored=True), stored.columns, "left"),
             max_trade_date=F.max("trade_date"),
+            files_opened=F.count("is_open"),
+            promoted=F.count_if(F.expr(_IS_PROMOTED)),
             **exchange.staging_counts(),
         )
-        is_new = "outcome = 'STAGED' AND is_stored IS NULL"
+        if outcomes.measures.pop("promoted"):
+            raw = raw.unionByName(open_exchange_files(outcomes.rows.where(_IS_PROMOTED).select(*_LISTED)).rows)
         bars = with_constants(
-            exchange.validated_equities(raw.join(outcomes.lookup.where(is_new), exchange.FILE, "left_semi")),
+            exchange.validated_equities(raw.join(outcomes.lookup.where(_IS_NEW), exchange.FILE, "left_semi")),
             exchange=dataset.exchange,
             currency=CURRENCY,
             price_basis=CANONICAL_BASIS,
@@ -47,15 +80,27 @@ def stage_exchange(warehouse: Warehouse, run: Run, source: Source, dataset: Pric
         )
 
         def store() -> None:
-            # Sessions are noted after their prices. A stop in between only makes the next run write the prices again.
+            # Files are noted after their prices. A stop in between only makes the next run write the prices again.
+            files = with_constants(outcomes.rows, dataset_version=dataset.version)
             warehouse.table("staged_prices").upsert(bars.withColumn("trade_year", F.year("trade_date")))
-            sessions = with_constants(outcomes.rows.where(is_new), dataset_version=dataset.version)
-            warehouse.table("staged_sessions").upsert(sessions)
+            warehouse.table("staged_sessions").upsert(files.where(_IS_NEW))
+            if known is not None:
+                warehouse.table("exchange_file_profiles").upsert(files.where("is_open"))
 
         findings = _passed_over(outcomes.rows)
         side_by_side(warehouse.spark, store, lambda: record_findings(warehouse, run, STAGING_JOB, findings))
         counts.update(outcomes.measures)
-        return Result(outcomes.rows.drop("digest", "is_stored"), findings, counts)
+        described = ("trade_date", "equity_rows", "rejected_rows", "staged_file", "outcome")
+        return Result(outcomes.rows.select(*exchange.FILE, *described), findings, counts)
+
+
+def _changed_files(warehouse: Warehouse, source: Source, dataset: PriceDataset) -> tuple[RawFiles, DataFrame | None]:
+    """The files that have to be read and, for a folder, the stored profiles of all others."""
+    if not isinstance(source, str):
+        return raw_files(warehouse.spark, source, read_exchange_files), None
+    listed, unchanged = list_files(warehouse.spark, source, by_feed=True), [*exchange.FILE, *VERSION]
+    profiles = warehouse.read("exchange_file_profiles").where(F.col("dataset_version") == dataset.version)
+    return open_exchange_files(listed.join(profiles, unchanged, "left_anti")), listed.join(profiles, unchanged)
 
 
 def staged_sessions(warehouse: Warehouse, dataset: PriceDataset) -> DataFrame:
@@ -73,13 +118,13 @@ def load_uploads(warehouse: Warehouse, run: Run, source: Source, strict: bool =
 
     In strict mode a refused file stops the run before anything is stored.
     """
-    raw = raw_rows(warehouse.spark, source, read_upload_files)
-    _, bad_lines = uploads.split_rows(raw)
+    found = readable_files(warehouse.spark, source, read_upload_files)
+    _, bad_lines = uploads.split_rows(found.rows)
     refused = checkpoint_and_measure(lines.first_bad_lines(bad_lines, "upload_file"), files_refused=F.count("*"))
-    findings = lines.refusals(refused.rows, "upload_file")
+    findings = found.with_passed_over(lines.refusals(refused.rows, "upload_file"))
     if strict:
         stop_on_findings(findings)
-    accepted = uploads.validated_rows(raw.join(refused.lookup, "upload_file", "left_anti"))
+    accepted = uploads.validated_rows(found.rows.join(refused.lookup, "upload_file", "left_anti"))
     table = warehouse.table("uploaded_prices")
     written, _ = side_by_side(
         warehouse.spark,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.days import utc_year
 from barloom.monitoring import runs
 from barloom.monitoring.metrics import metric_rows
+from barloom.operators.checkpoints import checkpoint
 from barloom.operators.keys import find_one, join_by_key, last_per_key
 from barloom.plans.run import Result
 from barloom.sources.warehouse import Warehouse
@@ -16,16 +17,20 @@ from barloom.sources.warehouse import Warehouse
 def _logged(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Add the events that are new to the log, and return the whole log, in which no event is repeated."""
     log = warehouse.table("run_events")
-    log.append(log.unrecorded(events.distinct()))
+    log.append_unrecorded(events.distinct())
     return log.read()
 
 
+def _sharing(log: DataFrame, events: DataFrame, column: str) -> DataFrame:
+    return join_by_key(log, events.select(column).distinct(), [column], "left_semi")
+
+
 def apply_run_events(warehouse: Warehouse, events: DataFrame) -> Result:
     """Upsert into ``run_states`` the state of every run that the events concern.
 
     States are taken from the log and not from the batch, so late and repeated events do no harm.
     """
-    concerned = join_by_key(_logged(warehouse, events), events.select("run_id").distinct(), ["run_id"], "left_semi")
+    concerned = _sharing(_logged(warehouse, events), events, "run_id")
     states = last_per_key(concerned, ["run_id"], runs.WRITE_ORDER, write_count=F.count("*"))
     table = warehouse.table("run_states")
     written = table.upsert(states.withColumn("started_year", utc_year("started_at")))
@@ -40,7 +45,10 @@ def find_run(warehouse: Warehouse, run_id: str) -> Row | None:
 def update_high_water_marks(warehouse: Warehouse, events: DataFrame) -> Result:
     """Upsert into ``job_state`` the marks that the events change. A mark falls if its run is revoked."""
     log, table = _logged(warehouse, events), warehouse.table("job_state")
-    marks = log.select("job_name").distinct().join(runs.high_water_marks(runs.current_states(log)), "job_name", "left")
+    # A run may change its job's name, so the jobs and runs concerned are found through the log.
+    jobs = checkpoint(_sharing(log, events, "run_id").select("job_name").distinct())
+    their_runs = _sharing(log, log.join(jobs, "job_name", "left_semi"), "run_id")
+    marks = jobs.join(runs.high_water_marks(runs.current_states(their_runs)), "job_name", "left")
     written = table.upsert(marks.subtract(table.read()))
     return Result(table.read().where("high_water_mark IS NOT NULL"), counts={"jobs_changed": written["rows"]})
 
@@ -54,5 +62,5 @@ def high_water_mark(warehouse: Warehouse, job_name: str) -> date | None:
 def append_metrics(warehouse: Warehouse, events: DataFrame) -> Result:
     """Append to ``metrics`` the events that it lacks, each once. Returns the batch as rows of that table."""
     table, rows = warehouse.table("metrics"), metric_rows(events.distinct())
-    written = table.append(table.clustered(table.unrecorded(rows), "metric_id"))
-    return Result(rows, counts={"rows_written": written["rows"]})
+    written = table.append(table.by_partition(table.unrecorded(rows)))
+    return Result(rows.select(*table.layout.schema.names), counts={"rows_written": written["rows"]})

@@ -4,10 +4,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from barloom.ingest import universes
+from barloom.momentum.rotation import Rotation, summarise_curves
 from barloom.momentum.strategy import BASELINE, MomentumStrategy
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import with_constants
-from barloom.plans.run import Result, Run
+from barloom.plans.reports import allowlists_or_market
+from barloom.plans.run import Result, Run, Source, record_findings, side_by_side
 from barloom.prices.closes import MAIN_PRICES, PriceDataset, closes
 from barloom.research.features import time_series_features
 from barloom.research.models import Fit
@@ -22,7 +25,7 @@ def build_feature_table(
     features = checkpoint(time_series_features(closes(dataset.bars(prices))))
     features = with_constants(features, feature_version=feature_version)
     table = warehouse.table("price_features")
-    return Result(features, counts={"rows_written": table.upsert(table.clustered(features, "symbol"))["rows"]})
+    return Result(features, counts={"rows_written": table.upsert(table.by_partition(features))["rows"]})
 
 
 def record_strategy_returns(
@@ -40,6 +43,36 @@ def record_strategy_returns(
     return Result(results)
 
 
+def record_rotation(
+    warehouse: Warehouse,
+    run: Run,
+    allowlists: Source | None,
+    prices: DataFrame,
+    plan: Rotation = Rotation(),
+    dataset: PriceDataset = MAIN_PRICES,
+) -> Result:
+    """Backtest the rotation in each universe, or in the whole market, and return the equity curves.
+
+    They are kept in ``rotation_curves`` and their measures in ``rotation_results``. Invalid universes are findings.
+    """
+    raw = allowlists_or_market(allowlists, dataset.bars(prices), "market")
+    curves = checkpoint(plan.curves(closes(dataset.bars(prices)), universes.members(raw)))
+    setup = {name: getattr(plan, name) for name in ("portfolio_size", "step", "cost_rate")} | {
+        "strategy_name": plan.strategy.name,
+        "strategy_version": plan.strategy.version,
+        "dataset_version": dataset.version,
+        "run_id": run.run_id,
+    }
+    findings = universes.skipped_universes(raw)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table("rotation_curves").upsert(with_constants(curves, **setup)),
+        lambda: warehouse.table("rotation_results").upsert(with_constants(summarise_curves(curves), **setup)),
+        lambda: record_findings(warehouse, run, "record_rotation", findings),
+    )
+    return Result(curves, findings)
+
+
 def record_model(warehouse: Warehouse, run: Run, fit: Fit, dataset_version: str) -> Result:
     """Keep a fitted model's parameters and metrics in ``models``, and return the rows that it produced."""
     stamp = {"dataset_version": dataset_version, "run_id": run.run_id, "trained_at": run.started_at}

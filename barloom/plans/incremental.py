@@ -9,7 +9,7 @@ from barloom.ingest import exchange, lines
 from barloom.operators.columns import with_constants
 from barloom.operators.keys import find_one, last_per_key
 from barloom.plans.run import Result, Run, Source, quarantine_lines, raw_rows, side_by_side
-from barloom.sources.csv_files import read_exchange_files
+from barloom.sources.csv_files import list_files, open_exchange_files, read_exchange_files
 from barloom.sources.warehouse import Warehouse
 
 _JOB = "load_new_exchange_files"
@@ -27,9 +27,7 @@ def load_new_exchange_files(
     ``run_no`` is noted on each bar as its ``first_run`` and ``last_run``.
     """
     table = warehouse.table(_TABLE)
-    arrived = _past_mark(warehouse, raw_rows(warehouse.spark, source, read_exchange_files))
-    if received_before is not None:
-        arrived = arrived.where(F.col("received_at") < received_before)
+    arrived = _arrived(warehouse, source, received_before)
     validated = exchange.validated_rows(arrived).withColumn("series", F.upper("series"))
     arrival = ["received_at", *exchange.LINE]
     bars = (
@@ -48,7 +46,13 @@ def load_new_exchange_files(
     return Result(table.read(), counts={"rows_written": written["rows"], "rejected_rows": rejected})
 
 
-def _past_mark(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def _arrived(warehouse: Warehouse, source: Source, received_before: datetime | None) -> DataFrame:
+    """The rows received after the mark. Earlier files of a folder are not opened."""
     marks = warehouse.read("arrival_marks").select("table_name", F.unix_micros("received_up_to").alias("micros"))
-    mark = find_one(marks, table_name=_TABLE)
-    return raw if mark is None else raw.where(F.col("received_at") > F.timestamp_micros(F.lit(mark.micros)))
+    mark, received = find_one(marks, table_name=_TABLE), F.col("received_at")
+    is_due = F.lit(True) if mark is None else received > F.timestamp_micros(F.lit(mark.micros))
+    if received_before is not None:
+        is_due &= received < received_before
+    if isinstance(source, str):
+        source = open_exchange_files(list_files(warehouse.spark, source, by_feed=True).where(is_due))
+    return raw_rows(warehouse.spark, source, read_exchange_files).where(is_due)

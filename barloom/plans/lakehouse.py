@@ -5,25 +5,29 @@ run again.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.errors import EmptyInputError
 from barloom.functions.fields import without_suffix
 from barloom.ingest import exchange, headers, history
 from barloom.operators.columns import with_constants
+from barloom.operators.findings import as_findings
 from barloom.operators.keys import first_per_key, union_all
 from barloom.plans.build import COPIES, table_build
 from barloom.plans.config import DEFAULTS, BronzeConfig, LakehouseConfig, MergeConfig, SilverConfig
-from barloom.plans.run import Result, Run, Source, raw_rows, side_by_side
+from barloom.plans.run import Result, Run, Source, readable_files, side_by_side
 from barloom.plans.tracking import latest_audits
 from barloom.sources.csv_files import read_exchange_files, read_history_files
 from barloom.sources.layouts import LAKEHOUSE, LINEAGE
-from barloom.sources.warehouse import Warehouse
+from barloom.sources.warehouse import PRICE_VIEW, Warehouse
 
 HISTORY_KEY = ["symbol", "trade_date"]
 EXCHANGE_KEY = ["trade_date", "symbol", "series"]
+PRICE_TABLES = ("bronze_history", "bronze_exchange", "silver_history", "silver_exchange", "silver_equity", PRICE_VIEW)
 
 
 def bronze_history_rows(raw: DataFrame, config: BronzeConfig = DEFAULTS.bronze_history) -> DataFrame:
@@ -66,9 +70,9 @@ def load_bronze_history(
 ) -> Result:
     """Replace the bronze history table with the vendor's files."""
     with table_build(warehouse, run, config, "bronze_history") as build:
-        raw = raw_rows(warehouse.spark, source, read_history_files)
-        build.admit_files(raw, F.col("source_file"), headers.HISTORY, config)
-        return build.publish(build.checked(bronze_history_rows(raw, config), history.LINE))
+        found = readable_files(warehouse.spark, source, read_history_files)
+        build.admit_files(found, F.col("source_file"), headers.HISTORY, config)
+        return build.publish(build.checked(bronze_history_rows(found.rows, config), history.LINE))
 
 
 def load_bronze_exchange(
@@ -76,9 +80,9 @@ def load_bronze_exchange(
 ) -> Result:
     """Replace the bronze exchange table with the exchange's files."""
     with table_build(warehouse, run, config, "bronze_exchange") as build:
-        raw = raw_rows(warehouse.spark, source, read_exchange_files)
-        build.admit_files(raw, exchange.file_path(), headers.EXCHANGE, config)
-        return build.publish(build.checked(bronze_exchange_rows(raw, config), exchange.LINE))
+        found = readable_files(warehouse.spark, source, read_exchange_files)
+        build.admit_files(found, exchange.file_path(), headers.EXCHANGE, config)
+        return build.publish(build.checked(bronze_exchange_rows(found.rows, config), exchange.LINE))
 
 
 def build_silver_history(warehouse: Warehouse, run: Run, config: SilverConfig = DEFAULTS.silver_history) -> Result:
@@ -100,27 +104,52 @@ def merge_equity(warehouse: Warehouse, run: Run, config: MergeConfig = DEFAULTS.
     with table_build(warehouse, run, config, "silver_equity") as build:
         vendor = build.read(config.history_table, "silver_history")
         official = build.read(config.exchange_table, "silver_exchange")
+        # Parquet footers answer this without reading a column.
+        build.counts["rows_read"] = vendor.select().union(official.select()).count()
         return build.publish(build.checked(equity_rows(vendor, official), HISTORY_KEY, HISTORY_KEY))
 
 
 def rebuild(
     warehouse: Warehouse, run: Run, history_source: Source, exchange_source: Source, config: LakehouseConfig = DEFAULTS
 ) -> Result:
-    """Create missing tables and run all five jobs, each after those that it reads. Returns their audit entries."""
+    """Create missing tables and run all five jobs, each after those that it reads. Returns their audit entries.
+
+    A source without rows fails its own load, which is audited, and the later jobs go on with the table as it was.
+    """
 
     def from_vendor() -> None:
-        load_bronze_history(warehouse, run, history_source, config.bronze_history)
+        with suppress(EmptyInputError):
+            load_bronze_history(warehouse, run, history_source, config.bronze_history)
         build_silver_history(warehouse, run, config.silver_history)
 
     def from_exchange() -> None:
-        load_bronze_exchange(warehouse, run, exchange_source, config.bronze_exchange)
+        with suppress(EmptyInputError):
+            load_bronze_exchange(warehouse, run, exchange_source, config.bronze_exchange)
         build_silver_exchange(warehouse, run, config.silver_exchange)
 
     warehouse.create_tables(LAKEHOUSE)
     side_by_side(warehouse.spark, from_vendor, from_exchange)
     merge_equity(warehouse, run, config.equity_merge)
     entries = latest_audits(warehouse).where(F.col("run_id") == run.run_id)
-    return Result(entries.select("job_name", "rows_read", "rows_after_filter", "rows_written", "max_trade_date"))
+    counts = ["rows_read", "rows_after_filter", "rows_written"]
+    failed = as_findings(entries.where("status = 'FAILED'"), "FAILED_JOB", F.col("job_name"), F.col("error_message"))
+    return Result(entries.fillna(0, counts).select("job_name", *counts, "max_trade_date"), failed)
+
+
+def publish_prices(warehouse: Warehouse, prices: DataFrame) -> Result:
+    """Replace the table ``daily_prices``, in which SQL users find the canonical prices of all sources together."""
+    table = warehouse.table(PRICE_VIEW, like="published_prices")
+    written = table.replace(prices.withColumn("trade_year", F.year("trade_date")))
+    return Result(table.read(), counts={"rows_written": written["rows"]})
+
+
+def profile_years(spark: SparkSession, database: str, tables: Sequence[str] = PRICE_TABLES) -> DataFrame:
+    """Rows, symbols and dates in every year's partition of some catalog tables."""
+    profile = """
+        SELECT '{table}' AS table_name, trade_year, count(*) AS row_count, count(DISTINCT symbol) AS symbol_count,
+            min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date
+        FROM {database}.{table} GROUP BY trade_year"""
+    return spark.sql(" UNION ALL ".join(profile.format(database=database, table=table) for table in tables))
 
 
 def _with_origin(typed: DataFrame, config: BronzeConfig) -> DataFrame:

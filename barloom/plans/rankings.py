@@ -14,11 +14,12 @@ from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings, stop_on_findings
 from barloom.operators.keys import join_by_key, union_all
+from barloom.operators.ordered import ranked
 from barloom.plans.advice import record_outcomes, repeated_dates_behind
 from barloom.plans.reports import allowlists_or_market
 from barloom.plans.run import Result, Run, Source, record_findings, side_by_side
 from barloom.prices.closes import MAIN_PRICES, MAX_PRICE_AGE_DAYS, PriceDataset, closes
-from barloom.quality.invariants import LEDGER_RULES, guarded
+from barloom.quality.invariants import LEDGER_RULES, OUTCOME_RULES, guarded
 from barloom.sources.warehouse import Warehouse
 
 
@@ -104,3 +105,15 @@ def evaluate_rankings(
     )
     evaluated = with_constants(outcomes.evaluate_rankings(runs, candidates, prices, as_of), evaluation_year=as_of.year)
     return record_outcomes(warehouse, run, "ranking_evaluations", evaluated, findings, strict)
+
+
+def recorded_outcomes(warehouse: Warehouse, ranking_run_id: str | None = None) -> DataFrame:
+    """The completed outcomes in the ledger, of one ranking or of all, in rank order and numbered by ``list_position``.
+
+    An unknown id has none. A damaged record is an error.
+    """
+    stored = warehouse.read("ranking_evaluations").where("status = 'COMPLETED'")
+    if ranking_run_id is not None:
+        stored = stored.where(F.col(RUN) == ranking_run_id)
+    listed = ranked(guarded(stored, OUTCOME_RULES), [RUN], ["rank_no"]).withColumnRenamed("position", "list_position")
+    return listed.drop("group_size", "evaluation_year").orderBy(RUN, "rank_no")

@@ -10,8 +10,9 @@ from barloom.momentum import backtest
 from barloom.momentum.ranking import eligible_signals, rank_signals
 from barloom.momentum.ranking_backtest import RankingBacktest
 from barloom.momentum.strategy import BASELINE, MomentumStrategy
+from barloom.operators.checkpoints import checkpoint
 from barloom.operators.columns import with_constants
-from barloom.plans.run import Result, Source, raw_rows, report
+from barloom.plans.run import Result, Source, raw_rows, readable_files, report
 from barloom.portfolio.positions import oversells, positions
 from barloom.portfolio.valuation import unvalued, value_holdings
 from barloom.prices.closes import MAIN_PRICES, MAX_PRICE_AGE_DAYS, PriceDataset, closes, repeated_dates
@@ -75,10 +76,11 @@ def portfolio_positions(
     spark: SparkSession, transactions: Source, dataset: PriceDataset = MAIN_PRICES, strict: bool = False
 ) -> Result:
     """The open and oversold positions in transaction files. Refused files and oversells are findings."""
-    accepted, refused = trades.trades_of_accepted_files(raw_rows(spark, transactions, read_trade_files))
-    held = with_constants(positions(accepted), exchange=dataset.exchange)
+    found = readable_files(spark, transactions, read_trade_files)
+    accepted, refused = trades.trades_of_accepted_files(found.rows)
+    held = with_constants(checkpoint(positions(accepted)), exchange=dataset.exchange)
     columns = ("account_id", "exchange", "symbol", "status", "quantity", "trade_count", "first_oversell_id")
-    return report(held.select(*columns), refused.union(oversells(held)), strict)
+    return report(held.select(*columns), found.with_passed_over(refused.union(oversells(held))), strict)
 
 
 def portfolio_value(

@@ -20,8 +20,8 @@ from barloom.sources.csv_files import RawFiles
 from barloom.sources.tables import in_few_files
 from barloom.sources.warehouse import Warehouse
 
-Source = DataFrame | str
-"""A raw dataset, or the path of the CSV files to make one from."""
+Source = DataFrame | RawFiles | str
+"""A raw dataset, files that have been read, or the path of the CSV files to read."""
 
 FileReader = Callable[[SparkSession, str], RawFiles]
 
@@ -59,17 +59,25 @@ def report(rows: DataFrame, findings: DataFrame, strict: bool) -> Result:
 
 def raw_files(spark: SparkSession, source: Source, read_files: FileReader) -> RawFiles:
     """The files that ``source`` holds or names, for a job that reports a broken file and goes on."""
-    return read_files(spark, source) if isinstance(source, str) else RawFiles(source)
+    if isinstance(source, DataFrame):
+        return RawFiles(source)
+    return read_files(spark, source) if isinstance(source, str) else source
+
+
+def readable_files(spark: SparkSession, source: Source, read_files: FileReader) -> RawFiles:
+    """As ``raw_files``, but a file that cannot be read stops the job."""
+    return raw_files(spark, source, read_files).refusing("UNREADABLE")
 
 
 def raw_rows(spark: SparkSession, source: Source, read_files: FileReader) -> DataFrame:
-    """The raw dataset that ``source`` is or names. A file that cannot be read stops the job."""
-    return raw_files(spark, source, read_files).rows_unless("UNREADABLE")
+    """The rows of ``readable_files``."""
+    return readable_files(spark, source, read_files).rows
 
 
-def record_findings(warehouse: Warehouse, run: Run, job_name: str, findings: DataFrame) -> None:
+def record_findings(warehouse: Warehouse, run: Run, job_name: str, findings: DataFrame | None) -> None:
     """Keep a run's findings in the ``findings`` table."""
-    warehouse.table("findings").upsert(in_few_files(with_constants(findings, job_name=job_name, run_id=run.run_id)))
+    if findings is not None:
+        warehouse.table("findings").upsert(in_few_files(with_constants(findings, job_name=job_name, run_id=run.run_id)))
 
 
 def quarantine_lines(warehouse: Warehouse, run: Run, job_name: str, rejected: DataFrame, file_path: Column) -> int:

@@ -1,5 +1,7 @@
 """Jobs on the vendor's history. Its price basis is unknown, so none of it ever enters the canonical prices."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,8 @@ def stage_history(
 ) -> Result:
     """Stage the valid rows and quarantine the others. A bad file stops no other.
 
-    A file staged again replaces its earlier rows, unless it now has no valid row at all. In strict mode a bad file or
-    a rejected row stops the run before anything is staged.
+    A file staged again replaces its earlier rows, even by none; one that now fails whole leaves them. In strict mode a
+    bad file or a rejected row stops the run before anything is staged.
     """
     with tracked(warehouse, run, _STAGING_JOB, dataset_version) as counts:
         found = raw_files(warehouse.spark, source, read_history_files)
@@ -68,9 +70,10 @@ def stage_history(
             ingested_at=run.started_at,
         )
         table = warehouse.table("staged_history")
+        processed = with_constants(files.lookup.where(~F.expr(history.FILE_FAILED)), dataset_version=dataset_version)
         staged, rejected, _ = side_by_side(
             warehouse.spark,
-            lambda: table.upsert(bars, max_trade_date=F.max("trade_date")),
+            lambda: table.upsert(bars, processed, max_trade_date=F.max("trade_date")),
             lambda: _quarantine(warehouse, run, validated, dataset_version),
             lambda: record_findings(warehouse, run, _STAGING_JOB, failed),
         )
@@ -78,11 +81,25 @@ def stage_history(
         return Result(table.read(), failed, counts)
 
 
+def backfill_history(warehouse: Warehouse, run: Run, path: str, dataset_version: str = HISTORY_VERSION) -> Result:
+    """Stage a folder and account for all of it: a row per record, STAGED or REJECTED, and one per FILE_FAILED."""
+    found, of_run = read_history_files(warehouse.spark, path), F.col("run_id") == run.run_id
+    staged = stage_history(warehouse, run, found, dataset_version)
+    failed = found.files.join(staged.findings, F.col("source_file") == F.col("subject"), "left_semi")
+    parts = {
+        "STAGED": staged.rows.where(of_run),
+        "REJECTED": warehouse.read("rejected_history").where(of_run),
+        "FILE_FAILED": with_constants(failed, line_number=F.lit(1).cast("long")),
+    }
+    traced = union_all(*[with_constants(rows, outcome=outcome) for outcome, rows in parts.items()])
+    return replace(staged, rows=traced.select(*history.LINE, "outcome", "trade_date", *history.NUMBER_CASTS, "source_hash"))
+
+
 def quarantine_history(
     warehouse: Warehouse, run: Run, source: Source, dataset_version: str = HISTORY_VERSION, strict: bool = False
 ) -> Result:
     """Quarantine the invalid rows without staging anything. In strict mode the first of them stops the run instead."""
-    raw = raw_rows(warehouse.spark, source, read_history_files)
+    raw = lines.with_source_hash(raw_rows(warehouse.spark, source, read_history_files))
     validated = history.validated_rows(history.in_processed_files(raw))
     if strict:
         stop_on_findings(_first_rejections(validated))
@@ -109,7 +126,8 @@ def _quarantine(warehouse: Warehouse, run: Run, validated: DataFrame, dataset_ve
 def _with_rowless(verdicts: DataFrame, found: RawFiles) -> DataFrame:
     if found.rowless is None:
         return verdicts
-    return union_all(verdicts, found.rowless.withColumnRenamed("problem", "status"))
+    status = "if(problem = 'NOT_CSV', 'BAD_NAME', problem) AS status"
+    return union_all(verdicts, found.rowless.selectExpr("source_file", status))
 
 
 def _failed_files(verdicts: DataFrame) -> DataFrame:

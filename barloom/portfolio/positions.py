@@ -13,7 +13,7 @@ from barloom.operators.ordered import OrderedGroups, Total, running_product, run
 def positions(trades: Trades) -> DataFrame:
     """The positions that are OPEN, and those that are OVERSOLD: at some point more was sold than held."""
     changes = trades.rows.select(*POSITION, *TRADE_ORDER, signed_quantity().alias("change"))
-    in_order = OrderedGroups.of(changes, POSITION, TRADE_ORDER, trades.keys.select(*POSITION))
+    in_order = OrderedGroups.slicing(changes, POSITION, TRADE_ORDER, trades.large_positions())
     first_oversell = F.min(F.when(F.col("held") < 0, F.struct(*TRADE_ORDER)))["transaction_id"]
     return (
         in_order.with_totals(held=running_sum("change"))
@@ -43,11 +43,11 @@ def average_costs(trades: Trades) -> DataFrame:
         paid=F.when(is_buy, value + F.col("fees")).otherwise(0.0),
         received=F.when(~is_buy, value - F.col("fees")).otherwise(0.0),
     )
-    newest_first = OrderedGroups.of(
+    newest_first = OrderedGroups.slicing(
         trades.rows.select(*POSITION, *TRADE_ORDER, *flows),
         POSITION,
         [F.desc(name) for name in TRADE_ORDER],
-        trades.keys.select(*POSITION),
+        trades.large_positions(),
     )
     held_before = F.col("final") - F.col("since")
     held_after = held_before + F.col("change")

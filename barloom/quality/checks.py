@@ -33,6 +33,11 @@ class Check:
         require(self.severity in SEVERITY_POLICY, f"{self.name}: unknown severity {self.severity}")
         require({self.on_warn, self.on_fail} <= set(ACTIONS), f"{self.name}: actions must be among {ACTIONS}")
 
+    @property
+    def covers_all_rows(self) -> bool:
+        """Whether the check looks at every row."""
+        return True
+
     def action_for(self, status: str) -> str:
         """The stronger of what the severity demands and what is configured."""
         if status == "PASS":
@@ -54,6 +59,11 @@ class RowCheck(Check):
         require(0 < self.sample_percent <= 100, f"{self.name}: sample_percent must be above 0 and at most 100")
         require("CLEAN" not in (self.on_warn, self.on_fail), f"{self.name}: only a uniqueness check can CLEAN")
 
+    @property
+    def covers_all_rows(self) -> bool:
+        """Whether there is neither a row condition nor a sample."""
+        return self.where == "true" and self.sample_percent == 100
+
     @property
     def condition(self) -> str:
         """SQL that is true exactly for the affected rows."""

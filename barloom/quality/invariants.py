@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.rules import first_match
+from barloom.momentum.strategy import BASELINE
 from barloom.operators.keys import union_all
 
 Rules = Mapping[str, str]
@@ -31,6 +32,9 @@ LEDGER_RULES: dict[str, Rules] = {
 
 OUTCOME_RULES: Rules = {
     "outcome_fields": "(status = 'COMPLETED') = (future_price_date IS NOT NULL AND future_close_price IS NOT NULL)",
+    "enough_observations": f"(status = 'COMPLETED') = (future_observations_found >= {BASELINE.horizon})",
+    # Only a return too large for its column may be missing.
+    "has_return": "(status = 'COMPLETED') = (forward_return IS NOT NULL) OR future_close_price >= 1e12 * reference_price",
     "future_date_order": "future_price_date IS NULL OR future_price_date <= evaluation_as_of_date",
     "positive_future_price": "future_close_price IS NULL OR future_close_price > 0",
 }
@@ -43,6 +47,11 @@ _HIT_RATE = {
 RESULT_RULES: dict[str, Rules] = {
     "ranking": {**_SIGNAL, "rank_from_one": "rank_no >= 1"},
     "outcomes": {**OUTCOME_RULES, "future_after_signal": "future_price_date IS NULL OR future_price_date > price_date"},
+    "backtest": {
+        **{name: rule for name, rule in _SIGNAL.items() if name != "price_date_order"},
+        "future_after_signal": "future_price_date > as_of_date",
+        "positive_future_price": "future_close_price > 0",
+    },
     "action_summary": {**_HIT_RATE, "counts": "coalesce(directional_correct_count, 0) <= completed_count"},
     "bucket_summary": {
         "rank_order": "rank_start <= rank_end",
@@ -52,6 +61,14 @@ RESULT_RULES: dict[str, Rules] = {
         "spread": "abs(top_average_forward_return - bottom_average_forward_return - rank_spread)"
         " <= 1e-9 * (1 + abs(top_average_forward_return))"
     },
+    "ranking_backtest_summary": {
+        "date_counts": "positive_rank_spread_count <= completed_ranking_date_count"
+        " AND completed_ranking_date_count <= attempted_ranking_date_count",
+        "spreads_need_dates": "if(completed_ranking_date_count > 0, average_rank_spread + median_rank_spread IS NOT NULL,"
+        " coalesce(average_rank_spread, median_rank_spread) IS NULL)",
+        "hit_rate_fits_counts": "rank_spread_hit_rate"
+        " <=> try_divide(positive_rank_spread_count, completed_ranking_date_count)",
+    },
     "valuation": {
         "positive_quantity": "quantity > 0",
         "value_needs_price": "if(status = 'VALUED', market_value > 0, market_value IS NULL)",

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.momentum.ranking_backtest import RankingBacktest
+from barloom.plans.run import Result, Run, record_findings
 from barloom.prices.closes import PriceDataset, closes
 from barloom.sources.datasets import read_input
+from barloom.sources.warehouse import Warehouse
 
 MARKET = PriceDataset("MAIN", "eod-v1")
 LAST_SESSION = date(2026, 1, 20)
@@ -28,3 +30,9 @@ def market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One close per symbol and date of the main exchange's current version."""
     return closes(market_bars(spark, data_dir))
+
+
+def reported(job_name: str, result: Result) -> DataFrame:
+    """The rows of a report, once its findings are stored in a scratch warehouse."""
+    record_findings(Warehouse.scratch(result.rows.sparkSession), Run(), job_name, result.findings)
+    return result.rows

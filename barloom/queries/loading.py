@@ -5,12 +5,16 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.errors import QualityGateError
-from barloom.ingest import history
-from barloom.operators.checkpoints import checkpoint
+from barloom.errors import EmptyInputError, QualityGateError
+from barloom.ingest import exchange, history
+from barloom.operators.checkpoints import lookup_table
+from barloom.operators.columns import named
+from barloom.operators.keys import union_all
 from barloom.plans import canonical_prices, lakehouse, vendor_history
-from barloom.plans.config import DEFAULTS
+from barloom.plans.build import with_lineage
+from barloom.plans.config import DEFAULTS, SilverConfig
 from barloom.plans.incremental import load_new_exchange_files
 from barloom.plans.refresh import run_daily_refresh
 from barloom.plans.run import Run, side_by_side
@@ -25,76 +29,97 @@ log = logging.getLogger(__name__)
 REFRESH_DATE = date(2024, 1, 12)
 FIRST_INCREMENT_END = datetime(2023, 12, 1, tzinfo=UTC)
 CORRECTED_VERSION = "eod-v1.1"
+FIRST_STAGING_END = datetime(2023, 12, 2, tzinfo=UTC)
 
-# A query answers an empty table with no rows, where a scheduled load would stop.
-_BRONZE_HISTORY = replace(DEFAULTS.bronze_history, min_files=0, min_rows=0)
-_BRONZE_EXCHANGE = replace(DEFAULTS.bronze_exchange, min_files=0, min_rows=0)
+_REPORTING_ONLY = replace(
+    DEFAULTS,
+    silver_history=replace(DEFAULTS.silver_history, enforce_checks=False),
+    silver_exchange=replace(DEFAULTS.silver_exchange, enforce_checks=False),
+)
 
 
 def _data_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*[name for name in LAYOUTS[table].schema.names if name not in LINEAGE.names])
 
 
+def _with_bronze(warehouse: Warehouse, data_dir: str, source: str) -> Warehouse:
+    """Run a source's bronze load. Without input it is audited as FAILED and leaves the table empty."""
+    load = {"history": lakehouse.load_bronze_history, "exchange": lakehouse.load_bronze_exchange}[source]
+    try:
+        load(warehouse, Run(), read_input(warehouse.spark, data_dir, f"{source}_rows"))
+    except EmptyInputError as error:
+        log.warning("bronze %s was not loaded: %s", source, error)
+    return warehouse
+
+
 def bronze_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the vendor's history, typed, as the bronze table holds it."""
-    raw = read_input(spark, data_dir, "history_rows")
-    loaded = lakehouse.load_bronze_history(Warehouse.scratch(spark), Run(), raw, _BRONZE_HISTORY)
-    return _data_columns(loaded.rows, "bronze_history")
+    warehouse = _with_bronze(Warehouse.scratch(spark), data_dir, "history")
+    return _data_columns(warehouse.read("bronze_history"), "bronze_history")
 
 
 def bronze_exchange_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the exchange's files, typed, as the bronze table holds it."""
-    raw = read_input(spark, data_dir, "exchange_rows")
-    loaded = lakehouse.load_bronze_exchange(Warehouse.scratch(spark), Run(), raw, _BRONZE_EXCHANGE)
-    return _data_columns(loaded.rows, "bronze_exchange")
+    warehouse = _with_bronze(Warehouse.scratch(spark), data_dir, "exchange")
+    return _data_columns(warehouse.read("bronze_exchange"), "bronze_exchange")
 
 
 def silver_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vendor bar per symbol and date before the cutover: as published, or as a failed check kept it back."""
-    bronze = lakehouse.bronze_history_rows(read_input(spark, data_dir, "history_rows"))
+    warehouse = _with_bronze(Warehouse.scratch(spark), data_dir, "history")
     try:
-        silver = lakehouse.build_silver_history(Warehouse.scratch(spark).reading(bronze_history=bronze), Run()).rows
+        silver = lakehouse.build_silver_history(warehouse, Run()).rows
     except QualityGateError as error:
         log.warning("silver history was not published: %s", error)
-        silver = lakehouse.silver_history_rows(bronze)
+        silver = lakehouse.silver_history_rows(warehouse.read("bronze_history"))
     return _data_columns(silver, "silver_history").drop(*history.LINE)
 
 
 def silver_exchange_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per date, symbol and series from the cutover on: as published, or as a failed check kept it back."""
-    bronze = lakehouse.bronze_exchange_rows(read_input(spark, data_dir, "exchange_rows"))
+    warehouse = _with_bronze(Warehouse.scratch(spark), data_dir, "exchange")
     try:
-        silver = lakehouse.build_silver_exchange(Warehouse.scratch(spark).reading(bronze_exchange=bronze), Run()).rows
+        silver = lakehouse.build_silver_exchange(warehouse, Run()).rows
     except QualityGateError as error:
         log.warning("silver exchange was not published: %s", error)
-        silver = lakehouse.silver_exchange_rows(bronze)
+        silver = lakehouse.silver_exchange_rows(warehouse.read("bronze_exchange"))
     return _data_columns(silver, "silver_exchange")
 
 
 def silver_equity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One continuous equity price table: the vendor's bars before the cutover and the exchange's from then on."""
+    warehouse, run = Warehouse.scratch(spark), Run()
     vendor = lakehouse.bronze_history_rows(read_input(spark, data_dir, "history_rows"))
     official = lakehouse.bronze_exchange_rows(read_input(spark, data_dir, "exchange_rows"))
-    silver_history, silver_exchange = side_by_side(
+
+    def store(rows: DataFrame, config: SilverConfig) -> None:
+        warehouse.table(config.output_table).replace(with_lineage(rows, run, config))
+
+    side_by_side(
         spark,
-        lambda: checkpoint(lakehouse.silver_history_rows(vendor)),
-        lambda: checkpoint(lakehouse.silver_exchange_rows(official)),
+        lambda: store(lakehouse.silver_history_rows(vendor), DEFAULTS.silver_history),
+        lambda: store(lakehouse.silver_exchange_rows(official), DEFAULTS.silver_exchange),
     )
-    warehouse = Warehouse.scratch(spark).reading(silver_history=silver_history, silver_exchange=silver_exchange)
     return _data_columns(lakehouse.merge_equity(warehouse, Run()).rows, "silver_equity")
 
 
 def lakehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited counts of all five bronze and silver jobs, run with checks that report but do not block."""
-    config = replace(
-        DEFAULTS,
-        bronze_history=_BRONZE_HISTORY,
-        bronze_exchange=_BRONZE_EXCHANGE,
-        silver_history=replace(DEFAULTS.silver_history, enforce_checks=False),
-        silver_exchange=replace(DEFAULTS.silver_exchange, enforce_checks=False),
-    )
     vendor, official = read_input(spark, data_dir, "history_rows"), read_input(spark, data_dir, "exchange_rows")
-    return lakehouse.rebuild(Warehouse.scratch(spark), Run(), vendor, official, config).rows
+    return lakehouse.rebuild(Warehouse.scratch(spark), Run(), vendor, official, _REPORTING_ONLY).rows
+
+
+def lakehouse_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL finds in each year of the six price tables in the catalog, after a load and a reload."""
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    vendor, official = read_input(spark, data_dir, "history_rows"), read_input(spark, data_dir, "exchange_rows")
+    for _ in ("load", "reload"):
+        side_by_side(
+            spark,
+            lambda: lakehouse.rebuild(warehouse, Run(), vendor, official, _REPORTING_ONLY),
+            lambda: lakehouse.publish_prices(warehouse, stored_prices(spark, data_dir)),
+        )
+    return lakehouse.profile_years(spark, warehouse.database)
 
 
 def canonical_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +144,7 @@ def history_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined rows of the vendor's well-formed files, with their reasons and raw content."""
     raw = read_input(spark, data_dir, "history_rows")
     rejected = vendor_history.quarantine_history(Warehouse.scratch(spark), Run(), raw).rows
-    return rejected.drop("run_id", "dataset_version", "rejected_at")
+    return rejected.drop("source_hash", "run_id", "dataset_version", "rejected_at")
 
 
 def exchange_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +155,20 @@ def exchange_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("staged_prices").select("feed", "exchange", "symbol", "trade_date", *OHLCV, *described_by)
 
 
+def exchange_restaging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical prices after two staging runs in which a stored session always wins, with the files passed over."""
+    warehouse, raw = Warehouse.scratch(spark), read_input(spark, data_dir, "exchange_rows")
+    outcomes = [
+        canonical_prices.stage_exchange(warehouse, Run(str(run_no)), arrivals, MARKET, keep_staged=True).rows
+        for run_no, arrivals in enumerate(exchange.split_by_arrival(raw, FIRST_STAGING_END), 1)
+    ]
+    session, outcome = ["feed", "trade_date"], F.col("outcome")
+    counts = {"copies_skipped": F.count_if(outcome == "DUPLICATE"), "conflicts_refused": F.count_if(outcome == "CONFLICT")}
+    rivals = lookup_table(union_all(*outcomes).groupBy(*session).agg(*named(**counts)))
+    staged = warehouse.read("staged_prices").withColumn("staged_run", F.col("run_id").cast("int"))
+    return staged.join(rivals, session).select("feed", "symbol", "trade_date", *OHLCV, "source_file", "staged_run", *counts)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: what a refresh staged, how fresh and clean that is, and the verdict."""
     raw = read_input(spark, data_dir, "exchange_rows")

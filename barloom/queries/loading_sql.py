@@ -66,6 +66,23 @@ silver AS (SELECT series FROM silver_exchange UNION ALL SELECT 'EQ' FROM silver_
 {_audit("silver_exchange", "daily", "late", "silver_exchange")} UNION ALL
 {_audit("equity_merge", "silver", "silver WHERE series = 'EQ'", "merged")}"""
 
+_CATALOG = {
+    "bronze_history": "history",
+    "bronze_exchange": "daily",
+    "silver_history": "silver_history",
+    "silver_exchange": "silver_exchange",
+    "silver_equity": "merged",
+    "daily_prices": "daily_prices",
+}
+_CATALOG_ROWS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, symbol, trade_date FROM {rows}" for table, rows in _CATALOG.items()
+)
+
+LAKEHOUSE_CATALOG_TABLES = f"""WITH {_SILVER}
+SELECT table_name, {_YEAR}, count(*) AS row_count, count(DISTINCT symbol) AS symbol_count,
+    min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date
+FROM ({_CATALOG_ROWS}) GROUP BY ALL"""
+
 CANONICAL_CSV_LOAD = f"""WITH {UPLOADS}
 SELECT * EXCLUDE (flaw), {_YEAR} FROM uploads WHERE upload_file IN (
     SELECT upload_file FROM uploads GROUP BY upload_file
@@ -106,6 +123,21 @@ SELECT feed, 'MAIN' AS exchange, symbol, trade_date, {OHLC}, volume_qty, 'INR' A
     source_file, 'eod-v1' AS dataset_version, {_YEAR}
 FROM equities JOIN staged_files USING (feed, source_file)"""
 
+EXCHANGE_RESTAGING = f"""WITH {EXCHANGE_FILES},
+runs AS (
+    SELECT feed, source_file,
+        CASE WHEN min(received_at) < TIMESTAMPTZ '2023-12-02 00:00:00+00' THEN 1 ELSE 2 END AS staged_run
+    FROM exchange_rows GROUP BY feed, source_file
+), winners AS (
+    SELECT feed, source_file, staged_run, count(*) OVER (PARTITION BY feed, first_date, content) - 1 AS copies_skipped,
+        count(*) OVER (PARTITION BY feed, first_date) - 1 AS rivals
+    FROM file_contents JOIN runs USING (feed, source_file) WHERE defect IS NULL
+    QUALIFY row_number() OVER (PARTITION BY feed, first_date ORDER BY staged_run, source_file) = 1
+)
+SELECT feed, symbol, trade_date, {OHLC}, volume_qty, source_file, staged_run, copies_skipped,
+    rivals - copies_skipped AS conflicts_refused
+FROM equities JOIN winners USING (feed, source_file)"""
+
 DAILY_REFRESH = f"""WITH {EXCHANGE_FILES},
 feeds AS (
     SELECT feed, count(*) AS files_discovered,

@@ -7,7 +7,7 @@ from barloom.momentum import backtest, outcomes, ranking
 from barloom.momentum.recommendations import advise
 from barloom.momentum.snapshots import RUN
 from barloom.momentum.strategy import BASELINE, SIGNAL
-from barloom.plans import advice, rankings, reports
+from barloom.plans import advice, experiments, rankings, reports
 from barloom.plans.run import Run
 from barloom.queries.common import (
     LAST_SESSION,
@@ -15,6 +15,7 @@ from barloom.queries.common import (
     RESEARCH_START,
     ROLLING_BACKTEST,
     market_closes,
+    reported,
     stored_prices,
 )
 from barloom.sources.datasets import read_input
@@ -23,7 +24,8 @@ from barloom.sources.warehouse import Warehouse
 
 def momentum_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market ranked by momentum at the last session, without young and stale symbols."""
-    return reports.rank_market(stored_prices(spark, data_dir), LAST_SESSION).rows.drop("ranked_count")
+    ranked = reports.rank_market(stored_prices(spark, data_dir), LAST_SESSION)
+    return reported("rank_market", ranked).drop("ranked_count")
 
 
 def momentum_leaders_laggards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def momentum_leaders_laggards(spark: SparkSession, data_dir: str) -> DataFrame:
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal and realised return of every symbol at every session of the research period."""
     observed = reports.backtest_momentum(stored_prices(spark, data_dir), RESEARCH_START, RESEARCH_END)
-    return observed.rows.drop("step_observations")
+    return reported("backtest_momentum", observed).drop("step_observations")
 
 
 def momentum_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,12 @@ def ranking_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.backtest_rankings(stored_prices(spark, data_dir), allowlists, ROLLING_BACKTEST, summarise=True).rows
 
 
+def momentum_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per universe, the daily equity after costs of holding its ten strongest symbols, chosen every 20 sessions."""
+    allowlists, prices = read_input(spark, data_dir, "universe_rows"), stored_prices(spark, data_dir)
+    return experiments.record_rotation(Warehouse.scratch(spark), Run(), allowlists, prices).rows
+
+
 def recommendation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice that each account would have got for each symbol on the days on which it traded it."""
     raw = read_input(spark, data_dir, "portfolio_trades")
@@ -102,6 +110,19 @@ def recommendation_outcome_summary(spark: SparkSession, data_dir: str) -> DataFr
     return outcomes.summarise_recommendations(outcomes.evaluate_recommendations(recommendations, prices, LAST_SESSION))
 
 
+def recommendation_outcome_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes that two successive evaluations have recorded, each with its recommendation, oldest first."""
+    warehouse, recommendations = Warehouse.scratch(spark), read_input(spark, data_dir, "recommendations")
+    for as_of in (RESEARCH_END, LAST_SESSION):
+        advice.evaluate_recommendations(warehouse, Run(), recommendations, stored_prices(spark, data_dir), as_of)
+    advised = ("recommendation_id", "account_id", "strategy_name", "strategy_version", "action", "symbol", "as_of_date")
+    return (
+        advice.recorded_outcomes(warehouse, recommendations)
+        .select(*advised, "evaluation_as_of_date", "future_price_date", "forward_return")
+        .orderBy("future_price_date", "recommendation_id")
+    )
+
+
 def ranking_snapshot_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each universe's ranking at the last session, as it is recorded in the ledgers."""
     allowlists, prices = read_input(spark, data_dir, "universe_rows"), stored_prices(spark, data_dir)
@@ -121,6 +142,16 @@ def ranking_snapshot_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluated.rows.select(RUN, "rank_no", "symbol", "action", "price_date", "reference_price", *outcomes.OUTCOME)
 
 
+def ranking_outcome_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes that two successive evaluations have recorded for each stored ranking, in rank order."""
+    warehouse = Warehouse.scratch(spark)
+    for as_of in (RESEARCH_END, LAST_SESSION):
+        rankings.evaluate_rankings(warehouse, Run(), *_stored_rankings(spark, data_dir), as_of)
+    candidate = ("exchange", "symbol", "action", "price_date", "reference_price", "input_dataset_version")
+    outcome = ("evaluation_as_of_date", "future_price_date", "future_close_price", "forward_return")
+    return rankings.recorded_outcomes(warehouse).select(RUN, "rank_no", "list_position", *candidate, *outcome)
+
+
 def ranking_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and hit rate of each stored ranking's completed candidates by action."""
     runs, candidates, prices = _stored_rankings(spark, data_dir)

@@ -142,6 +142,14 @@ SELECT strategy_name, strategy_version, action, count(*) AS completed_count, {_M
     count(*) FILTER {CORRECT} AS directional_correct_count, {_HIT_RATE}
 FROM followed WHERE reference_price > 0 AND status = 'COMPLETED' GROUP BY strategy_name, strategy_version, action"""
 
+_FIRST_EVALUATION = """CASE WHEN {} <= DATE '2025-12-31' THEN DATE '2025-12-31' ELSE DATE '2026-01-20' END
+    AS evaluation_as_of_date"""
+
+RECOMMENDATION_OUTCOME_LEDGER = f"""WITH {_FOLLOWED_RECOMMENDATIONS}
+SELECT recommendation_id, account_id, strategy_name, strategy_version, action, symbol, as_of_date,
+    {_FIRST_EVALUATION.format("future_price_date")}, future_price_date, forward_return
+FROM followed WHERE reference_price > 0 AND status = 'COMPLETED'"""
+
 _FOLLOWED_CANDIDATES = f"""{CLOSES},
 candidates AS (
     SELECT * FROM ranking_candidates WHERE reference_price > 0 AND ranking_run_id IN (
@@ -152,6 +160,14 @@ candidates AS (
 RANKING_SNAPSHOT_EVALUATE = f"""WITH {_FOLLOWED_CANDIDATES}
 SELECT ranking_run_id, rank_no, symbol, action, price_date, reference_price, {_OUTCOME} FROM followed"""
 
+RANKING_OUTCOME_LEDGER = f"""WITH {_FOLLOWED_CANDIDATES}
+SELECT ranking_run_id, rank_no, row_number() OVER (PARTITION BY ranking_run_id ORDER BY rank_no) AS list_position,
+    exchange, symbol, action, price_date, reference_price, input_dataset_version,
+    {_FIRST_EVALUATION.format("greatest(future_price_date, run_date)")},
+    future_price_date, future_close_price, forward_return
+FROM followed JOIN (SELECT ranking_run_id, as_of_date AS run_date FROM ranking_runs) USING (ranking_run_id)
+WHERE status = 'COMPLETED'"""
+
 RANKING_ACTION_SUMMARY = f"""WITH {_FOLLOWED_CANDIDATES}
 SELECT ranking_run_id, action, count(*) AS completed_count, {_MEAN}, {_MEDIAN},
     CASE WHEN action IN ('BUY', 'SELL') THEN count(*) FILTER {CORRECT} END AS directional_correct_count, {_HIT_RATE}

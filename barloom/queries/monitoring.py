@@ -30,10 +30,10 @@ def job_watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_event_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every metric event once, as it is appended to the metrics table."""
-    appended = control.append_metrics(Warehouse.scratch(spark), read_input(spark, data_dir, "metric_events")).rows
-    metric = ("metric_id", "ts", "event_date", "metric_name", "metric_type", "metric_value")
-    return appended.selectExpr(*metric, "job_tag AS job_name", "table_name", "layer", "tags")
+    """Every metric event once, as the metrics table holds it."""
+    warehouse = Warehouse.scratch(spark)
+    control.append_metrics(warehouse, read_input(spark, data_dir, "metric_events"))
+    return warehouse.read("metrics")
 
 
 def refresh_latest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.ingest.trades import Trades, distinct_trades
 from barloom.plans import reports
 from barloom.portfolio import execution, performance, positions, valuation
-from barloom.queries.common import LAST_SESSION, market_bars, market_closes, stored_prices
+from barloom.queries.common import LAST_SESSION, market_bars, market_closes, reported, stored_prices
 from barloom.sources.datasets import read_input
 
 
@@ -15,13 +15,15 @@ def _trades(spark: SparkSession, data_dir: str) -> Trades:
 
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and the oversold positions in the transaction files that have no bad line."""
-    return reports.portfolio_positions(spark, read_input(spark, data_dir, "portfolio_trades")).rows
+    transactions = read_input(spark, data_dir, "portfolio_trades")
+    return reported("portfolio_positions", reports.portfolio_positions(spark, transactions))
 
 
 def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open position at its latest close, unless that is stale or missing."""
     transactions = read_input(spark, data_dir, "portfolio_trades")
-    return reports.portfolio_value(transactions, stored_prices(spark, data_dir), LAST_SESSION).rows
+    valued = reports.portfolio_value(transactions, stored_prices(spark, data_dir), LAST_SESSION)
+    return reported("portfolio_value", valued)
 
 
 def portfolio_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:

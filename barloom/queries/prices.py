@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.ingest import exchange, history, universes
 from barloom.momentum.strategy import BASELINE
 from barloom.plans.vendor_history import build_adjusted_history
-from barloom.prices import anomalies, closes, coverage, versions
+from barloom.prices import anomalies, closes, continuity, coverage, versions
 from barloom.prices.point_in_time import audit_recommendations
 from barloom.queries.common import LAST_SESSION, MARKET, RESEARCH_END, market_bars, stored_prices
 from barloom.sources.datasets import read_input, register_price_folder
@@ -88,3 +88,13 @@ def corporate_action_adjustment(spark: SparkSession, data_dir: str) -> DataFrame
     """The vendor's closes adjusted for splits and dividends, and their total-return index."""
     adjusted = build_adjusted_history(Warehouse.scratch(spark), read_input(spark, data_dir, "history_rows"))
     return adjusted.rows.drop("price_basis", "trade_year")
+
+
+def previous_close_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exchange bar's stated previous close against the close of the bar before it."""
+    return continuity.close_continuity(read_input(spark, data_dir, "exchange_rows"))
+
+
+def feed_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed against the trading calendar: which sessions came on time, late, broken or not at all."""
+    return continuity.delivery_calendar(read_input(spark, data_dir, "exchange_rows"))

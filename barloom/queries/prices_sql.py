@@ -1,6 +1,6 @@
 """What the price queries must return, in DuckDB SQL."""
 
-from barloom.queries.common_sql import EXCHANGE, HISTORY, LAST_STORED_FIRST, MEMBERS, OHLC, PRICES, each
+from barloom.queries.common_sql import EXCHANGE, EXCHANGE_FILES, HISTORY, LAST_STORED_FIRST, MEMBERS, OHLC, PRICES, each
 
 PRICE_DATASET_QUERY = f"""WITH {MEMBERS}
 SELECT exchange, dataset_version, symbol, trade_date, close_price, year(trade_date)::INT AS trade_year
@@ -128,3 +128,36 @@ SELECT symbol, trade_date, close_price,
     price / coalesce(product(factor) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjusted_close,
     price / first(price) OVER w * product(factor) OVER w / first(factor) OVER w AS total_return_index
 FROM factors WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)"""
+
+PREVIOUS_CLOSE_CONTINUITY = f"""WITH {EXCHANGE},
+bars AS (
+    SELECT upper(symbol) AS symbol, upper(series) AS series, trade_date, prev_close, close_price
+    FROM daily WHERE is_sound AND series IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY upper(symbol), upper(series), trade_date ORDER BY feed, source_file, line_number) = 1
+), paired AS (
+    SELECT *, lag(trade_date) OVER listing AS prior_date, lag(close_price) OVER listing AS prior_close
+    FROM bars WINDOW listing AS (PARTITION BY symbol, series ORDER BY trade_date)
+), counted AS (
+    SELECT *, CASE WHEN prior_date IS NOT NULL THEN (
+        SELECT count(*) FROM (SELECT DISTINCT trade_date AS session FROM bars)
+        WHERE session > prior_date AND session < trade_date) END AS missed_sessions
+    FROM paired
+)
+SELECT *, prev_close::DOUBLE / prior_close::DOUBLE AS close_ratio,
+    CASE WHEN prior_date IS NULL THEN 'FIRST' WHEN missed_sessions > 0 THEN 'MISSED_SESSION'
+        WHEN prev_close IS NULL THEN 'NO_PREV_CLOSE' WHEN prev_close = prior_close THEN 'CONTINUOUS'
+        ELSE 'PRICE_BREAK' END AS verdict
+FROM counted"""
+
+FEED_DELIVERY_CALENDAR = f"""WITH {EXCHANGE_FILES},
+delivered AS (
+    SELECT feed, first_date AS trade_date, min(received_at) AS delivered_at,
+        greatest((make_timestamp(epoch_us(delivered_at)) + INTERVAL 330 MINUTE)::DATE - first_date, 0)::INT AS days_late
+    FROM file_contents JOIN exchange_rows USING (feed, source_file) WHERE defect IS NULL GROUP BY feed, first_date
+)
+SELECT feed, trade_date, CASE WHEN days_late = 0 THEN 'ON_TIME' WHEN days_late > 0 THEN 'LATE'
+    WHEN was_tried THEN 'BAD' ELSE 'MISSING' END AS status, delivered_at, days_late
+FROM (SELECT * FROM (SELECT DISTINCT feed FROM exchange_rows), (SELECT DISTINCT trade_date FROM delivered))
+LEFT JOIN delivered USING (feed, trade_date)
+LEFT JOIN (SELECT DISTINCT feed, trade_date, true AS was_tried FROM equities) USING (feed, trade_date)"""

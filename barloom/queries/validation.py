@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barloom.ingest import exchange, headers, history, trades, universes, uploads
 from barloom.momentum.snapshots import check_integrity
 from barloom.plans import gates
+from barloom.plans.audits import audit_results
 from barloom.plans.run import Run
-from barloom.plans.upkeep import audit_results
 from barloom.quality import suites
 from barloom.quality.actions import affected_rows
 from barloom.quality.checks import Check, checks_from_config

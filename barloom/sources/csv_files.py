@@ -1,61 +1,111 @@
-"""Folders of CSV files, plain or gzipped, as raw datasets: one row per line, every field still text.
+"""Folders of CSV files, plain or gzipped, as raw datasets: one row per record, every field still text.
 
-Spark's CSV reader assumes one header for all files and forgets line numbers. Here each file's own header places its
-fields, a column that a file lacks is null, and every row can be traced to its line and to its file's SHA-256.
-A quoted field may hold commas but not line breaks.
+Spark's CSV reader assumes one header for all files, forgets line numbers, hides some names and cannot hash a file. So
+executors list the folder and stream each file once, whatever its size. A file's own header places its fields, a column
+that it lacks is null, and every row can be traced to its line and to its file's SHA-256. Cells beyond the header are
+kept as ``surplus_cells``, which makes the line malformed. No file is passed over without a word.
+
+Listing and opening are separate steps, so that a job can leave the files that it knows unopened.
 """
 
-import gzip
-import io
-import zlib
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom import schemas
-from barloom.errors import EmptyInputError
-from barloom.functions.rules import first_match
+from barloom.errors import EmptyInputError, InvalidDataError
 from barloom.ingest import headers
-from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
+from barloom.operators.checkpoints import checkpoint_and_measure, shuffle_partitions, written_out
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings, stop_on_findings
-from barloom.operators.keys import repeated_keys
-from barloom.sources.datasets import named_values
+from barloom.sources.file_streams import ENTRIES, files_below, first_entries, read_records, record_columns
 from barloom.sources.folders import Folder
 
-_CSV_NAMES = "*.{csv,CSV,csv.gz,CSV.gz}"
+log = logging.getLogger(__name__)
+
+VERSION = ["size", "received_at"]
+"""A file that is listed with the same values again is taken to be unchanged."""
 
-# Hashing needs a file in one piece. A larger one is still read in full, but its ``source_hash`` is null.
-_MAX_HASHED_BYTES = 512 * 1024 * 1024
+_FROM_FILES = ("source_hash", "surplus_cells")
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The ``rows`` of some files, and each file that gave none with its ``problem``: EMPTY or UNREADABLE."""
+    """The ``rows`` of some files and, if they were read from storage, a row about each of the ``files``.
 
-    rows: DataFrame
-    rowless: DataFrame | None = None
+    That has the file's listing, its ``header_line``, ``source_hash`` and ``row_count``, and a ``problem`` if it gave no
+    rows: NOT_CSV by its name, EMPTY, or UNREADABLE as an archive or as CSV.
+    """
 
-    def rows_unless(self, *problems: str) -> DataFrame:
-        """The rows, for a job that must not go on if a file has one of these problems."""
-        if self.rowless is not None:
-            fatal = self.rowless.where(F.col("problem").isin(*problems))
-            stop_on_findings(as_findings(fatal, "REFUSED_FILE", F.col("source_file"), F.col("problem")))
-        return self.rows
+    rows: DataFrame
+    files: DataFrame | None = None
+
+    @property
+    def rowless(self) -> DataFrame | None:
+        """The name and ``problem`` of each file that gave no rows."""
+        if self.files is None:
+            return None
+        return self.files.where("problem IS NOT NULL").select(*_identity(self.files), "problem")
+
+    def with_passed_over(self, findings: DataFrame | None = None) -> DataFrame | None:
+        """The findings, and one more for each file that gave no rows."""
+        if self.files is None:
+            return findings
+        skipped = as_findings(self.rowless, "SKIPPED_FILE", F.concat_ws("/", *_identity(self.files)), F.col("problem"))
+        return skipped if findings is None else findings.union(skipped)
+
+    def refusing(self, *problems: str) -> "RawFiles":
+        """The same files, for a job that must not go on if one has any of these problems. Other problems are logged."""
+        if self.files is not None:
+            by_problem = self.rowless.groupBy("problem").agg(F.count("*"), F.min("source_file"))
+            for problem, count, first in sorted(by_problem.collect()):
+                if problem in problems:
+                    raise InvalidDataError(f"REFUSED_FILE: {first}: {problem}")
+                log.warning("passed over %d files as %s, such as %s", count, problem, first)
+        return self
+
+
+def list_files(spark: SparkSession, path: str, by_feed: bool = False) -> DataFrame:
+    """Every file at or below a path, which may have wildcards: ``location``, ``source_file`` and its ``VERSION``.
+
+    A file was received when it was last modified. ``by_feed`` makes its folder's name part of its identity, as ``feed``.
+    """
+    pattern, entries = Folder(spark, path).location, from_arrow_schema(ENTRIES)
+    top = spark.range(0, 1, 1, 1).mapInArrow(lambda rows: (top for _ in rows for top in first_entries(pattern)), entries)
+    found = top.repartition(shuffle_partitions(spark)).mapInArrow(lambda rows: files_below(rows, pattern), entries)
+    steps = F.split("location", "/")
+    names = named(feed=F.element_at(steps, -2), source_file=F.element_at(steps, -1))[0 if by_feed else 1 :]
+    described = named(location=F.min("location"), size=F.min("size"), received_at=F.timestamp_micros(F.min("modified_us")))
+    listed = found.groupBy(*names).agg(*described, F.count("*").alias("namesakes"))
+    listed = checkpoint_and_measure(listed, most=F.max("namesakes"))
+    if not listed.measures["most"]:
+        raise EmptyInputError(f"no file at {path}")
+    if listed.measures["most"] > 1:
+        ambiguous = listed.rows.where("namesakes > 1")
+        stop_on_findings(as_findings(ambiguous, "AMBIGUOUS_FILE", F.col("source_file"), F.lit("two files have this name")))
+    return listed.rows.drop("namesakes")
 
 
 def read_history_files(spark: SparkSession, path: str) -> RawFiles:
     """A vendor's history, one file per symbol."""
-    files = _read(spark, path, headers.HISTORY)
-    return RawFiles(files.rows.select(*schemas.HISTORY_ROWS.names, "source_hash"), files.rowless)
+    found = _open(list_files(spark, path), headers.HISTORY)
+    return replace(found, rows=found.rows.select(*schemas.HISTORY_ROWS.names, *_FROM_FILES))
 
 
 def read_exchange_files(spark: SparkSession, path: str) -> RawFiles:
-    """The exchange's daily files. A file's ``feed`` is its folder's name; it was received when last modified."""
-    files = _read(spark, path, headers.EXCHANGE, by_feed=True)
-    return RawFiles(files.rows.select(*schemas.EXCHANGE_ROWS.names, "source_hash"), files.rowless)
+    """The exchange's daily files, one folder per feed."""
+    return open_exchange_files(list_files(spark, path, by_feed=True))
+
+
+def open_exchange_files(listed: DataFrame) -> RawFiles:
+    """Those of the exchange's files that a caller has chosen from their listing."""
+    found = _open(listed, headers.EXCHANGE)
+    return replace(found, rows=found.rows.select(*schemas.EXCHANGE_ROWS.names, *_FROM_FILES))
 
 
 def read_upload_files(spark: SparkSession, path: str) -> RawFiles:
@@ -69,110 +119,45 @@ def read_trade_files(spark: SparkSession, path: str) -> RawFiles:
 
 
 def read_universe_files(spark: SparkSession, path: str) -> RawFiles:
-    """Symbol allowlists. Each must have a ``symbol`` column and at least one line; other columns are ignored."""
-    files = _read_demanding(spark, path, "universe_file", ["symbol"], allow_extra=True)
-    return RawFiles(files.rows_unless("EMPTY", "UNREADABLE"))
+    """Symbol allowlists. Each must have a ``symbol`` column and at least one line; other columns are ignored.
+
+    A line with surplus cells has no symbol, which makes its allowlist invalid.
+    """
+    found = _read_demanding(spark, path, "universe_file", ["symbol"], allow_extra=True).refusing("EMPTY", "UNREADABLE")
+    rows = found.rows.withColumn("symbol", F.expr("if(surplus_cells IS NULL, symbol, NULL)"))
+    return RawFiles(rows.drop("surplus_cells"))
 
 
 def _read_demanding(
     spark: SparkSession, path: str, file_column: str, names: Sequence[str], allow_extra: bool = False
 ) -> RawFiles:
-    files = _read(spark, path, {name: f"field_{name}" for name in names})
-    headers.refuse_drift(files.rows, F.col("source_file"), names, allow_extra)
-    fields = [f"field_{name} AS {name}" for name in names]
-    return RawFiles(files.rows.selectExpr(f"source_file AS {file_column}", "line_number", *fields), files.rowless)
-
-
-def _read(spark: SparkSession, path: str, fields: Mapping[str, str], by_feed: bool = False) -> RawFiles:
-    identity = ["feed", "source_file"] if by_feed else ["source_file"]
-    stored = _reader(spark).format("binaryFile").load(path) if Folder(spark, path).exists() else None
-    uris = [] if stored is None else stored.inputFiles()
-    if not uris:
-        raise EmptyInputError(f"no CSV file at {path}")
-    files = checkpoint(_describe_files(stored))
-    namesakes = repeated_keys(files, identity)
-    stop_on_findings(as_findings(namesakes, "AMBIGUOUS_FILE", F.col("source_file"), F.lit("two files have this name")))
-    # A condition on the path prunes files from the scan, so a broken archive is never opened.
-    broken = [row.file_uri for row in files.where("is_broken").select("file_uri").toLocalIterator()]
-    text = _reader(spark).text(path).where(~F.col("_metadata.file_path").isin(broken))
-    # A scan reads each block of a file in order, so its row ids count the block's lines. Where blocks are cut depends
-    # on how many executors there are at the moment, so the ids are fixed before anything relies on them.
-    located = ("_metadata.file_path AS file_uri", "_metadata.file_block_start AS block")
-    lines = checkpoint(text.selectExpr(*located, "monotonically_increasing_id() AS row_id", "value"))
-    blocks = checkpoint_and_measure(_describe_blocks(lines, fields).join(files, "file_uri"), width=F.max("width"))
-    rows = _split_lines(lines.join(blocks.lookup, ["file_uri", "block"]), fields, blocks.measures["width"] or 1)
-    # A scan has no row for a file of zero bytes, so the full list has to come from the reader.
-    listed = named_values(spark, "file_uri", uris).select(*_file_names(F.col("file_uri")))
-    rowless = listed.join(blocks.rows.where("filled_so_far > 1"), identity, "left_anti").join(files, identity, "left")
-    problem = first_match({"UNREADABLE": "is_broken"}, "EMPTY")
-    return RawFiles(rows, rowless.select(*identity, problem.alias("problem")))
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
-
-
-def _describe_files(stored: DataFrame) -> DataFrame:
-    """Per file: its names, arrival and hash, and whether it ``is_broken``: gzipped, but not readable to its end."""
-
-    @F.udf("boolean", useArrow=True)
-    def fails_to_unpack(content: bytes | None) -> bool:
-        try:
-            with gzip.open(io.BytesIO(content or b"")) as archive:
-                archive.seek(0, io.SEEK_END)
-        except (OSError, EOFError, zlib.error):
-            return True
-        return False
-
-    uri = F.col("_metadata.file_path")
-    contents = stored.where(F.col("length") <= _MAX_HASHED_BYTES).select(
-        *named(
-            file_uri=uri,
-            source_hash=F.sha2("content", 256),
-            is_broken=fails_to_unpack(F.when(uri.endswith(".gz"), F.col("content"))),
-        )
-    )
-    listed = stored.select(*named(file_uri=uri, received_at=F.col("modificationTime")), *_file_names(uri))
-    return listed.join(contents, "file_uri", "left")
-
-
-def _file_names(uri: Column) -> list[Column]:
-    # In a file's URI a plus sign is itself and not a space.
-    steps = F.split(F.url_decode(F.regexp_replace(uri, r"\+", "%2B")), "/")
-    return named(feed=F.element_at(steps, -2), source_file=F.element_at(steps, -1))
-
-
-def _describe_blocks(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Per block of a file: how to turn row ids into line numbers, and where the file's header puts each field."""
-    in_file = Window.partitionBy("file_uri").orderBy("block")
-    names = headers.column_names(F.col("header_line"))
-    per_block = named(
-        first_id=F.min("row_id"),
-        size=F.count("*"),
-        filled=F.count_if(F.col("value") != ""),
-        first_line=F.min_by("value", "row_id"),
-    )
-    within_file = named(
-        line_offset=F.sum("size").over(in_file) - F.col("size") - F.col("first_id") + 1,
-        filled_so_far=F.sum("filled").over(in_file),
-        header_line=F.translate(F.first("first_line").over(in_file), '"', ""),
-    )
-    return (
-        lines.groupBy("file_uri", "block")
-        .agg(*per_block)
-        .select("file_uri", "block", *within_file)
-        .withColumn("width", F.size(names))
-        .withColumn("places", F.array(*[(F.array_position(names, name) - 1).cast("int") for name in fields]))
-    )
-
-
-def _split_lines(lines: DataFrame, fields: Mapping[str, str], width: int) -> DataFrame:
-    cells = [f"cell_{index}" for index in range(width)]
-    parsed = F.from_csv("value", ", ".join(f"{cell} string" for cell in cells), {"escape": '"'})
-    return (
-        lines.withColumn("line_number", F.col("row_id") + F.col("line_offset"))
-        .where("line_number > 1 AND value != ''")
-        .select("*", F.inline(F.array(parsed)))
-        .withColumn("cells", F.array(*cells))
-        .withColumns({name: F.get("cells", F.col("places")[index]) for index, name in enumerate(fields.values())})
-    )
+    found = _open(list_files(spark, path), {name: f"field_{name}" for name in names})
+    # Files made by hand often come from a spreadsheet, with quoted names and a byte order mark.
+    plain_header = F.translate("header_line", '"\N{ZERO WIDTH NO-BREAK SPACE}', "")
+    with_rows = found.files.where("problem IS NULL").withColumn("header_line", plain_header)
+    headers.refuse_drift(with_rows, F.col("source_file"), names, allow_extra)
+    columns = [f"source_file AS {file_column}", "line_number", *[f"field_{name} AS {name}" for name in names]]
+    return replace(found, rows=found.rows.selectExpr(*columns, "surplus_cells"))
+
+
+def _open(listed: DataFrame, fields: Mapping[str, str]) -> RawFiles:
+    """Read each file once. Its cells are kept as Parquet, so later steps read only their columns and match the hash."""
+    names, cores = list(fields), listed.sparkSession.sparkContext.defaultParallelism
+    count, size = listed.agg(F.count("*"), F.sum("size")).first()
+    dealt = listed.select("location").repartition(min(count, max(cores, size // _BYTES_PER_TASK)) if count else 1)
+
+    def read_all(batches):
+        for batch in batches:
+            for location in batch["location"].to_pylist():
+                yield from read_records(location, names)
+
+    records = written_out(dealt.mapInArrow(read_all, from_arrow_schema(record_columns(len(names)))))
+    about = records.where("line_number = 1").select("location", "header_line", "source_hash", "row_count", "problem")
+    files = checkpoint_and_measure(listed.join(about, "location"))
+    cells = [f"cell_{index} AS {name}" for index, name in enumerate(fields.values())]
+    rows = records.where("line_number > 1").selectExpr("location", "line_number", *cells, "surplus_cells")
+    return RawFiles(rows.join(files.lookup.where("problem IS NULL"), "location"), files.rows)
+
+
+def _identity(files: DataFrame) -> list[str]:
+    return [name for name in ("feed", "source_file") if name in files.columns]

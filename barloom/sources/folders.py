@@ -1,31 +1,54 @@
-"""Folders on whatever file system the session is set up for."""
+"""Folders and files, as the session sees them and as a task opens them."""
 
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from barloom.operators.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 class Folder:
-    """A path with the few file system calls that DataFrame readers and writers lack."""
+    """A path on whatever file system the session is set up for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme, which means the same on every executor."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         """Whether anything lies at the path, or matches it if it is a pattern."""
         return bool(self._fs.globStatus(self._hadoop_path))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it is absent."""
-        if not self._fs.exists(self._hadoop_path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-
     def create(self) -> None:
         """Make the folder and its parents, unless they are there."""
         if not self._fs.mkdirs(self._hadoop_path):
-            raise OSError(f"cannot create {self.path}")
+            raise OSError(f"cannot create {self.location}")
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of an absolute location, and the path within it. It needs no Spark session."""
+    scheme, _, rest = ("file", "", location) if location.startswith("/") else location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A file's bytes as they are stored."""
+    system, path = file_system(location)
+    return system.open_input_file(path)
+
+
+def create_file(location: str) -> pa.NativeFile:
+    """A stream to a file, in a folder that is made if it is absent."""
+    system, path = file_system(location)
+    system.create_dir(path.rpartition("/")[0])
+    return system.open_output_stream(path, compression=None)

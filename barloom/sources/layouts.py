@@ -1,6 +1,6 @@
 """The tables of a warehouse: their columns, partitions and keys."""
 
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from barloom import schemas
 from barloom.schemas import BAR, DATE, DOUBLE, FLAG, INSTANT, INT, LONG, PRICE, QUANTITY, SCORE, TEXT, all_of, schema
@@ -29,6 +29,16 @@ _OUTCOME = schema(
     forward_return=PRICE,
     evaluation_year=INT,
 )
+_FILE_VERSION = schema(feed=TEXT, source_file=TEXT, size=LONG, received_at=INSTANT)
+# Any text can be a job's name, but not a folder's. Every name becomes a short plain form and a hash.
+_JOB_FOLDER = "regexp_replace(left(job_name, 40), '[^A-Za-z0-9_-]', '_') || '-' || left(sha2(job_name, 256), 12)"
+
+
+def _keyed(columns: StructType, key: list[str], buckets: int, spread_by: str | None = None) -> Layout:
+    """A table of one row per key without a natural partition. An upsert rewrites only the buckets of its keys."""
+    bucket = f"string(pmod(xxhash64({spread_by or ', '.join(key)}), {buckets}))"
+    return Layout(columns, ["key_bucket"], [key], derived={"key_bucket": bucket})
+
 
 LAKEHOUSE = {
     "bronze_history": Layout(schema(_LINE, _HISTORY_BAR, _ORIGIN, LINEAGE), _BY_YEAR),
@@ -61,9 +71,10 @@ LAKEHOUSE = {
         ),
         ["job_name"],
     ),
-    "job_state": Layout(
+    "job_state": _keyed(
         schema(job_name=TEXT, last_run_id=TEXT, high_water_mark=DATE, updated_at=INSTANT, moved_back=FLAG),
-        upsert_keys=[["job_name"]],
+        ["job_name"],
+        buckets=4,
     ),
     "metrics": Layout(
         schema(
@@ -75,10 +86,10 @@ LAKEHOUSE = {
             metric_value=DOUBLE,
             **all_of(TEXT, ("job_name", "table_name", "layer")),
             tags=MapType(TEXT, TEXT),
-            job_tag=TEXT,
         ),
-        ["event_date", "job_name"],
+        ["event_date", "job_folder"],
         record_id=["event_date", "metric_id"],
+        derived={"job_folder": _JOB_FOLDER},
     ),
 }
 
@@ -104,7 +115,7 @@ STAGING = {
     "rejected_history": Layout(
         schema(
             _LINE,
-            **all_of(TEXT, ("source_symbol", "reason", "raw_row_json", "run_id", "dataset_version")),
+            **all_of(TEXT, ("source_symbol", "reason", "raw_row_json", "source_hash", "run_id", "dataset_version")),
             rejected_at=INSTANT,
         ),
         ["run_id"],
@@ -117,8 +128,26 @@ STAGING = {
     ),
     "staged_sessions": Layout(
         schema(**all_of(TEXT, ("dataset_version", "feed", "source_file", "digest")), trade_date=DATE),
-        upsert_keys=[["dataset_version", "feed", "trade_date"], ["dataset_version", "feed", "source_file"]],
+        ["dataset_version"],
+        [["dataset_version", "feed", "trade_date"], ["dataset_version", "feed", "source_file"]],
+    ),
+    "exchange_file_profiles": Layout(
+        schema(
+            _FILE_VERSION,
+            **all_of(LONG, ("equity_rows", "rejected_rows")),
+            **all_of(TEXT, ("digest", "defect", "dataset_version")),
+            trade_date=DATE,
+        ),
+        ["dataset_version"],
+        [["dataset_version", "feed", "source_file"]],
+    ),
+    "synced_exchange": Layout(
+        schema(schema(feed=TEXT), _LINE, _LISTING, _MEASURES, _ORIGIN, source_hash=TEXT, run_id=TEXT),
+        _BY_YEAR,
+        [["feed", "source_file"]],
     ),
+    "synced_files": _keyed(schema(_FILE_VERSION, source_hash=TEXT, problem=TEXT), ["feed", "source_file"], buckets=4),
+    "published_prices": Layout(schema(schemas.DAILY_PRICES, trade_year=INT), _BY_YEAR),
     "uploaded_prices": Layout(
         schema(schema(upload_file=TEXT, line_number=LONG), schemas.DAILY_PRICES, trade_year=INT),
         _BY_YEAR,
@@ -143,7 +172,7 @@ STAGING = {
         _BY_YEAR,
         [["trade_year", "trade_date", "symbol", "series"]],
     ),
-    "arrival_marks": Layout(schema(table_name=TEXT, received_up_to=INSTANT), upsert_keys=[["table_name"]]),
+    "arrival_marks": Layout(schema(table_name=TEXT, received_up_to=INSTANT), ["table_name"], [["table_name"]]),
     "rejected_lines": Layout(
         schema(_LINE, **all_of(TEXT, ("reason", "raw_row_json", "job_name", "run_id"))),
         ["job_name"],
@@ -197,6 +226,13 @@ LEDGERS = {
     ),
 }
 
+_ROTATION_SETUP = schema(
+    portfolio_size=INT,
+    step=INT,
+    cost_rate=DOUBLE,
+    **all_of(TEXT, ("strategy_name", "strategy_version", "dataset_version", "run_id")),
+)
+
 RESEARCH = {
     "price_features": Layout(
         schema(
@@ -217,7 +253,25 @@ RESEARCH = {
             **all_of(DOUBLE, ("slippage_rate", "fee_rate")),
             **all_of(TEXT, ("strategy_name", "strategy_version", "dataset_version", "run_id")),
         ),
-        upsert_keys=[["run_id"]],
+        ["strategy_name"],
+        [["run_id"]],
+    ),
+    "rotation_curves": Layout(
+        schema(
+            schema(universe_file=TEXT, trade_date=DATE, holding_count=INT),
+            schema(**all_of(DOUBLE, ("equity", "peak_equity", "costs_paid"))),
+            _ROTATION_SETUP,
+        ),
+        ["run_id"],
+        [["run_id"]],
+    ),
+    "rotation_results": Layout(
+        schema(
+            schema(universe_file=TEXT, **all_of(DOUBLE, ("total_return", "volatility", "sharpe_ratio", "max_drawdown"))),
+            _ROTATION_SETUP,
+        ),
+        ["run_id"],
+        [["run_id"]],
     ),
     "models": Layout(
         schema(
@@ -231,16 +285,17 @@ RESEARCH = {
 }
 
 LIVE = {
-    "latest_prices": Layout(
+    "latest_prices": _keyed(
         schema(
             **all_of(TEXT, ("exchange", "dataset_version", "symbol")),
             price_date=DATE,
             close_price=PRICE,
             ingested_at=INSTANT,
         ),
-        upsert_keys=[["exchange", "dataset_version", "symbol"]],
+        ["exchange", "dataset_version", "symbol"],
+        buckets=4,
     ),
-    "live_signals": Layout(
+    "live_signals": _keyed(
         schema(
             symbol=TEXT,
             **all_of(DATE, ("price_date", "base_date")),
@@ -249,17 +304,21 @@ LIVE = {
             action=TEXT,
             recent_closes=ArrayType(schema(trade_date=DATE, close_price=PRICE)),
         ),
-        upsert_keys=[["symbol"]],
+        ["symbol"],
+        buckets=4,
     ),
-    "live_positions": Layout(
+    "live_positions": _keyed(
         schema(account_id=TEXT, symbol=TEXT, quantity=QUANTITY, status=TEXT, trade_count=LONG, last_trade_date=DATE),
-        upsert_keys=[["account_id", "symbol"]],
+        ["account_id", "symbol"],
+        buckets=16,
+        spread_by="account_id",
     ),
-    "run_lifecycles": Layout(
+    "run_lifecycles": _keyed(
         schema(run_id=TEXT, opened_at=INSTANT, closed_at=INSTANT, end_status=TEXT, lifecycle=TEXT, duration_us=LONG),
-        upsert_keys=[["run_id"]],
+        ["run_id"],
+        buckets=8,
     ),
-    "metric_windows": Layout(
+    "metric_windows": _keyed(
         schema(
             window_start=INSTANT,
             job_name=TEXT,
@@ -267,7 +326,9 @@ LIVE = {
             event_count=LONG,
             **all_of(DOUBLE, ("value_sum", "value_max", "latest_value")),
         ),
-        upsert_keys=[["window_start", "job_name", "metric_name"]],
+        ["window_start", "job_name", "metric_name"],
+        buckets=16,
+        spread_by="window_start",
     ),
 }
 

@@ -1,131 +1,122 @@
-"""Parquet tables that are written one load at a time.
+"""Tables that are written with Spark's own writers, so that any Spark job can read them.
 
-Every write goes to a new ``load=...`` folder and counts only once its name appears under ``_committed``. A write that
-stops halfway therefore changes nothing, readers are never disturbed, and an upsert costs as much as its own rows
-instead of a rewrite of the partitions that it touches. Nothing is ever overwritten or deleted.
+Rows are appended, or whole partitions are overwritten. Spark stages the new files and swaps them in when all tasks have
+succeeded, so a write that fails changes nothing. An upsert is resolved when it is written and rewrites only the
+partitions that it touches.
+
+With plain files the swap itself is not atomic, and only writers in one process are kept apart. Where that matters, use
+catalog tables of a transactional provider.
 """
 
 import operator
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+import threading
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import AlreadyRecordedError, require
+from barloom.operators.checkpoints import checkpoint_and_measure
 from barloom.operators.columns import enforce_schema, named
-from barloom.operators.keys import repeated_keys
-from barloom.operators.ordered import shuffle_partitions
-from barloom.schemas import TEXT, schema
+from barloom.operators.keys import join_by_key, repeated_keys, union_all
+from barloom.schemas import TEXT, all_of, schema
 from barloom.sources.datasets import local_rows
 from barloom.sources.folders import Folder
 
-_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
+_FILE_PROVIDERS = ("parquet", "orc")
+_WRITE_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 @dataclass(frozen=True)
 class Layout:
     """What a table holds and how it is arranged.
 
-    ``upsert_keys``: rows of a newer load replace all older rows that agree with them in one of these keys.
+    ``upsert_keys``: new rows replace all stored rows that agree with them in one of these keys.
     ``record_id``: the columns that identify a record of a write-once ledger.
+    ``derived``: partition columns that are computed from the others, as SQL that gives text.
     """
 
     schema: StructType
     partition_by: Sequence[str] = ()
     upsert_keys: Sequence[Sequence[str]] = ()
     record_id: Sequence[str] = ()
-
-
-@dataclass(frozen=True, order=True)
-class Load:
-    """One write to a table. Names sort by time. A full load stands for the whole table; others add to it."""
-
-    name: str
-
-    @classmethod
-    def after(cls, earlier: Sequence["Load"], is_full: bool) -> "Load":
-        """A new load that sorts behind the earlier ones, even if their machine's clock ran ahead."""
-        time = max([datetime.now(UTC), *(load.written_at + timedelta(microseconds=1) for load in earlier[-1:])])
-        return cls(f"{time.strftime(_TIME_FORMAT)}-{uuid.uuid4().hex[:8]}-{'full' if is_full else 'part'}")
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def written_at(self) -> datetime:
-        """When the write began."""
-        return datetime.strptime(self.name.partition("-")[0], _TIME_FORMAT).replace(tzinfo=UTC)
-
-    @property
-    def is_full(self) -> bool:
-        """Whether the load replaces everything before it."""
-        return self.name.endswith("-full")
+    def stored_schema(self) -> StructType:
+        """All columns in the order in which Spark stores them: partition columns last."""
+        columns = schema(self.schema, **all_of(TEXT, self.derived))
+        data = [name for name in columns.names if name not in self.partition_by]
+        return StructType([columns[name] for name in (*data, *self.partition_by)])
 
 
 class Table:
-    """A table in a folder. Writes return ``rows``, the number written, and any aggregates asked for by keyword."""
+    """A Parquet folder. Writes return ``rows``, the number written, and any aggregates asked for by keyword."""
+
+    provider = "parquet"
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        self._committed = Folder(spark, f"{self.path}/_committed")
-        self._retained_from = Folder(spark, f"{self.path}/_retained_from")
+        self._lock = _WRITE_LOCKS[self.path]
 
     def create(self) -> None:
         """Make the table, without rows, if it is absent."""
-        self._committed.create()
-
-    def loads(self) -> list[Load]:
-        """Every committed load, oldest first."""
-        return [Load(name) for name in self._committed.names()]
-
-    def expire(self, before: datetime) -> list[Load]:
-        """Give up the states that the table had before ``before``, and return the loads that only those needed."""
-        needed = self.live_loads(as_of=before)[:1]
-        if needed:
-            (self._retained_from / needed[0].name).create()
-        oldest = self._oldest_retained()
-        return [load for load in self.loads() if load < oldest]
-
-    def live_loads(self, as_of: datetime | None = None) -> list[Load]:
-        """The loads that make up the table now, or did at ``as_of``."""
-        loads = [load for load in self.loads() if as_of is None or load.written_at <= as_of]
-        return loads[max((index for index, load in enumerate(loads) if load.is_full), default=0) :]
-
-    def read(self, as_of: datetime | None = None) -> DataFrame:
-        """The current rows, or those at ``as_of``. Later writes do not change the returned DataFrame."""
-        loads = self.live_loads(as_of)
-        if not loads:
-            return local_rows(self.spark, [], self.layout.schema)
-        require(as_of is None or loads[0] >= self._oldest_retained(), f"{self.path} as of {as_of} has expired")
-        reader = self.spark.read.schema(schema(self.layout.schema, load=TEXT)).option("basePath", self.path)
-        rows = stored = reader.parquet(*map(self.folder_of, loads))
-        if len(loads) > 1:
-            for key in self.layout.upsert_keys:
-                rows = _without_replaced(rows, stored.where(F.col("load") > loads[0].name), key)
-        return rows.selectExpr(*self.layout.schema.names)
-
-    def folder_of(self, load: Load) -> str:
-        """Where a load's Parquet files lie."""
-        return f"{self.path}/load={load.name}"
+        Folder(self.spark, self.path).create()
 
-    def replace(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
-        """Make ``rows`` the whole table. No rows leave the table as it was."""
-        return self._write(rows, True, aggregates)
+    def read(self) -> DataFrame:
+        """The current rows. Read again after the table has been replaced or upserted."""
+        if not self._was_written():
+            return local_rows(self.spark, [], self.layout.schema)
+        return self._load().selectExpr(*self.layout.schema.names)
 
     def append(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
         """Add rows to a table without upsert keys."""
         require(not self.layout.upsert_keys, f"{self.path} has upsert keys")
         return self._write(rows, False, aggregates)
 
-    def upsert(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
-        """Add rows in place of the stored ones with the same key. Doing it twice changes nothing."""
+    def replace(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+        """Make ``rows`` the whole table. No rows leave the table as it was."""
+        with self._lock:
+            if not self._was_written():
+                return self._write(rows, False, aggregates)
+            before = self._partitions_of(self._load())
+            written = self._write(rows, True, {**aggregates, "partitions": self._partitions()})
+            filled = set(written.pop("partitions"))
+            for partition in before - filled if filled else ():
+                self._empty(partition)
+            return written
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **aggregates: Column) -> dict[str, Any]:
+        """Add rows in place of the stored ones with the same key. Doing it twice changes nothing.
+
+        If ``replacing`` is given, its keys count instead of those of the rows, so a key can be replaced by no row.
+        """
         require(bool(self.layout.upsert_keys), f"{self.path} has no upsert key")
-        return self._write(rows, False, aggregates)
+        with self._lock:
+            if not self._was_written():
+                return self._write(rows, False, aggregates)
+            measures = {"rows": F.count("*"), "partitions": self._partitions(), **aggregates}
+            new = checkpoint_and_measure(self._as_stored(rows), **measures)
+            keys, stored = new.lookup if replacing is None else replacing, self._load()
+            replaced = [join_by_key(stored, keys.select(*key), key, "left_semi") for key in self.layout.upsert_keys]
+            touched = set(new.measures.pop("partitions")) | self._partitions_of(union_all(*replaced))
+            if touched:
+                kept = stored.where(self._covering(touched))
+                for key in self.layout.upsert_keys:
+                    kept = join_by_key(kept, keys.select(*key), key, "left_anti")
+                merged = self.by_partition(kept.unionByName(new.rows))
+                filled = self._write(merged, True, {"partitions": self._partitions()})["partitions"]
+                for partition in touched - set(filled):
+                    self._empty(partition)
+            return new.measures
 
     def unrecorded(self, records: DataFrame) -> DataFrame:
         """The records whose id the ledger does not hold yet."""
@@ -141,38 +132,115 @@ class Table:
 
     def append_once(self, records: DataFrame) -> dict[str, Any]:
         """Add records to a ledger: all of them, or none if one of their ids is taken."""
-        self.refuse_recorded(records)
-        return self.append(records)
-
-    def clustered(self, rows: DataFrame, order: str) -> DataFrame:
-        """Arrange rows for a write to many partitions: one file for a small partition, many tasks for a large one."""
-        return rows.repartitionByRange(shuffle_partitions(self.spark), *self.layout.partition_by, order)
+        with self._lock:
+            self.refuse_recorded(records)
+            return self.append(records)
+
+    def append_unrecorded(self, records: DataFrame) -> dict[str, Any]:
+        """Add to a ledger the records whose id it does not hold yet."""
+        with self._lock:
+            return self.append(self.unrecorded(records))
+
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for a write: one file for a small partition, many tasks for a large one."""
+        return self._with_derived(rows).hint("rebalance", *self.layout.partition_by)
+
+    def _write(self, rows: DataFrame, overwrite: bool, aggregates: dict[str, Column]) -> dict[str, Any]:
+        require(bool(self.layout.partition_by) or not overwrite, f"{self.path} has no partitions to overwrite")
+        observation = Observation()
+        observed = self._with_derived(rows).observe(observation, *named(rows=F.count(F.lit(1)), **aggregates))
+        stored = self._as_stored(observed)
+        with self._lock:
+            self._save(stored, overwrite)
+        return observation.get
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        absent = {name: F.expr(sql) for name, sql in self.layout.derived.items() if name not in rows.columns}
+        return rows.withColumns(absent) if absent else rows
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        columns = self.layout.stored_schema
+        return enforce_schema(self._with_derived(rows).selectExpr(*columns.names), columns, what=self.path)
+
+    def _partitions(self) -> Column:
+        return F.collect_set(F.struct(*self.layout.partition_by))
+
+    def _partitions_of(self, rows: DataFrame) -> set[tuple]:
+        return set(rows.select(*self.layout.partition_by).distinct().collect())
+
+    def _covering(self, partitions: set[tuple]) -> Column:
+        """A condition that Spark prunes by. It holds for whole partitions, and for at least the given ones."""
+        values_by_column = zip(self.layout.partition_by, map(set, zip(*partitions)))
+        return reduce(
+            operator.and_,
+            [F.col(name).isin(*values - {None}) | (F.isnull(name) & F.lit(None in values)) for name, values in values_by_column],
+        )
+
+    def _was_written(self) -> bool:
+        return Folder(self.spark, f"{self.path}/[^_.]*").exists()
+
+    def _load(self) -> DataFrame:
+        return self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
+
+    def _save(self, rows: DataFrame, overwrite: bool) -> None:
+        writer = rows.write.mode("overwrite" if overwrite else "append").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.layout.partition_by).parquet(self.path)
+
+    def _empty(self, partition: tuple) -> None:
+        """Overwrite with no rows a partition that a write has nothing for."""
+        rows = self._load().where(self._covering({partition}))
+        steps = unquote(rows.select("_metadata.file_path").first()[0]).split("/")
+        folder = "/".join([self.path, *steps[-1 - len(partition) : -1]])
+        rows.drop(*self.layout.partition_by).limit(0).write.save(folder, self.provider, "overwrite")
+
+
+class CatalogTable(Table):
+    """A table in the session's catalog, which SQL sees under ``name``. Its files lie at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, name: str, provider: str = "parquet"):
+        super().__init__(spark, path, layout)
+        self.name, self.provider = name, provider
 
-    def compact(self, max_loads: int = 1) -> None:
-        """Rewrite the rows as one load once there are more than ``max_loads``. Nothing else may be writing."""
-        if len(self.live_loads()) > max_loads:
-            self.replace(self.read())
-
-    def _oldest_retained(self) -> Load:
-        return Load(max(self._retained_from.names(), default=""))
-
-    def _write(self, rows: DataFrame, is_full: bool, aggregates: dict[str, Column]) -> dict[str, Any]:
-        layout, load, observation = self.layout, Load.after(self.loads(), is_full), Observation()
-        observed = rows.observe(observation, *named(rows=F.count(F.lit(1)), **aggregates))
-        stored = enforce_schema(observed.selectExpr(*layout.schema.names), layout.schema, what=self.path)
-        stored.write.partitionBy(*layout.partition_by).parquet(self.folder_of(load))
-        measures = observation.get
-        if measures["rows"]:
-            (self._committed / load.name).create()
-        return measures
+    def create(self) -> None:
+        """Register the table if the catalog lacks it. Files that are already at its path become its rows."""
+        with self._lock:
+            if self.spark.catalog.tableExists(self.name):
+                return
+            super().create()
+            partitions = f"PARTITIONED BY ({', '.join(self.layout.partition_by)})" if self.layout.partition_by else ""
+            location = Folder(self.spark, self.path).location.replace("\\", "\\\\").replace("'", "\\'")
+            database, root = self.name.rpartition(".")[0], location.rpartition("/")[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.stored_schema.toDDL()}) USING {self.provider}"
+                f" OPTIONS (partitionOverwriteMode 'dynamic') {partitions} LOCATION '{location}'"
+            )
+            if partitions and self.provider in _FILE_PROVIDERS:
+                self.spark.catalog.recoverPartitions(self.name)
+
+    def _was_written(self) -> bool:
+        self.create()
+        return True
+
+    def _load(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _save(self, rows: DataFrame, overwrite: bool) -> None:
+        self.create()
+        if overwrite and self.provider not in _FILE_PROVIDERS:
+            rows.writeTo(self.name).overwritePartitions()
+        else:
+            rows.write.insertInto(self.name, overwrite)
+
+    def _empty(self, partition: tuple) -> None:
+        if self.provider in _FILE_PROVIDERS:
+            super()._empty(partition)
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self._load().limit(0).writeTo(self.name).overwrite(self._covering({partition}))
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Gather rows that are scattered thinly over many tasks, such as rejects, so that not each task writes a file."""
     return rows.hint("rebalance")
-
-
-def _without_replaced(rows: DataFrame, later_loads: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest = later_loads.groupBy(*[F.col(name).alias(f"_new_{name}") for name in key]).agg(F.max("load").alias("_new"))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key]
-    return rows.join(newest, reduce(operator.and_, same_key, F.col("load") < F.col("_new")), "left_anti")

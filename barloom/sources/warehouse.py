@@ -1,5 +1,7 @@
 """The folder in which jobs keep their tables, reports and stream checkpoints."""
 
+import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -10,7 +12,7 @@ from barloom.operators.checkpoints import fresh_folder
 from barloom.operators.keys import union_all
 from barloom.schemas import DAILY_PRICES
 from barloom.sources.layouts import LAYOUTS
-from barloom.sources.tables import Table
+from barloom.sources.tables import CatalogTable, Table
 
 PRICE_VIEW = "daily_prices"
 _PRICE_TABLES = ("staged_prices", "uploaded_prices", "corrected_prices")
@@ -18,16 +20,25 @@ _PRICE_TABLES = ("staged_prices", "uploaded_prices", "corrected_prices")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables by name under one root, which every executor must be able to reach."""
+    """Tables by name under one root, which every executor must be able to reach.
+
+    They are plain Parquet folders or, if a ``database`` is named, tables of the ``provider`` in the session's catalog.
+    """
 
     spark: SparkSession
     root: str
+    database: str | None = None
+    provider: str = "parquet"
     stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        require(bool(self.root.strip("/ ")), "a warehouse needs a folder of its own")
+        require(self.database is not None or self.provider == "parquet", "another provider needs a database")
+
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder, for a run whose tables need not be kept."""
-        return cls(spark, fresh_folder(spark, "warehouse"))
+        return cls(spark, fresh_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}" if in_catalog else None)
 
     def reading(self, **stand_ins: DataFrame) -> "Warehouse":
         """The same warehouse, except that jobs which read the named tables get these rows instead."""
@@ -40,7 +51,9 @@ class Warehouse:
     def table(self, name: str, like: str | None = None) -> Table:
         """A standard table, or one of another name that is laid out ``like`` a standard one."""
         require((like or name) in LAYOUTS, f"unknown table {like or name}")
-        return Table(self.spark, self.path(name), LAYOUTS[like or name])
+        require(bool(re.fullmatch(r"[A-Za-z]\w*", name)), f"{name!r} is no table name")
+        place = self.spark, self.path(name), LAYOUTS[like or name]
+        return CatalogTable(*place, f"{self.database}.{name}", self.provider) if self.database else Table(*place)
 
     def read(self, name: str, like: str | None = None) -> DataFrame:
         """A table's current rows. A dotted name is looked up in the session's catalog instead."""

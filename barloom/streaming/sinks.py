@@ -13,8 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barloom.sources.warehouse import Warehouse
 
-_LOADS_BEFORE_COMPACTION = 32
-
 
 @dataclass(frozen=True)
 class Sinks:
@@ -34,8 +32,7 @@ class Sinks:
         table = self.warehouse.table(name)
 
         def write(batch: DataFrame, _batch_id: int) -> None:
-            table.upsert(prepare(batch))
-            table.compact(_LOADS_BEFORE_COMPACTION)
+            table.upsert(table.by_partition(prepare(batch)))
 
         return self._writer(name, changes).outputMode("update").foreachBatch(write).start()
 

@@ -1,7 +1,7 @@
 """Comparing results, and running the SQL that states what they should be."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -50,6 +50,18 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over all jobs have read them."""
+    seen, size = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: seen.value / size
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -53,6 +53,8 @@ def test_from_a_price_file_to_evaluated_advice_and_rankings(run, tmp_path):
     assert "nothing" in run("evaluate-rankings", "--ids", "nothing", exit_code=1)
     assert "completed:2" in run("evaluate-rankings", "--ids", "baseline_momentum:v1:MAIN:2024-01-21:r", *outcome_day)
     assert "|BOTTOM|2|2|-0.25|" in run("ranking-summary", "--bucket-size", 1)
+    assert "|2|MAIN|DOWN|" in run("ranking-outcomes", "baseline_momentum:v1:MAIN:2024-01-21:r")
+    assert "DOWN" not in run("ranking-outcomes", "nothing")
     assert "|DOWN|SELL|1|" in run("backtest", "--summary")
     assert "|market|2024-01-21|2|" in run("backtest-rankings", day(0), day(20), "--bucket-size", 1, *outcome_day)
     assert "|recommendations|score_range|2|0|" in run("audit-ledgers")
@@ -67,7 +69,8 @@ def test_from_raw_files_to_tables_and_health_reports(run, tmp_path):
     official = write_csv(tmp_path / "feed" / "day.csv.gz", EXCHANGE_HEADER, exchange_line("A", "01-Jan-2024"))
     assert "|equity_merge|2|2|2|2024-01-01|" in run("rebuild", vendor, official)
     assert "|A|2|" in run("sql", "SELECT symbol, count(*) FROM silver_equity GROUP BY symbol")
-    assert "|CURRENT|" in run("expire-snapshots", "silver_equity")
+    run("create-tables", "--database", "from_the_command_line")
+    assert "|2|" in run("sql", "SELECT count(*) FROM from_the_command_line.silver_equity")
     assert "|COMPLETED|" in run("daily-refresh", official, "--as-of", FIRST_DAY, "--run-id", "monday")
     assert "|STALE|" in run("daily-refresh", official, "--as-of", FIRST_DAY + timedelta(9), exit_code=2)
     assert "|COMPLETED|" in run("run-status", "--ids", "monday")

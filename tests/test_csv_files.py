@@ -1,16 +1,18 @@
 """Reading raw CSV files. The files, and the damage done to some of them, are made up for the tests."""
 
+import gzip
 import hashlib
 from itertools import groupby
 
 import pytest
 
 from barloom.errors import EmptyInputError, InvalidDataError, SchemaError
+from barloom.plans import lakehouse, reports
 from barloom.schemas import TRADE_FIELDS
 from barloom.sources import csv_files
 from barloom.sources.datasets import read_input
 from tests.builders import EXCHANGE_HEADER, HISTORY_HEADER, TRADE_HEADER, exchange_line, history_line, write_csv
-from tests.support import assert_same_rows, records, settings, tuples
+from tests.support import assert_same_rows, records, tuples
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -35,16 +37,14 @@ def test_feeds_are_folders_and_padding_is_kept(spark, tmp_path):
     ]
 
 
-def test_round_trip_keeps_line_numbers_when_files_are_split_over_tasks(spark, tmp_path, data_root):
+def test_round_trip_keeps_fields_and_line_numbers(spark, tmp_path, data_root):
     original = records(
         read_input(spark, str(data_root / "sf0.001"), "portfolio_trades").orderBy("source_file", "line_number")
     )
     for name, rows in groupby(original, key=lambda row: row["source_file"]):
         lines = [",".join("" if row[field] is None else f'"{row[field]}"' for field in TRADE_FIELDS) for row in rows]
         write_csv(tmp_path / name, TRADE_HEADER, *lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
-        read_back = csv_files.read_trade_files(spark, str(tmp_path)).rows
-    # By now a scan would cut the files elsewhere, as it does when the cluster grows or shrinks.
+    read_back = csv_files.read_trade_files(spark, str(tmp_path)).rows.drop("surplus_cells")
     assert_same_rows(records(read_back), [{name: value or None for name, value in row.items()} for row in original])
 
 
@@ -58,7 +58,42 @@ def test_files_without_rows_are_reported(spark, tmp_path):
     problems = {name.partition(".")[0]: problem for name, problem in tuples(files.rowless)}
     assert problems == {"CUT": "UNREADABLE", "HEADER": "EMPTY", "NOTHING": "EMPTY"}
     with pytest.raises(InvalidDataError, match="CUT"):
-        files.rows_unless("UNREADABLE")
+        files.refusing("UNREADABLE")
+
+
+def test_a_long_archive_that_is_cut_near_its_end_gives_no_row_but_its_hash(spark, tmp_path):
+    whole = write_csv(tmp_path / "A.NS.csv.gz", HISTORY_HEADER, *[history_line("2020-01-01", n) for n in range(50_000)])
+    cut = tmp_path / "CUT.NS.csv.gz"
+    cut.write_bytes(whole.read_bytes()[:-20])
+    found = csv_files.read_history_files(spark, str(tmp_path))
+    assert tuples(found.rows.groupBy("source_file").max("line_number")) == [(whole.name, 50_001)]
+    hashes = [(path.name, hashlib.sha256(path.read_bytes()).hexdigest()) for path in (whole, cut)]
+    assert tuples(found.files, "source_file", "source_hash") == hashes
+
+
+def test_names_match_in_any_case_and_every_other_file_is_reported(spark, tmp_path):
+    names = ["B.NS.CSV.GZ", "C.NS.Csv.gz", "_D.NS.csv.gz"]
+    for name in (*names, "notes.txt.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(f"{HISTORY_HEADER}\n{history_line('2020-01-01')}".encode()))
+    found = csv_files.read_history_files(spark, str(tmp_path))
+    assert tuples(found.rows, "source_file") == list(zip(names))
+    assert tuples(found.with_passed_over()) == [("SKIPPED_FILE", "notes.txt.gz", "NOT_CSV")]
+
+
+def test_a_line_with_surplus_cells_is_malformed(spark, tmp_path):
+    book = write_csv(tmp_path / "book.csv", TRADE_HEADER, "t1,acct,AAA,2024-01-15,BUY,1,250,99.50,0")
+    held = reports.portfolio_positions(spark, str(book))
+    assert held.rows.isEmpty() and tuples(held.findings) == [("REFUSED_FILE", "book.csv", "line 2: SURPLUS_CELLS")]
+    vendor = write_csv(tmp_path / "A.NS.csv.gz", HISTORY_HEADER, history_line("2020-01-01", "1,250"))
+    bronze = lakehouse.bronze_history_rows(csv_files.read_history_files(spark, str(vendor)).rows)
+    assert tuples(bronze, "line_number", "open_price") == [(2, None)]
+
+
+def test_a_quoted_line_break_adds_no_row_and_an_open_quote_fails_its_file(spark, tmp_path):
+    noted = write_csv(tmp_path / "noted.csv", '\N{ZERO WIDTH NO-BREAK SPACE}"symbol",note', 'A,"first', 'second"', "B,")
+    assert tuples(csv_files.read_universe_files(spark, str(noted)).rows, "line_number", "symbol") == [(2, "A"), (3, "B")]
+    with pytest.raises(InvalidDataError, match="UNREADABLE"):
+        csv_files.read_universe_files(spark, str(write_csv(tmp_path / "open.csv", "symbol,note", 'A,"first', "B,")))
 
 
 def test_a_path_without_files_is_refused(spark, tmp_path):

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.errors import ConfigError, EmptyInputError, QualityGateError, SchemaError
 from barloom.operators.checkpoints import checkpoint
@@ -16,7 +17,7 @@ from barloom.plans.tracking import latest_audits
 from barloom.quality.checks import checks_from_config
 from barloom.sources.csv_files import read_exchange_files, read_history_files
 from tests.builders import EXCHANGE_HEADER, HISTORY_HEADER, exchange_line, history_line, write_csv
-from tests.support import stopping_at, tuples
+from tests.support import counting_reads, stopping_at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,19 @@ def test_silver_is_untouched_by_a_failed_check_and_by_an_empty_result(warehouse,
     assert quarantined == [("doubled", "BLOCK", 6, 5)]
 
 
+def test_input_without_rows_is_audited_as_a_failed_load(warehouse, vendor):
+    with pytest.raises(EmptyInputError):
+        lakehouse.load_bronze_history(warehouse, Run(), vendor.limit(0))
+    assert latest_audits(warehouse).first().status == "FAILED"
+
+
+def test_a_silver_build_reads_its_input_three_times_and_writes_a_small_year_as_one_file(warehouse, vendor):
+    many = lakehouse.bronze_history_rows(vendor).withColumn("symbol", F.explode(F.lit(list("ABCDEFGHIJ"))))
+    bronze, reads = counting_reads(many.repartition(4))
+    assert lakehouse.build_silver_history(warehouse.reading(bronze_history=bronze), Run()).counts["rows_read"] == 30
+    assert reads() == 3 and len(list(Path(warehouse.path("silver_history")).glob("*/*.parquet"))) == 2
+
+
 def test_a_rebuild_that_was_stopped_ends_with_the_right_tables(warehouse, vendor, official):
     run = Run()
     with stopping_at("silver_exchange"):

@@ -42,7 +42,8 @@ def test_run_states_do_not_depend_on_how_events_are_batched(spark, warehouse, od
 def test_metrics_are_stored_once_and_read_back_with_any_job_name(spark, warehouse, odd_dir):
     for batch in overlapping_batches(read_input(spark, str(odd_dir), "metric_events"), "metric_id"):
         control.append_metrics(warehouse, batch)
-    stored = warehouse.read("metrics").drop("job_name").withColumnRenamed("job_tag", "job_name")
+    stored = spark.read.parquet(warehouse.path("metrics")).drop("job_folder")
+    assert not stored.where("length(job_name) >= 100").isEmpty()
     assert_table_holds(stored, monitoring_sql.METRIC_EVENT_APPEND, odd_dir)
 
 

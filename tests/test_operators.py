@@ -4,7 +4,6 @@ import hashlib
 import random
 import statistics
 from collections import Counter
-from datetime import date
 from decimal import Decimal
 from itertools import groupby
 
@@ -24,19 +23,6 @@ from tests.builders import frame
 from tests.support import LARGE_DATA_PLANS, plan_of, records, settings, tuples
 
 
-def test_names_are_normalised_and_collisions_refused(spark):
-    rows = frame(spark, "`Trade Date` string, ` HIGH_PRICE` string", [])
-    assert columns.normalize_column_names(rows).columns == ["trade_date", "high_price"]
-    with pytest.raises(SchemaError, match="trade_date"):
-        columns.normalize_column_names(rows.withColumn("trade_date ", F.lit("")))
-
-
-def test_text_is_trimmed_and_dates_are_parsed(spark):
-    rows = frame(spark, "`a.b` string, day string, n int", [(" x ", " 05/01/2024", 1), (" ", "soon", 2)])
-    cleaned = columns.parse_dates(columns.trim_text_columns(rows), ["day"], "dd/MM/yyyy")
-    assert tuples(cleaned) == [(None, None, 2), ("x", date(2024, 1, 5), 1)]
-
-
 def test_cast_and_rename_handles_plain_nested_and_absent_columns(spark):
     cases = {
         "int": ("7", 7),

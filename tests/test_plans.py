@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from barloom.operators import ordered
+from barloom.plans import reports
 from barloom.queries import momentum, monitoring, portfolio, prices, validation
-from tests.support import LARGE_DATA_PLANS, plan_of, settings
+from barloom.sources.datasets import read_input
+from tests.builders import trade_rows
+from tests.support import LARGE_DATA_PLANS, counting_reads, plan_of, settings
 
 
 @pytest.fixture
@@ -38,6 +42,25 @@ def test_one_scan_and_no_needless_shuffle(plan, query, shuffles):
     assert len(re.findall(r"\) Exchange", text)) <= shuffles
 
 
+def test_positions_and_their_findings_read_the_ids_once_and_the_trades_twice(spark, data_root):
+    raw, reads = counting_reads(read_input(spark, str(data_root / "sf0.001"), "portfolio_trades"))
+    held = reports.portfolio_positions(spark, raw)
+    assert held.rows.count() and held.findings.count() and reads() == 3
+
+
+def test_only_the_trades_of_a_hot_position_are_stored_in_slices(spark, monkeypatch):
+    lines = [f"t{n},{'hot' if n % 2 else n},ABC,2024-01-02,BUY,1,1,0" for n in range(600)]
+    checkpoint, stored = ordered.checkpoint, []
+    monkeypatch.setattr(ordered, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    with settings(spark, {ordered.LARGE_GROUP_SETTING: "100"}):
+        assert reports.portfolio_positions(spark, trade_rows(spark, book=lines)).rows.count() == 301
+    assert [rows.count() for rows in stored] == [300]
+
+
+def test_ordinary_groups_are_hashed_without_python(plan):
+    assert "Arrow" not in plan(prices.trade_date_fingerprints)
+
+
 def test_the_market_is_ranked_in_slices(plan):
     windows = re.findall(r"sum\(1\) windowspecdefinition\((.*?)momentum_return", plan(momentum.momentum_ranking))
     assert windows and all("_slice" in partitioning for partitioning in windows)

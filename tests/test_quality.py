@@ -11,7 +11,7 @@ from barloom.plans.run import Run
 from barloom.quality import actions
 from barloom.quality.checks import UniqueCheck, checks_from_config
 from barloom.quality.evaluation import evaluate
-from barloom.quality.invariants import RESULT_RULES, guarded
+from barloom.quality.invariants import RESULT_RULES, count_violations, guarded
 from barloom.quality.profiles import numeric_field_counts
 from barloom.queries import validation, validation_sql
 from barloom.queries.common_sql import CONSISTENT_BAR, HISTORY
@@ -123,6 +123,28 @@ def test_no_report_contradicts_itself(spark, odd_dir):
     assert all(row["row_count"] > 0 and row["violation_count"] == 0 for row in audit)
 
 
+def test_every_result_rule_can_be_broken(spark):
+    """One made-up row has the columns of all reports, and contradicts itself in every way."""
+    contradiction = spark.sql(
+        """SELECT DATE '2024-01-05' AS price_date, DATE '2024-01-04' AS as_of_date, 2 AS score, -1 AS reference_price,
+            'WAIT' AS action, 0 AS rank_no, 'PENDING' AS status, DATE '2024-01-03' AS future_price_date,
+            -2e12 AS future_close_price, 20 AS future_observations_found, 0.1 AS forward_return,
+            DATE '2024-01-02' AS evaluation_as_of_date, 2 AS directional_hit_rate, 3 AS directional_correct_count,
+            2 AS completed_count, 9 AS rank_start, 1 AS rank_end, 2 AS positive_return_rate,
+            1 AS top_average_forward_return, 1 AS bottom_average_forward_return, 1 AS rank_spread,
+            1 AS positive_rank_spread_count, 0 AS completed_ranking_date_count, 0 AS attempted_ranking_date_count,
+            1 AS average_rank_spread, 1 AS median_rank_spread, 1 AS rank_spread_hit_rate, 0 AS quantity,
+            1 AS market_value, DATE '2024-01-02' AS first_trade_date, DATE '2024-01-01' AS last_trade_date,
+            2 AS distinct_symbols, 1 AS total_rows, 0 AS duplicate_business_key_count, NULL AS actual_age_days,
+            'FAILED' AS latest_run_status, 0 AS completed_with_warnings_count, 0 AS failed_count, 1 AS total_refreshes,
+            1 AS success_rate, NULL AS latest_successful_finished_at, 0 AS consecutive_failure_count,
+            'FAILED' AS latest_refresh_status"""
+    )
+    audit = count_violations(dict.fromkeys(RESULT_RULES, contradiction), RESULT_RULES)
+    expected = sorted((table, rule, 1) for table, rules in RESULT_RULES.items() for rule in rules)
+    assert tuples(audit, "table_name", "rule_name", "violation_count") == expected
+
+
 def test_quarantine_records_count_and_sample_the_affected_rows(spark, data_dir):
     rows = run_sql(
         f"""WITH {HISTORY} SELECT source_file, line_number, symbol, trade_date, NOT {CONSISTENT_BAR} AS ohlc_invariant,

@@ -12,6 +12,7 @@ from barloom.errors import AlreadyRecordedError, InvalidDataError
 from barloom.monitoring.refreshes import health
 from barloom.monitoring.runs import current_states
 from barloom.plans import canonical_prices, vendor_history
+from barloom.plans.folder_sync import sync_exchange_folder
 from barloom.plans.incremental import load_new_exchange_files
 from barloom.plans.refresh import run_daily_refresh
 from barloom.plans.run import Run
@@ -66,6 +67,9 @@ def test_history_staging_goes_on_past_bad_files_and_replaces_a_file(warehouse, i
     assert tuples(staged, "symbol", "trade_year", "run_id") == [("A", 2022, "second"), ("B", 2021, "first")]
     assert staged.where("length(source_hash) = 64").count() == 2 and warehouse.prices().isEmpty()
 
+    write_csv(again, HISTORY_HEADER, history_line("2022-01-01", high=99))
+    assert tuples(vendor_history.stage_history(warehouse, Run("third"), str(again)).rows, "symbol") == [("B",)]
+
 
 @pytest.mark.parametrize("job", [vendor_history.stage_history, vendor_history.quarantine_history])
 def test_strict_history_jobs_name_the_first_rejected_line(warehouse, vendor_files, job):
@@ -108,10 +112,53 @@ def test_staging_files_as_they_arrive_ends_like_staging_them_all_at_once(spark,
 
 def test_unchanged_files_are_not_written_again_and_versions_stay_apart(warehouse, inbox):
     source = str(session_file(inbox, "a", "01-Jan-2024", A=10))
-    for version in ("one", "one", "two"):
-        canonical_prices.stage_exchange(warehouse, Run(), source, PriceDataset(version=version))
-    assert len(warehouse.table("staged_prices").loads()) == 2
-    assert tuples(warehouse.prices(), "dataset_version") == [("one",), ("two",)]
+    for run_id, version in enumerate(("one", "one", "two")):
+        canonical_prices.stage_exchange(warehouse, Run(str(run_id)), source, PriceDataset(version=version))
+    assert tuples(warehouse.prices(), "dataset_version", "run_id") == [("one", "0"), ("two", "2")]
+
+
+def spoil_unnoticeably(path: Path) -> None:
+    """Make a file unreadable while its size and time stay, so that opening it again would show."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_refresh_opens_only_the_new_file_and_still_counts_all(warehouse, inbox):
+    old = [session_file(inbox, name, "01-Jan-2024", A=10, B=20) for name in "ab"]
+    run_daily_refresh(warehouse, Run(), str(inbox), day(0))
+    for path in old:
+        spoil_unnoticeably(path)
+    session_file(inbox, "c", "02-Jan-2024", A=11)
+    second = run_daily_refresh(warehouse, Run(), str(inbox), day(1))
+    assert second.counts["files_opened"] == 1 and warehouse.prices().count() == 3
+    counts = ("files_discovered", "duplicate_files_skipped", "valid_rows", "status")
+    assert tuples(second.rows, *counts) == [(3, 1, 3, "COMPLETED")]
+
+
+def test_a_staged_file_that_breaks_keeps_its_prices_unless_an_unchanged_copy_can_take_over(warehouse, inbox):
+    staged = [session_file(inbox, "a", "01-Jan-2024", A=10), session_file(inbox, "c", "02-Jan-2024", A=11)]
+    session_file(inbox, "b", "01-Jan-2024", A=10)
+    canonical_prices.stage_exchange(warehouse, Run(), str(inbox))
+    for path in staged:
+        path.write_text("not an archive")
+    assert canonical_prices.stage_exchange(warehouse, Run(), str(inbox)).counts["files_failed"] == 2
+    assert tuples(warehouse.prices(), "source_file", "close_price") == [("b.csv.gz", 10), ("c.csv.gz", 11)]
+
+
+def test_a_folder_sync_replaces_changed_files_only_and_survives_a_stop(warehouse, inbox):
+    def sync() -> list[tuple]:
+        return tuples(sync_exchange_folder(warehouse, Run(), str(inbox)).rows, "source_file", "file_state", "rows_loaded")
+
+    steady, _ = (session_file(inbox, name, "01-Jan-2024", A=10, B=20) for name in "ab")
+    with stopping_at("synced_files"):
+        sync()
+    assert sync() == [("a.csv.gz", "NEW", 2), ("b.csv.gz", "NEW", 2)]
+    spoil_unnoticeably(steady)
+    session_file(inbox, "b", "29-Dec-2023", C=30)
+    write_csv(inbox / "feed" / "readme.txt", "hello")
+    assert sync() == [("a.csv.gz", "UNCHANGED", 0), ("b.csv.gz", "CHANGED", 1), ("readme.txt", "IGNORED", 0)]
+    assert tuples(warehouse.read("synced_exchange"), "symbol", "trade_year") == [("A", 2024), ("B", 2024), ("C", 2023)]
 
 
 def test_a_crashed_refresh_is_recorded_and_its_repeat_adds_no_price_twice(warehouse, inbox):

@@ -8,6 +8,7 @@ import pytest
 from barloom.queries import streams_sql
 from barloom.queries.common_sql import EXCHANGE, TRADES
 from barloom.sources.datasets import stream_input
+from barloom.sources.tables import Table
 from barloom.streaming import monitoring, portfolio, prices
 from barloom.streaming.sinks import Sinks
 from tests import builders
@@ -56,7 +57,7 @@ def test_a_stream_resumes_without_losing_or_repeating_a_row(spark, warehouse, od
         assert_same_rows(records(quarantined), run_sql(malformed, odd_dir))
 
 
-def test_only_changed_signals_are_published_even_after_a_failed_batch(spark, warehouse, tmp_path):
+def test_only_changed_signals_are_published_even_after_a_failed_batch(spark, warehouse, tmp_path, monkeypatch):
     def arrive(*bars, **series) -> None:
         builders.prices(spark, *bars, **series).write.mode("append").parquet(str(tmp_path / "daily_prices.parquet"))
 
@@ -70,6 +71,7 @@ def test_only_changed_signals_are_published_even_after_a_failed_batch(spark, war
     arrive(bar("REVISED", day(4), 50), bar("STEADY", day(3), 50), bar("STEADY", day(4), 200))
     with stopping_at("live_signals"):
         catch_up()
+    upsert, written = Table.upsert, []
+    monkeypatch.setattr(Table, "upsert", lambda table, rows: written.append(upsert(table, rows)["rows"]))
     assert tuples(catch_up(), "symbol", "momentum_return") == [("REVISED", 1), ("STEADY", 0)]
-    table = warehouse.table("live_signals")
-    assert tuples(spark.read.parquet(table.folder_of(table.loads()[-1])), "symbol") == [("REVISED",)]
+    assert written == [1]

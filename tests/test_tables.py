@@ -1,17 +1,18 @@
-"""Warehouse tables: atomic writes, upserts, ledgers, old states and views."""
+"""Warehouse tables: replacing, upserts, ledgers and views, in folders and in the catalog."""
 
-from datetime import UTC, date, datetime, timedelta
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.errors import AlreadyRecordedError, ConfigError, SchemaError
-from barloom.plans.upkeep import expire_snapshots
 from barloom.prices.closes import PriceDataset, stored_closes
 from barloom.schemas import INT, TEXT, schema
 from barloom.sources.datasets import register_price_folder
-from barloom.sources.tables import Layout, Load, Table
+from barloom.sources.tables import CatalogTable, Layout, Table
 from tests.builders import bar, frame, prices
 from tests.support import plan_of, tuples
 
@@ -23,9 +24,18 @@ def rows(spark):
     return lambda *records: frame(spark, "id string, value string, year int", records)
 
 
-@pytest.fixture
-def make_table(spark, tmp_path):
-    return lambda **options: Table(spark, str(tmp_path / "table"), Layout(COLUMNS, ["year"], **options))
+@pytest.fixture(params=["folder", "catalog"])
+def make_table(request, spark, tmp_path):
+    def make(**options) -> Table:
+        place = spark, str(tmp_path / "my table"), Layout(COLUMNS, ["year"], **options)
+        return Table(*place) if request.param == "folder" else CatalogTable(*place, f"db_{uuid.uuid4().hex}.t")
+
+    return make
+
+
+def plain_rows(table: Table) -> list[tuple]:
+    """What a reader finds who knows nothing but the folder."""
+    return tuples(table.spark.read.parquet(table.path))
 
 
 def fail_halfway(table: Table) -> None:
@@ -43,14 +53,13 @@ def test_a_table_never_written_is_empty_and_typed(make_table):
 def test_replace_is_all_or_nothing(make_table, rows):
     table = make_table()
     table.replace(rows(("a", "old", 2023)))
-    before = table.read()
     written = table.replace(rows(("b", "new", 2024), ("c", "undated", None)), top=F.max("year"))
     assert written == {"rows": 2, "top": 2024}
     fail_halfway(table)
     table.replace(rows())
-    assert tuples(table.read()) == [("b", "new", 2024), ("c", "undated", None)]
-    assert tuples(before) == [("a", "old", 2023)]
-    assert (Path(table.folder_of(table.loads()[-1])) / "year=2024").is_dir()
+    assert tuples(table.read()) == plain_rows(table) == [("b", "new", 2024), ("c", "undated", None)]
+    table.replace(rows(("d", "last", 2024)))
+    assert tuples(make_table().read()) == plain_rows(table) == [("d", "last", 2024)]
 
 
 def test_a_column_of_another_type_is_refused(make_table, rows):
@@ -64,9 +73,8 @@ def test_upsert_replaces_all_rows_of_a_key_in_any_partition(make_table, rows):
     for _ in range(2):
         table.upsert(rows(("a", "5", 2025), (None, "6", 2023)))
     expected = [(None, "6", 2023), ("a", "5", 2025), ("b", "4", 2023)]
-    assert tuples(table.read()) == expected
-    table.compact()
-    assert tuples(table.read()) == expected and len(table.live_loads()) == 1
+    assert tuples(table.read()) == plain_rows(table) == expected
+    assert "Join" not in plan_of(table.read())
     with pytest.raises(ConfigError):
         table.append(rows())
 
@@ -80,28 +88,27 @@ def test_a_ledger_refuses_stored_and_repeated_ids_whole(make_table, rows, ids):
     assert tuples(ledger.read()) == [("a", "first", 2024)]
 
 
-def test_a_load_sorts_behind_one_from_a_clock_that_ran_ahead():
-    ahead = Load("29990101T000000000000-ffffffff-full")
-    assert Load.after([ahead], is_full=False) > ahead
+def test_upsert_leaves_other_partitions_alone_and_can_replace_a_key_by_nothing(make_table, rows):
+    table = make_table(upsert_keys=[["id"]])
+    table.upsert(rows(("a", "1", 2023), ("b", "2", 2024), ("c", "3", 2025)))
+    untouched = set(Path(table.path).glob("year=2023/*"))
+    table.upsert(rows(("b", "4", 2024)), replacing=rows(("b", "", 0), ("c", "", 0)))
+    assert plain_rows(table) == [("a", "1", 2023), ("b", "4", 2024)]
+    assert set(Path(table.path).glob("year=2023/*")) == untouched
 
 
-def test_upkeep_expires_old_states_and_finds_orphans_without_changing_rows(make_table, rows):
-    table = make_table()
-    table.replace(rows(("a", "old", 2023)))
-    earlier = datetime.now(UTC)
-    table.replace(rows(("b", "new", 2024)))
-    table.append(rows(("c", "newer", 2024)))
-    fail_halfway(table)
+def test_of_two_overlapping_appends_of_one_id_only_one_is_stored(make_table, rows):
+    ledger = make_table(record_id=["id"])
+    with ThreadPoolExecutor(2) as pool:
+        calls = [pool.submit(ledger.append_once, rows(("a", "x", 2024))) for _ in range(2)]
+    assert sorted(isinstance(call.exception(), AlreadyRecordedError) for call in calls) == [False, True]
+    assert plain_rows(ledger) == [("a", "x", 2024)]
 
-    def verdicts(now: datetime) -> list[str]:
-        return [verdict for _, verdict in tuples(expire_snapshots(table, now=now), "load", "verdict")]
 
-    assert verdicts(datetime.now(UTC)) == ["RETAINED", "CURRENT", "CURRENT", "UNCOMMITTED"]
-    assert tuples(table.read(as_of=earlier), "id") == [("a",)]
-    assert verdicts(datetime.now(UTC) + timedelta(days=2)) == ["EXPIRED", "CURRENT", "CURRENT", "ORPHAN"]
-    assert tuples(table.read(), "id") == [("b",), ("c",)]
-    with pytest.raises(ConfigError, match="expired"):
-        table.read(as_of=earlier)
+@pytest.mark.parametrize("name", ["", "..", "a/b"])
+def test_a_table_name_cannot_lead_out_of_its_folder(warehouse, name):
+    with pytest.raises(ConfigError):
+        warehouse.table(name, like="bronze_history")
 
 
 def test_every_table_is_a_view_even_if_empty(spark, warehouse):
