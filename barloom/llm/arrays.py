@@ -109,6 +109,12 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     return (texts[part] for part in portions(pc.binary_length(texts).to_numpy(), limit))
 
 
+def each_text(function: Callable[[str], object], texts: pa.Array, result: pa.DataType) -> pa.Array:
+    """A Python function over strings or UTF-8 bytes. Few of its results are Python objects at any one time."""
+    parts = (texts[first : first + 512].cast(pa.string()).to_pylist() for first in range(0, len(texts) + 1, 512))
+    return pa.concat_arrays([pa.array(map(function, part), result) for part in parts])
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result: str, portion_bytes: int) -> Callable[..., Column]:
     """Turn a function of an array of texts into a column function. It sees bounded portions and no nulls."""
 

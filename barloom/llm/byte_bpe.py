@@ -6,7 +6,7 @@ are joined back, and documents are reassembled by position. Decoding joins the i
 
 import base64
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -16,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import require
-from barloom.llm.arrays import MIB, as_binary, as_lists, flat_bytes, list_offsets, portions
-from barloom.llm.word_blocks import Block, Splitter, WordBlocks, values_by_slot
+from barloom.llm.arrays import MIB, as_binary, as_lists, each_text, flat_bytes, list_offsets, list_sums, portions
+from barloom.llm.word_blocks import Block, Splitter, WordBlocks
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,10 +30,9 @@ MAX_VOCABULARY_BYTES = 32 * MIB
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary: the rank of every token's bytes, which is also its id, and the pattern of the pre-tokens."""
+    """A vocabulary: the rank of every token's bytes, which is also its id."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         require(all(bytes([byte]) in self.ranks for byte in range(256)), "every single byte needs a rank")
@@ -41,13 +40,18 @@ class ByteBpe:
         require(size <= MAX_VOCABULARY_BYTES, "the vocabulary is too large to send to every task")
 
     @classmethod
-    def load(cls, path: Path | str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
+    def load(cls, path: Path | str) -> "ByteBpe":
         """Read a rank file: one line per token, with its bytes in base64 and its rank."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
+    @property
+    def token_table(self) -> pa.Table:
+        """``token_id`` and ``token_bytes`` of every token."""
+        return pa.table({"token_id": pa.array(self.ranks.values(), pa.int32()), "token_bytes": list(self.ranks)})
 
-def encode(documents: DataFrame, vocabulary: ByteBpe, block_bytes: int = 16 * MIB) -> DataFrame:
+
+def encode(documents: DataFrame, vocabulary: ByteBpe, block_bytes: int = 24 * MIB) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, without special tokens.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
@@ -56,11 +60,11 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, block_bytes: int = 16 * MI
 
     def merge(words: pa.Array) -> pa.Array:
         whole_words = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        ids = pa.array(map(whole_words.encode_ordinary, words.cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
+        ids = each_text(whole_words.encode_ordinary, words, pa.list_(pa.int32()))
         return as_binary(ids.flatten().to_numpy().astype(id_type), list_offsets(ids) * id_type.itemsize)
 
-    def reassemble(block: Block, replies: pa.Array) -> pa.Table:
-        word_ids, parts = values_by_slot(block, replies), []
+    def reassemble(block: Block, word_ids: pa.Array) -> pa.Table:
+        parts = []
         for part in portions(np.diff(block.offsets), MIB // 4):
             positions = block.offsets[part.start : part.stop + 1]
             data, offsets = flat_bytes(word_ids.take(block.slots[positions[0] : positions[-1]]))
@@ -68,60 +72,37 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, block_bytes: int = 16 * MI
             parts.append(as_lists(ids, offsets[positions - positions[0]] // id_type.itemsize))
         return pa.table({"doc_id": block.doc_ids, "token_ids": pa.chunked_array(parts)})
 
-    blocks = WordBlocks.build(documents, pre_tokenizer(vocabulary.pattern), block_bytes)
-    return blocks.join_back(blocks.per_distinct_word(merge, "binary"), reassemble, "doc_id long, token_ids array<int>")
+    blocks = WordBlocks.build(documents, pre_tokenizer(), block_bytes)
+    return blocks.with_word_values(merge, "binary", reassemble, "doc_id long, token_ids array<int>")
 
 
-def token_table(spark: SparkSession, vocabulary: ByteBpe) -> DataFrame:
-    """``token_id`` and ``token_bytes`` of every token."""
-    ids = pa.array(vocabulary.ranks.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"token_id": ids, "token_bytes": list(vocabulary.ranks)}))
+def decode(token_ids: Column | str, vocabulary: ByteBpe) -> Column:
+    """The bytes that an array of ids stands for. No ids, or a null array, give no bytes; a null or unknown id gives null.
 
+    The token table is bounded, so every task has it and joins its ids to it in place, and nothing is shuffled.
+    """
+    table = vocabulary.token_table
 
-def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Replace the column ``token_ids`` by ``decoded``, the bytes that the ids stand for; other columns stay.
+    def joined(lists: pa.ListArray) -> pa.Array:
+        rows, offsets = pc.index_in(lists.flatten(), table["token_id"]), list_offsets(lists)
+        data, ends = flat_bytes(table["token_bytes"].combine_chunks().take(rows.fill_null(0)))
+        unmatched = list_sums(rows.is_null().to_numpy(zero_copy_only=False), offsets)
+        return pc.if_else(unmatched == 0, as_binary(data, ends[offsets]), None)
 
-    No ids, or a null list, give no bytes. A null or unknown id makes the row's ``decoded`` null. Nothing is shuffled:
-    the token table is broadcast, so a row's tokens stay together and in order, behind a head row with its other columns.
-    """
-    others = encoded.drop("token_ids", "decoded")
-    with_head = F.array_prepend(F.coalesce("token_ids", F.array()), F.lit(None).cast("int"))
-    tokens = encoded.select(F.struct(others["*"]).alias("row"), F.posexplode(with_head).alias("position", "token_id"))
-    joined = tokens.join(F.broadcast(token_table(encoded.sparkSession, vocabulary)), "token_id", "left")
-    stream = joined.select(F.when(F.col("position") == 0, F.array("row")).alias("head"), "token_bytes")
-    rows = stream.mapInArrow(_concatenate, stream.schema)
-    return rows.select(F.inline("head"), F.col("token_bytes").alias("decoded"))
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per head, with the bytes of the tokens that follow it, in this batch and in later ones."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        heads = pc.indices_nonzero(batch["head"].is_valid())
-        if len(heads) and sum(map(len, waiting)) >= MIB // 4:
-            yield _whole_rows([*waiting, batch.slice(0, heads[0].as_py())])
-            waiting, batch = [], batch.slice(heads[0].as_py())
-        waiting.append(batch)
-    if waiting:
-        yield _whole_rows(waiting)
-
-
-def _whole_rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    head, token_bytes = pa.concat_batches(batches).columns
-    heads = pc.indices_nonzero(head.is_valid()).to_numpy().astype(np.int64)
-    data, offsets = flat_bytes(token_bytes.fill_null(b""))
-    unmatched = np.add.reduceat(token_bytes.is_null().to_numpy(zero_copy_only=False), heads, dtype=np.int64)
-    decoded = as_binary(data, offsets[np.append(heads, len(head))])
-    return pa.record_batch({"head": head.take(heads), "token_bytes": pc.if_else(unmatched == 1, decoded, None)})
-
-
-def pre_tokenizer(pattern: str) -> Splitter:
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([joined(lists[part]) for part in portions(np.diff(list_offsets(lists)), MIB // 4)])
+
+    return decoded(token_ids)
+
+
+def pre_tokenizer() -> Splitter:
     """Split texts as the tiktoken library does.
 
     Its Unicode tables may be older than those of ``regex``. Characters that only the latter counts as letters or
     numbers are therefore matched as a plain sign.
     """
-    matcher, stand_ins = regex.compile(pattern), dict.fromkeys(_newer_characters(), "#")
+    matcher, stand_ins = regex.compile(SPLIT_PATTERN), dict.fromkeys(_newer_characters(), "#")
     may_be_newer = regex.compile(rf"[^\x00-\U{min(stand_ins, default=sys.maxunicode) - 1:08x}]")
 
     def split(text: str) -> list[str]:

@@ -55,8 +55,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = byte_bpe.ByteBpe.load(vocabulary_path(BYTE_BPE_RANKS))
     encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    encoded = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)})
-    return byte_bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barloom.llm.arrays import MIB, list_sums
-from barloom.llm.word_blocks import Block, WordBlocks, values_by_slot
+from barloom.llm.arrays import MIB, each_text, list_sums
+from barloom.llm.word_blocks import Block, WordBlocks
 
+# Words with the spaces before them, and line breaks. No piece reaches across their ends.
 _PRE_TOKEN = re.compile(r" *[^ \n]+|\n| +")
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 _COST_UNITS_PER_NAT = 10**9
@@ -97,24 +99,20 @@ class PrefixTrie:
         return round(-log_probability * _COST_UNITS_PER_NAT) << _COUNT_BITS
 
 
-def pre_tokens(text: str) -> list[str]:
-    """Words with the spaces before them, and line breaks. A text starts with a space of its own, unless it is empty."""
-    return _PRE_TOKEN.findall(" " + text.replace(_WORD_START, " ")) if text else []
-
-
-def count_tokens(documents: DataFrame, model: UnigramModel, block_bytes: int = 16 * MIB) -> DataFrame:
+def count_tokens(documents: DataFrame, model: UnigramModel, block_bytes: int = 24 * MIB) -> DataFrame:
     """``doc_id``, ``n_pre_tokens`` and ``n_tokens``, the length of the likeliest segmentation, for every row.
 
-    A null or empty text counts 0. Repeated rows and rows without an id are counted like any other.
+    As in SentencePiece, a text starts with a space of its own. A null or empty text counts 0. Repeated rows and rows
+    without an id are counted like any other.
     """
 
     def solve(words: pa.Array) -> pa.Array:
-        return pa.array(map(PrefixTrie(model).insert, words.cast(pa.string()).to_pylist()), pa.int32())
+        return each_text(PrefixTrie(model).insert, words, pa.int32())
 
-    def add_up(block: Block, replies: pa.Array) -> pa.Table:
-        n_tokens = list_sums(values_by_slot(block, replies).to_numpy()[block.slots], block.offsets)
+    def add_up(block: Block, counts: pa.Array) -> pa.Table:
+        n_tokens = list_sums(counts.to_numpy()[block.slots], block.offsets)
         return pa.table({"doc_id": block.doc_ids, "n_pre_tokens": np.diff(block.offsets), "n_tokens": n_tokens})
 
-    blocks = WordBlocks.build(documents, pre_tokens, block_bytes)
-    counts = blocks.per_distinct_word(solve, "int")
-    return blocks.join_back(counts, add_up, "doc_id long, n_pre_tokens long, n_tokens long")
+    spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), F.replace("text", F.lit(_WORD_START), F.lit(" "))))
+    blocks = WordBlocks.build(documents.withColumn("text", spaced), _PRE_TOKEN.findall, block_bytes)
+    return blocks.with_word_values(solve, "int", add_up, "doc_id long, n_pre_tokens long, n_tokens long")

@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from barloom.llm.arrays import as_binary, as_lists, flat_bytes, list_offsets, offsets_of
+from barloom.llm.arrays import as_lists, flat_bytes, offsets_of
+from barloom.llm.pieces import by_distinct_pieces, starts_word
 
 _WORDS_PER_CALL = 256
 _CALLS_PER_BATCH = 128
-# The first UTF-8 bytes of white space beyond ASCII.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,10 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by the end id, and their offsets."""
-        ids, offsets = self._by_pieces(texts) if self._splits_at_spaces else self._whole(texts.to_pylist())
+        if self._splits_at_spaces:
+            ids, offsets = by_distinct_pieces(texts, self._distinct_pieces)
+        else:
+            ids, offsets = self._whole(texts.to_pylist())
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,34 +65,16 @@ class TokenEncoder:
         ]
         return np.concatenate([np.zeros(0, self.id_type), *ids]), offsets_of([len(found) for found in ids])
 
-    def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(texts)
-        is_cut = _word_starts(data)
-        is_cut[offsets[1:] - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = as_binary(data, cuts).dictionary_encode()
-        ids = self._distinct_pieces(pieces.dictionary).take(pieces.indices)
-        return ids.flatten().to_numpy(), list_offsets(ids)[np.searchsorted(cuts, offsets)]
-
     def _distinct_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Pieces that start a word are encoded many to a call, and told apart again by the bytes of their tokens."""
         data, offsets = flat_bytes(pieces)
-        starts_call = ~_word_starts(data)[offsets] | (np.diff(offsets, append=offsets[-1]) < 2)
+        firsts, lasts = offsets[:-1], offsets[1:] - 1
+        starts_call = np.append(~starts_word(data[firsts], data[np.minimum(firsts + 1, lasts)]), True)
         starts_call[::_WORDS_PER_CALL] = True
         ids, _ = self._whole([data[start:stop].tobytes().decode() for start, stop in pairwise(offsets[starts_call])])
         return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For every place up to the end: whether it has a space that surely precedes something other than white space."""
-    is_solid = np.arange(256) > ord(" ")
-    is_solid[list(_SPACE_LEADS)] = False
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == ord(" ")) & is_solid[data[1:]]
-    return starts
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (

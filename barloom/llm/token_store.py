@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ from barloom.errors import require
 from barloom.llm.arrays import MIB, as_binary, as_lists, offsets_of, portions, run_starts
 from barloom.llm.perfect_hash import PerfectHash
 from barloom.llm.token_encoder import TokenEncoder, TokenizerFile
+from barloom.sources.folders import Folder, create_file, open_file
 
 _SLOT = np.dtype([("fingerprint", "<i8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
 _PLACE = "doc_id long, shard int, offset long, n_tokens int"
@@ -55,11 +55,12 @@ class TokenStore:
     def write(
         cls, documents: DataFrame, folder: str, tokenizer: TokenizerFile, keys_per_part: int = 100_000
     ) -> "TokenStore":
-        """Encode the documents into a new folder, given as an absolute path or a URI that all executors reach.
+        """Encode the documents into a new folder that all executors reach.
 
         A null or empty text is stored as the end id alone. Of rows that share an id, the lowest text is stored. Rows
         without an id are left out.
         """
+        folder = Folder(documents.sparkSession, folder).location
         rows = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         written = in_order.mapInArrow(lambda batches: _write_shard(batches, folder, tokenizer), _PLACE + ", file string")
@@ -78,14 +79,14 @@ class TokenStore:
             "shards": {str(size.shard): {"file": size.file, "start": start} for size, start in zip(sizes, starts)},
             "parts": {str(part.part): {"file": part.file, "slots_at": part.slots_at} for part in parts.collect()},
         }
-        with _create(folder, "manifest.json") as file:
+        with create_file(f"{folder}/manifest.json") as file:
             file.write(json.dumps(manifest, indent=1).encode())
         return cls.open(folder)
 
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
-        """The store in a folder."""
-        with _open(folder, "manifest.json") as file:
+        """The store in a folder, given by its absolute path."""
+        with open_file(f"{folder}/manifest.json") as file:
             return cls(folder, **json.loads(file.read()))
 
     def keys(self, spark: SparkSession) -> DataFrame:
@@ -160,7 +161,7 @@ class TokenReader(ExitStack):
 
     def _read(self, name: str, start: int, size: int) -> bytes:
         if name not in self._files:
-            self._files[name] = self.enter_context(_open(self._store.folder, name))
+            self._files[name] = self.enter_context(open_file(f"{self._store.folder}/{name}"))
         data = self._files[name].read_at(size, start)
         require(len(data) == size, f"{name} is cut short")
         return data
@@ -183,7 +184,7 @@ def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, It
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
     shard, encoder, written, previous_id = TaskContext.get().partitionId(), TokenEncoder(tokenizer), 0, None
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}.ids"
-    with _create(folder, name) as file:
+    with create_file(f"{folder}/{name}") as file:
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"].fill_null("")
             is_new = run_starts(doc_ids) & (doc_ids != previous_id)
@@ -211,21 +212,6 @@ def _write_part(places: pa.Table, folder: str) -> pa.Table:
     for field in _SLOT.names:
         slots[field][numbers] = places[field].to_numpy()
     name, head = f"index-{part:06d}-{uuid.uuid4().hex}.mph", perfect_hash.to_bytes()
-    with _create(folder, name) as file:
+    with create_file(f"{folder}/{name}") as file:
         file.write(head + slots.tobytes())
     return pa.table({"part": [part], "file": [name], "slots_at": [len(head)]})
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
-def _create(folder: str, name: str) -> pa.NativeFile:
-    system, path = _file_system(folder)
-    system.create_dir(path)
-    return system.open_output_stream(f"{path}/{name}", compression=None)
-
-
-def _open(folder: str, name: str) -> pa.NativeFile:
-    system, path = _file_system(folder)
-    return system.open_input_file(f"{path}/{name}")

@@ -10,16 +10,16 @@ _MORE = 0x80
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """One binary value for every list."""
-    rest = values.astype(np.uint64)
+    rest = values.astype(np.min_scalar_type(int(values.max(initial=0))))
     widths = np.ones(len(rest), np.uint8)
     for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        widths += rest >= np.uint64(1 << bits)
+        widths += rest >= 1 << bits
     starts = offsets_of(widths)
     data, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(rest):
         more = rest >= _MORE
         data[at] = rest.astype(np.uint8) | more.view(np.uint8) << 7
-        rest, at = rest[more] >> np.uint64(7), at[more] + 1
+        rest, at = rest[more] >> 7, at[more] + 1
     return as_binary(data, starts[offsets])
 
 

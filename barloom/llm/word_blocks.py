@@ -19,10 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import varints
-from barloom.llm.arrays import MIB, as_lists, offsets_of, run_starts, text_portions, word_hashes
+from barloom.llm.arrays import (
+    MIB,
+    as_lists,
+    each_text,
+    list_offsets,
+    offsets_of,
+    run_starts,
+    text_portions,
+    word_hashes,
+)
+from barloom.llm.pieces import by_distinct_pieces
 from barloom.operators.checkpoints import shuffle_partitions, written_in_buckets
 
 Splitter = Callable[[str], list[str] | list[bytes]]
+"""The words of a text. Cutting the text before a single space that starts a word must not change them."""
 
 _STORED = "n_words long, n_distinct long, doc_ids array<long>, lengths array<int>, slots binary, words array<binary>"
 _WORDS_PER_SHARD = 500_000
@@ -80,16 +91,26 @@ class WordBlocks:
 
         return self.rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(over_block, schema)
 
-    def per_distinct_word(self, compute: Callable[[pa.Array], pa.Array], value_type: str) -> DataFrame:
-        """Replies that give every block a value for each of its words. ``compute`` sees a word once per corpus."""
+    def with_word_values(
+        self,
+        compute: Callable[[pa.Array], pa.Array],
+        value_type: str,
+        assemble: Callable[[Block, pa.Array], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """``compute`` sees each distinct word of the corpus once; ``assemble`` gets a block and its values by slot."""
         shards = max(shuffle_partitions(self.rows.sparkSession), self.n_listed // _WORDS_PER_SHARD)
 
+        def by_shard(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            shard_of = (word_hashes(words.to_pylist()) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+            order = np.argsort(shard_of, kind="stable")
+            return order, shard_of[order]
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, words in zip(batch["block"].to_pylist(), batch["words"]):
-                    shard_of = _hash_prefixes(words.values) * shards >> 32
-                    order = _hash_order(words.values)
-                    addresses, offsets = address(number, shard_of[order])
+                    order, shard_of = by_shard(words.values)
+                    addresses, offsets = address(number, shard_of)
                     yield addresses.append_column("words", as_lists(words.values.take(order), offsets))
 
         def answer(asked: pa.Table) -> pa.Table:
@@ -98,8 +119,12 @@ class WordBlocks:
             values = compute(distinct.dictionary).take(distinct.indices)
             return asked.drop_columns("words").append_column("reply", as_lists(values, words.offsets.to_numpy()))
 
+        def in_slot_order(block: Block, replies: pa.Array) -> pa.Table:
+            return assemble(block, replies.flatten().take(_inverse(by_shard(block.words)[0])))
+
         dealt = self.rows.select("block", "words").mapInArrow(deal, "block long, shard long, words array<binary>")
-        return dealt.groupBy("shard").applyInArrow(answer, f"block long, shard long, reply array<{value_type}>")
+        replies = dealt.groupBy("shard").applyInArrow(answer, f"block long, shard long, reply array<{value_type}>")
+        return self.join_back(replies, in_slot_order, schema)
 
 
 def address(block: int, shard_of: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -109,52 +134,48 @@ def address(block: int, shard_of: np.ndarray) -> tuple[pa.RecordBatch, np.ndarra
     return rows, np.append(firsts, len(shard_of))
 
 
-def values_by_slot(block: Block, replies: pa.Array) -> pa.Array:
-    """The replies of ``per_distinct_word`` in the order of the block's word list."""
-    return replies.flatten().take(np.argsort(_hash_order(block.words)))
-
-
-def _hash_prefixes(words: pa.Array) -> np.ndarray:
-    return (word_hashes(words.to_pylist()) >> np.uint64(32)).astype(np.int64)
-
-
-def _hash_order(words: pa.Array) -> np.ndarray:
-    return np.argsort(_hash_prefixes(words), kind="stable")
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return places
 
 
 def _fill_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    doc_ids, words, size = [], [], 0
+    doc_ids, texts, size = [], [], 0
     for batch in batches:
         done = 0
-        for texts in text_portions(batch["text"], min(MIB, block_bytes)):
-            doc_ids.append(batch["doc_id"].slice(done, len(texts)))
-            words.append(pa.array(map(split, texts.to_pylist()), pa.list_(pa.binary())))
-            done, size = done + len(texts), size + texts.nbytes
+        for portion in text_portions(batch["text"], min(MIB, block_bytes)):
+            doc_ids.append(batch["doc_id"].slice(done, len(portion)))
+            texts.append(portion)
+            done, size = done + len(portion), size + portion.nbytes
             if size >= block_bytes:
-                yield _stored_block(pa.concat_arrays(doc_ids), pa.chunked_array(words))
-                doc_ids, words, size = [], [], 0
+                yield _stored_block(pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
+                doc_ids, texts, size = [], [], 0
     if doc_ids:
-        yield _stored_block(pa.concat_arrays(doc_ids), pa.chunked_array(words))
+        yield _stored_block(pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
 
 
-def _stored_block(doc_ids: pa.Array, words: pa.ChunkedArray) -> pa.RecordBatch:
-    """Frequent words get the low slots, which take a single byte."""
-    coded = pc.list_flatten(words).dictionary_encode().combine_chunks()
-    first_seen = coded.indices.to_numpy()
-    listed = pa.table({"uses": np.bincount(first_seen), "word": coded.dictionary})
-    order = pc.sort_indices(listed, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    slots = np.argsort(order).astype(np.int32)[first_seen]
+def _stored_block(doc_ids: pa.Array, texts: pa.Array, split: Splitter) -> pa.RecordBatch:
+    """Frequent words get the low slots, which take a single byte. Equally frequent ones are sorted, to compress well."""
+    words = None
 
-    def whole(values: pa.Array | np.ndarray) -> np.ndarray:
-        return np.array([0, len(values)])
+    def word_numbers(pieces: pa.Array) -> pa.ListArray:
+        nonlocal words
+        lists = each_text(split, pieces, pa.list_(pa.binary()))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary
+        return as_lists(coded.indices, list_offsets(lists))
 
+    numbers, offsets = by_distinct_pieces(texts, word_numbers)
+    listed = pa.table({"uses": np.bincount(numbers), "word": words})
+    order = pc.sort_indices(listed, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     return pa.record_batch(
         {
-            "n_words": [len(slots)],
-            "n_distinct": [len(order)],
-            "doc_ids": as_lists(doc_ids, whole(doc_ids)),
-            "lengths": as_lists(pc.list_value_length(words).combine_chunks(), whole(doc_ids)),
-            "slots": varints.pack(slots, whole(slots)),
-            "words": as_lists(coded.dictionary.take(order), whole(order)),
+            "n_words": [len(numbers)],
+            "n_distinct": [len(words)],
+            "doc_ids": as_lists(doc_ids, [0, len(doc_ids)]),
+            "lengths": as_lists(np.diff(offsets).astype(np.int32), [0, len(doc_ids)]),
+            "slots": varints.pack(_inverse(order)[numbers], [0, len(numbers)]),
+            "words": as_lists(words.take(order), [0, len(words)]),
         }
     )

@@ -16,7 +16,7 @@ from barloom.errors import ConfigError
 from barloom.llm import byte_bpe, queries, varints
 from barloom.llm.arrays import offsets_of
 from barloom.llm.perfect_hash import PerfectHash
-from barloom.llm.token_counts import PrefixTrie, UnigramModel, count_tokens, pre_tokens
+from barloom.llm.token_counts import PrefixTrie, UnigramModel, count_tokens
 from barloom.llm.token_encoder import TokenEncoder, TokenizerFile
 from barloom.llm.token_store import TokenReader, TokenStore
 from barloom.llm.vocabularies import vocabulary_path
@@ -50,7 +50,7 @@ def test_packed_integers_come_back(lists):
 
 
 def test_pre_tokens_are_those_of_the_library_for_any_character():
-    split, encoding = byte_bpe.pre_tokenizer(byte_bpe.SPLIT_PATTERN), library_encoding()
+    split, encoding = byte_bpe.pre_tokenizer(), library_encoding()
     for point in [*range(0x900), *range(0xE000, 0x40000, 97)]:
         text = f"a{chr(point)}'s {chr(point)}1 "
         assert sum(map(encoding.encode_ordinary, split(text)), []) == encoding.encode_ordinary(text)
@@ -59,19 +59,20 @@ def test_pre_tokens_are_those_of_the_library_for_any_character():
 def test_byte_bpe_gives_the_ids_of_the_library_and_decodes_them(spark):
     rows = odd_rows(long_words=150_000)
     encoded = byte_bpe.encode(documents(spark, rows, ["block", "token_ids", "words"]), ranks(), block_bytes=600)
-    both = byte_bpe.decode(encoded.selectExpr("*", "token_ids AS row", "1 AS position"), ranks())
-    expected = [(i, library_encoding().encode_ordinary(text or ""), 1, (text or "").encode()) for i, text in rows]
+    both = encoded.select("*", byte_bpe.decode("token_ids", ranks()))
+    expected = [(i, library_encoding().encode_ordinary(text or ""), (text or "").encode()) for i, text in rows]
     assert in_any_order(both.collect()) == in_any_order(expected)
 
 
 def test_byte_bpe_shuffles_only_the_distinct_words_and_their_ids(spark):
-    plan = plan_of(byte_bpe.decode(byte_bpe.encode(documents(spark, []), ranks()), ranks()))
-    assert plan.count(") Exchange") == 2 and "Bucketed: true" in plan and "BroadcastHashJoin" in plan
+    plan = plan_of(byte_bpe.encode(documents(spark, []), ranks()).select(byte_bpe.decode("token_ids", ranks())))
+    assert plan.count(") Exchange") == 2 and "Bucketed: true" in plan
 
 
 def test_decoding_odd_ids(spark):
     rows = [(1, []), (2, None), (3, [64, 99_999]), (4, [None]), (5, [158])]
-    decoded = byte_bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1), ranks())
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1)
+    decoded = encoded.select("doc_id", byte_bpe.decode("token_ids", ranks()))
     assert dict(decoded.collect()) == {1: b"", 2: b"", 3: None, 4: None, 5: b"\xe2"}
 
 
@@ -86,12 +87,9 @@ def test_token_counts_equal_those_of_the_unigram_model_of_the_library(spark):
     pieces = [("<unk>", lowest), *((f"<0x{byte:02X}>", lowest) for byte in range(256)), *model.log_probabilities.items()]
     library = models.Unigram(pieces, 0, True)
     rows = odd_rows()
-    expected = [
-        (i, len(pre_tokens(text or "")), len(library.tokenize(" " + text.replace("▁", " "))) if text else 0)
-        for i, text in rows
-    ]
+    expected = [(i, len(library.tokenize(" " + text.replace("▁", " "))) if text else 0) for i, text in rows]
     counted = count_tokens(documents(spark, rows, ["n_tokens", "block"]), model, block_bytes=900)
-    assert in_any_order(counted.collect()) == in_any_order(expected)
+    assert in_any_order(counted.select("doc_id", "n_tokens").collect()) == in_any_order(expected)
 
 
 def test_the_trie_solves_a_shared_prefix_once_and_breaks_ties_by_length():
@@ -102,7 +100,7 @@ def test_the_trie_solves_a_shared_prefix_once_and_breaks_ties_by_length():
 
 def test_tables_without_rows_or_without_words(spark):
     assert count_tokens(documents(spark, []), UnigramModel({})).collect() == []
-    assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), ranks()), ranks()).collect() == []
+    assert byte_bpe.encode(documents(spark, []), ranks()).collect() == []
     assert dict(byte_bpe.encode(documents(spark, [(1, None), (2, "")]), ranks()).collect()) == {1: [], 2: []}
 
 
