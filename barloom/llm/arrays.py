@@ -115,6 +115,12 @@ def each_text(function: Callable[[str], object], texts: pa.Array, result: pa.Dat
     return pa.concat_arrays([pa.array(map(function, part), result) for part in parts])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result: str, portion_bytes: int) -> Callable[..., Column]:
     """Turn a function of an array of texts into a column function. It sees bounded portions and no nulls."""
 

@@ -51,14 +51,18 @@ class ByteBpe:
         return pa.table({"token_id": pa.array(self.ranks.values(), pa.int32()), "token_bytes": list(self.ranks)})
 
 
-def encode(documents: DataFrame, vocabulary: ByteBpe, block_bytes: int = 24 * MIB) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: ByteBpe, with_decoded: bool = False, block_bytes: int = 24 * MIB
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, without special tokens.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
+    ``with_decoded`` adds ``decoded``, which is ``decode`` of the ids without a second trip to Python.
     """
-    ranks, id_type = dict(vocabulary.ranks), np.min_scalar_type(max(vocabulary.ranks.values()))
+    table, id_type = vocabulary.token_table, np.min_scalar_type(max(vocabulary.ranks.values()))
 
     def merge(words: pa.Array) -> pa.Array:
+        ranks = dict(zip(table["token_bytes"].to_pylist(), table["token_id"].to_pylist()))
         whole_words = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         ids = each_text(whole_words.encode_ordinary, words, pa.list_(pa.int32()))
         return as_binary(ids.flatten().to_numpy().astype(id_type), list_offsets(ids) * id_type.itemsize)
@@ -70,32 +74,37 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, block_bytes: int = 24 * MI
             data, offsets = flat_bytes(word_ids.take(block.slots[positions[0] : positions[-1]]))
             ids = data.view(id_type).astype(np.int32)
             parts.append(as_lists(ids, offsets[positions - positions[0]] // id_type.itemsize))
-        return pa.table({"doc_id": block.doc_ids, "token_ids": pa.chunked_array(parts)})
+        decoded = {"decoded": pa.chunked_array([_join_bytes(part, table) for part in parts])} if with_decoded else {}
+        return pa.table({"doc_id": block.doc_ids, "token_ids": pa.chunked_array(parts), **decoded})
 
     blocks = WordBlocks.build(documents, pre_tokenizer(), block_bytes)
-    return blocks.with_word_values(merge, "binary", reassemble, "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>" + (", decoded binary" if with_decoded else "")
+    return blocks.with_word_values(merge, "binary", reassemble, schema)
 
 
 def decode(token_ids: Column | str, vocabulary: ByteBpe) -> Column:
-    """The bytes that an array of ids stands for. No ids, or a null array, give no bytes; a null or unknown id gives null.
+    """The bytes that an array of ids stands for.
 
-    The token table is bounded, so every task has it and joins its ids to it in place, and nothing is shuffled.
+    No ids, or a null array, give no bytes; a null or unknown id gives null. The token table is bounded, so every task
+    has it and joins its ids to it in place, and nothing is shuffled.
     """
     table = vocabulary.token_table
 
-    def joined(lists: pa.ListArray) -> pa.Array:
-        rows, offsets = pc.index_in(lists.flatten(), table["token_id"]), list_offsets(lists)
-        data, ends = flat_bytes(table["token_bytes"].combine_chunks().take(rows.fill_null(0)))
-        unmatched = list_sums(rows.is_null().to_numpy(zero_copy_only=False), offsets)
-        return pc.if_else(unmatched == 0, as_binary(data, ends[offsets]), None)
-
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([joined(lists[part]) for part in portions(np.diff(list_offsets(lists)), MIB // 4)])
+        parts = portions(np.diff(list_offsets(lists)), MIB // 4)
+        return pa.concat_arrays([_join_bytes(lists[part], table) for part in parts])
 
     return decoded(token_ids)
 
 
+def _join_bytes(token_ids: pa.ListArray, table: pa.Table) -> pa.Array:
+    rows, offsets = pc.index_in(token_ids.flatten(), table["token_id"]), list_offsets(token_ids)
+    data, ends = flat_bytes(table["token_bytes"].combine_chunks().take(rows.fill_null(0)))
+    unmatched = list_sums(rows.is_null().to_numpy(zero_copy_only=False), offsets)
+    return pc.if_else(unmatched == 0, as_binary(data, ends[offsets]), None)
+
+
 def pre_tokenizer() -> Splitter:
     """Split texts as the tiktoken library does.
 

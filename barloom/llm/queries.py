@@ -53,13 +53,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and the digests of its ids and of its bytes."""
     vocabulary = byte_bpe.ByteBpe.load(vocabulary_path(BYTE_BPE_RANKS))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, with_decoded=True)
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

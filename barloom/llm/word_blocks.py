@@ -25,6 +25,7 @@ from barloom.llm.arrays import (
     each_text,
     list_offsets,
     offsets_of,
+    release_memory,
     run_starts,
     text_portions,
     word_hashes,
@@ -151,8 +152,10 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, block_bytes
             if size >= block_bytes:
                 yield _stored_block(pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
                 doc_ids, texts, size = [], [], 0
+                release_memory()
     if doc_ids:
         yield _stored_block(pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
+        release_memory()
 
 
 def _stored_block(doc_ids: pa.Array, texts: pa.Array, split: Splitter) -> pa.RecordBatch:

@@ -58,8 +58,8 @@ def test_pre_tokens_are_those_of_the_library_for_any_character():
 
 def test_byte_bpe_gives_the_ids_of_the_library_and_decodes_them(spark):
     rows = odd_rows(long_words=150_000)
-    encoded = byte_bpe.encode(documents(spark, rows, ["block", "token_ids", "words"]), ranks(), block_bytes=600)
-    both = encoded.select("*", byte_bpe.decode("token_ids", ranks()))
+    docs = documents(spark, rows, ["block", "token_ids", "words"])
+    both = byte_bpe.encode(docs, ranks(), with_decoded=True, block_bytes=600)
     expected = [(i, library_encoding().encode_ordinary(text or ""), (text or "").encode()) for i, text in rows]
     assert in_any_order(both.collect()) == in_any_order(expected)
 
