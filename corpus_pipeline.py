@@ -42,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and the ``text`` that those decode to, for every row."""
     vocabulary = byte_bpe.ByteBpe.load(vocabulary_path(BYTE_BPE_RANKS))
-    n_tokens, text = F.size("token_ids").cast("long"), byte_bpe.decode("token_ids", vocabulary).cast("string")
-    return byte_bpe.encode(docs, vocabulary).select("doc_id", n_tokens.alias("n_tokens"), "token_ids", text.alias("text"))
+    encoded = byte_bpe.encode(docs, vocabulary, with_decoded=True)
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "string(decoded) AS text")
 
 
 STAGES = [
