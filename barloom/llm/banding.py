@@ -4,7 +4,7 @@ Documents whose signatures agree in a whole band share a *bucket*. Only connecte
 no look:
 
 1. Documents with equal content are one node from the start.
-2. Every member of a bucket is compared with the bucket's lowest id, its pivot. This connects most copies in linear time.
+2. Every member of a bucket is compared with its lowest id, the pivot. This connects most copies in linear time.
 3. Where a bucket still spans several components, the members outside its largest one are compared with all others.
 
 After that, every pair that shares a band has been compared or is connected anyway. Comparisons run in *tiles* of

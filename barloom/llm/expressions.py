@@ -24,9 +24,11 @@ def running_totals(values: Column) -> Column:
     Appending to an array copies it, so the sums are taken in strides, which keeps long arrays cheap.
     """
 
+    def extended(sums: Column, item: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + item)
+
     def before_each(items: Column, start: Column) -> Column:
-        sums = F.aggregate(items, F.array(start), lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item))
-        return F.slice(sums, 1, F.size(items))
+        return F.slice(F.aggregate(items, F.array(start), extended), 1, F.size(items))
 
     def in_strides(items: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(items), F.lit(_STRIDE))

@@ -31,7 +31,9 @@ class MinHash:
     ``miss_probability``, once by the bands and once by the pruning; more similar pairs far less often.
     """
 
-    def __init__(self, shingle_words: int = 5, threshold: float = 0.8, miss_probability: float = 1e-6, band_width=6):
+    def __init__(
+        self, shingle_words: int = 5, threshold: float = 0.8, miss_probability: float = 1e-6, band_width: int = 6
+    ):
         require(shingle_words >= 1 and band_width >= 1, "shingles and bands cannot be empty")
         require(0 < threshold < 1 and 0 < miss_probability < 1, "threshold and miss probability must lie in (0, 1)")
         self.shingle_words, self.band_width = shingle_words, band_width
@@ -84,9 +86,10 @@ class MinHash:
 
     def _sketches(self, texts: pa.Array) -> pa.Array:
         sets = [self.prepare(text) for text in texts.to_pylist()]
+        signatures = [self.signature(found).tobytes() if len(found) else None for found in sets]
         return struct_of(
             content=pa.array([xxhash.xxh3_128_digest(found) for found in sets], pa.binary()),
-            signature=pa.array([self.signature(found).tobytes() if len(found) else None for found in sets], pa.binary()),
+            signature=pa.array(signatures, pa.binary()),
             size=pa.array(map(len, sets), pa.int64()),
         )
 

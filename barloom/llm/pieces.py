@@ -18,7 +18,9 @@ def starts_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first == ord(" ")) & is_solid[second]
 
 
-def by_distinct_pieces(texts: pa.Array, numbers_of: Callable[[pa.Array], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
+def by_distinct_pieces(
+    texts: pa.Array, numbers_of: Callable[[pa.Array], pa.ListArray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all pieces of the texts in order, with the offsets of the texts.
 
     A text is cut before every single space that starts a word. ``numbers_of`` gets the distinct pieces, as bytes.

@@ -10,6 +10,7 @@ evenly and independently from that alphabet, each as a standard normal score tha
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ ENCODINGS = {
     "base64": (_UPPER, _LOWER, _DIGITS, "+/"),
     "base64_url": (_UPPER, _LOWER, _DIGITS, "-_"),
 }
+TESTS = ("uniformity", "runs", "serial")
 _WORD_OR_NUMBER = r"^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"
 
 
@@ -70,7 +72,7 @@ def battery(token: Column) -> Column:
 
 def departure(scores: Column) -> Column:
     """The three scores as one, by Stouffer's method. It is standard normal for a random string."""
-    return (scores["uniformity"] + scores["runs"] + scores["serial"]) / math.sqrt(3)
+    return sum(scores[test] for test in TESTS) / math.sqrt(len(TESTS))
 
 
 def normal_below(score: Column) -> Column:
@@ -94,7 +96,7 @@ def _uniformity(symbols: Column, size: Column) -> Column:
     return _normal_score(total(F.transform(counts, lambda count: (count - expected) ** 2 / expected)), size - 1)
 
 
-def _neighbours(values: Column, combine) -> Column:
+def _neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     pairs = F.size(values) - 1
     return total(F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), combine))
 

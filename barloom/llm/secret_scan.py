@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barloom.errors import require
 from barloom.llm.expressions import let, matches
-from barloom.llm.randomness import battery, departure, normal_below
+from barloom.llm.randomness import TESTS, battery, departure, normal_below
+from barloom.operators.columns import named
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -27,15 +28,17 @@ _HEX = "[0-9a-f]{24,}"
 # P-values are rounded up to a grid, so that the procedure needs only a small histogram of the corpus.
 _LEVELS_PER_HALVING = 16
 _LAST_LEVEL = 64 * _LEVELS_PER_HALVING
+# Two classes for every doubling of the length.
+_LENGTH_CLASSES = 64
 
 
 @dataclass(frozen=True)
 class SecretPolicy:
     """Tokens of ``shortest_token`` characters or more are tested.
 
-    Ordinary text is taken to depart from randomness by at least ``text_effect`` times the root of its length. Under that
-    assumption, at most ``false_discovery_rate`` of the tokens reported as random are expected to be ordinary. A token
-    with any one score beyond ``gross_score`` is never reported, however long it is.
+    Ordinary text is taken to depart from randomness by at least ``text_effect`` times the root of its length. Under
+    that assumption, at most ``false_discovery_rate`` of the tokens reported as random are expected to be ordinary. A
+    token with any one score beyond ``gross_score`` is never reported, however long it is.
     """
 
     shortest_token: int = 20
@@ -48,13 +51,13 @@ class SecretPolicy:
         require(0 < self.false_discovery_rate < 1, "the false discovery rate must lie in (0, 1)")
 
     def tested_tokens(self, text: Column) -> Column:
-        """``start``, ``end``, ``length_class`` and the ``level`` of the p-value for every token that has an encoding."""
+        """``start``, ``end``, ``length_class`` and the ``level`` of the p-value of every token with an encoding."""
 
         def tested(token: Column) -> Column:
             length = F.length(token["value"])
 
             def level(scores: Column) -> Column:
-                is_gross = F.greatest(*[F.abs(scores[test]) for test in ("uniformity", "runs", "serial")]) > self.gross_score
+                is_gross = F.greatest(*[F.abs(scores[test]) for test in TESTS]) > self.gross_score
                 p_value = normal_below(departure(scores) - self.text_effect * F.sqrt(length))
                 steps = F.least(F.floor(-_LEVELS_PER_HALVING * F.log2(p_value)), F.lit(_LAST_LEVEL))
                 return F.when(is_gross, 0).when(~is_gross, steps).cast("int")
@@ -95,16 +98,21 @@ def secrets_in(text: Column, policy: SecretPolicy, levels: Mapping[int, int]) ->
     def value(found: Column) -> Column:
         return span(_end(found) - F.length(F.regexp_extract(found["value"], _ASSIGNMENT, 2)), "assign", _end(found))
 
+    def as_random(spans: Column) -> Column:
+        return F.transform(spans, lambda found: span(found["start"], "random", found["end"]))
+
     def with_random(by_pattern: Column) -> Column:
-        lowest = F.lit([levels.get(length_class, _LAST_LEVEL + 1) for length_class in range(64)])
+        lowest = F.lit([levels.get(length_class, _LAST_LEVEL + 1) for length_class in range(_LENGTH_CLASSES)])
         accepted = F.filter(policy.tested_tokens(text), lambda token: token["level"] >= lowest[token["length_class"]])
-        random, known = (F.transform(s, lambda x: span(x["start"], "random", x["end"])) for s in (accepted, by_pattern))
-        return F.sort_array(F.concat(by_pattern, F.array_except(random, known)))
+        return F.sort_array(F.concat(by_pattern, F.array_except(as_random(accepted), as_random(by_pattern))))
+
+    def with_name(found: Column) -> Column:
+        return F.struct(*named(kind=F.lit(list(KINDS))[found["kind"]], start=found["start"], end=found["end"]))
 
-    assigned = F.filter(F.transform(matches(text, _ASSIGNMENT), value), lambda s: s["end"] - s["start"] >= _SHORTEST_VALUE)
-    spans = let(F.concat(assigned, whole(_ACCESS_KEY, "access"), whole(_HEX, "hex")), with_random)
-    names = F.lit(list(KINDS))
-    return F.transform(spans, lambda s: F.struct(names[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    values = F.transform(matches(text, _ASSIGNMENT), value)
+    assigned = F.filter(values, lambda found: found["end"] - found["start"] >= _SHORTEST_VALUE)
+    by_pattern = F.concat(assigned, whole(_ACCESS_KEY, "access"), whole(_HEX, "hex"))
+    return F.transform(let(by_pattern, with_random), with_name)
 
 
 def find_secrets(documents: DataFrame, policy: SecretPolicy = SecretPolicy()) -> DataFrame:

@@ -37,6 +37,7 @@ from barloom.sources.folders import Folder, create_file, open_file
 
 _SLOT = np.dtype([("fingerprint", "<i8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
 _PLACE = "doc_id long, shard int, offset long, n_tokens int"
+_WRITTEN = f"{_PLACE}, file string"
 _SPARK_HASH_SEED = 42
 _PORTION_BYTES = 20 * MIB
 
@@ -63,7 +64,7 @@ class TokenStore:
         folder = Folder(documents.sparkSession, folder).location
         rows = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        written = in_order.mapInArrow(lambda batches: _write_shard(batches, folder, tokenizer), _PLACE + ", file string")
+        written = in_order.mapInArrow(lambda batches: _write_shard(batches, folder, tokenizer), _WRITTEN)
         written.write.parquet(f"{folder}/documents")
         places = documents.sparkSession.read.schema(written.schema).parquet(f"{folder}/documents")
 
@@ -96,8 +97,8 @@ class TokenStore:
     def read(self, keys: DataFrame, raw: bool = False) -> DataFrame:
         """Look the distinct ``doc_id`` values of ``keys`` up in the index and read their documents.
 
-        Returns ``doc_id``, ``start`` (the ids stored before it), ``n_tokens`` and ``token_ids``: an array or, if ``raw``,
-        unsigned 32-bit little-endian bytes. Null and unknown ids give no row.
+        Returns ``doc_id``, ``start`` (the ids stored before it), ``n_tokens`` and ``token_ids``: an array or, if
+        ``raw``, unsigned 32-bit little-endian bytes. Null and unknown ids give no row.
         """
         wanted = keys.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long")).distinct()
         wanted = wanted.withColumns(_index_keys(self.n_parts)).repartition("part").sortWithinPartitions("part")
@@ -148,7 +149,8 @@ class TokenReader(ExitStack):
             self._hashes[part] = PerfectHash.from_bytes(self._read(listed["file"], 0, listed["slots_at"]))
         numbers = self._hashes[part](fingerprints.view(np.uint64))
         first, last = max(numbers.min(), 0), max(numbers.max(), 0)
-        data = self._read(listed["file"], listed["slots_at"] + first * _SLOT.itemsize, (last - first + 1) * _SLOT.itemsize)
+        start = listed["slots_at"] + first * _SLOT.itemsize
+        data = self._read(listed["file"], start, (last - first + 1) * _SLOT.itemsize)
         slots = np.frombuffer(data, _SLOT)[np.maximum(numbers, first) - first]
         is_stored = slots["fingerprint"] == fingerprints
         return is_stored, slots[is_stored]

@@ -30,7 +30,7 @@ class LabelledTexts:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> LabelledTexts:
-    """Texts whose ``label`` in ``labels`` is 0 or 1, drawn by the hash of their id. Other labels and nulls are ignored."""
+    """Texts whose ``label`` in ``labels`` is 0 or 1, drawn by the hash of their id. Other labels are ignored."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
     pool = sizes.join(known, "doc_id").groupBy("doc_id", "label").agg(F.max("size").alias("size")).persist()
@@ -40,11 +40,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
         room = bound.text_bytes
         for row in pool.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).take(bound.documents):
             if row.size <= room:
-                chosen.append((row.doc_id, value))
+                chosen.append({"doc_id": row.doc_id, "label": value})
                 room -= row.size
     pool.unpersist()
 
-    ids = pa.table(np.array(chosen, np.int64).reshape(-1, 2).T.tolist(), pa.schema({"doc_id": "int64", "label": "int64"}))
+    ids = pa.Table.from_pylist(chosen, pa.schema({"doc_id": "int64", "label": "int64"}))
     rows = documents.select("doc_id", "text").join(F.broadcast(documents.sparkSession.createDataFrame(ids)), "doc_id")
     rows = rows.groupBy("doc_id", "label").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     sample = rows.toArrow().group_by(["text", "label"]).aggregate([])

@@ -159,7 +159,7 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, block_bytes
 
 
 def _stored_block(doc_ids: pa.Array, texts: pa.Array, split: Splitter) -> pa.RecordBatch:
-    """Frequent words get the low slots, which take a single byte. Equally frequent ones are sorted, to compress well."""
+    """Frequent words get the low slots, which take a single byte. Ties are sorted, which compresses well."""
     words = None
 
     def word_numbers(pieces: pa.Array) -> pa.ListArray:

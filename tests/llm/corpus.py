@@ -50,7 +50,8 @@ def odd_rows(seed: int = 0, long_words: int = 20_000) -> Rows:
 
 def documents(spark: SparkSession, rows: Rows, clashing: Iterable[str] = ()) -> DataFrame:
     """The rows in a few partitions, with a text column for each ``clashing`` name."""
-    table = pa.table({"doc_id": pa.array([r[0] for r in rows], "int64"), "text": pa.array([r[1] for r in rows], "string")})
+    columns = pa.schema({"doc_id": "int64", "text": "string"})
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
     for name in clashing:
         table = table.append_column(name, pa.array(["own"] * len(rows), "string"))
     return spark.createDataFrame(table).coalesce(3)

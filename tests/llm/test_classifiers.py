@@ -29,17 +29,19 @@ def planted(rng: random.Random, n_words: int, word: str) -> str:
 
 def junk(rng: random.Random, n_words: int) -> str:
     words = prose(rng, n_words).split()
-    return rng.choice([" | ".join(words), "$$$ ".join(words), "!! ".join(words).upper(), " ".join([words[1]] * n_words)])
+    stutter = " ".join([words[1]] * n_words)
+    return rng.choice([" | ".join(words), "$$$ ".join(words), "!! ".join(words).upper(), stutter])
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 4])
 def test_the_kernel_equals_the_product_of_explicit_features(length):
-    kernel, names, words = SubsequenceKernel(length, 0.6), ["idiot", "banana", "é"], ["idxiot", "ananas", "", "zz", "éé"]
-    landmarks = Landmarks(kernel, names)
-    expected = [
-        [sum(weight * kernel.features(name).get(key, 0) for key, weight in kernel.features(word).items()) for name in names]
-        for word in words
-    ]
+    kernel, words = SubsequenceKernel(length, 0.6), ["idxiot", "ananas", "", "zz", "éé"]
+    landmarks = Landmarks(kernel, ["idiot", "banana", "é"])
+
+    def inner_product(left: str, right: str) -> float:
+        return sum(weight * kernel.features(right).get(key, 0) for key, weight in kernel.features(left).items())
+
+    expected = [[inner_product(word, landmark) for landmark in landmarks.words] for word in words]
     assert landmarks.similarities(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-5)
     mixture = np.array([1.0, -2.0, 0.5])
     assert landmarks.expansion(pa.array(words), landmarks.fold(mixture)) == pytest.approx(expected @ mixture, abs=1e-5)
@@ -66,9 +68,10 @@ def test_marginals_and_gradient_of_the_field_equal_those_of_enumeration():
     features, labels, offsets = rng.normal(size=(8, 2)), rng.random(8) < 0.5, np.array([0, 3, 3, 4, 8])
     neighbours = np.array([1, 2, 5, 6, 7])
     every = np.array(list(product([False, True], repeat=8)))
+    agreeing = (every[:, neighbours] == every[:, neighbours - 1]).sum(axis=1)
 
     def log_probabilities(point: np.ndarray) -> np.ndarray:
-        scores = every @ (features @ point[:2] + point[2]) + point[3] * (every[:, neighbours] == every[:, neighbours - 1]).sum(1)
+        scores = every @ (features @ point[:2] + point[2]) + point[3] * agreeing
         return scores - np.logaddexp.reduce(scores)
 
     def loss(point: np.ndarray) -> float:

@@ -30,7 +30,8 @@ def benchmark(spark, items: list):
 def test_findings_equal_those_of_a_direct_search(spark, automaton_bytes):
     rng = random.Random(1)
     questions = [prose(rng, count) for count in (13, 14, 40, 25)]
-    items = [*zip([2, 10, 9, None], questions), (11, questions[0]), (3, "Two words"), (4, "ÄRGER"), (5, "?!"), (6, None)]
+    items = [*zip([2, 10, 9, None], questions), (11, questions[0])]
+    items += [(3, "Two words"), (4, "ÄRGER"), (5, "?!"), (6, None)]
     texts = [
         questions[0].upper().replace(" ", " -\n"),
         f"{prose(rng, 247)} {questions[0]}",
@@ -41,7 +42,8 @@ def test_findings_equal_those_of_a_direct_search(spark, automaton_bytes):
         "two wordsmiths",
     ]
     rows = [*odd_rows(long_words=3000), *enumerate(texts, 1000), (1000, texts[0])]
-    docs, rule = documents(spark, rows, ["n_hit", "row", "finding", "digest"]), ContaminationRule(automaton_bytes=automaton_bytes)
+    docs = documents(spark, rows, ["n_hit", "row", "finding", "digest"])
+    rule = ContaminationRule(automaton_bytes=automaton_bytes)
     found = find_contamination(docs, benchmark(spark, items + items[:1]), rule)
     found = found.select("doc_id", "row", "n_words", "n_hit", "item_ids", "contaminated").collect()
     assert in_any_order(found) == in_any_order((i, "own", *direct_finding(text, items)) for i, text in rows)
@@ -49,7 +51,8 @@ def test_findings_equal_those_of_a_direct_search(spark, automaton_bytes):
 
 def test_spans_point_into_the_original_text_and_decide_what_goes(spark):
     text = "😀 é… then:  WHAT is\tthe  answer?! More; what is the answer"
-    docs, items = documents(spark, [(1, text), (2, "what is this")], ["spans"]), benchmark(spark, [(1, "What is the answer?")])
+    docs = documents(spark, [(1, text), (2, "what is this")], ["spans"])
+    items = benchmark(spark, [(1, "What is the answer?")])
     spans = find_contamination(docs, items).where("doc_id = 1").first().spans
     assert [text[start:end] for start, end in spans] == ["WHAT is\tthe  answer", "what is the answer"]
     assert [tuple(row) for row in drop_contaminated(docs, items).collect()] == [(2, "what is this", "own")]

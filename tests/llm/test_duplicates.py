@@ -48,7 +48,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     texts = [*(with_changed_words(rng, base, rng.randint(2, 7)) for _ in range(90)), *chain, *exactly_on_threshold]
     rows = [*odd_rows(long_words=5000), *zip(rng.sample(range(1000, 2000), 200), texts + [chain[3].upper()] * 40)]
     sets = {doc_id: shingles(text, 2) for doc_id, text in rows if doc_id is not None}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = combinations(filter(sets.get, sets), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     expected = components(sets, links)
 
     docs = documents(spark, rows, ["kept", "label", "row", "text_hash"])

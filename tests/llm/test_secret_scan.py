@@ -43,7 +43,8 @@ def direct_spans(text: str | None) -> list[tuple]:
 
 def test_the_patterns_find_what_a_direct_search_finds(spark):
     rng = random.Random(1)
-    parts = ["token", "API_KEY", "PassWd", "toKen", ":", "=", " = '", '"', " ", "😀", "\n", "AKIA", "AB12" * 4, "abc", "0a" * 12]
+    parts = ["token", "API_KEY", "PassWd", "toKen", ":", "=", " = '", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "AB12" * 4, "abc", "0a" * 12]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(150)] + ["token:token:abcdefg", "é secret=abcdef " * 700]
     rows = [*odd_rows(), *enumerate(texts, 1000)]
     scanned = find_secrets(documents(spark, rows, ["secrets", "level"]))
@@ -77,7 +78,8 @@ def test_the_cut_offs_are_those_of_benjamini_and_hochberg(spark):
 
 def test_the_scores_of_random_strings_are_standard_normal(spark):
     rng = random.Random(4)
-    docs = documents(spark, [(n, rng.randbytes(20).hex() if n % 2 else base64.b64encode(rng.randbytes(30)).decode()) for n in range(800)])
+    keys = [rng.randbytes(20).hex() if n % 2 else base64.b64encode(rng.randbytes(30)).decode() for n in range(800)]
+    docs = documents(spark, list(enumerate(keys)))
     found = docs.select(F.inline(F.array(battery(F.col("text"))))).collect()
     assert {row.encoding for row in found} == {"hex", "base62", "base64"}
     scores = np.array([row[1:] for row in found])

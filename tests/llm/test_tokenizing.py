@@ -84,8 +84,8 @@ def test_a_vocabulary_needs_every_byte():
 def test_token_counts_equal_those_of_the_unigram_model_of_the_library(spark):
     model = UnigramModel.load(vocabulary_path(queries.PIECE_MODEL))
     lowest = min(model.log_probabilities.values())
-    pieces = [("<unk>", lowest), *((f"<0x{byte:02X}>", lowest) for byte in range(256)), *model.log_probabilities.items()]
-    library = models.Unigram(pieces, 0, True)
+    fallbacks = [(name, lowest) for name in ("<unk>", *(f"<0x{byte:02X}>" for byte in range(256)))]
+    library = models.Unigram([*fallbacks, *model.log_probabilities.items()], 0, True)
     rows = odd_rows()
     expected = [(i, len(library.tokenize(" " + text.replace("▁", " "))) if text else 0) for i, text in rows]
     counted = count_tokens(documents(spark, rows, ["n_tokens", "block"]), model, block_bytes=900)
@@ -124,7 +124,8 @@ def test_the_perfect_hash_is_minimal_and_small(count):
 
 def test_a_store_holds_all_ids_in_order_and_finds_them_by_key(spark, tmp_path):
     rows = [*odd_rows(), (2**63 - 1, "last"), (-(2**63), "first"), (500, "b"), (500, "a")]
-    tokenizer, library = TokenizerFile.load(vocabulary_path(queries.BYTE_BPE_TOKENIZER), 2), encoders(queries.BYTE_BPE_TOKENIZER)[1]
+    tokenizer = TokenizerFile.load(vocabulary_path(queries.BYTE_BPE_TOKENIZER), 2)
+    _, library = encoders(queries.BYTE_BPE_TOKENIZER)
     texts = sorted({i: text or "" for i, text in rows if i is not None}.items())
     expected = {i: [*library.encode(text, add_special_tokens=False).ids, 2] for i, text in texts}
     starts = dict(zip(expected, accumulate(map(len, expected.values()), initial=0)))
@@ -136,7 +137,8 @@ def test_a_store_holds_all_ids_in_order_and_finds_them_by_key(spark, tmp_path):
     assert np.frombuffer(payload, "<u2").tolist() == sum(expected.values(), [])
 
     keys = store.keys(spark).union(documents(spark, [(500, ""), (501, ""), (None, "")]).select("doc_id"))
-    assert in_any_order(store.read(keys).collect()) == in_any_order((i, starts[i], len(ids), ids) for i, ids in expected.items())
+    placed = [(i, starts[i], len(ids), ids) for i, ids in expected.items()]
+    assert in_any_order(store.read(keys).collect()) == in_any_order(placed)
     checksums = dict(store.read(keys, raw=True).selectExpr("doc_id", "crc32(token_ids)").collect())
     assert checksums == {i: zlib.crc32(np.array(ids, "<u4")) for i, ids in expected.items()}
     with TokenReader(store) as reader:
