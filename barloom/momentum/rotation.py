@@ -23,7 +23,7 @@ _SESSION = ["universe_file", "trade_date"]
 
 @dataclass(frozen=True)
 class Rotation:
-    """Every ``step`` sessions, hold the best ``portfolio_size`` symbols in equal parts, paying ``cost_rate`` on turnover."""
+    """Every ``step`` sessions, buy equal parts of the best ``portfolio_size`` symbols, at ``cost_rate`` on turnover."""
 
     portfolio_size: int = 10
     step: int = 20
@@ -35,7 +35,7 @@ class Rotation:
         require(0 <= self.cost_rate < 0.5, "the cost rate must be a share below one half")
 
     def curves(self, closes: DataFrame, members: DataFrame) -> DataFrame:
-        """Per universe and session from the first rebalance on: holdings, equity, its peak and the costs paid so far."""
+        """Per universe and session from the first rebalance on: holdings, equity, its peak and the costs so far."""
         members = checkpoint(members)
         closes = checkpoint(of_symbols(closes, members))
         sessions = universe_sessions(closes, members).withColumn("day", F.col("session_index") - self.strategy.lookback)

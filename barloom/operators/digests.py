@@ -30,8 +30,8 @@ def unordered_digest(columns: Sequence[str], where: Column) -> Column:
 def sha256_of_lines(rows: DataFrame, group: Sequence[str], line: str, order: Sequence[str], name: str) -> DataFrame:
     """Per group, its ``line_count`` and as ``name`` the SHA-256 of its lines, in ``order`` and joined by newlines.
 
-    A group that fits a task is joined and hashed in the JVM. SHA-256 cannot be computed in parts, so the text of a larger
-    one has to stream through one hash. Nothing else does: many tasks sort it and join it into passages.
+    A group that fits a task is joined and hashed in the JVM. SHA-256 cannot be computed in parts, so the text of a
+    larger one has to stream through one hash. Nothing else does: many tasks sort it and join it into passages.
     """
     small, large = split_off_large(rows.select(*dict.fromkeys([*group, *order, line])), group)
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, line]))))[line], "\n")

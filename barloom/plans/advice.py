@@ -92,7 +92,8 @@ def evaluate_recommendations(
 
 def recorded_outcomes(warehouse: Warehouse, recommendations: DataFrame) -> DataFrame:
     """Every outcome in the ledger with the recommendation that it measures. A damaged record is an error."""
-    return guarded(warehouse.read("recommendation_evaluations").join(recommendations, "recommendation_id"), OUTCOME_RULES)
+    stored = warehouse.read("recommendation_evaluations")
+    return guarded(stored.join(recommendations, "recommendation_id"), OUTCOME_RULES)
 
 
 def repeated_dates_behind(signals: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
@@ -111,12 +112,11 @@ def record_outcomes(
 
     def record() -> Result:
         stored = checkpoint_and_measure(
-            evaluated.select(*dict.fromkeys([*ledger.layout.schema.names, "reference_price"])),
+            guarded(evaluated, OUTCOME_RULES).select(*ledger.layout.schema.names),
             completed=F.expr("count_if(status = 'COMPLETED')"),
             pending=F.expr("count_if(status = 'PENDING')"),
         )
-        sound = guarded(stored.rows, OUTCOME_RULES).select(*ledger.layout.schema.names)
-        written = ledger.append_unrecorded(sound.where("status = 'COMPLETED'"))
-        return Result(sound.drop("evaluation_year"), findings, {**stored.measures, "recorded": written["rows"]})
+        written = ledger.append_unrecorded(outcomes.completed(stored.rows))
+        return Result(stored.rows.drop("evaluation_year"), findings, {**stored.measures, "recorded": written["rows"]})
 
     return side_by_side(warehouse.spark, record, lambda: record_findings(warehouse, run, ledger_name, findings))[0]

@@ -28,7 +28,7 @@ def sync_exchange_folder(warehouse: Warehouse, run: Run, path: str) -> Result:
     """Load the NEW and CHANGED files into ``synced_exchange``, each replacing its own rows. Returns every file's state.
 
     A file with the size and time that ``synced_files`` remembers is not opened. A DAMAGED one loads nothing and is
-    tried again once it changes. Files are remembered only after their rows are stored, so a stopped run can be repeated.
+    tried again once it changes. Files are remembered after their rows are stored, so a stopped run can be repeated.
     """
     memory, unchanged = warehouse.table("synced_files"), [*FILE, *VERSION]
     listed, remembered = list_files(warehouse.spark, path, by_feed=True), memory.read()

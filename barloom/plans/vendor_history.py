@@ -92,7 +92,8 @@ def backfill_history(warehouse: Warehouse, run: Run, path: str, dataset_version:
         "FILE_FAILED": with_constants(failed, line_number=F.lit(1).cast("long")),
     }
     traced = union_all(*[with_constants(rows, outcome=outcome) for outcome, rows in parts.items()])
-    return replace(staged, rows=traced.select(*history.LINE, "outcome", "trade_date", *history.NUMBER_CASTS, "source_hash"))
+    columns = (*history.LINE, "outcome", "trade_date", *history.NUMBER_CASTS, "source_hash")
+    return replace(staged, rows=traced.select(*columns))
 
 
 def quarantine_history(

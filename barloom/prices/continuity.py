@@ -45,14 +45,15 @@ def close_continuity(raw: DataFrame) -> DataFrame:
 def delivery_calendar(raw: DataFrame) -> DataFrame:
     """Per feed and session: whether a sound file came ON_TIME or LATE, only a BAD one, or whether it is MISSING.
 
-    A session is a day for which any feed has a sound file. A feed is on time if its file came on that day at the exchange.
+    A session is a day for which any feed has a sound file. On time means on that day at the exchange.
     """
     equity_date = F.when(F.col("series") == exchange.EQUITY_SERIES, F.col("trade_date"))
     receipts = named(arrived_at=F.min("received_at"), dates=F.collect_set(equity_date))
     receipts = exchange.validated_rows(raw).groupBy(*exchange.FILE).agg(*receipts)
     files = checkpoint(exchange.file_profiles(raw).select(*exchange.FILE, "trade_date").join(receipts, exchange.FILE))
     # A file's own date is null unless it is sound, and then it is the only one that its rows have.
-    attempts = files.selectExpr("feed", "nvl2(trade_date, arrived_at, NULL) AS sound_at", "explode(dates) AS trade_date")
+    sound_at = F.when(F.col("trade_date").isNotNull(), F.col("arrived_at"))
+    attempts = files.select("feed", *named(sound_at=sound_at, trade_date=F.explode("dates")))
     attempts = attempts.groupBy("feed", "trade_date").agg(*named(delivered_at=F.min("sound_at"), was_tried=F.lit(True)))
     feeds = files.select("feed").distinct().withColumn("sessions", _sessions(files).scalar())
     delay = F.datediff(exchange_day("delivered_at"), "trade_date")

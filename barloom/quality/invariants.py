@@ -34,7 +34,8 @@ OUTCOME_RULES: Rules = {
     "outcome_fields": "(status = 'COMPLETED') = (future_price_date IS NOT NULL AND future_close_price IS NOT NULL)",
     "enough_observations": f"(status = 'COMPLETED') = (future_observations_found >= {BASELINE.horizon})",
     # Only a return too large for its column may be missing.
-    "has_return": "(status = 'COMPLETED') = (forward_return IS NOT NULL) OR future_close_price >= 1e12 * reference_price",
+    "has_return": "(status = 'COMPLETED') = (forward_return IS NOT NULL)"
+    " OR future_close_price >= 1e12 * reference_price",
     "future_date_order": "future_price_date IS NULL OR future_price_date <= evaluation_as_of_date",
     "positive_future_price": "future_close_price IS NULL OR future_close_price > 0",
 }
@@ -64,7 +65,8 @@ RESULT_RULES: dict[str, Rules] = {
     "ranking_backtest_summary": {
         "date_counts": "positive_rank_spread_count <= completed_ranking_date_count"
         " AND completed_ranking_date_count <= attempted_ranking_date_count",
-        "spreads_need_dates": "if(completed_ranking_date_count > 0, average_rank_spread + median_rank_spread IS NOT NULL,"
+        "spreads_need_dates": "if(completed_ranking_date_count > 0,"
+        " average_rank_spread + median_rank_spread IS NOT NULL,"
         " coalesce(average_rank_spread, median_rank_spread) IS NULL)",
         "hit_rate_fits_counts": "rank_spread_hit_rate"
         " <=> try_divide(positive_rank_spread_count, completed_ranking_date_count)",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from barloom.errors import EmptyInputError, QualityGateError
 from barloom.ingest import exchange, history
 from barloom.operators.checkpoints import lookup_table
-from barloom.operators.columns import named
 from barloom.operators.keys import union_all
 from barloom.plans import canonical_prices, lakehouse, vendor_history
 from barloom.plans.build import with_lineage
@@ -162,11 +161,14 @@ def exchange_restaging(spark: SparkSession, data_dir: str) -> DataFrame:
         canonical_prices.stage_exchange(warehouse, Run(str(run_no)), arrivals, MARKET, keep_staged=True).rows
         for run_no, arrivals in enumerate(exchange.split_by_arrival(raw, FIRST_STAGING_END), 1)
     ]
-    session, outcome = ["feed", "trade_date"], F.col("outcome")
-    counts = {"copies_skipped": F.count_if(outcome == "DUPLICATE"), "conflicts_refused": F.count_if(outcome == "CONFLICT")}
-    rivals = lookup_table(union_all(*outcomes).groupBy(*session).agg(*named(**counts)))
-    staged = warehouse.read("staged_prices").withColumn("staged_run", F.col("run_id").cast("int"))
-    return staged.join(rivals, session).select("feed", "symbol", "trade_date", *OHLCV, "source_file", "staged_run", *counts)
+    passed_over = {"copies_skipped": "DUPLICATE", "conflicts_refused": "CONFLICT"}
+    counts = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in passed_over.items()]
+    rivals = lookup_table(union_all(*outcomes).groupBy("feed", "trade_date").agg(*counts))
+    return (
+        warehouse.read("staged_prices")
+        .join(rivals, ["feed", "trade_date"])
+        .selectExpr("feed", "symbol", "trade_date", *OHLCV, "source_file", "int(run_id) AS staged_run", *passed_over)
+    )
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ Listing and opening are separate steps, so that a job can leave the files that i
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -73,21 +74,21 @@ class RawFiles:
 def list_files(spark: SparkSession, path: str, by_feed: bool = False) -> DataFrame:
     """Every file at or below a path, which may have wildcards: ``location``, ``source_file`` and its ``VERSION``.
 
-    A file was received when it was last modified. ``by_feed`` makes its folder's name part of its identity, as ``feed``.
+    A file was received when it was last modified. With ``by_feed``, its folder's name is part of its identity.
     """
     pattern, entries = Folder(spark, path).location, from_arrow_schema(ENTRIES)
-    top = spark.range(0, 1, 1, 1).mapInArrow(lambda rows: (top for _ in rows for top in first_entries(pattern)), entries)
+    top = spark.range(0, 1, 1, 1).mapInArrow(lambda one_row: (first_entries(pattern) for _ in one_row), entries)
     found = top.repartition(shuffle_partitions(spark)).mapInArrow(lambda rows: files_below(rows, pattern), entries)
-    steps = F.split("location", "/")
+    steps, modified = F.split("location", "/"), F.timestamp_micros("modified_us")
     names = named(feed=F.element_at(steps, -2), source_file=F.element_at(steps, -1))[0 if by_feed else 1 :]
-    described = named(location=F.min("location"), size=F.min("size"), received_at=F.timestamp_micros(F.min("modified_us")))
+    described = named(location=F.min("location"), size=F.min("size"), received_at=F.min(modified))
     listed = found.groupBy(*names).agg(*described, F.count("*").alias("namesakes"))
     listed = checkpoint_and_measure(listed, most=F.max("namesakes"))
     if not listed.measures["most"]:
         raise EmptyInputError(f"no file at {path}")
     if listed.measures["most"] > 1:
-        ambiguous = listed.rows.where("namesakes > 1")
-        stop_on_findings(as_findings(ambiguous, "AMBIGUOUS_FILE", F.col("source_file"), F.lit("two files have this name")))
+        ambiguous, detail = listed.rows.where("namesakes > 1"), F.lit("two files have this name")
+        stop_on_findings(as_findings(ambiguous, "AMBIGUOUS_FILE", F.col("source_file"), detail))
     return listed.rows.drop("namesakes")
 
 
@@ -146,7 +147,7 @@ def _open(listed: DataFrame, fields: Mapping[str, str]) -> RawFiles:
     count, size = listed.agg(F.count("*"), F.sum("size")).first()
     dealt = listed.select("location").repartition(min(count, max(cores, size // _BYTES_PER_TASK)) if count else 1)
 
-    def read_all(batches):
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for location in batch["location"].to_pylist():
                 yield from read_records(location, names)

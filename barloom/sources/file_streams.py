@@ -27,15 +27,14 @@ _BUFFER_BYTES = 1 << 20
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def first_entries(pattern: str) -> Iterator[pa.RecordBatch]:
+def first_entries(pattern: str) -> pa.RecordBatch:
     """The file that a location names, or what lies directly in its last folder without a wildcard."""
     fixed = pattern
     while (info := _info(fixed)).type == fs.FileType.NotFound and re.search(r"[*?\[]", fixed):
         fixed = fixed.rpartition("/")[0]
     if info.type == fs.FileType.Directory:
-        yield _entries(fixed, pattern, recursive=False)
-    elif info.is_file and fixed == pattern:
-        yield _as_entries([(pattern, info)])
+        return _entries(fixed, pattern, recursive=False)
+    return _as_entries([(pattern, info)] if info.is_file and fixed == pattern else [])
 
 
 def files_below(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
@@ -69,7 +68,7 @@ def _as_entries(found: Iterable[tuple[str, fs.FileInfo]]) -> pa.RecordBatch:
 
 
 def record_columns(width: int) -> pa.Schema:
-    """A data record has its ``width`` cells and any ``surplus_cells``. Line 1 has what is known about the whole file."""
+    """A data record has its ``width`` cells and any ``surplus_cells``. Line 1 describes the whole file."""
     cells = {f"cell_{index}": "string" for index in range(width)}
     about_file = {"header_line": "string", "source_hash": "string", "row_count": "int64", "problem": "string"}
     return pa.schema({"location": "string", "line_number": "int64", **cells, "surplus_cells": "string", **about_file})
@@ -104,7 +103,7 @@ def read_records(location: str, names: Sequence[str]) -> Iterator[pa.RecordBatch
 
 
 def _by_header(records: Iterator[list[str]], names: Sequence[str]) -> Iterator[list[pa.Array]]:
-    """Batches of line numbers, the cells under each name, and surplus cells. A blank line is counted but gives no row."""
+    """Batches of line numbers, the cells under each name, and surplus cells. A blank line counts but gives no row."""
     header = [name.strip(" ").lower().replace(" ", "_") for name in next(records, [])]
     first_number = 2
     while batch := list(islice(records, _RECORDS_PER_BATCH)):
@@ -113,7 +112,7 @@ def _by_header(records: Iterator[list[str]], names: Sequence[str]) -> Iterator[l
         starts, widths = lines.offsets.to_numpy()[filled], lines.value_lengths().to_numpy()[filled]
         places = [header.index(name) if name in header else widths.max(initial=0) for name in names]
         cells = [lines.values.take(pa.array(starts + place, mask=place >= widths)) for place in places]
-        surplus = [",".join(cells[len(header) :]) if len(cells) > len(header) else None for cells in batch if cells]
+        surplus = [",".join(line[len(header) :]) if len(line) > len(header) else None for line in batch if line]
         yield [
             pa.array(first_number + filled),
             *(pc.if_else(pc.equal(column, ""), None, column) for column in cells),

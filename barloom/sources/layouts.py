@@ -267,7 +267,8 @@ RESEARCH = {
     ),
     "rotation_results": Layout(
         schema(
-            schema(universe_file=TEXT, **all_of(DOUBLE, ("total_return", "volatility", "sharpe_ratio", "max_drawdown"))),
+            schema(universe_file=TEXT),
+            schema(**all_of(DOUBLE, ("total_return", "volatility", "sharpe_ratio", "max_drawdown"))),
             _ROTATION_SETUP,
         ),
         ["run_id"],

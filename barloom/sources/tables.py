@@ -8,12 +8,10 @@ With plain files the swap itself is not atomic, and only writers in one process
 catalog tables of a transactional provider.
 """
 
-import operator
 import threading
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -170,11 +168,10 @@ class Table:
 
     def _covering(self, partitions: set[tuple]) -> Column:
         """A condition that Spark prunes by. It holds for whole partitions, and for at least the given ones."""
-        values_by_column = zip(self.layout.partition_by, map(set, zip(*partitions)))
-        return reduce(
-            operator.and_,
-            [F.col(name).isin(*values - {None}) | (F.isnull(name) & F.lit(None in values)) for name, values in values_by_column],
-        )
+        condition = F.lit(True)
+        for name, values in zip(self.layout.partition_by, map(set, zip(*partitions))):
+            condition &= F.col(name).isin(*values - {None}) | (F.isnull(name) & F.lit(None in values))
+        return condition
 
     def _was_written(self) -> bool:
         return Folder(self.spark, f"{self.path}/[^_.]*").exists()

@@ -91,7 +91,8 @@ def test_a_line_with_surplus_cells_is_malformed(spark, tmp_path):
 
 def test_a_quoted_line_break_adds_no_row_and_an_open_quote_fails_its_file(spark, tmp_path):
     noted = write_csv(tmp_path / "noted.csv", '\N{ZERO WIDTH NO-BREAK SPACE}"symbol",note', 'A,"first', 'second"', "B,")
-    assert tuples(csv_files.read_universe_files(spark, str(noted)).rows, "line_number", "symbol") == [(2, "A"), (3, "B")]
+    listed = csv_files.read_universe_files(spark, str(noted)).rows
+    assert tuples(listed, "line_number", "symbol") == [(2, "A"), (3, "B")]
     with pytest.raises(InvalidDataError, match="UNREADABLE"):
         csv_files.read_universe_files(spark, str(write_csv(tmp_path / "open.csv", "symbol,note", 'A,"first', "B,")))
 

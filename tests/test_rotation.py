@@ -30,7 +30,7 @@ def follow(sessions: dict, momentum: dict, plan: Rotation) -> list[dict]:
     return curve[20:]
 
 
-@pytest.mark.parametrize("plan", [Rotation(), Rotation(portfolio_size=2, step=3, cost_rate=0.01)], ids=["usual", "busy"])
+@pytest.mark.parametrize("plan", [Rotation(), Rotation(portfolio_size=2, step=3, cost_rate=0.01)])
 def test_curves_equal_a_session_by_session_portfolio(spark, warehouse, data_dir, plan):
     signals = run_sql(f"WITH {SIGNALS} SELECT symbol, trade_date, momentum_return FROM signals", data_dir)
     momentum = {(row["symbol"], row["trade_date"]): row["momentum_return"] for row in signals}
@@ -38,7 +38,9 @@ def test_curves_equal_a_session_by_session_portfolio(spark, warehouse, data_dir,
     for row in run_sql(f"WITH {CLOSES}, {MEMBERS} SELECT * FROM closes JOIN members USING (symbol)", data_dir):
         universes[row["universe_file"]][row["trade_date"]][row["symbol"]] = float(row["close_price"])
     expected = [
-        {"universe_file": name, **row} for name, sessions in universes.items() for row in follow(sessions, momentum, plan)
+        {"universe_file": name, **row}
+        for name, sessions in universes.items()
+        for row in follow(sessions, momentum, plan)
     ]
 
     allowlists, prices = (read_input(spark, str(data_dir), name) for name in ("universe_rows", "daily_prices"))

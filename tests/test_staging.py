@@ -148,7 +148,8 @@ def test_a_staged_file_that_breaks_keeps_its_prices_unless_an_unchanged_copy_can
 
 def test_a_folder_sync_replaces_changed_files_only_and_survives_a_stop(warehouse, inbox):
     def sync() -> list[tuple]:
-        return tuples(sync_exchange_folder(warehouse, Run(), str(inbox)).rows, "source_file", "file_state", "rows_loaded")
+        states = sync_exchange_folder(warehouse, Run(), str(inbox)).rows
+        return tuples(states, "source_file", "file_state", "rows_loaded")
 
     steady, _ = (session_file(inbox, name, "01-Jan-2024", A=10, B=20) for name in "ab")
     with stopping_at("synced_files"):
