@@ -6,6 +6,7 @@ import pytest
 
 from barloom.operators import ordered
 from barloom.plans import reports
+from barloom.prices import point_in_time
 from barloom.queries import momentum, monitoring, portfolio, prices, validation
 from barloom.sources.datasets import read_input
 from tests.builders import trade_rows
@@ -61,6 +62,17 @@ def test_ordinary_groups_are_hashed_without_python(plan):
     assert "Arrow" not in plan(prices.trade_date_fingerprints)
 
 
+def test_the_advice_on_one_symbol_is_joined_month_by_month_without_help_from_adaptive_execution(
+    spark, plan, monkeypatch
+):
+    checkpoint, plans = point_in_time.checkpoint, []
+    monkeypatch.setattr(point_in_time, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    with settings(spark, {**LARGE_DATA_PLANS, "spark.sql.adaptive.enabled": "false"}):
+        plan(prices.prices_as_known_at)
+    shuffles_of_advice = re.findall(r"\) Exchange\nInput.*recommendation_id.*\nArguments: (.*)", plans[0])
+    assert shuffles_of_advice and all("as_of_month" in keys for keys in shuffles_of_advice)
+
+
 def test_the_market_is_ranked_in_slices(plan):
     windows = re.findall(r"sum\(1\) windowspecdefinition\((.*?)momentum_return", plan(momentum.momentum_ranking))
     assert windows and all("_slice" in partitioning for partitioning in windows)

@@ -8,8 +8,9 @@ import pytest
 
 from barloom.errors import InvalidDataError
 from barloom.plans import reports
-from barloom.queries import portfolio
+from barloom.queries import momentum, portfolio
 from barloom.queries.common_sql import CLOSES, TRADES
+from barloom.sources.warehouse import Warehouse
 from tests.builders import day, prices, trade_rows
 from tests.support import assert_same_rows, records, run_sql, tuples
 
@@ -104,3 +105,16 @@ def test_the_money_weighted_return_balances_each_account(spark, data_dir):
         assert value == pytest.approx(float(sum(trade["change"] * closes.get(trade["symbol"], 0) for trade in trades)))
         assert solved == (balance(trades, -0.99) * balance(trades, 10) < 0)
         assert balance(trades, rate - 1e-6) * balance(trades, rate + 1e-6) <= 0 if solved else rate is None
+
+
+def test_the_ready_made_reports_store_their_findings(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    expected = {
+        momentum.momentum_ranking: ("rank_market", "REPEATED_PRICE_DATE"),
+        momentum.momentum_backtest: ("backtest_momentum", "REPEATED_PRICE_DATE"),
+        portfolio.portfolio_positions: ("portfolio_positions", "REFUSED_FILE"),
+        portfolio.portfolio_valuation: ("portfolio_value", "OVERSOLD"),
+    }
+    for query in expected:
+        query(spark, str(odd_dir))
+    assert set(expected.values()) <= set(tuples(warehouse.read("findings"), "job_name", "kind"))
