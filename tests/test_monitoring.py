@@ -54,8 +54,9 @@ def test_a_mark_follows_the_last_success_and_falls_with_a_revoked_one(spark, war
 
     assert mark_after(1, "a", "COMPLETED", max_trade_date=day(9)) == day(9)
     assert mark_after(2, "b", "COMPLETED_WITH_WARNINGS", max_trade_date=day(3)) == day(3)
+    files = warehouse.read("job_state").inputFiles()
     assert mark_after(1, "a", "COMPLETED", max_trade_date=day(9)) == day(3)
-    assert len(warehouse.table("job_state").loads()) == 2
+    assert warehouse.read("job_state").inputFiles() == files
     assert mark_after(3, "b", "FAILED") == day(9)
     assert mark_after(4, "a", "FAILED") is None
     assert control.high_water_mark(warehouse, "unknown") is None
