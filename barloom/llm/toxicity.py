@@ -48,7 +48,7 @@ class ToxicityModel:
         judged = sample.labels | unseen if unseen.any() else np.ones(len(unseen), bool)
         weights = (sample.weights * np.where(unseen, 4, 1))[judged]
         margins = worst_margins(svm, sample.texts.filter(judged))
-        return cls(svm, Logistic.fit(margins, sample.labels[judged], weights, ridge=1.0))
+        return cls(svm, Logistic.fit(margins, sample.labels[judged], weights, ridge=0.1))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the text is toxic. A null text, or one without letters, scores as a clean one does."""
