@@ -7,7 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barloom.llm.arrays import list_offsets, list_sums, offsets_of, owners, run_starts
+from barloom.llm.arrays import (
+    MIB,
+    list_offsets,
+    list_sums,
+    offsets_of,
+    owners,
+    release_memory,
+    run_starts,
+    text_portions,
+)
 
 LONGEST_WORD = 20
 _SENTENCE_END = r"[.!?]\s+|\n"
@@ -85,16 +94,28 @@ class LabelledSentences:
         Every sentence of a clean text is clean. Most sentences of a toxic text are harmless too, so only those with a
         word that accounts for the text's label are toxic, and the others stay unlabelled.
         """
-        sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
+        vocabulary, slots, text_of, in_sentences = _sentences_by_word_and_text(texts)
+        release_memory()
+        offends, in_toxic = _offending_words(vocabulary, slots, text_of, is_toxic), is_toxic[text_of]
+        toxic, clean = (np.bincount(slots[side], in_sentences[side], len(vocabulary)) for side in (in_toxic, ~in_toxic))
+        return cls(vocabulary, toxic * offends, clean)
+
+
+def _sentences_by_word_and_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """A vocabulary and, for every word of every text: its slot, the text, and how many sentences there hold it."""
+    found, text_of, counts, done = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+    for portion in text_portions(texts, MIB):
+        sentences = pc.split_pattern_regex(portion, _SENTENCE_END)
         words = Words.of(sentences.flatten())
-        document = owners(list_offsets(sentences))[words.text_of]
-        offends = _offending_words(words.vocabulary, *_distinct_pairs(words.slots, document), is_toxic)
-
-        def sentence_counts(chosen: np.ndarray) -> np.ndarray:
-            return np.bincount(_distinct_pairs(words.slots[chosen], words.text_of[chosen])[0], minlength=len(offends))
-
-        in_toxic = is_toxic[document]
-        return cls(words.vocabulary, sentence_counts(in_toxic) * offends, sentence_counts(~in_toxic))
+        slots, sentence = _distinct_pairs(words.slots, words.text_of)
+        text = owners(list_offsets(sentences))[sentence]
+        firsts = np.flatnonzero(run_starts(slots) | run_starts(text))
+        found.append(pa.DictionaryArray.from_arrays(slots[firsts], words.vocabulary))
+        text_of.append(text[firsts] + done)
+        counts.append(np.diff(firsts, append=len(slots)).astype(np.int32))
+        done += len(portion)
+    merged = pa.chunked_array(found, pa.dictionary(pa.int32(), texts.type)).combine_chunks()
+    return merged.dictionary, merged.indices.to_numpy(), np.concatenate(text_of), np.concatenate(counts)
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +155,8 @@ def _suspect_stems(words: pa.Array, toxic: np.ndarray, clean: np.ndarray) -> lis
         return []
     share, stems = toxic.sum() / (toxic.sum() + clean.sum()), set()
     for length in (*_STEM_LENGTHS, LONGEST_WORD):
-        prefixes = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode().indices.to_numpy()
-        bounds = np.append(np.flatnonzero(run_starts(prefixes)), len(words))
+        prefixes = pc.run_end_encode(pc.utf8_slice_codeunits(words, 0, length))
+        bounds = np.append(0, prefixes.run_ends)
         hits, misses = list_sums(toxic, bounds), list_sums(clean, bounds)
         suspects = np.flatnonzero((hits > 0) & (hits / share >= _LEAST_RATE_RATIO * misses / (1 - share)))
         hits, misses = hits[suspects], misses[suspects]

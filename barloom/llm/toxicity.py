@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from barloom.llm.arrays import MIB, run_starts, text_function
+from barloom.llm.arrays import MIB, release_memory, run_starts, text_function, text_portions
 from barloom.llm.sentences import LabelledSentences, Words
 from barloom.llm.subsequence_kernel import KernelSvm, Landmarks, SubsequenceKernel
 from barloom.llm.training import LabelledTexts, Logistic, SampleBound, labelled_sample
@@ -47,7 +47,8 @@ class ToxicityModel:
         svm = _fit_svm(LabelledSentences.of(sample.texts.filter(~unseen), sample.labels[~unseen]), settings)
         judged = sample.labels | unseen if unseen.any() else np.ones(len(unseen), bool)
         weights = (sample.weights * np.where(unseen, 4, 1))[judged]
-        margins = worst_margins(svm, sample.texts.filter(judged))
+        portions = list(text_portions(sample.texts.filter(judged), 4 * MIB)) or [sample.texts]
+        margins = np.vstack([worst_margins(svm, portion) for portion in portions])
         return cls(svm, Logistic.fit(margins, sample.labels[judged], weights, ridge=0.1))
 
     def score(self, text: Column | str) -> Column:
@@ -66,7 +67,9 @@ def train_toxicity(
 
     Without any labelled document, every score is one half.
     """
-    return ToxicityModel.fit(labelled_sample(documents, labels, "toxic", settings.sample), settings)
+    model = ToxicityModel.fit(labelled_sample(documents, labels, "toxic", settings.sample), settings)
+    release_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

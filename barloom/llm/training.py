@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import MIB
+from barloom.llm.arrays import MIB, release_memory
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
     ids = pa.Table.from_pylist(chosen, pa.schema({"doc_id": "int64", "label": "int64"}))
     rows = documents.select("doc_id", "text").join(F.broadcast(documents.sparkSession.createDataFrame(ids)), "doc_id")
     rows = rows.groupBy("doc_id", "label").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
-    sample = rows.toArrow().group_by(["text", "label"]).aggregate([])
-    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
+    sample = rows.select("text", "label").distinct().toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    release_memory()
     found = sample["label"].to_numpy()
     weights = np.array([population.get(0, 0), population.get(1, 0)])[found] / np.bincount(found, minlength=2)[found]
     return LabelledTexts(sample["text"].combine_chunks(), found == 1, weights / weights.min(initial=np.inf))
