@@ -2,8 +2,8 @@
 
 There is no model file. Documents are exploded into n-grams, the n-grams are summed into count tables partitioned by
 hash, each partition is joined to the n-grams that hash to it, and the words' log scores are summed per document. No
-n-gram is pruned. All n-grams that go from one block to one partition travel as a single packed row, which is a quarter
-of the size of one row each.
+n-gram is pruned. All n-grams that go from one block to one partition travel as a single packed row, at about six
+bytes each.
 
 An n-gram is known by its partition and 48 further bits of its hash, 64 in all at most. So about one lookup in 10^8
 meets the count of another n-gram.

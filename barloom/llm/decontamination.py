@@ -77,7 +77,8 @@ def drop_contaminated(
 def _scanned(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """Every document as the struct ``row``, with its ``finding``. The last scan takes in the hits of earlier ones."""
     windows = written_out(_windows(benchmark, rule.window_words))
-    parts = math.ceil((windows.agg(F.sum(F.octet_length("window"))).first()[0] or 1) / rule.automaton_bytes)
+    size = F.sum(F.octet_length(F.concat_ws(" ", "window", "item_ids")))
+    parts = math.ceil((windows.agg(size).first()[0] or 1) / rule.automaton_bytes)
     rows, text = documents.select(F.struct("*").alias("row")), F.col("row.text")
 
     def scanner(part: int) -> "_Scanner":

@@ -62,9 +62,9 @@ class QualityModel:
 
     def verdict(self, text: Column | str) -> Column:
         """A struct with the columns that ``score_quality`` adds."""
-        return text_function(self.judge, _VERDICT, _PORTION_BYTES)(text)
+        return text_function(self.assess, _VERDICT, _PORTION_BYTES)(text)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def assess(self, texts: pa.Array) -> pa.Array:
         """The verdicts on some texts."""
         lines = Lines.of(texts)
         features = lines.with_neighbours((lines.features - self.centre) / self.spread)

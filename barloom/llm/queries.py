@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm import backoff, byte_bpe, quality, toxicity
 from barloom.llm.decontamination import find_contamination
+from barloom.llm.fingerprints import edit_groups
 from barloom.llm.near_duplicates import MinHash, near_duplicate_groups
 from barloom.llm.secret_scan import KINDS, PATTERN_KINDS, find_secrets
 from barloom.llm.token_counts import UnigramModel, count_tokens
@@ -34,6 +35,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
+def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that differ by a few characters, found through their fingerprints."""
+    return edit_groups(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by pairs of words and a similarity of 0.8."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2)).drop("n_rows")

@@ -45,11 +45,11 @@ class ToxicityModel:
         """Every fourth clean text is kept from the machine, so that the calibration meets its false alarms."""
         unseen = ~sample.labels & (np.cumsum(~sample.labels) % 4 == 0)
         svm = _fit_svm(LabelledSentences.of(sample.texts.filter(~unseen), sample.labels[~unseen]), settings)
-        judged = sample.labels | unseen if unseen.any() else np.ones(len(unseen), bool)
-        weights = (sample.weights * np.where(unseen, 4, 1))[judged]
-        portions = list(text_portions(sample.texts.filter(judged), 4 * MIB)) or [sample.texts]
+        calibrating = sample.labels | unseen if unseen.any() else np.ones(len(unseen), bool)
+        weights = (sample.weights * np.where(unseen, 4, 1))[calibrating]
+        portions = list(text_portions(sample.texts.filter(calibrating), 4 * MIB)) or [sample.texts]
         margins = np.vstack([worst_margins(svm, portion) for portion in portions])
-        return cls(svm, Logistic.fit(margins, sample.labels[judged], weights, ridge=0.1))
+        return cls(svm, Logistic.fit(margins, sample.labels[calibrating], weights, ridge=0.1))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the text is toxic. A null text, or one without letters, scores as a clean one does."""

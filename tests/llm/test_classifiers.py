@@ -129,5 +129,5 @@ def test_the_sample_keeps_its_bounds_and_the_balance_of_the_labels(spark):
 @pytest.mark.parametrize("query, label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
 def test_held_out_accuracy(spark, data_root, query, label):
     folder = str(data_root / "sf0.01")
-    judged = query(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
-    assert judged.selectExpr(f"avg(int(predicted = {label}))").first()[0] >= 0.95
+    scored = query(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    assert scored.selectExpr(f"avg(int(predicted = {label}))").first()[0] >= 0.95
