@@ -49,7 +49,7 @@ def stage_exchange(
     A file replaces what it, or another file, staged for its session before, unless ``keep_staged``. A file that is sent
     again and now fails is reported and leaves its last good prices in place.
 
-    Of a folder, only new and changed files are opened. The others are judged and counted by their stored profiles, so a
+    Of a folder, only new and changed files are opened. The others are classed and counted by their stored profiles, so a
     daily run over the whole archive costs as much as the day's files.
     """
     with tracked(warehouse, run, STAGING_JOB, dataset.version) as counts:
