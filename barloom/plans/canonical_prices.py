@@ -49,8 +49,8 @@ def stage_exchange(
     A file replaces what it, or another file, staged for its session before, unless ``keep_staged``. A file that is sent
     again and now fails is reported and leaves its last good prices in place.
 
-    Of a folder, only new and changed files are opened. The others are classed and counted by their stored profiles, so a
-    daily run over the whole archive costs as much as the day's files.
+    Of a folder, only new and changed files are opened. The others are classed and counted by their stored profiles, so
+    a daily run over the whole archive costs as much as the day's files.
     """
     with tracked(warehouse, run, STAGING_JOB, dataset.version) as counts:
         found, known = _changed_files(warehouse, source, dataset)
@@ -82,7 +82,9 @@ def stage_exchange(
         def store() -> None:
             # Files are noted after their prices. A stop in between only makes the next run write the prices again.
             files = with_constants(outcomes.rows, dataset_version=dataset.version)
-            warehouse.table("staged_prices").upsert(bars.withColumn("trade_year", F.year("trade_date")))
+            vacated = stored.join(files.where(_IS_NEW), exchange.FILE, "left_semi")
+            sessions = with_constants(union_all(files.where(_IS_NEW), vacated), dataset_version=dataset.version)
+            warehouse.table("staged_prices").upsert(_with_year(bars), _with_year(sessions))
             warehouse.table("staged_sessions").upsert(files.where(_IS_NEW))
             if known is not None:
                 warehouse.table("exchange_file_profiles").upsert(files.where("is_open"))
@@ -108,6 +110,10 @@ def staged_sessions(warehouse: Warehouse, dataset: PriceDataset) -> DataFrame:
     return warehouse.read("staged_sessions").where(F.col("dataset_version") == dataset.version).drop("dataset_version")
 
 
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("trade_year", F.year("trade_date"))
+
+
 def _passed_over(outcomes: DataFrame) -> DataFrame:
     kind = F.expr(f"if({exchange.FILE_FAILED}, 'FAILED_FILE', 'SKIPPED_FILE')")
     return as_findings(outcomes.where("outcome != 'STAGED'"), kind, exchange.file_path(), F.col("outcome"))
@@ -128,7 +134,7 @@ def load_uploads(warehouse: Warehouse, run: Run, source: Source, strict: bool =
     table = warehouse.table("uploaded_prices")
     written, _ = side_by_side(
         warehouse.spark,
-        lambda: table.upsert(accepted.withColumn("trade_year", F.year("trade_date"))),
+        lambda: table.upsert(_with_year(accepted)),
         lambda: record_findings(warehouse, run, "load_uploads", findings),
     )
     return Result(table.read(), findings, {"rows_written": written["rows"], **refused.measures})
@@ -149,6 +155,6 @@ def publish_corrections(
         malformed = lines.rejected(validated)
         rejected = quarantine_lines(warehouse, run, "publish_corrections", malformed, F.col("upload_file"))
         corrected = apply_corrections(prices, lines.valid(validated), version, new_version)
-        written = table.append(corrected.withColumn("trade_year", F.year("trade_date")))
+        written = table.append(_with_year(corrected))
         counts = {"rows_written": written["rows"], "rejected_rows": rejected}
     return Result(table.read().where(is_new_version), counts=counts)

@@ -39,10 +39,9 @@ def sync_exchange_folder(warehouse: Warehouse, run: Run, path: str) -> Result:
         _with_states(seen, remembered, typed), files_seen=F.count("*"), files_opened=F.count("location")
     )
 
-    loading = files.lookup.where(_LOADS)
     rows = with_constants(typed, **DEFAULTS.bronze_exchange.static_columns, run_id=run.run_id)
-    rows = rows.join(loading, FILE, "left_semi").withColumn("trade_year", F.year("trade_date"))
-    written = warehouse.table("synced_exchange").upsert(rows, loading)
+    rows = rows.join(files.lookup.where(_LOADS), FILE, "left_semi").withColumn("trade_year", F.year("trade_date"))
+    written = warehouse.table("synced_exchange").upsert(rows, files.rows.where(_LOADS))
     memory.upsert(files.rows.where("location IS NOT NULL"))
 
     unloadable = files.rows.where("file_state IN ('IGNORED', 'DAMAGED')")

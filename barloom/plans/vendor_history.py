@@ -70,7 +70,7 @@ def stage_history(
             ingested_at=run.started_at,
         )
         table = warehouse.table("staged_history")
-        processed = with_constants(files.lookup.where(~F.expr(history.FILE_FAILED)), dataset_version=dataset_version)
+        processed = with_constants(files.rows.where(~F.expr(history.FILE_FAILED)), dataset_version=dataset_version)
         staged, rejected, _ = side_by_side(
             warehouse.spark,
             lambda: table.upsert(bars, processed, max_trade_date=F.max("trade_date")),

@@ -124,7 +124,7 @@ STAGING = {
     "staged_prices": Layout(
         schema(schemas.DAILY_PRICES, feed=TEXT, trade_year=INT),
         _BY_YEAR,
-        [["dataset_version", "feed", "trade_date"], ["dataset_version", "feed", "source_file"]],
+        [["dataset_version", "feed", "trade_year", "trade_date"]],
     ),
     "staged_sessions": Layout(
         schema(**all_of(TEXT, ("dataset_version", "feed", "source_file", "digest")), trade_date=DATE),

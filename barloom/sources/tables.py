@@ -1,8 +1,8 @@
 """Tables that are written with Spark's own writers, so that any Spark job can read them.
 
 Rows are appended, or whole partitions are overwritten. Spark stages the new files and swaps them in when all tasks have
-succeeded, so a write that fails changes nothing. An upsert is resolved when it is written and rewrites only the
-partitions that it touches.
+succeeded, so a write that fails changes nothing. An upsert is resolved when it is written: it appends if all its keys
+are new, and otherwise rewrites the partitions that it touches.
 
 With plain files the swap itself is not atomic, and only writers in one process are kept apart. Where that matters, use
 catalog tables of a transactional provider.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import AlreadyRecordedError, require
-from barloom.operators.checkpoints import checkpoint_and_measure
+from barloom.operators.checkpoints import checkpoint_and_measure, lookup_table
 from barloom.operators.columns import enforce_schema, named
 from barloom.operators.keys import join_by_key, repeated_keys, union_all
 from barloom.schemas import TEXT, all_of, schema
@@ -46,6 +46,11 @@ class Layout:
     record_id: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def key_settles_partition(self) -> bool:
+        """Whether all rows of an upsert key lie in one partition. Derived columns must follow from the key."""
+        return all({*self.partition_by} <= {*key, *self.derived} for key in self.upsert_keys)
+
     @property
     def stored_schema(self) -> StructType:
         """All columns in the order in which Spark stores them: partition columns last."""
@@ -103,17 +108,12 @@ class Table:
                 return self._write(rows, False, aggregates)
             measures = {"rows": F.count("*"), "partitions": self._partitions(), **aggregates}
             new = checkpoint_and_measure(self._as_stored(rows), **measures)
-            keys, stored = new.lookup if replacing is None else replacing, self._load()
-            replaced = [join_by_key(stored, keys.select(*key), key, "left_semi") for key in self.layout.upsert_keys]
-            touched = set(new.measures.pop("partitions")) | self._partitions_of(union_all(*replaced))
-            if touched:
-                kept = stored.where(self._covering(touched))
-                for key in self.layout.upsert_keys:
-                    kept = join_by_key(kept, keys.select(*key), key, "left_anti")
-                merged = self.by_partition(kept.unionByName(new.rows))
-                filled = self._write(merged, True, {"partitions": self._partitions()})["partitions"]
-                for partition in touched - set(filled):
-                    self._empty(partition)
+            keys = new.lookup if replacing is None else lookup_table(replacing)
+            filled = set(new.measures.pop("partitions"))
+            if outdated := self._partitions_with(keys):
+                self._merge(new.rows, keys, outdated | filled)
+            elif filled:
+                self._write(self.by_partition(new.rows), False, {})
             return new.measures
 
     def unrecorded(self, records: DataFrame) -> DataFrame:
@@ -143,6 +143,25 @@ class Table:
         """Arrange rows for a write: one file for a small partition, many tasks for a large one."""
         return self._with_derived(rows).hint("rebalance", *self.layout.partition_by)
 
+    def _partitions_with(self, keys: DataFrame) -> set[tuple]:
+        """The partitions that hold one of the keys. If a key settles its partition, no other is searched."""
+        stored = self._load()
+        if self.layout.key_settles_partition:
+            if not (possible := self._partitions_of(self._with_derived(keys))):
+                return set()
+            stored = stored.where(self._covering(possible))
+        found = [join_by_key(stored, keys.select(*key), key, "left_semi") for key in self.layout.upsert_keys]
+        return self._partitions_of(union_all(*found))
+
+    def _merge(self, rows: DataFrame, keys: DataFrame, partitions: set[tuple]) -> None:
+        """Rewrite the partitions with the new rows, and without the stored rows that have one of the keys."""
+        kept = self._load().where(self._covering(partitions))
+        for key in self.layout.upsert_keys:
+            kept = join_by_key(kept, keys.select(*key), key, "left_anti")
+        written = self._write(self.by_partition(kept.unionByName(rows)), True, {"partitions": self._partitions()})
+        for partition in partitions - set(written["partitions"]):
+            self._empty(partition)
+
     def _write(self, rows: DataFrame, overwrite: bool, aggregates: dict[str, Column]) -> dict[str, Any]:
         require(bool(self.layout.partition_by) or not overwrite, f"{self.path} has no partitions to overwrite")
         observation = Observation()
@@ -160,11 +179,15 @@ class Table:
         columns = self.layout.stored_schema
         return enforce_schema(self._with_derived(rows).selectExpr(*columns.names), columns, what=self.path)
 
+    def _partition_values(self) -> list[Column]:
+        """The partition columns as they read back: Spark stores an empty text as null."""
+        return [F.when(F.col(name).cast("string") != "", F.col(name)).alias(name) for name in self.layout.partition_by]
+
     def _partitions(self) -> Column:
-        return F.collect_set(F.struct(*self.layout.partition_by))
+        return F.collect_set(F.struct(*self._partition_values()))
 
     def _partitions_of(self, rows: DataFrame) -> set[tuple]:
-        return set(rows.select(*self.layout.partition_by).distinct().collect())
+        return set(rows.select(*self.layout.partition_by).distinct().select(*self._partition_values()).collect())
 
     def _covering(self, partitions: set[tuple]) -> Column:
         """A condition that Spark prunes by. It holds for whole partitions, and for at least the given ones."""
