@@ -4,6 +4,7 @@ A list of lists is held flat, with *offsets*: list ``i`` is ``values[offsets[i]:
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MIB = 1 << 20
+Result = TypeVar("Result")
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -121,12 +123,19 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def releasing(function: Callable[..., Result], *arguments: object) -> Result:
+    """Call the function, and release the memory that it has worked in."""
+    result = function(*arguments)
+    release_memory()
+    return result
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result: str, portion_bytes: int) -> Callable[..., Column]:
     """Turn a function of an array of texts into a column function. It sees bounded portions and no nulls."""
 
     @F.arrow_udf(result)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(portion) for portion in text_portions(texts, portion_bytes)])
+        return pa.concat_arrays([releasing(compute, portion) for portion in text_portions(texts, portion_bytes)])
 
     return over_texts
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from barloom.llm.arrays import MIB
+from barloom.llm.arrays import MIB, releasing
 from barloom.operators.checkpoints import checkpoint_and_measure, lookup_table, written_out
 from barloom.operators.components import lowest_connected
 from barloom.operators.keys import first_per_key, join_by_key
@@ -170,7 +170,7 @@ def _per_tile(rows: DataFrame, columns: list[str], work: Callable[[dict], Iterat
     @F.arrow_udf(result_type)
     def over_tiles(tiles: pa.Array) -> pa.Array:
         members = ({name: tile.values.field(name).to_pylist() for name in columns} for tile in tiles)
-        return pa.array((list(work(tile)) for tile in members), arrow_type)
+        return releasing(pa.array, (list(work(tile)) for tile in members), arrow_type)
 
     tiles = rows.groupBy(*_TILE).agg(F.collect_list(F.struct(*columns)).alias("members")).where("size(members) > 1")
     return tiles.select(*_TILE, F.inline(over_tiles.asNondeterministic()("members")))

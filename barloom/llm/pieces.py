@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.arrays import as_binary, flat_bytes, list_offsets
+from barloom.llm.arrays import as_binary, flat_bytes, releasing
 
 # The first UTF-8 bytes of white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -26,12 +26,16 @@ def by_distinct_pieces(
     A text is cut before every single space that starts a word. ``numbers_of`` gets the distinct pieces, as bytes.
     """
     data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
+    cuts = releasing(_cuts, data, offsets)
+    pieces = releasing(as_binary(data, cuts).dictionary_encode)
+    numbers = releasing(numbers_of, pieces.dictionary).take(pieces.indices)
+    return numbers.flatten().to_numpy(), numbers.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    spaces = np.flatnonzero(data[1:-1] == ord(" ")).astype(np.int32) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = starts_word(data[spaces], data[spaces + 1]) & (data[spaces - 1] != ord(" "))
     is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = as_binary(data, cuts).dictionary_encode()
-    numbers = numbers_of(pieces.dictionary).take(pieces.indices)
-    return numbers.flatten().to_numpy(), list_offsets(numbers)[np.searchsorted(cuts, offsets)]
+    return np.flatnonzero(is_cut).astype(np.int32)

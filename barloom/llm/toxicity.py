@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from barloom.llm.arrays import MIB, release_memory, run_starts, text_function, text_portions
+from barloom.llm.arrays import MIB, releasing, run_starts, text_function, text_portions
 from barloom.llm.sentences import LabelledSentences, Words
 from barloom.llm.subsequence_kernel import KernelSvm, Landmarks, SubsequenceKernel
 from barloom.llm.training import LabelledTexts, Logistic, SampleBound, labelled_sample
@@ -67,9 +67,7 @@ def train_toxicity(
 
     Without any labelled document, every score is one half.
     """
-    model = ToxicityModel.fit(labelled_sample(documents, labels, "toxic", settings.sample), settings)
-    release_memory()
-    return model
+    return releasing(ToxicityModel.fit, labelled_sample(documents, labels, "toxic", settings.sample), settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.arrays import as_binary, flat_bytes, offsets_of
+from barloom.llm.arrays import as_binary, flat_bytes
 
 _MORE = 0x80
 
@@ -14,7 +14,8 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     widths = np.ones(len(rest), np.uint8)
     for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
         widths += rest >= 1 << bits
-    starts = offsets_of(widths)
+    starts = np.zeros(len(widths) + 1, np.int32)
+    np.cumsum(widths, dtype=np.int32, out=starts[1:])
     data, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(rest):
         more = rest >= _MORE

@@ -25,7 +25,7 @@ from barloom.llm.arrays import (
     each_text,
     list_offsets,
     offsets_of,
-    release_memory,
+    releasing,
     run_starts,
     text_portions,
     word_hashes,
@@ -80,7 +80,7 @@ class WordBlocks:
         """The rows that ``function`` makes of every block."""
 
         def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (function(Block.of(batch.slice(row, 1))) for batch in batches for row in range(len(batch)))
+            return (releasing(function, Block.of(row)) for batch in batches for row in pa.table(batch).to_batches(1))
 
         return self.rows.mapInArrow(over_blocks, schema)
 
@@ -88,7 +88,7 @@ class WordBlocks:
         """Join rows of (block, shard, reply) to their blocks. ``assemble`` gets a block's replies in shard order."""
 
         def over_block(stored: pa.Table, received: pa.Table) -> pa.Table:
-            return assemble(Block.of(stored), received.sort_by("shard")["reply"].combine_chunks())
+            return releasing(assemble, Block.of(stored), received.sort_by("shard")["reply"].combine_chunks())
 
         return self.rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(over_block, schema)
 
@@ -117,7 +117,7 @@ class WordBlocks:
         def answer(asked: pa.Table) -> pa.Table:
             words = asked["words"].combine_chunks()
             distinct = words.flatten().dictionary_encode()
-            values = compute(distinct.dictionary).take(distinct.indices)
+            values = releasing(compute, distinct.dictionary).take(distinct.indices)
             return asked.drop_columns("words").append_column("reply", as_lists(values, words.offsets.to_numpy()))
 
         def in_slot_order(block: Block, replies: pa.Array) -> pa.Table:
@@ -150,12 +150,10 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, block_bytes
             texts.append(portion)
             done, size = done + len(portion), size + portion.nbytes
             if size >= block_bytes:
-                yield _stored_block(pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
+                yield releasing(_stored_block, pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
                 doc_ids, texts, size = [], [], 0
-                release_memory()
     if doc_ids:
-        yield _stored_block(pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
-        release_memory()
+        yield releasing(_stored_block, pa.concat_arrays(doc_ids), pa.concat_arrays(texts), split)
 
 
 def _stored_block(doc_ids: pa.Array, texts: pa.Array, split: Splitter) -> pa.RecordBatch:
@@ -169,7 +167,7 @@ def _stored_block(doc_ids: pa.Array, texts: pa.Array, split: Splitter) -> pa.Rec
         words = coded.dictionary
         return as_lists(coded.indices, list_offsets(lists))
 
-    numbers, offsets = by_distinct_pieces(texts, word_numbers)
+    numbers, offsets = releasing(by_distinct_pieces, texts, word_numbers)
     listed = pa.table({"uses": np.bincount(numbers), "word": words})
     order = pc.sort_indices(listed, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     return pa.record_batch(
