@@ -86,31 +86,35 @@ def cut_offs(documents: DataFrame, policy: SecretPolicy) -> dict[int, int]:
 def secrets_in(text: Column, policy: SecretPolicy, levels: Mapping[int, int]) -> Column:
     """Structs of ``kind``, ``start`` and ``end`` (code points, end exclusive), by start and then in the order of KINDS.
 
-    The span of an assignment is its value. A random token is left out if a pattern found exactly the same span.
+    A span is a pattern's whole match. The secret itself begins at ``value_start``, which for an assignment lies behind
+    the name. A random token is left out if a pattern found exactly the same value.
     """
 
-    def span(start: Column, kind: str, end: Column) -> Column:
-        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+    def span(start: Column, kind: str, end: Column, name_length: Column | int = 0) -> Column:
+        return F.struct(*named(start=start, kind=F.lit(KINDS.index(kind)), end=end, value_start=start + name_length))
 
     def whole(pattern: str, kind: str) -> Column:
         return F.transform(matches(text, pattern), lambda found: span(found["start"], kind, _end(found)))
 
-    def value(found: Column) -> Column:
-        return span(_end(found) - F.length(F.regexp_extract(found["value"], _ASSIGNMENT, 2)), "assign", _end(found))
+    def assignment(found: Column) -> Column:
+        name_length = F.length(found["value"]) - F.length(F.regexp_extract(found["value"], _ASSIGNMENT, 2))
+        return span(found["start"], "assign", _end(found), name_length)
 
-    def as_random(spans: Column) -> Column:
-        return F.transform(spans, lambda found: span(found["start"], "random", found["end"]))
+    def as_random(spans: Column, start: str) -> Column:
+        return F.transform(spans, lambda found: span(found[start], "random", found["end"]))
 
     def with_random(by_pattern: Column) -> Column:
         lowest = F.lit([levels.get(length_class, _LAST_LEVEL + 1) for length_class in range(_LENGTH_CLASSES)])
         accepted = F.filter(policy.tested_tokens(text), lambda token: token["level"] >= lowest[token["length_class"]])
-        return F.sort_array(F.concat(by_pattern, F.array_except(as_random(accepted), as_random(by_pattern))))
+        new = F.array_except(as_random(accepted, "start"), as_random(by_pattern, "value_start"))
+        return F.sort_array(F.concat(by_pattern, new))
 
     def with_name(found: Column) -> Column:
-        return F.struct(*named(kind=F.lit(list(KINDS))[found["kind"]], start=found["start"], end=found["end"]))
+        places = {name: found[name] for name in ("start", "end", "value_start")}
+        return F.struct(*named(kind=F.lit(list(KINDS))[found["kind"]], **places))
 
-    values = F.transform(matches(text, _ASSIGNMENT), value)
-    assigned = F.filter(values, lambda found: found["end"] - found["start"] >= _SHORTEST_VALUE)
+    assignments = F.transform(matches(text, _ASSIGNMENT), assignment)
+    assigned = F.filter(assignments, lambda found: found["end"] - found["value_start"] >= _SHORTEST_VALUE)
     by_pattern = F.concat(assigned, whole(_ACCESS_KEY, "access"), whole(_HEX, "hex"))
     return F.transform(let(by_pattern, with_random), with_name)
 
@@ -121,7 +125,10 @@ def find_secrets(documents: DataFrame, policy: SecretPolicy = SecretPolicy()) ->
 
 
 def redact_secrets(documents: DataFrame, policy: SecretPolicy = SecretPolicy(), mask: str = "[SECRET]") -> DataFrame:
-    """Every row with each stretch of secrets in its ``text`` replaced by the mask. A null text stays null."""
+    """Every row with each stretch of secrets in its ``text`` replaced by the mask.
+
+    The name of an assignment stays. A null text stays null.
+    """
     secrets = secrets_in(_text(), policy, cut_offs(documents, policy))
 
     def masked(spans: Column) -> Column:
@@ -131,11 +138,11 @@ def redact_secrets(documents: DataFrame, policy: SecretPolicy = SecretPolicy(),
 
 
 def _outside(text: Column, spans: Column) -> Column:
-    """The pieces of the text around spans that may overlap.
+    """The pieces of the text around the values of spans that may overlap.
 
     With starts and ends sorted apart, a piece lies wherever the n-th end comes before the next start.
     """
-    starts = F.array_append(F.sort_array(spans["start"]), F.length(text) + 1)
+    starts = F.array_append(F.sort_array(spans["value_start"]), F.length(text) + 1)
     ends = F.array_prepend(F.sort_array(spans["end"]), -1)
 
     def piece(end: Column, start: Column) -> Column:

@@ -33,7 +33,7 @@ ORDINARY = [
 
 def direct_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -48,11 +48,18 @@ def test_the_patterns_find_what_a_direct_search_finds(spark):
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(150)] + ["token:token:abcdefg", "é secret=abcdef " * 700]
     rows = [*odd_rows(), *enumerate(texts, 1000)]
     scanned = find_secrets(documents(spark, rows, ["secrets", "level"]))
-    found = [(row.doc_id, [tuple(span) for span in row.secrets if span.kind != "random"]) for row in scanned.collect()]
+    found = [(row.doc_id, [span[:3] for span in row.secrets if span.kind != "random"]) for row in scanned.collect()]
     assert in_any_order(found) == in_any_order((doc_id, direct_spans(text)) for doc_id, text in rows)
     assert not re.search("Python|Pandas|ArrowEval|Exchange", plan_of(scanned))
 
 
+def test_an_assignment_spans_its_name_and_tells_where_its_value_starts(spark):
+    key = base64.b64encode(random.Random(5).randbytes(45)).decode()
+    docs = documents(spark, [(1, f"é token: '{key}'"), (2, f"see {key}")])
+    found = [list(map(tuple, row.secrets)) for row in find_secrets(docs).orderBy("doc_id").collect()]
+    assert found == [[("assign", 2, 70, 10)], [("random", 4, 64, 4)]]
+
+
 def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     rng = random.Random(2)
     encodings = [base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode]
