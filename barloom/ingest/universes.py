@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barloom.functions import fields, rules
 from barloom.operators.digests import sha256_of_lines
 from barloom.operators.findings import as_findings
-from barloom.operators.keys import join_by_key, mark_repeats
+from barloom.operators.joins import mark_repeats
+from barloom.operators.keys import join_by_key
 
 
 def _listed(raw: DataFrame) -> DataFrame:

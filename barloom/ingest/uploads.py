@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import rules
 from barloom.ingest import lines
-from barloom.operators.keys import mark_repeats
+from barloom.operators.joins import mark_repeats
 from barloom.schemas import CANONICAL_BASIS, CURRENCY, OHLC, OHLCV, UPLOAD_FIELDS
 
 _FORMATS = {

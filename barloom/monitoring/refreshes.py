@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.functions.rules import first_match
 from barloom.monitoring.runs import SUCCEEDED, RejectionLimits, for_requested
-from barloom.operators.keys import join_by_key, last_per_key
+from barloom.operators.joins import join_spread
+from barloom.operators.keys import last_per_key
 from barloom.prices.coverage import freshness_status
 
 FINISH_ORDER = ["finished_at", "run_id"]
@@ -63,7 +64,7 @@ def health(refreshes: DataFrame, failure_limit: int = 2, feeds: Sequence[str] =
     finish = F.struct(*FINISH_ORDER)
     recoveries = refreshes.where("status != 'FAILED'").groupBy("feed").agg(F.max(finish).alias("recovery"))
     since_recovery = F.count_if(F.isnull("recovery") | (finish > F.col("recovery")))
-    compared = join_by_key(refreshes.select("feed", "status", *FINISH_ORDER), recoveries, ["feed"])
+    compared = join_spread(refreshes.select("feed", "status", *FINISH_ORDER), recoveries, ["feed"])
     levels = {"CRITICAL": f"streak >= {failure_limit}", "WARNING": "status IN ('FAILED', 'COMPLETED_WITH_WARNINGS')"}
     assessed = last_per_key(compared, ["feed"], FINISH_ORDER, streak=since_recovery).select(
         "feed",

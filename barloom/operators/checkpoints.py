@@ -79,11 +79,16 @@ class Measured:
     measures: dict[str, Any]
     size_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size is within the broadcast limit."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     @property
     def lookup(self) -> DataFrame:
         """The rows as the smaller side of a join: broadcast if within the limit, shuffled as usual above it."""
-        limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        return F.broadcast(self.rows) if self.size_bytes <= limit else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> Measured:

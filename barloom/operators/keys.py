@@ -51,13 +51,6 @@ def join_by_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: st
     return rows.join(per_key.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def mark_repeats(rows: DataFrame, key: Sequence[str], position: str, name: str) -> DataFrame:
-    """Add the flag ``name``: whether another row of the key has a lower ``position``."""
-    firsts = repeated_keys(rows, key, _first=F.min(position)).drop("key_row_count")
-    is_repeat = F.coalesce(F.col(position) > F.col("_first"), F.lit(False))
-    return join_by_key(rows, firsts, key).withColumn(name, is_repeat).drop("_first")
-
-
 def find_one(rows: DataFrame, **key: object) -> Row | None:
     """The row with the given column values, or None. Two such rows mean that the table is damaged."""
     matches = rows.where(reduce(operator.and_, [F.col(name) == value for name, value in key.items()])).take(2)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.functions.days import month_number
 from barloom.ingest.trades import POSITION, signed_quantity
-from barloom.operators.checkpoints import Measured, checkpoint_and_measure, lookup_table
+from barloom.operators.checkpoints import Measured, checkpoint_and_measure
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
+from barloom.operators.joins import join_spread
 from barloom.operators.keys import last_per_key
 from barloom.prices.closes import MAX_PRICE_AGE_DAYS, up_to
 from barloom.prices.lookups import price_status
@@ -21,16 +22,15 @@ def market_value() -> Column:
     return F.col("quantity").cast("double") * F.col("close_price").cast("double")
 
 
-def _latest_closes(bars: DataFrame, key: list[str]) -> DataFrame:
-    """A lookup of each key's latest close. Tasks reduce their bars to one per key, so no history is shuffled."""
+def _with_latest_closes(rows: DataFrame, bars: DataFrame, key: list[str]) -> DataFrame:
+    """Add each key's latest close. Tasks reduce their bars to one per key, so no history is shuffled."""
     quotes = bars.where("close_price > 0").selectExpr(*key, "trade_date AS price_date", "close_price")
-    return lookup_table(last_per_key(quotes, key, ["price_date", -F.col("close_price")]))
+    return join_spread(rows, last_per_key(quotes, key, ["price_date", -F.col("close_price")]), key)
 
 
 def with_latest_close(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Add ``price_date`` and ``close_price`` of each symbol's latest close on or before ``as_of``."""
-    priced = holdings.join(_latest_closes(up_to(bars, as_of), ["symbol"]), "symbol", "left")
-    return priced.select(*holdings.columns, "price_date", "close_price")
+    return _with_latest_closes(holdings, up_to(bars, as_of), ["symbol"])
 
 
 def value_holdings(
@@ -68,8 +68,7 @@ def month_end_values(trades: DataFrame, bars: DataFrame, max_age_days: int = MAX
         market_value=F.coalesce(F.sum(market_value()), F.lit(0.0)),
     )
     return (
-        _holdings_per_period(trades, calendar)
-        .join(_latest_closes(usable_bars, ["symbol", "period"]), ["symbol", "period"], "left")
+        _with_latest_closes(_holdings_per_period(trades, calendar), usable_bars, ["symbol", "period"])
         .join(month_ends, "period")
         .groupBy("account_id", "valuation_date")
         .agg(*measures)

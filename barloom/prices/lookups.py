@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.rules import first_match
+from barloom.operators.joins import join_spread
 
 
 def with_close_as_of(
@@ -28,7 +29,7 @@ def with_close_as_of(
         found["base"] = F.expr(f"lag(close, {lookback + 1}) IGNORE NULLS").over(in_order)
         answer.append("base.close_price AS base_close")
     answers = timeline.withColumns(found).where("close IS NULL").selectExpr("symbol", f"day AS {day}", *answer)
-    return rows.join(answers, ["symbol", day], "left")
+    return join_spread(rows, answers.where("symbol IS NOT NULL"), ["symbol", day], sized_by=days)
 
 
 def with_later_close(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.errors import QualityGateError, require
 from barloom.operators.columns import named
+from barloom.operators.joins import join_spread
 from barloom.operators.keys import Order, first_per_key, join_by_key, repeated_keys, union_all
 from barloom.quality.checks import ACTIONS, Check, UniqueCheck
 
@@ -18,7 +19,7 @@ def affected_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     keyed = [check for check in checks if isinstance(check, UniqueCheck)]
     require(len(keyed) <= 1, "rows can be listed for one uniqueness check at a time")
     for check in keyed:
-        rows = join_by_key(rows, repeated_keys(rows, check.columns), check.columns).fillna({"key_row_count": 1})
+        rows = join_spread(rows, repeated_keys(rows, check.columns), check.columns).fillna({"key_row_count": 1})
     conditions = {check.name: "key_row_count > 1" if check in keyed else check.condition for check in checks}
     failed = [F.when(F.expr(condition), name) for name, condition in conditions.items()]
     return rows.withColumn("check_name", F.explode(F.array(*failed))).where("check_name IS NOT NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import InvalidDataError, SchemaError
-from barloom.operators import checkpoints, columns, keys, ordered
+from barloom.operators import checkpoints, columns, joins, keys, ordered
 from barloom.operators.components import lowest_connected
 from barloom.operators.digests import sha256_of_lines
 from barloom.operators.ordered import OrderedGroups
@@ -55,7 +55,7 @@ def test_null_keys_are_equal_and_rows_are_never_mixed(spark):
     rows = frame(spark, "k string, n int, v string", [(None, 2, "late"), (None, 1, None), ("a", 3, "only")])
     assert tuples(keys.first_per_key(rows, ["k"], ["n"])) == [(None, 1, None), ("a", 3, "only")]
     assert tuples(keys.last_per_key(rows, ["k"], ["n"]), "v") == [("late",), ("only",)]
-    assert tuples(keys.mark_repeats(rows, ["k"], "n", "again"), "n", "again") == [(1, False), (2, True), (3, False)]
+    assert tuples(joins.mark_repeats(rows, ["k"], "n", "again"), "n", "again") == [(1, False), (2, True), (3, False)]
 
 
 def test_a_hot_key_of_a_join_with_an_aggregate_is_split_over_tasks(spark):
