@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import require
-from barloom.llm.arrays import MIB, byte_rows, code_points, offsets_of, random_words, text_function
+from barloom.llm.arrays import MIB, byte_rows, code_points, mix, offsets_of, random_words, text_function
 from barloom.llm.banding import group_documents
 
 _END = 0
+_CONTEXT = 3
 _STEPS_AT_ONCE = 256
 _LONGEST_WALK = 1 << 34
 
@@ -103,7 +104,7 @@ class EditEmbedding:
                 seen = symbols.take(at)
                 for walk, sample, mask in schedule.get(step, ()):
                     reading = seen[walk] != _END
-                    fingerprints[walk, sample, walking[reading]] = seen[walk, reading] ^ mask
+                    fingerprints[walk, sample, walking[reading]] = _in_context(symbols, at[walk, reading]) ^ mask
                 at += coins.take(coin_rows + seen)
                 step += 1
             unfinished = (symbols.take(at) != _END).any(axis=0)
@@ -134,6 +135,19 @@ class EditEmbedding:
         return schedule
 
 
+def _in_context(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One byte for the character at each place together with the next few of its text.
+
+    Two walks on the same character toss the same coin and tend to stay on it together. By that character alone,
+    unrelated texts would agree in a sixth of their samples.
+    """
+    context = np.zeros(len(at), np.uint64)
+    for _ in range(_CONTEXT):
+        seen = symbols.take(at)
+        context, at = context << np.uint64(8) | seen, at + (seen != _END)
+    return mix(context).astype(np.uint8)
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All characters folded to the numbers 1 to 255, with an end mark after each text, and where each text starts."""
     folded = [(code_points(text.as_py() + "\0") % 255 + 1).astype(np.uint8) for text in texts]
