@@ -7,6 +7,7 @@ out of step drift until they meet, and then stay together: few edits become a sm
 samples the output of several walks. Its bands give candidates, which the true edit distance verifies.
 """
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -23,20 +24,21 @@ _END = 0
 _CONTEXT = 3
 _STEPS_AT_ONCE = 256
 _LONGEST_WALK = 1 << 34
+_FIRST_LIMIT = 1024
+_COLUMNS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class EditEmbedding:
     """Fingerprints of ``walks`` times ``samples`` bytes.
 
-    Two texts are linked if they share a band and differ by at most ``max_edits`` edits, and by at most ``max_share`` of
-    the longer one. The more edits a pair has for its length, the likelier it is to share no band; more walks help.
+    Two texts are linked if they share a band and their edit distance is at most ``max_share`` of the longer one's
+    length. The more edits a pair has for its length, the likelier it is to share no band; more walks help.
     """
 
     walks: int = 4
     samples: int = 32
     band_width: int = 8
-    max_edits: int = 32
     max_share: float = 0.1
 
     def __post_init__(self):
@@ -74,7 +76,7 @@ class EditEmbedding:
 
     def distance(self, left: str, right: str) -> int | None:
         """The edit distance, or None if it is too large for a link."""
-        return edit_distance(left, right, min(self.max_edits, int(self.max_share * max(len(left), len(right)))))
+        return edit_distance(left, right, int(self.max_share * max(len(left), len(right))))
 
     def sketch(self, text: Column) -> Column:
         """A digest of the text, its fingerprint and its length."""
@@ -157,11 +159,65 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
-    """The Levenshtein distance if it is at most ``limit``, by the furthest point reached on each diagonal."""
-    goal = len(right) - len(left)
-    if abs(goal) > limit:
+    """The Levenshtein distance if it is at most ``limit``. Lower limits are tried first, so few edits cost little."""
+    left, right = sorted((left, right), key=len)
+    surplus = len(right) - len(left)
+    if surplus > limit:
         return None
-    reached = {0: -1}
+    shared = _slide(left, right, 0, 0)
+    left, right = left[shared:], right[shared:]
+    if not left:
+        return surplus
+    tried = min(limit, math.isqrt(len(right)) // 8)
+    distance = _by_diagonals(left, right, tried) if surplus <= tried else None
+    while distance is None and tried < limit:
+        tried = min(limit, max(2 * tried, 2 * surplus, _FIRST_LIMIT))
+        distance = _by_bit_vectors(left, right, tried)
+    return distance
+
+
+def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
+    """The distance to a text at least as long, by Myers' bit vectors (1999) over the rows that ``limit`` lets matter.
+
+    A column of the table is its value in row ``top`` and, as bits, the rows below at which it rises or falls by one.
+    Values never fall along a diagonal, so the search ends once the last cell's diagonal has passed the limit.
+    """
+    points, surplus = code_points(left), len(right) - len(left)
+    detour, distance = (limit - surplus) // 2, surplus
+    top = bottom = at_top = rises = falls = 0
+
+    def value(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for first in range(0, len(right), _COLUMNS_AT_ONCE):
+        columns = right[first : first + _COLUMNS_AT_ONCE]
+        goal_row = first + len(columns) - surplus
+        new_top, new_bottom = max(0, first - surplus - detour), min(len(left), first + len(columns) + detour)
+        rises |= ((1 << (new_bottom - bottom)) - 1) << (bottom - top)
+        at_top, rises, falls = value(new_top) + len(columns), rises >> (new_top - top), falls >> (new_top - top)
+        top, bottom = new_top, new_bottom
+        rows, places = (1 << (bottom - top)) - 1, _places("".join(set(columns)), points[top:bottom])
+        for character in columns:
+            free = places[character] | falls
+            level = (((free & rises) + rises) ^ rises) | free
+            grows = (falls | (rows ^ (level | rises))) << 1 | 1
+            rises, falls = (rises & level) << 1 | (rows ^ (grows | level)), grows & level
+        rises, falls = rises & rows, falls & rows
+        if goal_row >= top and (distance := value(goal_row)) > limit:
+            return None
+    return distance
+
+
+def _places(characters: str, points: np.ndarray) -> dict[str, int]:
+    """For each character, the places at which it stands among the code points, as bits."""
+    packed = np.packbits(code_points(characters)[:, None] == points, axis=1, bitorder="little")
+    return {character: int.from_bytes(bits.tobytes(), "little") for character, bits in zip(characters, packed)}
+
+
+def _by_diagonals(left: str, right: str, limit: int) -> int | None:
+    """The distance by the furthest point reached on each diagonal, in steps that grow with the square of ``limit``."""
+    goal, reached = len(right) - len(left), {0: -1}
     for edits in range(limit + 1):
         before, reached = reached, {}
         for diagonal in range(max(-edits, -len(left)), min(edits, len(right)) + 1):

@@ -88,6 +88,26 @@ def test_the_bounded_edit_distance_is_exact(left, right, limit):
     assert edit_distance(left, right, limit) == (distance if distance <= limit else None)
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_the_edit_distance_of_longer_texts_is_exact_right_at_the_limit(seed):
+    rng = random.Random(seed)
+    left = "".join(rng.choices("abé😀 "[: rng.randint(2, 5)], k=rng.randint(300, 500)))
+    moved = rng.choice([0, 20, 150])
+    right = with_edits(rng, left[moved:] + left[: rng.choice([0, moved])], rng.randint(1, 60))
+    distance = levenshtein(left, right)
+    assert [edit_distance(left, right, distance + spare) for spare in (-1, 0, 1, 900)] == [None, *[distance] * 3]
+
+
+@pytest.mark.parametrize("edits, linked", [(450, True), (3000, True), (3001, False)])
+def test_the_allowed_edits_follow_the_length(edits, linked):
+    # Made-up prose, corrupted for the test by a sign that it lacks, so that each one costs exactly one edit.
+    rng = random.Random(6)
+    text = prose(rng, 7000)[:30_000]
+    places = set(rng.sample(range(len(text)), edits))
+    copy = "".join("#" if at in places else character for at, character in enumerate(text))
+    assert EditEmbedding().distance(text, copy) == (edits if linked else None)
+
+
 def test_likeness_falls_with_the_number_of_edits():
     rng, embedding = random.Random(2), EditEmbedding()
     texts = [prose(rng, 300) for _ in range(40)]
@@ -123,6 +143,8 @@ def test_edit_groups_join_copies_with_few_edits_only(spark):
     expected = {doc_id: doc_id for doc_id, _ in rows if doc_id is not None} | {rows[1][0]: rows[0][0]}
     for number, text in enumerate(texts, 100):
         rows += [(10 * number, text), (10 * number + 1, with_edits(rng, text, 3)), (10 * number + 2, text[:-40])]
-        expected |= {10 * number: 10 * number, 10 * number + 1: 10 * number, 10 * number + 2: 10 * number + 2}
+        expected |= {10 * number: 10 * number, 10 * number + 1: 10 * number, 10 * number + 2: 10 * number}
+        rows.append((10 * number + 3, text[len(text) // 10 + 5 :]))
+        expected[10 * number + 3] = 10 * number + 3
     groups = edit_groups(documents(spark, rows, ["signature", "n_chars"]))
     assert dict(groups.select("doc_id", "component_id").collect()) == expected
