@@ -9,9 +9,11 @@ no look:
 
 After that, every pair that shares a band has been compared or is connected anyway. Comparisons run in *tiles* of
 bounded size, so a huge bucket is spread over many tasks, and signatures are screened before any text moves.
+
+Where bands cannot promise to bring every similar pair together, a *sieve* then screens the pairs still unconnected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from typing import Any, Protocol
 
@@ -30,8 +32,12 @@ from barloom.operators.keys import first_per_key, join_by_key
 SKETCH = "content binary, signature binary, size long"
 """Equal ``content`` means equal for the purpose. A document without a ``signature`` is linked with nothing."""
 
+SIEVE_ENTRIES = "array<struct<bucket: long, is_probe: boolean, signature: binary>>"
+"""Two similar documents have entries in a common ``bucket``, at least one of them as a probe."""
+
 _TILE = ("bucket", "band", "left_part", "right_part")
 _PART_BYTES = 4 * MIB
+_SIEVE_PART_FACTOR = 16
 
 
 class Matcher(Protocol):
@@ -53,7 +59,21 @@ class Matcher(Protocol):
         """The exact verdict."""
 
 
-def group_documents(documents: DataFrame, matcher: Matcher, part_rows: int = 256) -> DataFrame:
+class Sieve(Protocol):
+    """A screen that is cheap enough for all pairs of large buckets."""
+
+    def entries(self, text: Column) -> Column:
+        """An array of the type ``SIEVE_ENTRIES``."""
+
+    def partners(
+        self, bucket: int, sketches: Sequence[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Members of ``left``, each with the members of ``right`` that deserve an exact comparison with it."""
+
+
+def group_documents(
+    documents: DataFrame, matcher: Matcher, part_rows: int = 256, sieve: Sieve | None = None
+) -> DataFrame:
     """One row per id: ``doc_id``, ``size``, ``n_rows``, ``component_id`` (the lowest connected id) and ``kept``.
 
     Rows that share an id are one document, with the text of the lowest hash. Rows without an id are left out. A tile
@@ -82,6 +102,10 @@ def group_documents(documents: DataFrame, matcher: Matcher, part_rows: int = 256
 
     components = nodes.select("content", F.col("doc_id").alias("label"))
     components = _relabelled(_relabelled(components, near_pivots), remaining)
+    if sieve is not None:
+        known = lookup_table(nodes.join(components, "content").select("doc_id", "text_hash", "size", "label"))
+        links = _sieved_links(rows.join(known, ["doc_id", "text_hash"]), matcher, sieve, part_rows * _SIEVE_PART_FACTOR)
+        components = _relabelled(components, lowest_connected(written_out(links)))
     labelled = join_by_key(sketches, components, ["content"])
     labelled = labelled.select("doc_id", "size", "n_rows", F.coalesce("label", "doc_id").alias("component_id"))
     return labelled.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -163,6 +187,44 @@ def _links(tiles: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     return links.select("node", "root")
 
 
+def _sieved_links(rows: DataFrame, matcher: Matcher, sieve: Sieve, part_rows: int) -> DataFrame:
+    """Confirmed edges between the labels of the pairs that pass the sieve."""
+    members = rows.select("doc_id", "label", "size", F.inline(sieve.entries(F.col("text"))))
+    members = members.withColumns({"band": F.lit(0), "n_bytes": F.octet_length("signature")})
+    tiles = _tiles(written_out(members.distinct()), part_rows)
+    screened = _per_tile(
+        tiles.selectExpr("*", "part = left_part AS is_left", "part = right_part AS is_right"),
+        ["doc_id", "label", "bucket", "size", "signature", "is_left", "is_right"],
+        lambda members: _sift(members, sieve),
+        "doc_id long, label long, place long, partners binary",
+    )
+    screened = written_out(screened)
+    texts = rows.join(lookup_table(screened.select("doc_id").distinct()), "doc_id", "left_semi")
+    with_texts = join_by_key(screened, texts.groupBy("doc_id").agg(F.min("text").alias("text")), ["doc_id"])
+    columns = ["doc_id", "label", "place", "partners", "text"]
+    links = _per_tile(with_texts, columns, lambda members: _verify_sifted(members, matcher), "node long, root long")
+    return links.select("node", "root")
+
+
+def _sift(members: dict[str, list], sieve: Sieve) -> Iterator[tuple]:
+    """The members of unconnected pairs that pass. Partners are bits by place in the tile, as all of them may pass."""
+    labels, sides = np.array(members["label"]), [np.flatnonzero(members[side]) for side in ("is_left", "is_right")]
+    partners, involved = {}, np.zeros(len(labels), bool)
+    for member, passed in sieve.partners(members["bucket"][0], members["signature"], np.array(members["size"]), *sides):
+        if members["is_right"][member]:
+            passed = passed[passed > member]
+        if len(passed := passed[labels[passed] != labels[member]]):
+            partners[member] = np.packbits(np.bincount(passed)).tobytes()
+            involved[member] = involved[passed] = True
+    for member in np.flatnonzero(involved):
+        yield members["doc_id"][member], labels[member], member, partners.get(member, b"")
+
+
+def _verify_sifted(members: dict[str, list], matcher: Matcher) -> Iterator[tuple]:
+    partners = (np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))).tolist() for bits in members["partners"])
+    return _verify(members | {"doc_id": members["place"], "partners": partners}, matcher)
+
+
 def _per_tile(rows: DataFrame, columns: list[str], work: Callable[[dict], Iterator[tuple]], result: str) -> DataFrame:
     result_type = ArrayType(StructType.fromDDL(result))
     arrow_type = to_arrow_type(result_type)

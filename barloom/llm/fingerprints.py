@@ -5,6 +5,9 @@ A walk reads a text from the left. At every step it writes down the character un
 the step and that character decides whether it moves on. All texts share the coins, so two walks that an edit has put
 out of step drift until they meet, and then stay together: few edits become a small Hamming distance. A fingerprint
 samples the output of several walks. Its bands give candidates, which the true edit distance verifies.
+
+The bands find copies with few edits. Many scattered edits keep the walks apart for good, so groups are completed by
+the sieve of ``gram_sieve``, whose recall does not depend on the number or the places of the edits.
 """
 
 import math
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.llm.arrays import MIB, byte_rows, code_points, mix, offsets_of, random_words, text_function
 from barloom.llm.banding import group_documents
+from barloom.llm.gram_sieve import GramSieve, IndexedText
 
 _END = 0
 _CONTEXT = 3
@@ -32,14 +36,15 @@ _COLUMNS_AT_ONCE = 128
 class EditEmbedding:
     """Fingerprints of ``walks`` times ``samples`` bytes.
 
-    Two texts are linked if they share a band and their edit distance is at most ``max_share`` of the longer one's
-    length. The more edits a pair has for its length, the likelier it is to share no band; more walks help.
+    Two texts are linked if their edit distance is at most ``max_share`` of the longer one's length. When a corpus is
+    grouped, a pair right at that limit is lost with about ``miss_probability`` at worst.
     """
 
     walks: int = 4
     samples: int = 32
     band_width: int = 8
     max_share: float = 0.1
+    miss_probability: float = 1e-6
 
     def __post_init__(self):
         require(min(self.walks, self.samples, self.band_width) >= 1, "walks, samples and band width must be positive")
@@ -59,24 +64,23 @@ class EditEmbedding:
 
         ``likeness`` is the share of equal samples, from 0 to 1. ``edit_distance`` is null unless the texts are linked.
         """
-        starts = range(1, self.walks * self.samples, self.band_width)
-        equal = [F.substring(left, at, self.band_width) == F.substring(right, at, self.band_width) for at in starts]
-        shares_band = F.array_contains(F.array(*equal), True)
+        texts = [F.coalesce(text, F.lit("")) for text in (left_text, right_text)]
+        lengths = [F.length(text) for text in texts]
+        is_in_reach = F.abs(lengths[0] - lengths[1]) <= self.max_share * F.greatest(*lengths)
 
         @F.arrow_udf("likeness double, edit_distance int")
         def measure(left: pa.Array, right: pa.Array, left_text: pa.Array, right_text: pa.Array) -> pa.Array:
             samples = [np.frombuffer(b"".join(side.to_pylist()), np.uint8) for side in (left, right)]
             likeness = np.equal(*samples).reshape(len(left), -1).mean(axis=1)
-            pairs = zip(left_text.to_pylist(), right_text.to_pylist())
+            pairs = ((one.as_py(), other.as_py()) for one, other in zip(left_text, right_text))
             distances = pa.array([None if one is None else self.distance(one, other) for one, other in pairs], "int32")
             return pa.StructArray.from_arrays([likeness, distances], ["likeness", "edit_distance"])
 
-        candidates = [F.when(shares_band, F.coalesce(text, F.lit(""))) for text in (left_text, right_text)]
-        return measure(left, right, *candidates)
+        return measure(left, right, *[F.when(is_in_reach, text) for text in texts])
 
     def distance(self, left: str, right: str) -> int | None:
         """The edit distance, or None if it is too large for a link."""
-        return edit_distance(left, right, int(self.max_share * max(len(left), len(right))))
+        return edit_distance(left, right, self._limit(left, right))
 
     def sketch(self, text: Column) -> Column:
         """A digest of the text, its fingerprint and its length."""
@@ -87,13 +91,17 @@ class EditEmbedding:
         """Every pair that shares a band: one edit can keep the other walks apart to the end."""
         return np.ones(len(left), bool)
 
-    def prepare(self, text: str) -> str:
-        """Texts are compared as they are."""
-        return text
+    def prepare(self, text: str) -> IndexedText:
+        """The text with an index of its grams."""
+        return IndexedText(text)
 
-    def confirm(self, left: str, right: str) -> bool:
+    def confirm(self, left: IndexedText, right: IndexedText) -> bool:
         """Whether the texts are within the allowed edits."""
-        return self.distance(left, right) is not None
+        limit = self._limit(left.text, right.text)
+        return left.may_be_within(right, limit) and edit_distance(left.text, right.text, limit) is not None
+
+    def _limit(self, left: str, right: str) -> int:
+        return int(self.max_share * max(len(left), len(right)))
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """One fingerprint per row. All walks of all texts take each step together."""
@@ -245,5 +253,5 @@ def edit_groups(documents: DataFrame, embedding: EditEmbedding = EditEmbedding()
     Null and empty texts are equal. Rows that share an id are one document, with the text of the lowest hash, and
     ``n_rows`` counts them. Rows without an id are left out.
     """
-    groups = group_documents(documents, embedding)
+    groups = group_documents(documents, embedding, sieve=GramSieve(embedding.max_share, embedding.miss_probability))
     return groups.selectExpr("doc_id", "size AS n_chars", "component_id", "kept", "n_rows")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.banding import group_documents, keep_one_per_group
 from barloom.llm.fingerprints import EditEmbedding, edit_distance, edit_groups
+from barloom.llm.gram_sieve import GramSieve, IndexedText
 from barloom.llm.near_duplicates import MinHash, drop_near_duplicates
 from tests.llm.corpus import components, documents, in_any_order, odd_rows, prose, with_changed_words
 from tests.support import LARGE_DATA_PLANS
@@ -38,6 +39,12 @@ def with_edits(rng: random.Random, text: str, edits: int) -> str:
     return text
 
 
+def copies_at_the_limit(rng: random.Random, text: str) -> list[str]:
+    """Corruptions made up for the test: a tenth of the text edited at random, evenly in two ways, and at its start."""
+    evenly = ["".join(sign if at % 10 == 9 else own for at, own in enumerate(text)) for sign in ("#", "")]
+    return [with_edits(rng, text, len(text) // 10), *evenly, text[len(text) // 10 :]]
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     """Copies lie on both sides of the threshold, a chain drifts away from its start, and tiles are tiny."""
     rng = random.Random(1)
@@ -108,6 +115,14 @@ def test_the_allowed_edits_follow_the_length(edits, linked):
     assert EditEmbedding().distance(text, copy) == (edits if linked else None)
 
 
+@given(st.text(max_size=150), st.text(max_size=9), st.text(max_size=9))
+@settings(deadline=None, max_examples=300)
+def test_the_index_never_rules_out_a_pair_within_the_limit(text, head, tail):
+    left, right = IndexedText(head + text), IndexedText(text + tail)
+    distance = levenshtein(left.text, right.text)
+    assert left.may_be_within(right, distance) and right.may_be_within(left, distance)
+
+
 def test_likeness_falls_with_the_number_of_edits():
     rng, embedding = random.Random(2), EditEmbedding()
     texts = [prose(rng, 300) for _ in range(40)]
@@ -148,3 +163,28 @@ def test_edit_groups_join_copies_with_few_edits_only(spark):
         expected[10 * number + 3] = 10 * number + 3
     groups = edit_groups(documents(spark, rows, ["signature", "n_chars"]))
     assert dict(groups.select("doc_id", "component_id").collect()) == expected
+
+
+def test_copies_right_at_the_limit_are_linked_whatever_their_bands(spark):
+    rng, embedding, pairs = random.Random(7), EditEmbedding(), []
+    for length in (10, 60, 300, 1000, 5000):
+        for kind in range(4):
+            text = prose(rng, length)[:length]
+            pairs.append((text, copies_at_the_limit(rng, text)[kind]))
+    rows = list(enumerate(text for pair in pairs for text in pair))
+    groups = edit_groups(documents(spark, rows + rows[:3])).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(doc_id, doc_id - doc_id % 2) for doc_id, _ in rows]
+    comparison = embedding.compare(embedding.fingerprint("a"), embedding.fingerprint("b"), F.col("a"), F.col("b"))
+    compared = spark.createDataFrame(pairs, "a string, b string").coalesce(1).select(comparison["edit_distance"])
+    assert [row[0] for row in compared.collect()] == [edit_distance(*pair, 5000) for pair in pairs]
+
+
+def test_sieved_groups_equal_those_of_comparing_all_pairs(spark):
+    """Made-up copies lie on both sides of the limit, the only band is of no help, and buckets span several tiles."""
+    rng, embedding = random.Random(8), EditEmbedding(walks=1, band_width=32)
+    bases = [prose(rng, 100)[:length] for length in range(200, 260, 6)]
+    texts = [with_edits(rng, base, rng.randint(6, 22)) for base in bases for _ in range(10)]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if embedding.distance(texts[a], texts[b]) is not None]
+    groups = group_documents(documents(spark, list(enumerate(texts))), embedding, 1, GramSieve(0.1, 1e-6))
+    assert dict(groups.select("doc_id", "component_id").collect()) == components(range(len(texts)), links)
