@@ -1,7 +1,8 @@
 """Finding benchmark text in a corpus with an Aho-Corasick automaton.
 
-Every window of consecutive words of every test question and answer goes into one automaton. A document is normalised in
-the same way and scanned once, however many windows there are, and the hits are mapped back to the original text.
+Every window of consecutive words of every test question and answer goes into an automaton. A document is normalised in
+the same way and scanned, and the hits are mapped back to the original text. A benchmark too large for one automaton is
+cut into parts: the distinct texts are then written out and scanned once more for each further part.
 """
 
 import math
