@@ -24,6 +24,8 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 _SHORTEST_VALUE = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
+# No encoding has signs of both kinds of base64.
+_MIXED_SIGNS = "^(?=.*[+/]).*[_-]"
 
 # P-values are rounded up to a grid, so that the procedure needs only a small histogram of the corpus.
 _LEVELS_PER_HALVING = 16
@@ -52,6 +54,24 @@ class SecretPolicy:
 
     def tested_tokens(self, text: Column) -> Column:
         """``start``, ``end``, ``length_class`` and the ``level`` of the p-value of every token with an encoding."""
+        return F.flatten(self.tested_runs(text))
+
+    def tested_runs(self, text: Column) -> Column:
+        """The tested tokens of each run of letters, digits and signs.
+
+        A run is one token, unless no encoding has all its signs, as in many paths. Then it is split in each way that
+        may set a key free: at the signs of the one kind of base64, of the other, and of both.
+        """
+
+        def stretches(within: Column, signs: str) -> Column:
+            return matches(within, f"(?<![A-Za-z0-9{signs}])[A-Za-z0-9{signs}]{{{self.shortest_token},}}")
+
+        def tokens(run: Column) -> Column:
+            def placed(part: Column) -> Column:
+                return part.withField("start", run["start"] + part["start"])
+
+            parts = F.array_distinct(F.concat(*[stretches(run["value"], signs) for signs in ("+/", "_-", "")]))
+            return F.when(run["value"].rlike(_MIXED_SIGNS), F.transform(parts, placed)).otherwise(F.array(run))
 
         def tested(token: Column) -> Column:
             length = F.length(token["value"])
@@ -69,8 +89,10 @@ class SecretPolicy:
                 let(battery(token["value"]), level).alias("level"),
             )
 
-        tokens = matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{self.shortest_token},}}")
-        return F.filter(F.transform(tokens, tested), lambda token: token["level"].isNotNull())
+        def tested_run(run: Column) -> Column:
+            return F.filter(F.transform(tokens(run), tested), lambda token: token["level"].isNotNull())
+
+        return F.transform(stretches(text, "+/_-"), tested_run)
 
 
 def cut_offs(documents: DataFrame, policy: SecretPolicy) -> dict[int, int]:
@@ -87,7 +109,7 @@ def secrets_in(text: Column, policy: SecretPolicy, levels: Mapping[int, int]) ->
     """Structs of ``kind``, ``start`` and ``end`` (code points, end exclusive), by start and then in the order of KINDS.
 
     A span is a pattern's whole match. The secret itself begins at ``value_start``, which for an assignment lies behind
-    the name. A random token is left out if a pattern found exactly the same value.
+    the name. A random token is left out if a pattern found exactly the same value, or if it lies within another.
     """
 
     def span(start: Column, kind: str, end: Column, name_length: Column | int = 0) -> Column:
@@ -103,9 +125,18 @@ def secrets_in(text: Column, policy: SecretPolicy, levels: Mapping[int, int]) ->
     def as_random(spans: Column, start: str) -> Column:
         return F.transform(spans, lambda found: span(found[start], "random", found["end"]))
 
-    def with_random(by_pattern: Column) -> Column:
+    def outermost(tokens: Column) -> Column:
+        def holds(outer: Column, inner: Column) -> Column:
+            return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"]) & (outer != inner)
+
+        return F.filter(tokens, lambda token: ~F.exists(tokens, lambda other: holds(other, token)))
+
+    def discoveries(run: Column) -> Column:
         lowest = F.lit([levels.get(length_class, _LAST_LEVEL + 1) for length_class in range(_LENGTH_CLASSES)])
-        accepted = F.filter(policy.tested_tokens(text), lambda token: token["level"] >= lowest[token["length_class"]])
+        return let(F.filter(run, lambda token: token["level"] >= lowest[token["length_class"]]), outermost)
+
+    def with_random(by_pattern: Column) -> Column:
+        accepted = F.flatten(F.transform(policy.tested_runs(text), discoveries))
         new = F.array_except(as_random(accepted, "start"), as_random(by_pattern, "value_start"))
         return F.sort_array(F.concat(by_pattern, new))
 
@@ -134,7 +165,9 @@ def redact_secrets(documents: DataFrame, policy: SecretPolicy = SecretPolicy(),
     def masked(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, F.array_join(_outside(F.col("text"), spans), mask)).otherwise(F.col("text"))
 
-    return documents.withColumn("text", let(secrets, masked))
+    # In one expression, the lambdas would nest too deeply for Spark to resolve. The name is longer than any in use.
+    found = "_" + max(documents.columns, key=len).replace(".", "_").replace("`", "_")
+    return documents.withColumn(found, secrets).withColumn("text", let(F.col(found), masked)).drop(found)
 
 
 def _outside(text: Column, spans: Column) -> Column:

@@ -69,6 +69,18 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     assert min(flagged) >= len(ORDINARY) and len(flagged) >= 0.95 * len(keys)
 
 
+def test_keys_are_found_in_runs_that_fit_no_encoding(spark):
+    plain = "".join(random.Random(6).choices(string.ascii_letters + string.digits, k=60))
+    keys = [sign.join(plain[at : at + 15] for at in range(0, 60, 15)) for sign in ("", "-", "+")]
+    texts = [f"é host/user-keys/v1/{key} end" for key in keys] + ORDINARY
+    docs = documents(spark, list(enumerate(texts)))
+    found = [[row.text[span.start : span.end] for span in row.secrets] for row in sorted(find_secrets(docs).collect())]
+    assert all(any(key in value for value in values) for key, values in zip(keys, found))
+    assert len(found[0]) == 1 and not any(found[len(keys) :])
+    masked = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert all(re.fullmatch(r"é host/user-(keys/v1/)?\[SECRET] end", text) for text in masked[: len(keys)])
+
+
 def test_the_cut_offs_are_those_of_benjamini_and_hochberg(spark):
     rng, policy = random.Random(3), SecretPolicy()
     letters = [string.ascii_letters + string.digits + "e" * bias for bias in range(0, 60, 3)]
