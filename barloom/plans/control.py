@@ -11,6 +11,7 @@ from barloom.monitoring.metrics import metric_rows
 from barloom.operators.checkpoints import checkpoint
 from barloom.operators.keys import find_one, join_by_key, last_per_key
 from barloom.plans.run import Result
+from barloom.session import overriding
 from barloom.sources.warehouse import Warehouse
 
 
@@ -62,5 +63,7 @@ def high_water_mark(warehouse: Warehouse, job_name: str) -> date | None:
 def append_metrics(warehouse: Warehouse, events: DataFrame) -> Result:
     """Append to ``metrics`` the events that it lacks, each once. Returns the batch as rows of that table."""
     table, rows = warehouse.table("metrics"), metric_rows(events.distinct())
-    written = table.append(table.by_partition(table.unrecorded(rows)))
+    # The work follows the number of folders. Merging tasks by their bytes would leave it to a few cores.
+    with overriding(warehouse.spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        written = table.append(table.by_partition(table.unrecorded(rows)))
     return Result(rows.select(*table.layout.schema.names), counts={"rows_written": written["rows"]})

@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +27,22 @@ SETTINGS = {
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTING_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName("barloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    """Change for the length of a block a setting that no reader or writer takes as an option."""
+    with _SETTING_LOCKS[setting]:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

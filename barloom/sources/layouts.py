@@ -90,6 +90,7 @@ LAKEHOUSE = {
         ["event_date", "job_folder"],
         record_id=["event_date", "metric_id"],
         derived={"job_folder": _JOB_FOLDER},
+        has_small_files=True,
     ),
 }
 

@@ -20,15 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import AlreadyRecordedError, require
-from barloom.operators.checkpoints import checkpoint_and_measure, lookup_table
+from barloom.operators.checkpoints import checkpoint_and_measure, lookup_table, shuffle_partitions
 from barloom.operators.columns import enforce_schema, named
 from barloom.operators.keys import join_by_key, repeated_keys, union_all
 from barloom.schemas import TEXT, all_of, schema
+from barloom.session import overriding
 from barloom.sources.datasets import local_rows
 from barloom.sources.folders import Folder
 
 _FILE_PROVIDERS = ("parquet", "orc")
 _WRITE_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASKS_PER_CORE = 2
+# On a mounted disk Hadoop puts a checksum file beside each file. Parquet's page checksums need no second file.
+_INLINE_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_VERIFIED_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,7 @@ class Layout:
     ``upsert_keys``: new rows replace all stored rows that agree with them in one of these keys.
     ``record_id``: the columns that identify a record of a write-once ledger.
     ``derived``: partition columns that are computed from the others, as SQL that gives text.
+    ``has_small_files``: whether the partitions are so many that making their files costs more than filling them.
     """
 
     schema: StructType
@@ -45,6 +52,7 @@ class Layout:
     upsert_keys: Sequence[Sequence[str]] = ()
     record_id: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
+    has_small_files: bool = False
 
     @property
     def key_settles_partition(self) -> bool:
@@ -78,7 +86,11 @@ class Table:
         """The current rows. Read again after the table has been replaced or upserted."""
         if not self._was_written():
             return local_rows(self.spark, [], self.layout.schema)
-        return self._load().selectExpr(*self.layout.schema.names)
+        rows = self._load().selectExpr(*self.layout.schema.names)
+        if not self.layout.has_small_files:
+            return rows
+        # Spark counts even the smallest file as some megabytes, and would start a task for every few.
+        return rows.coalesce(max(shuffle_partitions(self.spark), self._tasks_for_all_cores()))
 
     def append(self, rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
         """Add rows to a table without upsert keys."""
@@ -196,14 +208,21 @@ class Table:
             condition &= F.col(name).isin(*values - {None}) | (F.isnull(name) & F.lit(None in values))
         return condition
 
+    def _tasks_for_all_cores(self) -> int:
+        return _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     def _was_written(self) -> bool:
         return Folder(self.spark, f"{self.path}/[^_.]*").exists()
 
     def _load(self) -> DataFrame:
-        return self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
+        """The stored rows. Left alone, Spark would start a task for every single folder that it lists."""
+        reader = self.spark.read.options(**_VERIFIED_PAGES if self.layout.has_small_files else {})
+        with overriding(self.spark, _LISTING_TASKS_SETTING, self._tasks_for_all_cores()):
+            return reader.schema(self.layout.stored_schema).parquet(self.path)
 
     def _save(self, rows: DataFrame, overwrite: bool) -> None:
         writer = rows.write.mode("overwrite" if overwrite else "append").option("partitionOverwriteMode", "dynamic")
+        writer = writer.options(**_INLINE_CHECKSUMS if self.layout.has_small_files else {})
         writer.partitionBy(*self.layout.partition_by).parquet(self.path)
 
     def _empty(self, partition: tuple) -> None:

@@ -1,7 +1,9 @@
 """Control tables that are fed in batches, and health reports for named jobs and feeds."""
 
+import re
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +11,10 @@ from barloom.errors import ConfigError
 from barloom.monitoring import refreshes, runs
 from barloom.plans import control
 from barloom.queries import monitoring_sql
-from barloom.schemas import RUN_EVENTS
+from barloom.schemas import METRIC_EVENTS, RUN_EVENTS
 from barloom.sources.datasets import local_rows, read_input
 from tests.builders import day
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, records, run_sql, settings, tuples
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -47,6 +49,44 @@ def test_metrics_are_stored_once_and_read_back_with_any_job_name(spark, warehous
     assert_table_holds(stored, monitoring_sql.METRIC_EVENT_APPEND, odd_dir)
 
 
+def metrics_of_jobs(spark, jobs: int):
+    described = {"ts": START, "metric_name": "rows", "metric_type": "counter", "metric_value": 1.0}
+    events = [{**described, "metric_id": n, "tags": [{"tag_key": "job", "tag_value": f"j{n}"}]} for n in range(jobs)]
+    return local_rows(spark, events, METRIC_EVENTS)
+
+
+def test_many_jobs_get_one_file_each_from_several_tasks(spark, warehouse):
+    control.append_metrics(warehouse, metrics_of_jobs(spark, 40))
+    files = list(Path(warehouse.path("metrics")).glob("event_date=*/job_folder=*/*"))
+    assert len(files) == len({file.parent for file in files}) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 1
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def test_listing_and_reading_the_folders_of_many_jobs_takes_few_tasks(spark, warehouse):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    jobs = 40 + 2 * context.defaultParallelism
+    control.append_metrics(warehouse, metrics_of_jobs(spark, jobs))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    stored = warehouse.read("metrics")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(stored, "metric_id", "job_name") == [(n, f"j{n}") for n in range(jobs)]
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 2 * context.defaultParallelism
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.shuffle.partitions": "2"}):
+        assert warehouse.read("metrics").rdd.getNumPartitions() <= 2 * context.defaultParallelism
+    assert re.search(r"PartitionFilters: .*event_date", plan_of(stored.where("event_date = '2024-01-01'")))
+
+
+def test_a_damaged_metrics_file_is_refused(spark, warehouse):
+    control.append_metrics(warehouse, metrics_of_jobs(spark, 1))
+    (file,) = Path(warehouse.path("metrics")).rglob("*.parquet")
+    # Damage made up for the test: one letter of a stored value.
+    file.write_bytes(file.read_bytes().replace(b"counter", b"mounter"))
+    with pytest.raises(Exception, match="(?i)checksum"):
+        warehouse.read("metrics").collect()
+
+
 def test_a_mark_follows_the_last_success_and_falls_with_a_revoked_one(spark, warehouse):
     def mark_after(*described, **values):
         control.update_high_water_marks(warehouse, event(spark, *described, **values))
