@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from barloom.llm.banding import group_documents, keep_one_per_group
 from barloom.llm.fingerprints import EditEmbedding, edit_distance, edit_groups
 from barloom.llm.gram_sieve import GramSieve, IndexedText
 from barloom.llm.near_duplicates import MinHash, drop_near_duplicates
+from barloom.operators import checkpoints
 from tests.llm.corpus import components, documents, in_any_order, odd_rows, prose, with_changed_words
 from tests.support import LARGE_DATA_PLANS
 from tests.support import settings as session_settings
@@ -188,3 +190,20 @@ def test_sieved_groups_equal_those_of_comparing_all_pairs(spark):
     links = [(a, b) for a, b in pairs if embedding.distance(texts[a], texts[b]) is not None]
     groups = group_documents(documents(spark, list(enumerate(texts))), embedding, 1, GramSieve(0.1, 1e-6))
     assert dict(groups.select("doc_id", "component_id").collect()) == components(range(len(texts)), links)
+
+
+def test_a_document_is_not_stored_again_for_each_of_its_tiles(spark, tmp_path, monkeypatch):
+    """Made-up copies of one text mostly pass the sieve without being linked. Some rows repeat a text or an id."""
+    rng, embedding = random.Random(9), EditEmbedding(walks=1, band_width=32)
+    base = prose(rng, 100)[:100]
+    texts = [with_edits(rng, base, rng.randint(6, 9)) for _ in range(200)]
+    docs = documents(spark, [*enumerate([*texts, *texts[:5], "", ""]), *((doc_id, base) for doc_id in range(3, 9))])
+    chosen = dict(docs.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text"))).collect())
+    links = [(a, b) for a, b in combinations(chosen, 2) if embedding.distance(chosen[a], chosen[b]) is not None]
+    checkpoints.shared_folder(spark)
+    monkeypatch.setattr(checkpoints, "shared_folder", lambda _: str(tmp_path / "shared folder"))
+    with session_settings(spark, LARGE_DATA_PLANS):
+        groups = group_documents(docs, embedding, 1, GramSieve(0.1, 1e-6))
+        assert dict(groups.select("doc_id", "component_id").collect()) == components(chosen, links)
+    stored = [file for file in tmp_path.rglob("*.parquet") if {"doc_id", "label"} & set(pq.read_schema(file).names)]
+    assert len(chosen) < sum(pq.read_metadata(file).num_rows for file in stored) <= 3 * len(chosen)
