@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import rules
 from barloom.ingest import lines
 from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure, lookup_table
 from barloom.operators.columns import cast_and_rename
-from barloom.operators.keys import first_per_key, repeated_keys
+from barloom.operators.keys import repeated_keys
 from barloom.operators.ordered import OrderedGroups, large_groups, max_before, sample_fraction
 
 LINE = ["source_file", "line_number"]
@@ -78,8 +78,12 @@ def line_keys(raw: DataFrame) -> DataFrame:
 
 
 def distinct_trades(raw: DataFrame) -> Trades:
-    """The sound lines, each transaction id once: from its first file and line."""
-    return Trades(first_per_key(well_formed(raw), ["transaction_id"], LINE).drop(*LINE), line_keys(raw))
+    """The sound lines, each transaction id once: from its first file and line.
+
+    Spark applies a limit on the rank before it shuffles, and carries only the columns that the caller goes on to use.
+    """
+    use = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*LINE))
+    return Trades(well_formed(raw).withColumn("_use", use).where("_use = 1").drop("_use", *LINE), line_keys(raw))
 
 
 def trades_of_accepted_files(raw: DataFrame) -> tuple[Trades, DataFrame]:

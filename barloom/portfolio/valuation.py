@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.errors import require
 from barloom.functions.days import month_number
 from barloom.ingest.trades import POSITION, signed_quantity
-from barloom.operators.checkpoints import Measured, checkpoint_and_measure
+from barloom.operators.checkpoints import Measured, checkpoint_and_measure, written_out
 from barloom.operators.columns import named
 from barloom.operators.findings import as_findings
 from barloom.operators.joins import join_spread
@@ -22,15 +22,15 @@ def market_value() -> Column:
     return F.col("quantity").cast("double") * F.col("close_price").cast("double")
 
 
-def _with_latest_closes(rows: DataFrame, bars: DataFrame, key: list[str]) -> DataFrame:
-    """Add each key's latest close. Tasks reduce their bars to one per key, so no history is shuffled."""
+def _latest_closes(bars: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's latest close. Tasks reduce their bars to one per key, so no history is shuffled."""
     quotes = bars.where("close_price > 0").selectExpr(*key, "trade_date AS price_date", "close_price")
-    return join_spread(rows, last_per_key(quotes, key, ["price_date", -F.col("close_price")]), key)
+    return last_per_key(quotes, key, ["price_date", -F.col("close_price")])
 
 
 def with_latest_close(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Add ``price_date`` and ``close_price`` of each symbol's latest close on or before ``as_of``."""
-    return _with_latest_closes(holdings, up_to(bars, as_of), ["symbol"])
+    return join_spread(holdings, _latest_closes(up_to(bars, as_of), ["symbol"]), ["symbol"])
 
 
 def value_holdings(
@@ -53,7 +53,10 @@ def unvalued(valued: DataFrame) -> DataFrame:
 
 
 def month_end_values(trades: DataFrame, bars: DataFrame, max_age_days: int = MAX_PRICE_AGE_DAYS) -> DataFrame:
-    """Per account and last session of a month: its open positions and the value of those with a recent close."""
+    """Per account and last session of a month: its open positions and the value of those with a recent close.
+
+    A position travels as one row for all its months. It is spread over them only in the task that sums its account.
+    """
     calendar = checkpoint_and_measure(_valuation_calendar(bars), start=F.min("month"), periods=F.max("period"))
     month_ends = calendar.lookup.where(F.col("month") == month_number("valuation_date"))
     usable_months = F.sequence(month_number("trade_date"), month_number(F.date_add("trade_date", max_age_days)))
@@ -64,17 +67,41 @@ def month_end_values(trades: DataFrame, bars: DataFrame, max_age_days: int = MAX
     )
     measures = named(
         open_positions=F.count("*"),
-        unpriced_positions=F.count_if(F.isnull("close_price")),
-        market_value=F.coalesce(F.sum(market_value()), F.lit(0.0)),
+        unpriced_positions=F.count_if(F.isnull("worth")),
+        market_value=F.coalesce(F.sum("worth"), F.lit(0.0)),
     )
+    # The join may sample the positions for hot symbols, which must not go through the trades again.
+    positions = written_out(_holding_spells(trades, calendar))
     return (
-        _with_latest_closes(_holdings_per_period(trades, calendar), usable_bars, ["symbol", "period"])
-        .join(month_ends, "period")
-        .groupBy("account_id", "valuation_date")
+        join_spread(positions, _closes_by_period(usable_bars, calendar), ["symbol"])
+        .select("account_id", F.transform("spells", _valued_spell).alias("spells"))
+        .hint("rebalance", "account_id")
+        .select("account_id", F.inline("spells"))
+        .select("account_id", "since", F.posexplode("worths").alias("later", "worth"))
+        .groupBy("account_id", F.expr("since + later AS period"))
         .agg(*measures)
+        .join(F.broadcast(month_ends), "period")
+        .select("account_id", "valuation_date", "open_positions", "unpriced_positions", "market_value")
     )
 
 
+def _closes_by_period(usable_bars: DataFrame, calendar: Measured) -> DataFrame:
+    """Each symbol's ``closes``: one for every period in order, null where it has none."""
+    entries = F.collect_list(F.struct("period", F.col("close_price").cast("double")))
+    found = _latest_closes(usable_bars, ["symbol", "period"]).groupBy("symbol")
+    found = found.agg(F.map_from_entries(entries).alias("found"))
+    periods = F.sequence(F.lit(1), F.lit(calendar.measures["periods"] or 1))
+    return found.select("symbol", F.transform(periods, lambda period: F.col("found")[period]).alias("closes"))
+
+
+def _valued_spell(spell: Column) -> Column:
+    """A spell's first period, ``since``, and its ``worths`` at the symbol's ``closes`` from then on."""
+    length = spell["until"] - spell["since"] + 1
+    closes = F.coalesce(F.slice("closes", spell["since"], length), F.array_repeat(F.lit(None).cast("double"), length))
+    worths = F.transform(closes, lambda close: spell["quantity"] * close)
+    return F.struct(*named(since=spell["since"], worths=worths))
+
+
 def _valuation_calendar(bars: DataFrame) -> DataFrame:
     """For each ``month`` from the first close to the last: the next ``valuation_date`` and its number, ``period``."""
     closes = bars.where("close_price > 0")
@@ -90,8 +117,11 @@ def _valuation_calendar(bars: DataFrame) -> DataFrame:
     )
 
 
-def _holdings_per_period(trades: DataFrame, calendar: Measured) -> DataFrame:
-    """The positive holdings at each valuation date. Trades are summed per period first, which bounds the window."""
+def _holding_spells(trades: DataFrame, calendar: Measured) -> DataFrame:
+    """Each position's ``spells``: the periods ``since`` and ``until`` which it held one positive ``quantity``.
+
+    Trades are summed per period first, so the calendar bounds the window and the array.
+    """
     last_period = calendar.measures["periods"] or 0
     changes = (
         trades.withColumn("month", F.greatest(month_number("trade_date"), F.lit(calendar.measures["start"] or 0)))
@@ -103,4 +133,5 @@ def _holdings_per_period(trades: DataFrame, calendar: Measured) -> DataFrame:
     in_order = Window.partitionBy(*POSITION).orderBy("since")
     spell = named(quantity=F.sum("change").over(in_order), until=F.lead("since", 1, last_period + 1).over(in_order) - 1)
     held = changes.select(*POSITION, "since", *spell).where("quantity > 0")
-    return held.select(*POSITION, "quantity", F.explode(F.sequence("since", "until")).alias("period"))
+    spells = F.collect_list(F.struct("since", "until", F.col("quantity").cast("double").alias("quantity")))
+    return held.groupBy(*POSITION).agg(spells.alias("spells"))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from barloom.ingest.trades import distinct_trades
 from barloom.operators import ordered
 from barloom.plans import reports
 from barloom.prices import point_in_time
@@ -49,6 +50,14 @@ def test_positions_and_their_findings_read_the_ids_once_and_the_trades_twice(spa
     assert held.rows.count() and held.findings.count() and reads() == 3
 
 
+def test_repeated_trades_are_thinned_before_a_shuffle_that_carries_no_unused_column(spark, data_root):
+    raw = read_input(spark, str(data_root / "sf0.001"), "portfolio_trades")
+    before, _, after = plan_of(distinct_trades(raw).rows.select("account_id")).partition(") Exchange\n")
+    shuffled = set(re.findall(r"(\w+)#", after.splitlines()[0]))
+    assert shuffled == {"source_file", "line_number", "transaction_id", "account_id"}
+    assert ") WindowGroupLimit" in before
+
+
 def test_only_the_trades_of_a_hot_position_are_stored_in_slices(spark, monkeypatch):
     lines = [f"t{n},{'hot' if n % 2 else n},ABC,2024-01-02,BUY,1,1,0" for n in range(600)]
     checkpoint, stored = ordered.checkpoint, []

@@ -7,12 +7,14 @@ from fractions import Fraction
 import pytest
 
 from barloom.errors import InvalidDataError
+from barloom.ingest.trades import distinct_trades
 from barloom.plans import reports
+from barloom.portfolio.valuation import month_end_values
 from barloom.queries import momentum, portfolio
 from barloom.queries.common_sql import CLOSES, TRADES
 from barloom.sources.warehouse import Warehouse
-from tests.builders import day, prices, trade_rows
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.builders import bar, day, prices, trade_rows
+from tests.support import assert_same_rows, counting_reads, records, run_sql, tuples
 
 
 def test_trades_count_in_date_order_and_a_bad_line_refuses_its_file(spark, both_plans):
@@ -42,6 +44,30 @@ def test_valuation_uses_no_later_and_no_stale_close(spark):
         reports.portfolio_value(raw, stored, day(2), strict=True)
 
 
+def test_month_end_values_read_the_trades_once_and_keep_unpriced_and_reopened_positions(spark, both_plans):
+    lines = [
+        "t1,me,ABC,2023-12-02,BUY,10,1,0",
+        "t2,me,ABC,2024-02-05,SELL,10,1,0",
+        "t3,me,ABC,2024-03-05,BUY,2,1,0",
+        "t3,me,ABC,2024-03-05,BUY,999,1,0",
+        "t4,me,NONE,2024-02-01,BUY,1,1,0",
+        "t5,you,GAP,2024-01-02,BUY,3,1,0",
+    ]
+    ends = [date(2024, 1, 31), date(2024, 2, 29), date(2024, 4, 30)]
+    closes = [bar("ABC", end, close) for end, close in zip(ends, (5, 6, 7))]
+    bars = prices(spark, *closes, bar("GAP", ends[0], 100), bar("GAP", date(2024, 4, 23), 200))
+    raw, reads = counting_reads(trade_rows(spark, a=lines))
+    assert tuples(month_end_values(distinct_trades(raw).rows, bars)) == [
+        ("me", ends[0], 1, 0, 50),
+        ("me", ends[1], 1, 1, 0),
+        ("me", ends[2], 2, 1, 14),
+        ("you", ends[0], 1, 0, 300),
+        ("you", ends[1], 1, 1, 0),
+        ("you", ends[2], 1, 0, 600),
+    ]
+    assert reads() == 1
+
+
 def trades_by(data_dir, *key: str) -> dict[tuple, list[dict]]:
     grouped = defaultdict(list)
     for trade in run_sql(f"WITH {TRADES} SELECT * FROM trades ORDER BY trade_date, transaction_id", data_dir):
