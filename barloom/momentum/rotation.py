momentum_rotation_backtest: shuffle daily positions once

Symptom: The backtest wrote and read 548 MB of shuffle for 0.03 GB of prices.
Evidence: Picks were expanded to 3.4 million position-days before pricing, and those rows crossed five shuffles (363 MB); the closes crossed four.
Fix: Picks meet their closes once per stretch of days, gaps are filled from a calendar of one row per date, only rebalance dates enter the ranking, and positions are shuffled once, by session.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 547 s, shuffle 6.69 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 604 -> 252 MB; at 6 GB of input CPU 4781 -> 2349 s, shuffle 43.04 -> 14.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 612 -> 847 MB; with hot keys, at 1 GB of input CPU 1090 -> 613 s, shuffle 6.69 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 252 MB.

@@ -6,7 +6,7 @@ for an equity of 1, and the curve is a running product of the periods. There is
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.errors import require
@@ -18,7 +18,7 @@ from barloom.operators.columns import named
 from barloom.operators.keys import union_all
 from barloom.prices.closes import by_date, of_symbols
 
-_SESSION = ["universe_file", "trade_date"]
+_SESSION = ["universe_file", "market_day"]
 
 
 @dataclass(frozen=True)
@@ -37,23 +37,36 @@ class Rotation:
     def curves(self, closes: DataFrame, members: DataFrame) -> DataFrame:
         """Per universe and session from the first rebalance on: holdings, equity, its peak and the costs so far."""
         members = checkpoint(members)
-        closes = checkpoint(of_symbols(closes, members))
-        sessions = universe_sessions(closes, members).withColumn("day", F.col("session_index") - self.strategy.lookback)
-        sessions = checkpoint(sessions.where("day >= 0").select(*_SESSION, "day"))
+        neighbours = {
+            "base_close": F.lag("close_price", self.strategy.lookback).over(by_date()),
+            "next_date": F.lead("trade_date").over(by_date()),
+        }
+        closes = checkpoint(of_symbols(closes, members).withColumns(neighbours))
+        calendar = F.broadcast(checkpoint(_market_calendar(closes)))
+        sessions = checkpoint(self._sessions(closes, members, calendar))
         picks = checkpoint(self._picks(closes, members, sessions.where(F.col("day") % self.step == 0)))
 
         # A position's worth is that of the period which the session lies in or ends; its weight is that of a new one.
-        positions = union_all(self._worth(picks, closes, sessions), picks.select(*_SESSION, "symbol", "weight"))
-        positions = positions.groupBy(*_SESSION, "symbol").agg(*named(worth=F.sum("worth"), weight=F.sum("weight")))
-        share = F.col("worth") / F.sum("worth").over(Window.partitionBy(*_SESSION))
-        positions = positions.withColumn("traded", F.abs(F.zeroifnull("weight") - F.zeroifnull(share)))
-        totals = named(growth=F.sum("worth"), turnover=F.sum("traded"), bought=F.count("weight"), held=F.count("worth"))
-        days = sessions.join(positions.groupBy(*_SESSION).agg(*totals), _SESSION, "left")
-        return self._compounded(days.fillna({"growth": 1.0, "turnover": 0.0, "bought": 0, "held": 0}))
+        worth = self._worth(picks, _quotes(closes, calendar))
+        positions = union_all(worth, picks.select(*_SESSION, "symbol", "weight"))
+        return self._compounded(_session_totals(sessions, positions))
+
+    def _sessions(self, closes: DataFrame, members: DataFrame, calendar: DataFrame) -> DataFrame:
+        """Each universe's sessions from its first rebalance, ``day`` 0. What is bought is held until ``exit_day``."""
+        sessions = universe_sessions(closes, members).withColumn("day", F.col("session_index") - self.strategy.lookback)
+        in_order = Window.partitionBy("universe_file").orderBy("trade_date")
+        last = F.last("market_day").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return (
+            sessions.where("day >= 0")
+            .join(calendar, "trade_date")
+            .withColumn("exit_day", F.coalesce(F.lead("market_day", self.step).over(in_order), last))
+            .select(*_SESSION, "trade_date", "day", "exit_day")
+        )
 
     def _picks(self, closes: DataFrame, members: DataFrame, rebalances: DataFrame) -> DataFrame:
-        signals = closes.withColumn("base_close", F.lag("close_price", self.strategy.lookback).over(by_date()))
-        entrants = rebalances.join(members, "universe_file").join(signals.dropna(), ["symbol", "trade_date"])
+        dates = F.broadcast(rebalances.select("trade_date").distinct())
+        signals = closes.drop("next_date").dropna().join(dates, "trade_date", "left_semi")
+        entrants = rebalances.join(members, "universe_file").join(signals, ["symbol", "trade_date"])
         same_rebalance = Window.partitionBy(*_SESSION)
         # Spark applies a limit on row numbers before it shuffles, so a large universe does not meet in one task.
         return (
@@ -61,33 +74,80 @@ class Rotation:
             .withColumn("rank_no", F.row_number().over(same_rebalance.orderBy(*best_first())))
             .where(F.col("rank_no") <= self.portfolio_size)
             .withColumn("weight", 1 / F.count("*").over(same_rebalance))
-            .select(*_SESSION, "day", "symbol", "weight", F.col("close_price").alias("entry_price"))
+            .select(*_SESSION, "exit_day", "symbol", "weight", price_ticks("close_price").alias("entry_ticks"))
         )
 
-    def _worth(self, picks: DataFrame, closes: DataFrame, sessions: DataFrame) -> DataFrame:
-        """What each pick is worth, at its latest close, on every session up to and including the next rebalance."""
-        later = picks.withColumnRenamed("trade_date", "entry_date")
-        later = later.withColumn("day", F.explode(F.sequence(F.col("day") + 1, F.col("day") + self.step)))
-        priced = later.join(sessions, ["universe_file", "day"]).join(closes, ["symbol", "trade_date"], "left")
-        holding = Window.partitionBy("universe_file", "entry_date", "symbol").orderBy("day")
-        latest = F.coalesce(F.last("close_price", ignorenulls=True).over(holding), "entry_price")
-        worth = F.col("weight") * (price_ticks(latest) / price_ticks("entry_price"))
-        return priced.select(*_SESSION, "symbol", worth.alias("worth"))
+    def _worth(self, picks: DataFrame, quotes: DataFrame) -> DataFrame:
+        """What each pick is worth, at its latest close, on every market day up to and including the next rebalance.
+
+        A pick joins the quotes of the stretches of ``step`` days that it is held in, so it is shuffled once a stretch
+        and not once a day. Only a rebalance needs the ``symbol``; without it, a day's positions add up to one row.
+        """
+
+        def stretch(day: str) -> Column:
+            return F.floor(F.col(day) / self.step)
+
+        held = picks.withColumnRenamed("market_day", "entry_day")
+        held = held.withColumn("stretch", F.explode(F.sequence(stretch("entry_day"), stretch("exit_day"))))
+        priced = (
+            held.join(quotes.withColumn("stretch", stretch("close_day")), ["symbol", "stretch"])
+            .where("close_day BETWEEN entry_day AND exit_day")
+            .withColumn("market_day", F.expr("explode(sequence(close_day, least(close_day + idle_days, exit_day)))"))
+            .where("market_day > entry_day")
+        )
+        symbol = F.when(F.col("market_day") == F.col("exit_day"), F.col("symbol"))
+        worth = F.col("weight") * (F.col("close_ticks") / F.col("entry_ticks"))
+        return priced.select(*_SESSION, *named(symbol=symbol, worth=worth))
 
     def _compounded(self, days: DataFrame) -> DataFrame:
         so_far, rebalances = Window.partitionBy("universe_file").orderBy("day"), F.col("day") % self.step == 0
         cost = F.when(rebalances, self.cost_rate * F.col("turnover"))
         invested = F.product(F.col("growth") * (1 - cost)).over(so_far)
         days = days.withColumn("equity", invested * F.when(rebalances, 1.0).otherwise(F.col("growth")))
+        held = F.last(F.when(rebalances, F.col("bought")), ignorenulls=True).over(so_far)
         return days.select(
-            *_SESSION,
-            F.when(rebalances, F.col("bought")).otherwise(F.col("held")).cast("int").alias("holding_count"),
+            "universe_file",
+            "trade_date",
+            F.zeroifnull(held).cast("int").alias("holding_count"),
             "equity",
             F.greatest(F.max("equity").over(so_far), F.lit(1.0)).alias("peak_equity"),
             F.sum(F.col("equity") * cost / (1 - cost)).over(so_far).alias("costs_paid"),
         )
 
 
+def _market_calendar(closes: DataFrame) -> DataFrame:
+    """Every date on which anything closed, numbered as ``market_day``. It does not grow with symbols or universes."""
+    dates = closes.select("trade_date").dropna().distinct()
+    return dates.withColumn("market_day", F.row_number().over(Window.orderBy("trade_date")))
+
+
+def _quotes(closes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each close with its market day and the ``idle_days`` before its symbol closes again; null if it never does."""
+    dated = closes.join(calendar.selectExpr("trade_date", "market_day AS close_day"), "trade_date")
+    dated = dated.join(calendar.selectExpr("trade_date AS next_date", "market_day AS next_day"), "next_date", "left")
+    idle_days = F.col("next_day") - F.col("close_day") - 1
+    return dated.select("symbol", "close_day", *named(close_ticks=price_ticks("close_price"), idle_days=idle_days))
+
+
+def _session_totals(sessions: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each session with the ``growth`` of its positions, their ``turnover`` and how many are ``bought``.
+
+    A session's positions come from different tasks, so adding them up before the shuffle would only take memory.
+    """
+    together = union_all(sessions, positions).repartition(*_SESSION)
+    sums = named(worth=F.sum("worth"), weight=F.sum("weight"), trade_date=F.max("trade_date"), day=F.max("day"))
+    same_session = Window.partitionBy(*_SESSION)
+    traded = F.abs(F.zeroifnull("weight") - F.zeroifnull(F.col("worth") / F.col("growth")))
+    return (
+        together.groupBy(*_SESSION, "symbol")
+        .agg(*sums)
+        .withColumn("growth", F.sum("worth").over(same_session))
+        .withColumns({"turnover": F.sum(traded).over(same_session), "bought": F.count("weight").over(same_session)})
+        .where("day IS NOT NULL")
+        .fillna({"growth": 1.0})
+    )
+
+
 def summarise_curves(curves: DataFrame) -> DataFrame:
     """Per universe: total return, annual volatility, Sharpe ratio and worst drawdown, after costs."""
     before = F.lag("equity", 1, 1.0).over(Window.partitionBy("universe_file").orderBy("trade_date"))

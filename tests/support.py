@@ -1,6 +1,8 @@
 """Comparing results, and running the SQL that states what they should be."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -62,6 +64,22 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     return rows.mapInArrow(count, rows.schema), lambda: seen.value / size
 
 
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its jobs have ``read`` from files and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, stage_ids):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,15 +1,19 @@
 """The rotation backtest against a portfolio that is followed session by session."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from barloom.momentum.rotation import Rotation
+from barloom.momentum.strategy import MomentumStrategy
 from barloom.plans.experiments import record_rotation
 from barloom.plans.run import Run
 from barloom.queries.common_sql import CLOSES, MEMBERS, SIGNALS
 from barloom.sources.datasets import read_input
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests import builders
+from tests.builders import bar, universe_rows
+from tests.support import assert_same_rows, counting_work, records, run_sql, tuples
 
 
 def follow(sessions: dict, momentum: dict, plan: Rotation) -> list[dict]:
@@ -47,3 +51,39 @@ def test_curves_equal_a_session_by_session_portfolio(spark, warehouse, data_dir,
     assert_same_rows(records(record_rotation(warehouse, Run(), allowlists, prices, plan).rows), expected)
     total_returns = dict(tuples(warehouse.read("rotation_results"), "universe_file", "total_return"))
     assert total_returns == pytest.approx({row["universe_file"]: row["equity"] - 1 for row in expected})
+
+
+def test_daily_positions_are_not_shuffled_again_and_again(spark, warehouse):
+    symbols = [f"S{number}" for number in range(30)]
+    prices = builders.prices(spark, **{symbol: range(start, start + 100) for start, symbol in enumerate(symbols, 1)})
+    allowlists = universe_rows(spark, **{f"u{number}": symbols for number in range(20)})
+    with counting_work(spark) as work:
+        curves = record_rotation(warehouse, Run(), allowlists, prices, Rotation(portfolio_size=30)).rows
+    daily_positions = sum(count for (count,) in tuples(curves, "holding_count"))
+    assert daily_positions == 20 * 80 * 30 and 0 < work["shuffled"] < 2 * daily_positions
+
+
+def test_gaps_nulls_and_repeats_leave_positions_at_their_latest_close(spark, warehouse, both_plans):
+    day, far_off = builders.day, date(9999, 12, 31)
+    # Flaws made up for the test: closes without a date, symbol or price, repeats, a spike and a far-off date.
+    closes = {
+        "A": [(None, 5), (day(0), 10), (day(2), 20), (day(2), 20), (day(2), 30), (day(6), 10**11), (day(8), 10)],
+        "B": [(None, 1), (day(2), 4), (day(4), 8), (day(6), 0)],
+        "C": [(day(1), 1), (day(3), 1), (day(5), 2), (far_off, 3)],
+        None: [(day(7), 1)],
+    }
+    bars = [bar(symbol, *close) for symbol, series in closes.items() for close in series]
+    prices = builders.prices(spark, *bars, bar("B", day(8), 1, close_price=None))
+    allowlists = universe_rows(spark, gaps="AB", far="C", unnamed="C", repeated="AA").replace("unnamed", None)
+    plan = Rotation(step=3, cost_rate=0.0, strategy=MomentumStrategy(lookback=1))
+    curves = record_rotation(warehouse, Run(), allowlists, prices, plan).rows
+    assert tuples(curves, "universe_file", "trade_date", "holding_count", "equity") == [
+        *[(None, session, 0, 1.0) for session in (day(3), day(5), far_off)],
+        ("far", day(3), 1, 1.0),
+        ("far", day(5), 1, 2.0),
+        ("far", far_off, 1, 3.0),
+        ("gaps", day(2), 2, 1.0),
+        ("gaps", day(4), 2, 1.5),
+        ("gaps", day(6), 2, 2_500_000_001.0),
+        ("gaps", day(8), 1, 1.25),
+    ]
