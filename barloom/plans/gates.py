@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from barloom.functions.days import utc_day
 from barloom.ingest import history
-from barloom.operators.checkpoints import checkpoint_and_measure
+from barloom.operators.checkpoints import checkpoint, checkpoint_and_measure
 from barloom.operators.columns import with_constants
 from barloom.operators.findings import as_findings
+from barloom.operators.keys import union_all
 from barloom.plans.run import Result, Run, Source, raw_rows
 from barloom.plans.tracking import Metrics
 from barloom.quality import actions, suites
-from barloom.quality.checks import Check, checks_from_config
+from barloom.quality.checks import Check, UniqueCheck, checks_from_config
 from barloom.quality.evaluation import evaluate
 from barloom.sources.csv_files import read_history_files
 from barloom.sources.warehouse import Warehouse
@@ -37,8 +38,13 @@ def check_and_quarantine(
     warehouse: Warehouse, run: Run, dataset_name: str, rows: DataFrame, checks: Sequence[Check]
 ) -> list[Row]:
     """Run the checks, append a quarantine record for each that calls for one, and return one result per check."""
-    results = evaluate(rows, checks).collect() if checks else []
-    records = actions.quarantine_records(rows, checks, results)
+    if not checks:
+        return []
+    # In one plan, a uniqueness check and its sample keys share one scan and one shuffle.
+    keys = [actions.sample_keys(rows, check) for check in checks if isinstance(check, UniqueCheck)]
+    found = checkpoint(union_all(evaluate(rows, checks), *keys))
+    results = found.where("status IS NOT NULL").drop("repeated_key").collect()
+    records = actions.quarantine_records(rows, checks, results, found.where("status IS NULL"))
     if records is not None:
         stamped = with_constants(records, run_id=run.run_id, dataset_name=dataset_name, created_at=run.started_at)
         warehouse.table("quarantine_records").append(stamped.withColumn("created_date", utc_day("created_at")))

@@ -4,7 +4,7 @@ Each job replaces its table whole and only once the new rows are complete, so af
 run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -99,13 +99,16 @@ def build_silver_exchange(warehouse: Warehouse, run: Run, config: SilverConfig =
         return build.publish(silver_exchange_rows(bronze, config.cutover))
 
 
-def merge_equity(warehouse: Warehouse, run: Run, config: MergeConfig = DEFAULTS.equity_merge) -> Result:
-    """Replace the equity table with both silver tables, merged."""
+def merge_equity(
+    warehouse: Warehouse, run: Run, config: MergeConfig = DEFAULTS.equity_merge, sizes: Mapping[str, int] | None = None
+) -> Result:
+    """Replace the equity table with both silver tables, merged. Their rows are counted unless ``sizes`` has both."""
     with table_build(warehouse, run, config, "silver_equity") as build:
         vendor = build.read(config.history_table, "silver_history")
         official = build.read(config.exchange_table, "silver_exchange")
-        # Parquet footers answer this without reading a column.
-        build.counts["rows_read"] = vendor.select().union(official.select()).count()
+        known = [(sizes or {}).get(table) for table in (config.history_table, config.exchange_table)]
+        # Parquet footers give the count without reading a column.
+        build.counts["rows_read"] = vendor.select().union(official.select()).count() if None in known else sum(known)
         return build.publish(build.checked(equity_rows(vendor, official), HISTORY_KEY, HISTORY_KEY))
 
 
@@ -117,19 +120,22 @@ def rebuild(
     A source without rows fails its own load, which is audited, and the later jobs go on with the table as it was.
     """
 
-    def from_vendor() -> None:
+    def from_vendor() -> int:
         with suppress(EmptyInputError):
             load_bronze_history(warehouse, run, history_source, config.bronze_history)
-        build_silver_history(warehouse, run, config.silver_history)
+        return build_silver_history(warehouse, run, config.silver_history).counts["rows_written"]
 
-    def from_exchange() -> None:
+    def from_exchange() -> int:
         with suppress(EmptyInputError):
             load_bronze_exchange(warehouse, run, exchange_source, config.bronze_exchange)
-        build_silver_exchange(warehouse, run, config.silver_exchange)
+        return build_silver_exchange(warehouse, run, config.silver_exchange).counts["rows_written"]
 
     warehouse.create_tables(LAKEHOUSE)
-    side_by_side(warehouse.spark, from_vendor, from_exchange)
-    merge_equity(warehouse, run, config.equity_merge)
+    silver = config.silver_history.output_table, config.silver_exchange.output_table
+    written = zip(silver, side_by_side(warehouse.spark, from_vendor, from_exchange))
+    # A build without rows leaves its table as it was, so it tells nothing of that table's size.
+    sizes = {table: rows for table, rows in written if rows and table not in warehouse.stand_ins}
+    merge_equity(warehouse, run, config.equity_merge, sizes)
     entries = latest_audits(warehouse).where(F.col("run_id") == run.run_id)
     counts = ["rows_read", "rows_after_filter", "rows_written"]
     failed = as_findings(entries.where("status = 'FAILED'"), "FAILED_JOB", F.col("job_name"), F.col("error_message"))

@@ -25,20 +25,32 @@ def affected_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return rows.withColumn("check_name", F.explode(F.array(*failed))).where("check_name IS NOT NULL")
 
 
-def quarantine_records(rows: DataFrame, checks: Sequence[Check], results: Sequence[Row]) -> DataFrame | None:
-    """A record with a count and sample rows for each result that calls for more than watching; None if none does."""
+def sample_keys(rows: DataFrame, check: UniqueCheck) -> DataFrame:
+    """The ``check_name`` with enough values of ``repeated_key`` to draw a record's sample rows from."""
+    described = named(check_name=F.lit(check.name), repeated_key=F.struct(*dict.fromkeys(check.columns)))
+    return repeated_keys(rows, check.columns).limit(SAMPLE_SIZE).select(*described)
+
+
+def quarantine_records(
+    rows: DataFrame, checks: Sequence[Check], results: Sequence[Row], keys: DataFrame | None = None
+) -> DataFrame | None:
+    """A record with a count and sample rows for each result that calls for more than watching; None if none does.
+
+    ``keys`` are the ``sample_keys`` of all uniqueness checks, if they have been found already.
+    """
     by_name = {check.name: check for check in checks}
     records = [
-        _record(rows, by_name[result.check_name], result)
+        _record(rows, by_name[result.check_name], result, keys)
         for result in results
         if ACTIONS.index(result.action) >= ACTIONS.index("QUARANTINE")
     ]
     return union_all(*records) if records else None
 
 
-def _record(rows: DataFrame, check: Check, result: Row) -> DataFrame:
+def _record(rows: DataFrame, check: Check, result: Row, keys: DataFrame | None) -> DataFrame:
     if isinstance(check, UniqueCheck):
-        some_keys = F.broadcast(repeated_keys(rows, check.columns).limit(SAMPLE_SIZE))
+        keys = sample_keys(rows, check) if keys is None else keys.where(F.col("check_name") == check.name)
+        some_keys = F.broadcast(keys.select("repeated_key.*"))
         affected = join_by_key(rows, some_keys, check.columns, "left_semi")
     else:
         affected = rows.where(check.condition)

@@ -102,10 +102,9 @@ class Table:
         with self._lock:
             if not self._was_written():
                 return self._write(rows, False, aggregates)
-            before = self._partitions_of(self._load())
             written = self._write(rows, True, {**aggregates, "partitions": self._partitions()})
             filled = set(written.pop("partitions"))
-            for partition in before - filled if filled else ():
+            for partition in self._partitions_besides(filled) if filled else ():
                 self._empty(partition)
             return written
 
@@ -165,6 +164,13 @@ class Table:
         found = [join_by_key(stored, keys.select(*key), key, "left_semi") for key in self.layout.upsert_keys]
         return self._partitions_of(union_all(*found))
 
+    def _partitions_besides(self, partitions: set[tuple]) -> set[tuple]:
+        """The other partitions that hold rows. With one partition column, the given ones are not even opened."""
+        stored = self._load()
+        if len(self.layout.partition_by) == 1:
+            stored = stored.where(~F.coalesce(self._covering(partitions), F.lit(False)))
+        return self._partitions_of(stored) - partitions
+
     def _merge(self, rows: DataFrame, keys: DataFrame, partitions: set[tuple]) -> None:
         """Rewrite the partitions with the new rows, and without the stored rows that have one of the keys."""
         kept = self._load().where(self._covering(partitions))

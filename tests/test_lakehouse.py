@@ -1,5 +1,6 @@
 """The bronze and silver jobs, from files to audited tables."""
 
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.errors import ConfigError, EmptyInputError, QualityGateError, SchemaError
-from barloom.operators.checkpoints import checkpoint
+from barloom.operators.checkpoints import checkpoint, written_out
 from barloom.plans import lakehouse
 from barloom.plans.config import DEFAULTS, LakehouseConfig
 from barloom.plans.control import high_water_mark
+from barloom.plans.gates import check_and_quarantine
 from barloom.plans.run import Run
 from barloom.plans.tracking import latest_audits
-from barloom.quality.checks import checks_from_config
+from barloom.quality.checks import checks_from_config, uniqueness
 from barloom.sources.csv_files import read_exchange_files, read_history_files
-from tests.builders import EXCHANGE_HEADER, HISTORY_HEADER, exchange_line, history_line, write_csv
-from tests.support import counting_reads, stopping_at, tuples
+from tests.builders import EXCHANGE_HEADER, HISTORY_HEADER, exchange_line, frame, history_line, write_csv
+from tests.support import counting_reads, counting_work, stopping_at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +106,25 @@ def test_a_silver_build_reads_its_input_three_times_and_writes_a_small_year_as_o
     assert reads() == 3 and len(list(Path(warehouse.path("silver_history")).glob("*/*.parquet"))) == 2
 
 
+def test_repeated_keys_are_counted_and_chosen_for_samples_in_one_pass(spark, warehouse):
+    listed = [(None, 1), (None, 2), ("A", 3), ("B", 3), ("C", 3)]
+    rows = written_out(frame(spark, "symbol string, line int", listed))
+    checks = [*uniqueness(["symbol"], "symbols"), *uniqueness(["line"], "lines")]
+    with counting_work(spark) as work:
+        results = check_and_quarantine(warehouse, Run(), "listed", rows, checks)
+    assert {result.check_name: result.invalid_count for result in results} == {"symbols": 1, "lines": 2}
+    assert work["read"] == 2 * len(checks) * len(listed)
+    samples = tuples(warehouse.read("quarantine_records"), "check_name", "sample_rows")
+    sampled = {name: [tuple(json.loads(row).values()) for row in sorted(texts)] for name, texts in samples}
+    assert sampled == {"symbols": listed[:2], "lines": listed[2:]}
+
+
+def test_the_merge_counts_a_silver_table_that_a_build_without_rows_has_left(warehouse, vendor, official):
+    lakehouse.build_silver_history(warehouse.reading(bronze_history=lakehouse.bronze_history_rows(vendor)), Run())
+    audits = lakehouse.rebuild(warehouse, Run(), vendor.limit(0), official).rows
+    assert tuples(audits.where("job_name = 'equity_merge'"), "rows_read", "rows_written") == [(5, 4)]
+
+
 def test_a_rebuild_that_was_stopped_ends_with_the_right_tables(warehouse, vendor, official):
     run = Run()
     with stopping_at("silver_exchange"):

@@ -14,7 +14,7 @@ from barloom.schemas import INT, TEXT, schema
 from barloom.sources.datasets import register_price_folder
 from barloom.sources.tables import CatalogTable, Layout, Table
 from tests.builders import bar, frame, prices
-from tests.support import plan_of, tuples
+from tests.support import counting_work, plan_of, tuples
 
 COLUMNS = schema(id=TEXT, value=TEXT, year=INT)
 
@@ -62,6 +62,23 @@ def test_replace_is_all_or_nothing(make_table, rows):
     assert tuples(make_table().read()) == plain_rows(table) == [("d", "last", 2024)]
 
 
+def test_replace_does_not_read_the_rows_that_it_overwrites(spark, make_table, rows):
+    table = make_table()
+    table.replace(rows(("a", "old", 2023), ("b", "old", None)))
+    with counting_work(spark) as work:
+        table.replace(rows(("a", "new", 2023), ("a", "new", 2023), (None, None, None)))
+    assert work["read"] == 0 and tuples(table.read()) == [(None, None, None), ("a", "new", 2023), ("a", "new", 2023)]
+    table.replace(rows(("c", "undated", None)))
+    assert tuples(table.read()) == [("c", "undated", None)]
+
+
+def test_replace_drops_a_partition_whose_values_live_on_in_other_pairs(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "pairs"), Layout(COLUMNS, ["value", "year"]))
+    table.replace(rows(("a", "x", 2024), ("b", "", 2024)))
+    table.replace(rows(("c", "x", 2023), ("d", "", 2024)))
+    assert tuples(table.read()) == [("c", "x", 2023), ("d", None, 2024)]
+
+
 def test_a_column_of_another_type_is_refused(make_table, rows):
     with pytest.raises(SchemaError, match="value"):
         make_table().append(rows().withColumn("value", F.lit(1)))
